@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from threading import Event
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -35,3 +35,8 @@ def map_concurrently(
     with ThreadPoolExecutor(workers) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(attempt), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Call all ``actions`` at once, and return their results in order."""
+    return map_concurrently(spark, lambda action: action(), actions, workers=len(actions))

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger import schemas
+from wardledger.concurrency import run_concurrently
 from wardledger.functions.chance import DEFAULT_SEED, Dice
 from wardledger.functions.columns import one_row_each
 from wardledger.operators.faults import inject_duplicates, inject_inverted_dates, inject_sentinels
-from wardledger.operators.reshape import side_by_side
+from wardledger.operators.reshape import conform, empty_table, side_by_side
 from wardledger.plans.audit import quality_report
 from wardledger.plans.cleaning import ClaimCleaning, PatientCleaning
 from wardledger.sources.scratch import materialize
-from wardledger.sources.tables import conform, read_raw, write_table
+from wardledger.sources.tables import read_raw, write_table
 
 # Ages that no patient can have.
 IMPOSSIBLE_AGES = (-1, 0, 150, 999)
@@ -39,44 +40,49 @@ class FaultPlan:
     seed: int = DEFAULT_SEED
 
 
-def run_fault_drill(claims: ClaimCleaning, out_dir: str, plan: FaultPlan = FaultPlan()) -> DataFrame:
+def run_fault_drill(
+    cleaning: ClaimCleaning, out_dir: str, plan: FaultPlan = FaultPlan()
+) -> DataFrame:
     """Write faulty raw tables to ``out_dir``, audit them, and compare the counts per fault."""
-    spark = claims.raw.sparkSession
-    injected = _write_faulty_tables(claims, out_dir, plan)
+    spark = cleaning.raw.sparkSession
+    injected = run_concurrently(
+        spark,
+        lambda: _write_faulty_patients(cleaning.patients.clean, out_dir, plan),
+        lambda: _write_faulty_claims(cleaning.enriched, out_dir, plan),
+    )
 
-    suspects = PatientCleaning(read_raw(spark, out_dir, "patients"), claims.rules)
+    suspects = PatientCleaning(read_raw(spark, out_dir, "patients"), cleaning.rules)
     audited = ClaimCleaning(read_raw(spark, out_dir, "claims"), suspects, ["dates_swapped"])
-    found = quality_report(audited, billing=conform(spark.range(0), schemas.BILLING))
+    found = quality_report(audited, billing=empty_table(spark, schemas.BILLING))
 
     faults = [(fault, seq, F.col(fault)) for fault, seq in DETECTING_CHECKS.items()]
-    expected = injected.select(one_row_each(["fault", "seq", "n_injected"], faults))
+    expected = side_by_side(*injected).select(one_row_each(["fault", "seq", "n_injected"], faults))
     return expected.join(found, "seq").select(
         "fault", "n_injected", F.col("n_affected").alias("n_found")
     )
 
 
-def _write_faulty_tables(cleaning: ClaimCleaning, out_dir: str, plan: FaultPlan) -> DataFrame:
-    """Returns one row with the number of rows that got each fault."""
-    dice, dates = Dice(seed=plan.seed), ("admission_date", "discharge_date")
-    patients = materialize(conform(cleaning.patients.clean, schemas.PATIENTS), "clean-patients")
-    patients = inject_sentinels(patients, "age", plan.bad_ages, IMPOSSIBLE_AGES, dice, "bad_age")
-    patients = inject_duplicates(patients, plan.duplicate_patients, dice, "duplicate_patient")
-
-    claims = conform(cleaning.enriched.dropna(subset=dates), schemas.CLAIMS)
-    claims = inject_inverted_dates(claims, *dates, plan.inverted_dates, dice=dice, flag="inverted_dates")
-    claims = inject_duplicates(claims, plan.duplicate_claims, dice, "duplicate_claim")
-
-    write_table(conform(_copies_last(patients, "duplicate_patient"), schemas.PATIENTS), out_dir, "patients")
-    write_table(conform(_copies_last(claims, "duplicate_claim"), schemas.CLAIMS), out_dir, "claims")
+def _write_faulty_patients(clean: DataFrame, out_dir: str, plan: FaultPlan) -> DataFrame:
+    dice = Dice(seed=plan.seed)
+    rows = materialize(conform(clean, schemas.PATIENTS), "clean-patients")
+    rows = inject_sentinels(rows, "age", plan.bad_ages, IMPOSSIBLE_AGES, dice, "altered")
+    rows = inject_duplicates(rows, plan.duplicate_patients, dice, "copied")
+    return _write_faulty(rows, out_dir, "patients").toDF("bad_age", "duplicate_patient")
 
-    def counts(table: DataFrame) -> DataFrame:
-        return table.agg(*[F.count_if(f).alias(f) for f in DETECTING_CHECKS if f in table.columns])
 
-    return side_by_side(counts(patients), counts(claims))
-
-
-def _copies_last(table: DataFrame, is_copy: str) -> DataFrame:
-    """Shift the ``row_seq`` of the copies beyond that of every original."""
-    first, last = table.agg(F.min("row_seq"), F.max("row_seq")).first()
-    shift = 0 if first is None else last - first + 1
-    return table.withColumn("row_seq", F.col("row_seq") + F.when(F.col(is_copy), shift).otherwise(0))
+def _write_faulty_claims(clean: DataFrame, out_dir: str, plan: FaultPlan) -> DataFrame:
+    dice, dates = Dice(seed=plan.seed), ("admission_date", "discharge_date")
+    rows = conform(clean.dropna(subset=dates), schemas.CLAIMS)
+    rows = inject_inverted_dates(rows, *dates, plan.inverted_dates, dice=dice, flag="altered")
+    rows = inject_duplicates(rows, plan.duplicate_claims, dice, "copied")
+    return _write_faulty(rows, out_dir, "claims").toDF("inverted_dates", "duplicate_claim")
+
+
+def _write_faulty(rows: DataFrame, out_dir: str, table: str) -> DataFrame:
+    """Write a raw table with its copies ordered last; returns the altered and copied row counts."""
+    first, last = rows.agg(F.min("row_seq"), F.max("row_seq")).first()
+    copied = F.col("copied")
+    shift = F.when(copied, 0 if first is None else last - first + 1).otherwise(0)
+    ordered = rows.withColumn("row_seq", F.col("row_seq") + shift)
+    write_table(conform(ordered, schemas.RAW_TABLES[table]), out_dir, table)
+    return rows.agg(F.count_if(F.col("altered") & ~copied), F.count_if(copied))

@@ -9,6 +9,7 @@ from wardledger.functions.chance import DEFAULT_SEED
 from wardledger.operators.reshape import union_all
 from wardledger.operators.sampling import weighted_sample
 from wardledger.schemas import BIGINT, TEXT, schema
+from wardledger.sources.scratch import materialize
 from wardledger.sources.tables import read_table, write_table
 
 SAMPLE = schema(draw=BIGINT, patient_id=TEXT)
@@ -27,8 +28,9 @@ def draw_patients(
     patients: DataFrame, n_draws: int, out_dir: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Write one row per draw to ``<out_dir>/sample``; return each patient's weight and draws."""
-    weights = patient_weights(patients)
-    path = write_table(weighted_sample(weights, "patient_id", "weight", n_draws, seed), out_dir, "sample")
+    weights = materialize(patient_weights(patients), "weights")
+    sample = weighted_sample(weights, "patient_id", "weight", n_draws, seed)
+    path = write_table(sample, out_dir, "sample")
     both = union_all([weights, read_table(patients.sparkSession, path, SAMPLE)])
     return both.groupBy("patient_id").agg(
         F.max("weight").alias("weight"), F.count("draw").alias("n_draws")

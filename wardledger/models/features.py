@@ -9,7 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardledger.concurrency import run_concurrently
 from wardledger.operators.quantiles import exact_medians
+from wardledger.sources.scratch import materialize
 
 OUTCOME = "readmit_30day"
 
@@ -55,10 +57,14 @@ class FeatureSpec:
 
     @classmethod
     def fit(cls, rows: DataFrame) -> FeatureSpec:
-        medians = exact_medians(rows, {name: name for name in NUMBERS})
+        medians, categories = run_concurrently(
+            rows.sparkSession,
+            lambda: exact_medians(rows, {name: name for name in NUMBERS}),
+            lambda: _category_values(rows),
+        )
         return cls(
             medians={name: median or 0.0 for name, median in medians.items()},
-            indicator_values={name: values[1:] for name, values in _category_values(rows).items()},
+            indicator_values={name: values[1:] for name, values in categories.items()},
         )
 
     @property
@@ -69,31 +75,39 @@ class FeatureSpec:
     def numbers(self) -> list[Column]:
         return [F.coalesce(name, F.lit(self.medians[name])).alias(name) for name in NUMBERS]
 
-    def indicators(self) -> Column:
-        """An array of 0 and 1, one per indicator."""
-        return F.concat(*[one_hot(name, self.indicator_values[name]) for name in CATEGORIES])
+    def digits(self) -> Column:
+        """The indicators as a string of 0 and 1."""
+        parts = []
+        for name in CATEGORIES:
+            start, width = self._window(name)
+            parts.append(F.substring(F.lit("0" * width + "1" + "0" * width), start, width))
+        return F.concat(*parts)
 
     def vector(self) -> Column:
-        return array_to_vector(F.concat(F.array(*self.numbers()), self.indicators()))
-
-
-def one_hot(column: str, values: list[str]) -> Column:
-    """An array with 1 at the place of the row's value among ``values``, and 0 elsewhere.
-
-    It is a sliding view of one constant array, so the plan does not grow with the values.
-    """
-    width = len(values)
-    listed = F.from_json(F.lit(json.dumps(values)), "array<string>")
-    place = F.zeroifnull(F.array_position(listed, F.col(column))).cast("int")
-    zeros = F.array_repeat(F.lit(0), width)
-    return F.slice(F.concat(zeros, F.array(F.lit(1)), zeros), width + 2 - place, width)
-
-
-def feature_table(rows: DataFrame) -> DataFrame:
-    """``labelled_rows`` encoded for reading: filled numbers, and the indicators as digits."""
+        """The numbers followed by the indicators, as an MLlib vector."""
+        parts = [F.array(*self.numbers())]
+        for name in CATEGORIES:
+            start, width = self._window(name)
+            zeros = F.array_repeat(F.lit(0.0), width)
+            parts.append(F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), start, width))
+        return array_to_vector(F.concat(*parts))
+
+    def _window(self, category: str) -> tuple[Column, int]:
+        """Where to cut a category's indicators out of a constant run of zeros, a one and zeros.
+
+        Cutting keeps the plan the same size however many values the category has.
+        """
+        values = self.indicator_values[category]
+        listed = F.from_json(F.lit(json.dumps(values)), "array<string>")
+        place = F.coalesce(F.array_position(listed, F.col(category)), F.lit(0)).cast("int")
+        return len(values) + 2 - place, len(values)
+
+
+def feature_table(master: DataFrame) -> DataFrame:
+    """The labelled master rows encoded for reading: filled numbers, and indicators as digits."""
+    rows = materialize(labelled_rows(master), "labelled-rows")
     spec = FeatureSpec.fit(rows)
-    digits = F.array_join(spec.indicators().cast("array<string>"), "")
-    return rows.select("claim_id", "label", *spec.numbers(), digits.alias("indicators"))
+    return rows.select("claim_id", "label", *spec.numbers(), spec.digits().alias("indicators"))
 
 
 def class_weights(rows: DataFrame, label: str = "label") -> DataFrame:

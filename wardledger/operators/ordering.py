@@ -20,7 +20,10 @@ from wardledger.operators.ranking import keep_first
 from wardledger.sources.scratch import materialize
 
 SLICE = "_slice"
+
+# Many more slices than tasks, so that hashing them to tasks comes out even.
 RANDOM_SLICES_PER_PARTITION = 16
+MIN_RANDOM_SLICES = 10_000
 
 
 @dataclass(frozen=True)
@@ -96,5 +99,5 @@ def sorted_slices(
 
 def random_slices(df: DataFrame, key: Column, ties: Sequence[str]) -> SlicedOrder:
     """Slice by the leading bits of a uniform 64-bit ``key``, which takes no extra pass."""
-    bits = (shuffle_partitions(df) * RANDOM_SLICES_PER_PARTITION).bit_length()
+    bits = max(MIN_RANDOM_SLICES, shuffle_partitions(df) * RANDOM_SLICES_PER_PARTITION).bit_length()
     return SlicedOrder(df.withColumn(SLICE, F.shiftright(key, 64 - bits)), [], [key, *ties])

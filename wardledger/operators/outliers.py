@@ -10,7 +10,7 @@ from wardledger.operators.joins import lookup_join
 from wardledger.operators.reshape import union_all
 from wardledger.sources.scratch import materialize
 
-_STATISTICS = ("round_no", "_low", "_high", "_mean", "_deviation")
+_STATISTICS = ("round_no", "_low", "_high", "_mean_whole", "_mean_rest", "_deviation")
 
 
 def peel_outliers(df: DataFrame, group: str, amount: str, threshold: float) -> DataFrame:
@@ -29,9 +29,8 @@ def peel_outliers(df: DataFrame, group: str, amount: str, threshold: float) -> D
 
     screenings, remaining = [], counts
     while True:
-        statistics = _statistics(remaining, group).withColumn("round_no", F.lit(len(screenings) + 1))
-        unfinished = materialize(statistics.where(has_outlier), "screening")
-        screenings.append(unfinished)
+        unfinished = materialize(_statistics(remaining, group).where(has_outlier), "screening")
+        screenings.append(unfinished.withColumn("round_no", F.lit(len(screenings) + 1)))
         if unfinished.isEmpty():
             break
         remaining = lookup_join(counts, unfinished, [group], "inner").where(
@@ -49,14 +48,14 @@ def peel_outliers(df: DataFrame, group: str, amount: str, threshold: float) -> D
 
 
 def _z_score(cents: str) -> Column:
-    return F.try_divide(F.col(cents) - F.col("_mean"), "_deviation")
+    return F.try_divide(F.col(cents) - F.col("_mean_whole") - F.col("_mean_rest"), "_deviation")
 
 
 def _statistics(counts: DataFrame, group: str) -> DataFrame:
     """Range, mean and sample deviation per group, from exact sums of whole cents.
 
-    The squares are centred on the whole part of the mean while they are still integers, so the
-    deviation suffers no cancellation and is exactly 0 for equal amounts.
+    Amounts are centred on the whole part of the mean while they are still integers, so nothing is
+    lost to cancellation and the deviation of equal amounts is exactly 0.
     """
     wide = "decimal(20,0)"
     weighted = F.col("_cents") * F.col("_n")
@@ -72,5 +71,10 @@ def _statistics(counts: DataFrame, group: str) -> DataFrame:
     centred = (F.col("squares") - whole.cast(wide) * (total + rest)).cast("double")
     variance = F.try_divide(centred - rest * (rest / n), n - 1)
     return sums.select(
-        group, "_low", "_high", (total / n).alias("_mean"), F.sqrt(variance).alias("_deviation")
+        group,
+        "_low",
+        "_high",
+        whole.alias("_mean_whole"),
+        (rest / n).alias("_mean_rest"),
+        F.sqrt(variance).alias("_deviation"),
     )

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardledger.functions.columns import one_row_each
 from wardledger.operators.joins import shuffle_partitions
@@ -14,6 +15,21 @@ from wardledger.operators.joins import shuffle_partitions
 COPIES_PER_CHUNK = 10_000
 
 
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """Select and cast the columns of ``schema``; one that ``df`` lacks is null."""
+    sources = {name: f"`{name}`" for name in df.columns}
+    casts = [
+        f"CAST({sources.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS `{f.name}`"
+        for f in schema
+    ]
+    return df.selectExpr(*casts)
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the optimiser knows to be empty, so that joins with it cost nothing."""
+    return conform(spark.range(0).limit(0), schema)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name, keeping repeats; a column that a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

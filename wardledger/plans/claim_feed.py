@@ -37,11 +37,9 @@ def validate_lines(feed: DataFrame) -> DataFrame:
     record = F.concat("line_text", F.lit(","))
     split = F.regexp_extract_all(record, F.lit(f"({FIELD_PATTERN}),"), 1)
     lines = feed.where(~F.col("line_text").isin("", HEADER))
-    # Exploding a single element keeps the optimiser from copying the patterns into every column.
-    fields = lines.withColumn("fields", F.explode(F.array(F.when(record.rlike(RECORD_PATTERN), split))))
-    texts = fields.withColumns(
-        {name: null_if_missing(_unquoted(F.get("fields", at))) for at, name in enumerate(FIELDS.names)}
-    )
+    values = F.transform(split, lambda field: null_if_missing(_unquoted(field)))
+    fields = lines.withColumn("fields", F.when(record.rlike(RECORD_PATTERN), values))
+    texts = fields.withColumns({name: F.get("fields", at) for at, name in enumerate(FIELDS.names)})
     status = (
         F.when(F.isnull("fields"), "bad_shape")
         .when(_any_mismatch(schemas.DOUBLE, NUMBER_PATTERN), "bad_number")

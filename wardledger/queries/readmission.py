@@ -20,8 +20,7 @@ _CLAIM_NUMBERS = ("length_of_stay", "charge_amount", "reimbursed_amt", "revenue_
 
 def readmission_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models' inputs for every labelled master row."""
-    master = load_master(spark, data_dir, MODEL_COLUMNS)
-    return features.feature_table(features.labelled_rows(master))
+    return features.feature_table(load_master(spark, data_dir, MODEL_COLUMNS))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Parquet tables that are kept current by numbered batches of changes.
 
-A batch writes only its own rows, to ``<table>/batch-<number>``, and a read combines the batches
-with the table's ``merge`` function. Every so often a batch also writes a snapshot of the merged table,
-which bounds the number of folders a read has to combine. Readers see a batch once the folder's
-journal records it, so a batch that was interrupted is simply written again.
+A batch writes only its own rows, to ``<table>/batch-<number>``, and a read combines the batches.
+Every so often a batch also writes a snapshot of the combined table, which bounds the work of a
+read. Readers see a batch once the folder's journal records it, so an interrupted batch is simply
+written again.
 """
 
 from __future__ import annotations
@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardledger.operators.joins import lookup_join
-from wardledger.operators.reshape import stacked
+from wardledger.operators.ranking import keep_first
+from wardledger.operators.reshape import empty_table, stacked
 from wardledger.sources.folders import child
 from wardledger.sources.journal import Journal
-from wardledger.sources.tables import conform, write_table
+from wardledger.sources.tables import write_table
 
-# The column that tells a merge function how recent a row is: 0 for the oldest folder being read.
-LAYER = "_layer"
+# The column that tells a merge function which batch or snapshot a row was read from.
+BATCH = "_batch"
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -31,84 +32,88 @@ def add_up(keys: Sequence[str]) -> Merge:
     """Merge by summing every other column per key."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        measures = [name for name in rows.columns if name not in (*keys, LAYER)]
+        measures = [name for name in rows.columns if name not in (*keys, BATCH)]
         return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in measures])
 
     return merge
 
 
-def replace_by(keys: Sequence[str]) -> Merge:
-    """Merge by letting a batch's rows for a key replace all earlier rows for that key."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        changes = rows.where(F.col(LAYER) > 0)
-        newest = changes.groupBy(*keys).agg(F.max(LAYER).alias("_newest"))
-        marked = lookup_join(rows, newest, keys, null_safe=True)
-        return marked.where(F.col(LAYER) == F.zeroifnull("_newest"))
-
-    return merge
+def newest_per(keys: Sequence[str]) -> Merge:
+    """Merge by keeping each key's row from the latest batch that has one."""
+    return lambda rows: keep_first(rows, keys, [F.desc(BATCH)])
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table in a journalled folder. Without ``merge`` its batches are only appended."""
+    """A table in a journalled folder. By default its batches are only appended.
+
+    With ``merge``, a read reduces the rows of all batches by that function, which must give the
+    same result when applied to its own output and further rows. With ``retract_by``, every batch
+    also names the values of that column whose earlier rows no longer count.
+    """
 
     name: str
     schema: StructType
     merge: Merge | None = None
+    retract_by: str | None = None
     compact_every: int = 16
     partition_by: tuple[str, ...] = ()
 
     def read(self, spark: SparkSession, folder: str, through: int | None = None) -> DataFrame:
         """The table as it stood after batch ``through``; by default the last recorded one."""
-        return self.merged(self.layers(spark, folder, through))
-
-    def layers(self, spark: SparkSession, folder: str, through: int | None = None) -> DataFrame:
-        """The stored rows before merging, so that a caller can first narrow them to some keys."""
         if through is None:
             through = Journal(spark, folder).count() - 1
-        paths = self.live_paths(folder, through)
-        if not paths:
-            return conform(spark.range(0).limit(0), self.schema).withColumn(LAYER, F.lit(0))
-        if not self.merge:
-            return self._scan(spark, *paths).withColumn(LAYER, F.lit(0))
-        return stacked({at: self._scan(spark, path) for at, path in enumerate(paths)}, LAYER)
+        return self.merged(self.unmerged(spark, folder, through))
 
-    def merged(self, layers: DataFrame) -> DataFrame:
-        return (self.merge(layers) if self.merge else layers).select(*self.schema.names)
+    def unmerged(self, spark: SparkSession, folder: str, through: int) -> DataFrame:
+        """The stored rows before merging, so that a caller can first narrow them to some keys."""
+        return self._combine(spark, folder, self.oldest_needed(through), through)
 
-    def write(self, changes: DataFrame, folder: str, batch: int) -> DataFrame:
-        """Store the already merged rows of a batch, and return a scan of them.
+    def merged(self, rows: DataFrame) -> DataFrame:
+        return (self.merge(rows) if self.merge else rows).select(*self.schema.names)
 
-        Writing the same batch again has no further effect.
-        """
+    def retract(self, keys: DataFrame, folder: str, batch: int) -> DataFrame:
+        """Store the keys that a batch retracts, before its ``write``; returns a scan of them."""
+        rows = keys.select(self.retract_by)
+        write_table(rows, child(folder, self.name), _part("retracted", batch))
+        return self._retracted(keys.sparkSession, folder, batch)
+
+    def write(self, changes: DataFrame, folder: str, batch: int) -> DataFrame:
+        """Store the rows of a batch in place of any earlier attempt; returns a scan of them."""
         spark, root = changes.sparkSession, child(folder, self.name)
         rows = changes.select(*self.schema.names)
-        path = write_table(rows, root, _batch_name(batch), partition_by=self.partition_by)
-        stored = self._scan(spark, path)
-        if self.merge and batch > 0 and batch % self.compact_every == 0:
-            newest = stored.withColumn(LAYER, F.lit(self.compact_every))
-            whole = self.merged(self.layers(spark, folder, batch - 1).unionByName(newest))
-            write_table(whole, root, _snapshot_name(batch), partition_by=self.partition_by)
-        return stored
-
-    def live_paths(self, folder: str, through: int) -> list[str]:
-        """The folders that a read through that batch needs; all older ones may be archived."""
-        if through < 0:
-            return []
-        base = through - through % self.compact_every if self.merge else 0
-        names = [_batch_name(batch) for batch in range(base, through + 1)]
-        if base:
-            names[0] = _snapshot_name(base)
-        return [child(folder, self.name, name) for name in names]
-
-    def _scan(self, spark: SparkSession, *paths: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(*paths)
-
-
-def _batch_name(batch: int) -> str:
-    return f"batch-{batch:08d}"
-
-
-def _snapshot_name(batch: int) -> str:
-    return f"snapshot-{batch:08d}"
+        path = write_table(rows, root, _part("batch", batch), partition_by=self.partition_by)
+        if batch > 0 and batch == self.oldest_needed(batch):
+            whole = self.merged(self._combine(spark, folder, self.oldest_needed(batch - 1), batch))
+            write_table(whole, root, _part("snapshot", batch), partition_by=self.partition_by)
+        return spark.read.schema(self.schema).parquet(path)
+
+    def oldest_needed(self, through: int) -> int:
+        """A read through that batch needs no folder with a lower number; those may be archived."""
+        is_compacted = self.merge or self.retract_by
+        return max(0, through - through % self.compact_every) if is_compacted else 0
+
+    def _combine(self, spark: SparkSession, folder: str, first: int, last: int) -> DataFrame:
+        paths = {n: child(folder, self.name, _part("batch", n)) for n in range(first, last + 1)}
+        if not paths:
+            return empty_table(spark, self.schema).withColumn(BATCH, F.lit(0))
+        if not (self.merge or self.retract_by):
+            return spark.read.schema(self.schema).parquet(*paths.values())
+        if first > 0:
+            paths[first] = child(folder, self.name, _part("snapshot", first))
+        rows = stacked({n: spark.read.schema(self.schema).parquet(paths[n]) for n in paths}, BATCH)
+        if not self.retract_by or first == last:
+            return rows
+
+        retracted = {n: self._retracted(spark, folder, n) for n in range(first + 1, last + 1)}
+        latest = stacked(retracted, BATCH).groupBy(self.retract_by).agg(F.max(BATCH).alias("_from"))
+        marked = lookup_join(rows, latest, [self.retract_by], null_safe=True)
+        return marked.where(F.col(BATCH) >= F.zeroifnull("_from")).drop("_from")
+
+    def _retracted(self, spark: SparkSession, folder: str, batch: int) -> DataFrame:
+        key = StructType([self.schema[self.retract_by]])
+        return spark.read.schema(key).parquet(child(folder, self.name, _part("retracted", batch)))
+
+
+def _part(kind: str, batch: int) -> str:
+    return f"{kind}-{batch:08d}"

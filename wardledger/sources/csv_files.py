@@ -1,4 +1,8 @@
-"""Headed CSV with RFC 4180 quoting, which keeps any text intact."""
+"""Headed CSV with RFC 4180 quoting, which keeps any text intact.
+
+Columns are matched by their header names. A broken record, or a value that does not fit its
+declared type, fails the read rather than turning into null.
+"""
 
 from __future__ import annotations
 
@@ -6,17 +10,18 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
 from wardledger import schemas
 from wardledger.functions.numbers import finite_number
 from wardledger.functions.text import NULL_WORDS, null_if_missing
 from wardledger.operators.joins import lookup_join
+from wardledger.operators.reshape import conform
 from wardledger.sources.scratch import materialize
 
 ORDER_COLUMN = "row_seq"
 
-# Arrival times are extra bookkeeping that plain exports do not have.
+# Bookkeeping that plain exports do not have.
 OPTIONAL_COLUMNS = (ORDER_COLUMN, "received_at", "posted_at")
 
 # Spark's defaults escape with a backslash and trim values on writing; both alter text.
@@ -33,63 +38,79 @@ WRITE_OPTIONS = {
 }
 
 # monotonically_increasing_id counts a task's rows in its low 33 bits.
-ROWS_PER_FILE = 2**33
+ROWS_PER_SPLIT = 2**33
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a clean file or folder, in which only an empty field is null."""
+    # Whole numbers are often exported as 12.0, which only a double parses.
+    types = {f.name: schemas.DOUBLE if f.dataType == schemas.INT else f.dataType for f in schema}
+    return conform(_scan(spark, path, types, multiline=True), schema)
 
 
-def read_csv(
+def read_raw_csv(
     spark: SparkSession,
     path: str,
     schema: StructType,
     null_words: Collection[str] = NULL_WORDS,
     multiline: bool = True,
 ) -> DataFrame:
-    """Read a file or folder into ``schema``, matching columns by their header names.
+    """Parse a raw file or folder once, into a scratch table that later passes can read cheaply.
 
-    A broken record, or a value that does not fit its type, fails the read rather than turning into
-    null. If the schema has ``row_seq`` and the files do not, it follows the order of the file names
-    and of the lines in each file.
+    If the schema has ``row_seq`` and the files do not, it follows the order of the file names and
+    of the lines in each file.
 
     A file whose values may hold line breaks cannot be split between tasks. Pass ``multiline=False``
     for very large files that are known to have none.
     """
+    text = _scan(spark, path, dict.fromkeys(schema.names, schemas.TEXT), multiline)
+    if ORDER_COLUMN in text.columns or ORDER_COLUMN not in schema.names:
+        return materialize(conform(_parsed(text, schema, null_words), schema), "parsed-csv")
+
+    origin = {
+        "_file": F.col("_metadata.file_path"),
+        "_block": F.col("_metadata.file_block_start"),
+        "_place": F.monotonically_increasing_id() % ROWS_PER_SPLIT,
+    }
+    rows = materialize(_parsed(text.withColumns(origin), schema, null_words), "parsed-csv")
+    split_number = F.row_number().over(Window.orderBy("_file", "_block")).cast("long") - 1
+    splits = rows.select("_file", "_block").distinct().withColumn("_split", split_number)
+    placed = lookup_join(rows, materialize(splits, "csv-splits"), ["_file", "_block"])
+    order = F.col("_split") * ROWS_PER_SPLIT + F.col("_place") + 1
+    return conform(placed.withColumn(ORDER_COLUMN, order), schema)
+
+
+def _scan(spark: SparkSession, path: str, types: dict[str, DataType], multiline: bool) -> DataFrame:
     options = {**DIALECT, "multiLine": multiline, "mode": "FAILFAST", "enforceSchema": False}
     header = spark.read.options(**options).csv(path).columns
-    missing = [name for name in schema.names if name not in (*header, *OPTIONAL_COLUMNS)]
+    missing = [name for name in types if name not in (*header, *OPTIONAL_COLUMNS)]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    in_file_order = schemas.schema(**{name: types.get(name, schemas.TEXT) for name in header})
+    return spark.read.options(**options).schema(in_file_order).csv(path)
 
-    as_text = schemas.schema(**dict.fromkeys(header, schemas.TEXT))
-    text = spark.read.options(**options).schema(as_text).csv(path)
-    typed = [
-        (_typed(field, null_words) if field.name in header else F.lit(None))
-        .cast(field.dataType)
-        .alias(field.name)
-        for field in schema
-    ]
-    if ORDER_COLUMN in schema.names and ORDER_COLUMN not in header:
-        return _in_file_order(text, typed).select(*schema.names)
-    return text.select(*typed)
-
-
-def _typed(field: StructField, null_words: Collection[str]) -> Column:
-    text = null_if_missing(field.name, null_words)
-    if field.dataType == schemas.TEXT:
-        return text
-    # Whole numbers are often exported as 12.0, which only a double parses.
-    is_number = field.dataType in (schemas.INT, schemas.DOUBLE)
-    value = (finite_number(text) if is_number else text).try_cast(field.dataType)
-    complaint = F.concat(F.lit(f"{field.name} is not {field.dataType.simpleString()}: "), text)
-    return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(complaint)))
-
-
-def _in_file_order(text: DataFrame, typed: list[Column]) -> DataFrame:
-    place = (F.monotonically_increasing_id() % ROWS_PER_FILE).alias("_place")
-    split = [
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-    ]
-    rows = materialize(text.select(*typed, *split, place), "csv-rows")
-    split_number = F.row_number().over(Window.orderBy("_file", "_block")).cast("long") - 1
-    splits = rows.select("_file", "_block").distinct().withColumn("_split", split_number)
-    numbered = lookup_join(rows, materialize(splits, "csv-splits"), ["_file", "_block"])
-    return numbered.withColumn(ORDER_COLUMN, F.col("_split") * ROWS_PER_FILE + F.col("_place") + 1)
+
+def _parsed(text: DataFrame, schema: StructType, null_words: Collection[str]) -> DataFrame:
+    """Convert the text columns, all those of one type in one array.
+
+    An expression per column would generate a method too large for the JVM to compile.
+    """
+    present = [field for field in schema if field.name in text.columns]
+    arrays, columns = {}, {}
+    for kind in dict.fromkeys(field.dataType for field in present):
+        names = [field.name for field in present if field.dataType == kind]
+        array = f"_{kind.simpleString()}_values"
+        arrays[array] = _converted(F.array(*names), kind, null_words)
+        columns |= {name: F.get(array, at) for at, name in enumerate(names)}
+    return text.withColumns(arrays).withColumns(columns).drop(*arrays)
+
+
+def _converted(texts: Column, kind: DataType, null_words: Collection[str]) -> Column:
+    def convert(text: Column) -> Column:
+        is_number = kind in (schemas.INT, schemas.DOUBLE)
+        value = (finite_number(text) if is_number else text).try_cast(kind)
+        complaint = F.concat(F.lit(f"cannot read as {kind.simpleString()}: "), text)
+        return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(complaint)))
+
+    known = F.transform(texts, lambda text: null_if_missing(text, null_words))
+    return known if kind == schemas.TEXT else F.transform(known, convert)

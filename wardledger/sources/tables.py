@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardledger import schemas
-from wardledger.sources.csv_files import WRITE_OPTIONS, read_csv
+from wardledger.sources.csv_files import WRITE_OPTIONS, read_csv, read_raw_csv
 from wardledger.sources.folders import SharedPath, child
-from wardledger.sources.scratch import materialize
 
 FORMAT_OPTIONS = {
     "parquet": {"partitionOverwriteMode": "static"},
@@ -32,31 +31,17 @@ def read_master(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, folder: str, name: str, multiline: bool = True) -> DataFrame:
-    """Read the raw table stored in ``folder`` as ``<name>.parquet``, ``<name>.csv`` or ``<name>``.
-
-    Cleaning makes several narrow passes over a table, so CSV is parsed once, into scratch Parquet.
-    """
+    """Read the raw table kept in ``folder`` as ``<name>.parquet``, ``<name>.csv`` or ``<name>``."""
     schema = schemas.RAW_TABLES[name]
     for path in (child(folder, name + suffix) for suffix in (".parquet", ".csv", "")):
         if not SharedPath(spark, path).exists():
             continue
         if _is_parquet(spark, path):
             return spark.read.schema(schema).parquet(path)
-        return materialize(read_csv(spark, path, schema, multiline=multiline), name)
+        return read_raw_csv(spark, path, schema, multiline=multiline)
     raise FileNotFoundError(f"there is no {name} table in {folder}")
 
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select and cast the columns of ``schema``; one that ``df`` lacks is null."""
-    present = set(df.columns)
-    return df.selectExpr(
-        *[
-            f"CAST({f.name if f.name in present else 'NULL'} AS {f.dataType.simpleString()}) AS {f.name}"
-            for f in schema
-        ]
-    )
-
-
 def write_table(
     df: DataFrame,
     folder: str,

@@ -18,11 +18,10 @@ ACCEPTED, ORPHAN = "accepted", "orphan"
 
 def _first_submissions(rows: DataFrame) -> DataFrame:
     own = [name for name in rows.columns if name not in ("claim_id", "n_submissions")]
-    firsts = rows.groupBy("claim_id").agg(
-        F.min_by(F.struct(*own), "row_seq").alias("first"),
+    return rows.groupBy("claim_id").agg(
+        *[F.min_by(name, "row_seq").alias(name) for name in own],
         F.sum("n_submissions").alias("n_submissions"),
     )
-    return firsts.select("claim_id", "first.*", "n_submissions")
 
 
 SUBMISSIONS = BatchTable(

@@ -10,7 +10,7 @@ from wardledger.functions.columns import named
 from wardledger.functions.dates import parse_day
 from wardledger.operators.joins import flag_matching
 from wardledger.schemas import BIGINT, DATE, DOUBLE, TEXT, schema
-from wardledger.sources.batch_store import BatchTable, add_up, replace_by
+from wardledger.sources.batch_store import BatchTable, add_up, newest_per
 from wardledger.sources.scratch import materialize
 from wardledger.streaming.runner import start_stream
 
@@ -30,7 +30,7 @@ DAILY_FAULTS = BatchTable(
 DENIAL_RATES = BatchTable(
     "denial_rates",
     schema(window_start=DATE, payer_type=TEXT, n_claims=BIGINT, n_denied=BIGINT, denial_rate=DOUBLE),
-    replace_by(["window_start", "payer_type"]),
+    newest_per(["window_start", "payer_type"]),
 )
 
 # Windows are counted from 1970-01-01, a Thursday.

@@ -42,7 +42,7 @@ def start_monthly_revenue(
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         arrivals = CONTRIBUTIONS.write(CONTRIBUTIONS.merged(batch), out_dir, number)
-        stored = CONTRIBUTIONS.layers(batch.sparkSession, out_dir, number - 1)
+        stored = CONTRIBUTIONS.unmerged(batch.sparkSession, out_dir, number - 1)
         changes = (
             first_row_changes(stored, arrivals, "claim_id")
             .dropna(subset=_GROUP.names)
