@@ -46,8 +46,8 @@ def test_exact_quantile_agrees_with_numpy(spark, values, q):
 
 def test_ranked_values_tell_apart_integers_that_doubles_cannot(spark):
     values = [2**62 + n for n in range(50)] + [-(2**63), 2**63 - 1]
-    ranked = quantiles.RankedValues(frame(spark, "x bigint", zip(values)), "x")
-    found = ranked.at((0, rank) for rank in range(len(values)))
+    table = frame(spark, "x bigint, series int", [(value, 0) for value in values])
+    found = quantiles.values_at_ranks(table, "x", "series", {0: range(len(values))})
     assert [found[0, rank] for rank in range(len(values))] == sorted(values)
 
 

@@ -17,6 +17,7 @@ from wardledger.jobs.modelling import run_model_report
 from wardledger.jobs.refresh import Refresh
 from wardledger.jobs.revenue import run_revenue_report
 from wardledger.jobs.scoring import score_unlabelled, train_and_save
+from wardledger.plans.repairs import CleaningRules
 from wardledger.queries.inputs import load_cleaning
 from wardledger.session import build_session
 from wardledger.sources.tables import read_master, read_raw, write_table
@@ -43,6 +44,7 @@ def clean(spark: SparkSession, args: Namespace) -> None:
         spark,
         args.raw_dir,
         args.out_dir,
+        rules=CleaningRules(date_pattern=args.date_pattern),
         file_format=args.format,
         dedupe_billing=args.dedupe_billing,
         multiline=not args.single_line,
@@ -141,6 +143,7 @@ def build_parser() -> ArgumentParser:
         command.add_argument(name, action="store_true", help=meaning)
 
     cleaning = add(clean, "raw_dir", "out_dir", formats=True)
+    cleaning.add_argument("--date-pattern", help="how raw dates are written, such as MM/dd/yyyy")
     switch(cleaning, "--dedupe-billing", "join only each claim's current posting")
     switch(cleaning, "--single-line", "no CSV value holds a line break, so files can be split")
     for report in (explore, revenue, model):

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column
@@ -23,6 +24,11 @@ def first_match(cases: Iterable[tuple[Column, Any]], default: Any = None) -> Col
     return F.lit(default) if chain is None else chain.otherwise(default)
 
 
+def constant_array(values: Sequence[Any], element_type: str) -> Column:
+    """An array literal of any length. ``F.lit`` would build one expression per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Alias each column with its key, for use in ``select`` or ``agg``."""
     return [column.alias(name) for name, column in columns.items()]

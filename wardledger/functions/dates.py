@@ -11,11 +11,13 @@ from wardledger.functions.columns import ColumnOrName, as_column
 ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def parse_day(text: ColumnOrName) -> Column:
-    """The date, if the text is exactly a real ``yyyy-MM-dd`` day; else null.
+def parse_day(text: ColumnOrName, pattern: str | None = None) -> Column:
+    """The date, if the text is exactly a real day in ``pattern`` or ``yyyy-MM-dd``; else null.
 
     A cast alone would also accept ``2023-4-5``, ``2023`` and trailing text.
     """
+    if pattern:
+        return F.try_to_date(text, pattern)
     text = as_column(text)
     return F.when(text.rlike(ISO_DAY), text.try_cast("date"))
 

@@ -13,7 +13,7 @@ from wardledger.functions.chance import DEFAULT_SEED, Dice
 from wardledger.functions.columns import one_row_each
 from wardledger.operators.faults import inject_duplicates, inject_inverted_dates, inject_sentinels
 from wardledger.operators.reshape import conform, empty_table, side_by_side
-from wardledger.plans.audit import quality_report
+from wardledger.plans.audit import AUDITED_COLUMNS, quality_report
 from wardledger.plans.cleaning import ClaimCleaning, PatientCleaning
 from wardledger.sources.scratch import materialize
 from wardledger.sources.tables import read_raw, write_table
@@ -52,7 +52,7 @@ def run_fault_drill(
     )
 
     suspects = PatientCleaning(read_raw(spark, out_dir, "patients"), cleaning.rules)
-    audited = ClaimCleaning(read_raw(spark, out_dir, "claims"), suspects, ["dates_swapped"])
+    audited = ClaimCleaning(read_raw(spark, out_dir, "claims"), suspects, AUDITED_COLUMNS)
     found = quality_report(audited, billing=empty_table(spark, schemas.BILLING))
 
     faults = [(fault, seq, F.col(fault)) for fault, seq in DETECTING_CHECKS.items()]

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardledger.functions.columns import named, one_row_each
+from wardledger.functions.columns import constant_array, named, one_row_each
 from wardledger.functions.numbers import round_half_even
 from wardledger.operators.joins import lookup_join
-from wardledger.operators.ordering import SlicedOrder, sorted_slices
+from wardledger.operators.ordering import sorted_slices
+from wardledger.operators.ranking import keep_first
 
 DECISION_THRESHOLD = 0.5
 
@@ -70,7 +71,7 @@ class Roc:
             F.count_if(F.col("label") == 0).alias("fp"), F.count_if(F.col("label") == 1).alias("tp")
         )
         self._source = source
-        self._steps: SlicedOrder = sorted_slices(steps, [source], [F.desc("threshold")])
+        self._steps = sorted_slices(steps, [source], [F.desc("threshold")])
 
     def auc(self, places: int | None = 4) -> DataFrame:
         """The share of positive-negative pairs that are ranked rightly, a tie counting half.
@@ -97,20 +98,40 @@ class Roc:
         counted = (bends | F.col("is_first")).cast("int")
         points = steps.running_totals(fp=F.col("fp"), tp=F.col("tp"), points=counted)
 
-        origin = (0, None, 0.0, 0.0)
+        origin = (F.col("is_first"), 0, None, 0.0, 0.0)
         own = (
+            F.col("points_so_far") % stride == 0,
             F.col("points_so_far"),
             F.col("threshold"),
             F.try_divide("fp_so_far", "fp_total"),
             F.try_divide("tp_so_far", "tp_total"),
         )
+        candidates = one_row_each(["shown", "position", "threshold", "fpr", "tpr"], [origin, own])
         return (
             points.where((counted == 1) & (F.least("fp_total", "tp_total") > 0))
-            .select(self._source, "is_first", one_row_each(["position", "threshold", "fpr", "tpr"], [origin, own]))
-            .where(F.when(F.col("position") == 0, F.col("is_first")).otherwise(F.col("position") % stride == 0))
-            .drop("is_first")
+            .select(self._source, candidates)
+            .where("shown")
+            .drop("shown")
         )
 
+    def best_thresholds(self) -> DataFrame:
+        """The score from which flagging rows gives the best F1; of equally good ones, the highest.
+
+        Readmissions are rare, so a calibrated score seldom reaches the default threshold.
+        """
+        points = self._steps.running_totals(fp=F.col("fp"), tp=F.col("tp"))
+        caught, positives = F.col("tp_so_far"), F.col("tp_total")
+        flagged = caught + F.col("fp_so_far")
+        cuts = points.where(positives > 0).select(
+            self._source,
+            "threshold",
+            flagged.alias("n_flagged"),
+            (caught / flagged).alias("precision"),
+            (caught / positives).alias("recall"),
+            (2 * caught / (flagged + positives)).alias("f1"),
+        )
+        return keep_first(cuts, [self._source], [F.desc("f1"), F.desc("threshold")])
+
 
 def approx_auc(scored: DataFrame, source: str, score: str, error: float = 0.002) -> DataFrame:
     """The AUC to within ``error`` from one aggregation, however the scores are distributed.
@@ -119,7 +140,7 @@ def approx_auc(scored: DataFrame, source: str, score: str, error: float = 0.002)
     more than the two classes' rank errors, of which the grid and the sketch each cause half.
     """
     points = round(2 / error)
-    grid = F.expr("array({})".format(",".join(f"{(i + 0.5) / points!r}D" for i in range(points))))
+    grid = constant_array([(step + 0.5) / points for step in range(points)], "double")
     classes = scored.groupBy(source, "label").agg(
         F.count("*").alias("n"), F.percentile_approx(score, grid, 2 * points).alias("quantiles")
     )
@@ -127,6 +148,7 @@ def approx_auc(scored: DataFrame, source: str, score: str, error: float = 0.002)
     by_score = Window.partitionBy(source).orderBy(F.desc("score"))
     tied = by_score.rangeBetween(Window.currentRow, Window.currentRow)
     wins = F.sum("label").over(by_score) - F.sum("label").over(tied) / 2
+    mean_wins = F.avg(F.when(~positive, F.col("wins")))
     return (
         classes.withColumn("score", F.explode("quantiles"))
         .withColumn("wins", wins)
@@ -134,7 +156,7 @@ def approx_auc(scored: DataFrame, source: str, score: str, error: float = 0.002)
         .agg(
             F.max(F.when(positive, F.col("n")).otherwise(0)).alias("n_positive"),
             F.max(F.when(~positive, F.col("n")).otherwise(0)).alias("n_negative"),
-            F.when(F.bool_or(positive), F.avg(F.when(~positive, F.col("wins"))) / points).alias("auc"),
+            F.when(F.bool_or(positive), mean_wins / points).alias("auc"),
         )
     )
 

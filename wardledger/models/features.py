@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -10,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.concurrency import run_concurrently
+from wardledger.functions.columns import constant_array
 from wardledger.operators.quantiles import exact_medians
 from wardledger.sources.scratch import materialize
 
@@ -98,7 +98,7 @@ class FeatureSpec:
         Cutting keeps the plan the same size however many values the category has.
         """
         values = self.indicator_values[category]
-        listed = F.from_json(F.lit(json.dumps(values)), "array<string>")
+        listed = constant_array(values, "string")
         place = F.coalesce(F.array_position(listed, F.col(category)), F.lit(0)).cast("int")
         return len(values) + 2 - place, len(values)
 

@@ -26,7 +26,7 @@ def measure_spreads(
     df: DataFrame, values: Sequence[ColumnOrName], sample: bool = False
 ) -> list[Spread]:
     """The spread of each value, in one scan: the population deviation, or else the sample one."""
-    numbers = F.array(*[as_column(value).cast("double") for value in values])
+    numbers = F.array(*values).cast("array<double>")
     stacked = df.select(F.posexplode(numbers).alias("number", "value"))
     deviation = F.stddev_samp if sample else F.stddev_pop
     statistics = stacked.groupBy("number").agg(

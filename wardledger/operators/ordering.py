@@ -23,7 +23,7 @@ SLICE = "_slice"
 
 # Many more slices than tasks, so that hashing them to tasks comes out even.
 RANDOM_SLICES_PER_PARTITION = 16
-MIN_RANDOM_SLICES = 10_000
+MIN_RANDOM_SLICES = 1_000
 
 
 @dataclass(frozen=True)

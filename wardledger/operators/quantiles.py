@@ -2,154 +2,71 @@
 
 ``F.percentile`` gathers every distinct value of a group in one task. The two methods here do not:
 
-* ``RankedValues`` finds single values for a handful of series by narrowing histograms. It makes
+* ``values_at_ranks`` finds single values for a handful of series by narrowing histograms. It makes
   two or three scans of one column, and never sorts or shuffles the rows.
-* ``cumulative_counts`` and ``quantile_of_counts`` give quantiles for any number of groups as a table.
+* ``cumulative_counts`` and ``quantile_of_counts`` give a table of quantiles for many groups.
 """
 
 from __future__ import annotations
 
 import math
-from bisect import bisect_right
-from collections import defaultdict
-from collections.abc import Hashable, Iterable, Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.functions.columns import ColumnOrName, as_column, first_match
 from wardledger.operators.ordering import sorted_slices
 
 # The first histogram is logarithmic, so it needs no bounds: amounts up to a million fall in about
-# 7,000 buckets, and all finite doubles in about 700,000. Later ones cut a bucket evenly.
-BUCKETS_PER_E_FOLD = 512
-PARTS_PER_BUCKET = 8192
+# 14,000 buckets, and all finite doubles in under 1.5 million. Later ones cut a bucket evenly.
+BUCKETS_PER_E_FOLD = 1024
+PARTS_PER_BUCKET = 65_536
 
 
-class _Bucket(NamedTuple):
-    first_rank: int
+class _Search(NamedTuple):
+    """How far the search for one rank has come: it is ``offset`` rows into a range of values."""
+
+    offset: int
     size: int
     low: float
     high: float
 
-    def value_at(self, rank: int) -> float | None:
-        """The value at ``rank`` if the bucket's ends reveal it."""
-        if rank == self.first_rank or self.low == self.high:
+    @property
+    def result(self) -> float | None:
+        if self.offset == 0 or self.low == self.high:
             return self.low
-        return self.high if rank == self.first_rank + self.size - 1 else None
-
+        return self.high if self.offset == self.size - 1 else None
 
-def _holding(buckets: list[_Bucket], rank: int) -> _Bucket:
-    return buckets[bisect_right(buckets, rank, key=lambda bucket: bucket.first_rank) - 1]
 
-
-class RankedValues:
-    """Random access to the sorted non-null values of a few numeric series.
-
-    ``series`` must take few values, such as class labels or column numbers; without it there is
-    the one series 0. A row counts ``weight`` times. Only bucket counts are collected, and their
-    number is bounded by the histograms' resolution.
-    """
-
-    def __init__(
-        self,
-        df: DataFrame,
-        value: ColumnOrName,
-        series: ColumnOrName | None = None,
-        weight: ColumnOrName | None = None,
-    ):
-        self._rows = df.select(
-            (F.lit(0) if series is None else as_column(series)).alias("series"),
-            (F.lit(1) if weight is None else as_column(weight)).alias("weight"),
-            as_column(value).alias("value"),
-        ).where(F.isnotnull("value"))
-        magnitude = F.floor(F.signum("value") * F.log1p(F.abs(F.col("value").cast("double"))) * BUCKETS_PER_E_FOLD)
-        self._buckets = self._histograms(self._rows, F.col("series"), magnitude)
-        self.sizes = {
-            series: buckets[-1].first_rank + buckets[-1].size
-            for series, buckets in self._buckets.items()
-        }
-
-    def at(self, places: Iterable[tuple[Hashable, int]]) -> dict[tuple[Hashable, int], float]:
-        """The value at each ``(series, rank)``, with ranks counted from 0."""
-        pending = {place: _holding(self._buckets[place[0]], place[1]) for place in places}
-        found = {}
-        while True:
-            for place, bucket in pending.items():
-                if (value := bucket.value_at(place[1])) is not None:
-                    found[place] = value
-            pending = {place: bucket for place, bucket in pending.items() if place not in found}
-            if not pending:
-                return found
-            pending = self._narrow(pending)
-
-    def quantile(self, q: float) -> dict[Hashable, float]:
-        """Each series' values, linearly interpolated at the zero-based place ``q * (size - 1)``."""
-        places = {series: q * (size - 1) for series, size in self.sizes.items()}
-        values = self.at(
-            (series, side(place)) for series, place in places.items() for side in (math.floor, math.ceil)
-        )
-        quantiles = {}
-        for series, place in places.items():
-            low, high = values[series, math.floor(place)], values[series, math.ceil(place)]
-            part = place % 1
-            quantiles[series] = low if low == high else low * (1 - part) + high * part
-        return quantiles
-
-    def _narrow(self, pending: dict[tuple, _Bucket]) -> dict[tuple, _Bucket]:
-        """Cut up all pending buckets in one scan, and move each place to the part that holds it."""
-        value = F.col("value")
-        cuts = list({(series, bucket) for (series, _), bucket in pending.items()})
-        cases = []
-        for number, (series, bucket) in enumerate(cuts):
-            inside = F.col("series").eqNullSafe(series) & value.between(bucket.low, bucket.high)
-            share = (value - bucket.low) / float(bucket.high - bucket.low)
-            part = F.floor(share * PARTS_PER_BUCKET)
-            cases.append((inside, F.struct(F.lit(number).alias("number"), part.alias("part"))))
-        rows = self._rows.withColumn("cut", first_match(cases)).where(F.isnotnull("cut"))
-        parts = self._histograms(rows, F.col("cut.number"), F.col("cut.part"))
-
-        narrowed = {}
-        for (series, rank), bucket in pending.items():
-            part = _holding(parts[cuts.index((series, bucket))], rank - bucket.first_rank)
-            narrowed[series, rank] = part._replace(first_rank=bucket.first_rank + part.first_rank)
-        return narrowed
-
-    @staticmethod
-    def _histograms(rows: DataFrame, name: Column, bucket: Column) -> dict[Hashable, list[_Bucket]]:
-        counts = rows.groupBy(name.alias("name"), bucket.alias("bucket")).agg(
-            F.sum("weight"), F.min("value"), F.max("value")
-        )
-        histograms, ranks = defaultdict(list), defaultdict(int)
-        for key, _, size, low, high in sorted(counts.collect(), key=lambda row: row[1]):
-            histograms[key].append(_Bucket(ranks[key], size, low, high))
-            ranks[key] += size
-        return dict(histograms)
+def values_at_ranks(
+    df: DataFrame, value: ColumnOrName, series: str, ranks: Mapping[Hashable, Sequence[int]]
+) -> dict[tuple[Hashable, int], float]:
+    """The value at each wanted ``(series, rank)``, counting sorted non-null values from 0."""
+    if not ranks:
+        return {}
+    return _select(_as_series(df, value, series), _per_series(ranks))[0]
 
 
 def exact_quantile(
-    df: DataFrame, value: ColumnOrName, q: float, weight: ColumnOrName | None = None
+    df: DataFrame, value: ColumnOrName, q: float, weight: str | None = None
 ) -> float | None:
-    """The interpolated quantile of the non-null values; None if there are none."""
-    return RankedValues(df, value, weight=weight).quantile(q).get(0)
+    """The sorted non-null values, linearly interpolated at the zero-based place ``q * (n - 1)``.
+
+    A row counts ``weight`` times, which must be positive. Without values the result is None.
+    """
+    return _quantiles(_as_series(df, value, weight=weight), q).get(0)
 
 
 def exact_medians(df: DataFrame, values: Mapping[str, ColumnOrName]) -> dict[str, float | None]:
     """The median of each named value, all found in the same scans."""
-    numbers = F.array(*[as_column(value).cast("double") for value in values.values()])
+    numbers = F.array(*values.values()).cast("array<double>")
     stacked = df.select(F.posexplode(numbers).alias("number", "value"))
-    medians = RankedValues(stacked, "value", series="number").quantile(0.5)
+    medians = _quantiles(_as_series(stacked, "value", "number"), 0.5)
     return {name: medians.get(number) for number, name in enumerate(values)}
 
 
-def approximate_quantile(
-    df: DataFrame, value: ColumnOrName, q: float, rank_error: float = 1e-4
-) -> float | None:
-    """One of the values, within ``rank_error`` times their count of the quantile's rank; one scan."""
-    return df.agg(F.percentile_approx(value, q, math.ceil(1 / rank_error))).first()[0]
-
-
 def cumulative_counts(
     counts: DataFrame, groups: Sequence[str], value: str, count: str, **measures: Column
 ) -> DataFrame:
@@ -169,3 +86,75 @@ def quantile_of_counts(value: str, q: float) -> Column:
     high = F.min(F.when(F.col("values_so_far") > F.ceil(place), F.col(value)))
     part = F.max(place - F.floor(place))
     return F.when(low == high, low).otherwise(low * (1 - part) + high * part)
+
+
+def _as_series(
+    df: DataFrame, value: ColumnOrName, series: str | None = None, weight: str | None = None
+) -> DataFrame:
+    rows = df.select(series or F.lit(0), weight or F.lit(1), as_column(value))
+    return rows.toDF("series", "weight", "value").where("value IS NOT NULL")
+
+
+def _per_series(ranks: Mapping[Hashable, Sequence[int]]) -> Column:
+    return first_match((F.col("series") == name, F.lit(list(ranks[name]))) for name in ranks)
+
+
+def _quantiles(rows: DataFrame, q: float) -> dict[Hashable, float]:
+    place = F.expr("total - 1") * float(q)
+    values, sizes = _select(rows, F.array(F.floor(place), F.ceil(place)))
+    quantiles = {}
+    for series, size in sizes.items():
+        at = (size - 1) * q
+        low, high, part = values[series, math.floor(at)], values[series, math.ceil(at)], at % 1
+        quantiles[series] = low if low == high else low * (1 - part) + high * part
+    return quantiles
+
+
+def _select(rows: DataFrame, ranks: Column) -> tuple[dict[tuple, float], dict[Hashable, int]]:
+    """The values at ``ranks``, an array made from ``series`` and its ``total``; and the totals."""
+    magnitude = F.expr(f"floor(signum(value) * log1p(abs(double(value))) * {BUCKETS_PER_E_FOLD})")
+    searches, sizes = _locate(rows, magnitude, ranks)
+    while unfinished := {place: s for place, s in searches.items() if s.result is None}:
+        searches |= _narrow(rows, unfinished)
+    return {place: search.result for place, search in searches.items()}, sizes
+
+
+def _narrow(rows: DataFrame, searches: dict[tuple, _Search]) -> dict[tuple, _Search]:
+    """Cut up the ranges of all searches in one scan, and move each to the part it lies in."""
+    ranges = list(dict.fromkeys((series, s.low, s.high) for (series, _), s in searches.items()))
+    value, cases = F.col("value"), []
+    for number, (series, low, high) in enumerate(ranges):
+        part = F.floor((value - low) / float(high - low) * PARTS_PER_BUCKET)
+        inside = (F.col("series") == series) & value.between(low, high)
+        cases.append((inside, F.struct(F.lit(number).alias("series"), part.alias("part"))))
+    cut = rows.withColumn("cut", first_match(cases)).where("cut IS NOT NULL")
+
+    inner = {at: (ranges.index((at[0], s.low, s.high)), s.offset) for at, s in searches.items()}
+    offsets = {n: [o for number, o in inner.values() if number == n] for n in range(len(ranges))}
+    found, _ = _locate(cut.select("cut.*", "weight", "value"), F.col("part"), _per_series(offsets))
+    return {place: found[inner[place]] for place in searches}
+
+
+def _locate(
+    rows: DataFrame, bucket: Column, ranks: Column
+) -> tuple[dict[tuple, _Search], dict[Hashable, int]]:
+    """Count the rows per bucket, and collect only the buckets in which the ranks fall."""
+    histogram = rows.groupBy("series", bucket.alias("bucket")).agg(
+        F.sum("weight").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    whole_series = Window.partitionBy("series")
+    running = {
+        "so_far": F.sum("size").over(whole_series.orderBy("bucket")),
+        "total": F.sum("size").over(whole_series),
+    }
+    hits = (
+        histogram.withColumns(running)
+        .withColumn("rank", F.explode(ranks))
+        .where("rank BETWEEN so_far - size AND so_far - 1")
+        .collect()
+    )
+    searches = {}
+    for hit in hits:
+        offset = hit.rank - (hit.so_far - hit.size)
+        searches[hit.series, hit.rank] = _Search(offset, hit.size, hit.low, hit.high)
+    return searches, {hit.series: hit.total for hit in hits}

@@ -17,7 +17,7 @@ from wardledger.functions.chance import DEFAULT_SEED, Dice
 from wardledger.functions.columns import first_match
 from wardledger.operators.joins import lookup_join
 from wardledger.operators.ordering import random_slices
-from wardledger.operators.quantiles import RankedValues
+from wardledger.operators.quantiles import values_at_ranks
 from wardledger.operators.reshape import repeat_rows
 from wardledger.sources.scratch import materialize
 
@@ -38,54 +38,56 @@ def stratified_split(
     """Add ``split``: ``test`` for exactly ``test_share`` of the rows, rounded up, else ``train``.
 
     Each class gets its proportional share of the test rows, rounded down, and leftover rows go to
-    the classes with the largest remainders. ``label`` must not be null.
+    the classes with the largest remainders. ``label`` has a few values and no nulls.
     """
-    key = dice.key("split")
-    keys = RankedValues(df, key, series=label)
-    n_rows = sum(keys.sizes.values())
+    sizes = _class_sizes(df, label)
+    n_rows = sum(sizes.values())
     n_test = math.ceil(Fraction(str(test_share)) * n_rows)
-    shares = {cls: divmod(size * n_test, n_rows) for cls, size in keys.sizes.items()}
+    shares = {cls: divmod(size * n_test, n_rows) for cls, size in sizes.items()}
     leftover = n_test - sum(whole for whole, _ in shares.values())
-    favoured = sorted(shares, key=lambda cls: (-shares[cls][1], cls))[:leftover]
+    favoured = sorted(shares, key=lambda cls: -shares[cls][1])[:leftover]
 
     quotas = {}
     for cls, (whole, _) in shares.items():
         test_rows = whole + (cls in favoured)
-        quotas[cls] = {"test": test_rows, "train": keys.sizes[cls] - test_rows}
-    return df.withColumn("split", _fill_quotas(label, key, keys, quotas).cast("string"))
+        quotas[cls] = {"test": test_rows, "train": sizes[cls] - test_rows}
+    return df.withColumn("split", _fill_quotas(df, label, dice.key("split"), quotas).cast("string"))
 
 
 def stratified_folds(df: DataFrame, label: str, dice: Dice = Dice(), folds: int = 5) -> DataFrame:
     """Add ``fold``, from 1. Fold sizes differ by at most one, within each class and overall."""
-    key = dice.key("folds")
-    keys = RankedValues(df, key, series=label)
     quotas, dealt = {}, 0
-    for cls, size in sorted(keys.sizes.items()):
+    for cls, size in _class_sizes(df, label).items():
         # A class starts handing out its odd rows at the fold where the previous class stopped.
         quotas[cls] = {
             fold + 1: size // folds + ((fold - dealt) % folds < size % folds)
             for fold in range(folds)
         }
         dealt += size
-    return df.withColumn("fold", _fill_quotas(label, key, keys, quotas).cast("int"))
+    return df.withColumn("fold", _fill_quotas(df, label, dice.key("folds"), quotas).cast("int"))
+
+
+def _class_sizes(df: DataFrame, label: str) -> dict[Hashable, int]:
+    return dict(sorted(df.groupBy(label).count().collect()))
 
 
 def _fill_quotas(
-    label: str, key: Column, keys: RankedValues, quotas: Mapping[Hashable, Mapping[Hashable, int]]
+    df: DataFrame, label: str, key: Column, quotas: Mapping[Hashable, Mapping[Hashable, int]]
 ) -> Column:
-    """Give each class's rows, in key order, to its parts. Rows are compared with the key at each
-    boundary instead of being ranked, so none of them is sorted or shuffled.
+    """Hand out each class's rows, in key order, to its parts.
+
+    Rows are compared with the key at each boundary, so none of them is sorted or shuffled.
     """
-    boundaries = [
-        (cls, end - 1, part)
+    last_ranks = {
+        cls: {part: end - 1 for part, end in zip(parts, accumulate(parts.values())) if parts[part]}
         for cls, parts in quotas.items()
-        for (part, size), end in zip(parts.items(), accumulate(parts.values()), strict=True)
-        if size
-    ]
-    last_keys = keys.at((cls, rank) for cls, rank, _ in boundaries)
+    }
+    wanted = {cls: list(ranks.values()) for cls, ranks in last_ranks.items()}
+    last_keys = values_at_ranks(df, key, label, wanted)
     return first_match(
         ((F.col(label) == cls) & (key <= last_keys[cls, rank]), part)
-        for cls, rank, part in boundaries
+        for cls, ranks in last_ranks.items()
+        for part, rank in ranks.items()
     )
 
 

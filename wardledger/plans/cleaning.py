@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from wardledger import schemas
-from wardledger.operators.joins import expand_join, flag_matching, lookup_join
+from wardledger.operators.joins import expand_join, fits_in_broadcast, flag_matching, lookup_join
 from wardledger.operators.moments import Spread, measure_spreads
 from wardledger.operators.quantiles import exact_medians, exact_quantile
 from wardledger.operators.ranking import keep_first
@@ -23,7 +23,8 @@ from wardledger.plans.repairs import (
 )
 from wardledger.sources.scratch import materialize
 
-_ALWAYS_CARRIED = ("claim_id", "charge_amount", "reimbursed_amt", "has_patient")
+# The columns that depend on the charge cap; they are carried together or not at all.
+AMOUNT_COLUMNS = ("charge_amount", "reimbursed_amt", "revenue_gap", "collection_rate")
 
 
 class PatientCleaning:
@@ -66,12 +67,23 @@ def prepare_submissions(claims: DataFrame, patients: DataFrame, rules: CleaningR
     return flag_matching(repair_stays(claims, rules), patients, "patient_id", "has_patient")
 
 
+def first_submissions(claims: DataFrame, patients: DataFrame, rules: CleaningRules) -> DataFrame:
+    """``prepare_submissions`` for the first row of each claim id.
+
+    The two steps commute. A lookup that routes hot patients reads its input more than once, which
+    is cheapest straight from the scan; a broadcast is cheapest last, on the fewest rows.
+    """
+    if fits_in_broadcast(patients):
+        return prepare_submissions(keep_first(claims, ["claim_id"]), patients, rules)
+    return keep_first(prepare_submissions(claims, patients, rules), ["claim_id"])
+
+
 class ClaimCleaning:
     """The steps of cleaning the claims table. Each is worked out when it is first needed.
 
     The charge cap depends on all surviving claims, so these are written to scratch once and read
-    from there. ``columns`` names the claim and patient columns wanted besides the claim id and the
-    amounts; only they are read, shuffled and written. None keeps every column.
+    from there. ``columns`` names the claim and patient columns wanted besides the claim id; only
+    they are read, shuffled and written. None keeps every column.
     """
 
     def __init__(
@@ -87,7 +99,7 @@ class ClaimCleaning:
         """The first row of each claim id, orphans included, with raw amounts."""
         with_attributes = any(map(self._is_carried, schemas.PATIENT_ATTRIBUTES.names))
         patients = self.patients.attributes if with_attributes else self.patients.ids
-        first = keep_first(prepare_submissions(self.raw, patients, self.rules), ["claim_id"])
+        first = first_submissions(self.raw, patients, self.rules)
         return materialize(first.select(*filter(self._is_carried, first.columns)), "claims")
 
     @cached_property
@@ -106,7 +118,9 @@ class ClaimCleaning:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        """The clean claims with every carried column, such as patient attributes and arrival time."""
+        """The clean claims with every carried column, patient attributes included."""
+        if not self._is_carried("charge_amount"):
+            return self.kept
         return repair_amounts(self.kept, self.charge_cap)
 
     @cached_property
@@ -114,12 +128,16 @@ class ClaimCleaning:
         return _select_present(self.enriched, ["row_seq", *schemas.CLEAN_CLAIM_FIELDS.names])
 
     def _is_carried(self, column: str) -> bool:
-        return self._columns is None or column in self._columns or column in _ALWAYS_CARRIED
+        if self._columns is None or column in ("claim_id", "has_patient"):
+            return True
+        related = AMOUNT_COLUMNS if column in AMOUNT_COLUMNS else (column,)
+        return any(name in self._columns for name in related)
 
 
 def clean_billing(billing: DataFrame, claims: DataFrame) -> DataFrame:
     """The repaired billing rows of ``claims``, which has one row per claim id. Repeats stay."""
-    return repair_billing(lookup_join(billing, claims.select("claim_id"), ["claim_id"], "left_semi"))
+    matching = lookup_join(billing, claims.select("claim_id"), ["claim_id"], "left_semi")
+    return repair_billing(matching)
 
 
 def join_billing(claims: DataFrame, billing: DataFrame) -> DataFrame:

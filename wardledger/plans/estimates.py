@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.columns import one_row_each
 from wardledger.functions.numbers import clip, sum_or_zero
-from wardledger.operators.quantiles import approximate_quantile
 from wardledger.operators.reshape import literal_rows, union_all
 
 # 2**14 HyperLogLog buckets give a standard error of 0.8%.
@@ -22,9 +21,11 @@ ITEMS_PER_INVERSE_ERROR = 3.5 * 0.75
 MERGE_GROUPS = 256
 
 
-def approx_charge_cap(claims: DataFrame, quantile: float = 0.99) -> DataFrame:
-    """Each charge capped at an approximate quantile of all charges."""
-    cap = approximate_quantile(claims, "charge_amount", quantile)
+def approx_charge_cap(
+    claims: DataFrame, quantile: float = 0.99, rank_error: float = 0.0001
+) -> DataFrame:
+    """Each charge capped at one whose rank is within ``rank_error`` of the quantile's."""
+    (cap,) = claims.approxQuantile("charge_amount", [quantile], rank_error) or [None]
     return claims.select(
         "row_seq",
         "charge_amount",

@@ -28,7 +28,7 @@ AGE_BANDS = {"18-30": 30, "31-45": 45, "46-60": 60, "61-75": 75, "76+": math.inf
 
 @dataclass(frozen=True)
 class CleaningRules:
-    """The thresholds of a cleaning run."""
+    """The thresholds of a cleaning run, and the raw dates' pattern if it is not ``yyyy-MM-dd``."""
 
     age_range: tuple[int, int] = (18, 95)
     bmi_range: tuple[float, float] = (15.0, 60.0)
@@ -36,6 +36,7 @@ class CleaningRules:
     max_stay_days: int = 180
     charge_cap_quantile: float = 0.99
     outlier_z_score: float = 4.0
+    date_pattern: str | None = None
 
 
 def plausible_measurements(rules: CleaningRules) -> dict[str, Column]:
@@ -57,7 +58,7 @@ def repair_patients(
             "bmi": round_half_even(filled["bmi"], 1),
             "gender": normalize_category("gender", GENDERS, UNKNOWN),
             "state": F.coalesce("state", F.lit(UNKNOWN)),
-            "registration_date": parse_day("registration_date"),
+            "registration_date": parse_day("registration_date", rules.date_pattern),
         }
     )
     has_condition = F.greatest("has_diabetes", "has_hypertension", "is_smoker") == 1
@@ -78,7 +79,7 @@ def repair_stays(claims: DataFrame, rules: CleaningRules) -> DataFrame:
     """
     dates = ("admission_date", "discharge_date")
     admission, discharge = in_order(*dates)
-    parsed = claims.withColumns({name: parse_day(name) for name in dates})
+    parsed = claims.withColumns({name: parse_day(name, rules.date_pattern) for name in dates})
     ordered = parsed.withColumns(
         {
             "admission_date": admission,

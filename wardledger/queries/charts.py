@@ -8,7 +8,7 @@ from wardledger.operators.reshape import stacked
 from wardledger.plans import charts, exploratory, revenue
 from wardledger.plans.totals import totals_by_each
 from wardledger.queries.exploratory import kpi_snapshot, risk_factor_lift
-from wardledger.queries.inputs import load_master
+from wardledger.queries.inputs import load_revenue
 from wardledger.queries.revenue import monthly_trend
 
 
@@ -45,5 +45,6 @@ def report_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _totals_per(spark: SparkSession, data_dir: str, *keys: str) -> list[DataFrame]:
-    master = load_master(spark, data_dir, [*keys, "readmit_30day", "claim_denied", "length_of_stay"])
+    measures = ["readmit_30day", "claim_denied", "length_of_stay"]
+    master = load_revenue(spark, data_dir, [*keys, *measures])
     return totals_by_each(master, *[[key] for key in keys])

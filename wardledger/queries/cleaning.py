@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardledger import schemas
 from wardledger.operators.outliers import peel_outliers
-from wardledger.plans import audit, cleaning, identity, profiling
+from wardledger.plans import audit, cleaning, identity, profiling, reconciliation
 from wardledger.plans.repairs import CleaningRules
 from wardledger.queries.inputs import load_cleaning, load_master
 from wardledger.sources.tables import read_raw
@@ -33,19 +33,38 @@ def build_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_master(spark, data_dir, schemas.MASTER.names)
 
 
+def claim_level_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master table with one row per claim, which carries the claim's current posting."""
+    claims = load_cleaning(spark, data_dir, schemas.MASTER.names).enriched
+    return cleaning.build_master(claims, read_raw(spark, data_dir, "billing"), dedupe_billing=True)
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows that each cleaning check affected."""
-    claims = load_cleaning(spark, data_dir, ["dates_swapped"])
+    claims = load_cleaning(spark, data_dir, audit.AUDITED_COLUMNS)
     return audit.quality_report(claims, read_raw(spark, data_dir, "billing"))
 
 
 def cleaning_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closing statistics of a cleaning run."""
-    claims = load_cleaning(spark, data_dir, ["admission_date", "readmit_30day", "claim_denied"])
+    columns = ["admission_date", "readmit_30day", "claim_denied", *cleaning.AMOUNT_COLUMNS]
+    claims = load_cleaning(spark, data_dir, columns)
     master = cleaning.build_master(claims.enriched, read_raw(spark, data_dir, "billing"))
     return audit.cleaning_stats(claims, master)
 
 
+def unlisted_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows changed by each repair that the quality report does not list."""
+    tables = [read_raw(spark, data_dir, name) for name in ("patients", "claims", "billing")]
+    return reconciliation.unlisted_repairs(*tables)
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each cleaning step moves the totals from the raw claims to the master table."""
+    claims = load_cleaning(spark, data_dir, cleaning.AMOUNT_COLUMNS)
+    return reconciliation.revenue_reconciliation(claims, read_raw(spark, data_dir, "billing"))
+
+
 def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated patient and claim rows that cleaning drops."""
     patients, claims = (read_raw(spark, data_dir, name) for name in ("patients", "claims"))
@@ -54,13 +73,13 @@ def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims and billing rows dropped for lack of a parent."""
-    claims = load_cleaning(spark, data_dir, ["patient_id"])
+    claims = load_cleaning(spark, data_dir, ["patient_id", "charge_amount"])
     return audit.orphan_records(claims, read_raw(spark, data_dir, "billing"))
 
 
 def charge_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean claims whose raw charge is far from the mean of all charges."""
-    return audit.charge_outliers(load_cleaning(spark, data_dir, ["row_seq"]))
+    return audit.charge_outliers(load_cleaning(spark, data_dir, ["row_seq", "charge_amount"]))
 
 
 def charge_outlier_rounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.plans import exploratory, patient_history
-from wardledger.queries.inputs import load_claims, load_cleaning, load_master
+from wardledger.queries.inputs import load_claims, load_cleaning, load_master, load_revenue
 
 _STAY = ("patient_id", "admission_date", "discharge_date")
 
@@ -18,7 +18,7 @@ def readmit_by_dept(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charges, reimbursements, collection and denials per payer."""
-    return exploratory.payer_summary(load_master(spark, data_dir, ["payer_type", "claim_denied"]))
+    return exploratory.payer_summary(load_revenue(spark, data_dir, ["payer_type", "claim_denied"]))
 
 
 def risk_factor_lift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,13 +29,13 @@ def risk_factor_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per admission month, empty months included."""
-    return exploratory.monthly_revenue(load_master(spark, data_dir, ["admission_date"]))
+    return exploratory.monthly_revenue(load_revenue(spark, data_dir, ["admission_date"]))
 
 
 def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures on claims, patients, revenue, readmissions, denials and stays."""
     columns = ["patient_id", "readmit_30day", "claim_denied", "length_of_stay"]
-    return exploratory.kpi_snapshot(load_master(spark, data_dir, columns))
+    return exploratory.kpi_snapshot(load_revenue(spark, data_dir, columns))
 
 
 def readmit_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +44,16 @@ def readmit_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploratory.readmit_by_cohort(master)
 
 
+def risk_adjusted_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's readmissions against those expected of its mix of patients."""
+    master = load_master(spark, data_dir, ["department", "readmit_30day", *exploratory.CASE_MIX])
+    return exploratory.risk_adjusted_readmissions(master)
+
+
 def patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's admissions, days in hospital, revenue and readmissions."""
     columns = ["patient_id", "admission_date", "department", "readmit_30day", "length_of_stay"]
-    claims = load_cleaning(spark, data_dir, columns)
+    claims = load_cleaning(spark, data_dir, [*columns, "charge_amount", "revenue_gap"])
     return patient_history.patient_summary(claims.patients.attributes, claims.enriched)
 
 

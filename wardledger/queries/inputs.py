@@ -6,26 +6,31 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardledger.plans.cleaning import ClaimCleaning, PatientCleaning, build_master
+from wardledger.plans.cleaning import AMOUNT_COLUMNS, ClaimCleaning, PatientCleaning, build_master
 from wardledger.sources.tables import read_raw
 
 
 def load_cleaning(
     spark: SparkSession, data_dir: str, columns: Collection[str] | None = None
 ) -> ClaimCleaning:
-    """Claim cleaning that carries the claim id, the amounts and ``columns``; by default all."""
+    """Claim cleaning that carries the claim id and ``columns``; by default all columns."""
     patients = PatientCleaning(read_raw(spark, data_dir, "patients"))
     return ClaimCleaning(read_raw(spark, data_dir, "claims"), patients, columns)
 
 
 def load_claims(spark: SparkSession, data_dir: str, columns: Collection[str]) -> DataFrame:
-    """The clean claims with the claim id, the amounts and ``columns``."""
-    return load_cleaning(spark, data_dir, columns).enriched
+    """The clean claims with the claim id, the capped amounts and ``columns``."""
+    return load_cleaning(spark, data_dir, [*AMOUNT_COLUMNS, *columns]).enriched
 
 
 def load_master(
     spark: SparkSession, data_dir: str, columns: Collection[str] | None = None
 ) -> DataFrame:
-    """The master table with the claim id, amounts, billing and ``columns``; by default all."""
+    """The master table with the claim id, billing and ``columns``; by default all columns."""
     claims = load_cleaning(spark, data_dir, columns).enriched
     return build_master(claims, read_raw(spark, data_dir, "billing"))
+
+
+def load_revenue(spark: SparkSession, data_dir: str, columns: Collection[str]) -> DataFrame:
+    """The master table with the claim id, billing, the capped amounts and ``columns``."""
+    return load_master(spark, data_dir, [*AMOUNT_COLUMNS, *columns])

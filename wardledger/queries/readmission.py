@@ -10,12 +10,12 @@ from wardledger.models import classifiers, features, selection
 from wardledger.models.examples import FOLDS, prepare_examples
 from wardledger.models.features import MODEL_COLUMNS, OUTCOME
 from wardledger.operators import moments, sampling
-from wardledger.plans.cleaning import join_billing
-from wardledger.queries.inputs import load_claims, load_cleaning, load_master
+from wardledger.plans.cleaning import AMOUNT_COLUMNS
+from wardledger.queries.inputs import load_claims, load_master
 from wardledger.sources.scratch import new_folder
 from wardledger.sources.tables import read_raw
 
-_CLAIM_NUMBERS = ("length_of_stay", "charge_amount", "reimbursed_amt", "revenue_gap", "collection_rate")
+_CLAIM_NUMBERS = ("length_of_stay", *AMOUNT_COLUMNS)
 
 
 def readmission_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +42,7 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label's class distribution over the master rows, and the weights that balance it."""
-    claims = load_cleaning(spark, data_dir, [OUTCOME]).kept
-    return features.class_weights(join_billing(claims, read_raw(spark, data_dir, "billing")), OUTCOME)
+    return features.class_weights(load_master(spark, data_dir, [OUTCOME]), OUTCOME)
 
 
 def readmit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,25 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.plans import pricing, receivables, revenue
-from wardledger.plans.cleaning import join_billing
-from wardledger.queries.inputs import load_claims, load_cleaning, load_master
+from wardledger.queries.inputs import load_claims, load_master, load_revenue
 from wardledger.sources.tables import read_raw
 
 
 def payer_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payers ranked by the revenue they leave unpaid."""
-    return revenue.payer_leakage(load_master(spark, data_dir, ["payer_type", "claim_denied"]))
+    return revenue.payer_leakage(load_revenue(spark, data_dir, ["payer_type", "claim_denied"]))
 
 
 def revenue_by_dept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departments ranked by revenue charged."""
-    master = load_master(spark, data_dir, ["department", "claim_denied", "length_of_stay"])
+    master = load_revenue(spark, data_dir, ["department", "claim_denied", "length_of_stay"])
     return revenue.revenue_by_dept(master)
 
 
 def revenue_by_cpt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Procedure codes ranked by revenue charged."""
-    return revenue.revenue_by_cpt(load_master(spark, data_dir, ["cpt_code", "claim_denied"]))
+    return revenue.revenue_by_cpt(load_revenue(spark, data_dir, ["cpt_code", "claim_denied"]))
 
 
 def denial_by_dept(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,29 +39,29 @@ def denial_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue with the rolling mean and growth of collections."""
-    return revenue.monthly_trend(load_master(spark, data_dir, ["admission_date"]))
+    return revenue.monthly_trend(load_revenue(spark, data_dir, ["admission_date"]))
 
 
 def segment_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly collections and their growth for every pair of payer and department."""
-    master = load_master(spark, data_dir, ["payer_type", "department", "admission_date"])
+    master = load_revenue(spark, data_dir, ["payer_type", "department", "admission_date"])
     return revenue.segment_monthly_trend(master)
 
 
 def quarterly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly revenue with year-on-year growth of collections."""
-    return revenue.quarterly_trend(load_master(spark, data_dir, ["admission_quarter"]))
+    return revenue.quarterly_trend(load_revenue(spark, data_dir, ["admission_quarter"]))
 
 
 def revenue_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline revenue figures."""
-    return revenue.revenue_kpis(load_master(spark, data_dir, ["claim_denied"]))
+    return revenue.revenue_kpis(load_revenue(spark, data_dir, ["claim_denied"]))
 
 
 def leakage_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leakage and denials by payer, department and year, with every subtotal."""
     columns = ["payer_type", "department", "admission_year", "claim_denied"]
-    return revenue.leakage_subtotals(load_master(spark, data_dir, columns))
+    return revenue.leakage_subtotals(load_revenue(spark, data_dir, columns))
 
 
 def expected_payment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +89,7 @@ def top_denied_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payer_payment_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payer's billing outcomes, write-offs and payment delays."""
-    claims = load_cleaning(spark, data_dir, ["payer_type"]).kept
-    billed = join_billing(claims, read_raw(spark, data_dir, "billing"))
-    return receivables.payer_payment_behaviour(billed)
+    return receivables.payer_payment_behaviour(load_master(spark, data_dir, ["payer_type"]))
 
 
 def receivables_ageing(spark: SparkSession, data_dir: str) -> DataFrame:

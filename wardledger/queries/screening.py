@@ -28,6 +28,11 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.Roc(_scored(spark, data_dir), "tool", "risk").curve()
 
 
+def best_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk from which each tool should flag a stay, for the best F1."""
+    return evaluation.Roc(_scored(spark, data_dir), "tool", "risk").best_thresholds()
+
+
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap estimate of each tool's AUC."""
     return evaluation.approx_auc(_scored(spark, data_dir), "tool", "risk")

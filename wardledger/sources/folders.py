@@ -30,6 +30,15 @@ class SharedPath:
         matching = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
         return len(self._file_system.listStatus(self._path, matching))
 
+    def first_data_file(self) -> str | None:
+        """The name of this file, or of some file below this folder that Spark would read."""
+        files = self._file_system.listFiles(self._path, True)
+        while files.hasNext():
+            name = files.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                return name
+        return None
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:

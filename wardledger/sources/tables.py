@@ -49,7 +49,7 @@ def write_table(
     file_format: str = "parquet",
     partition_by: Sequence[str] = (),
 ) -> str:
-    """Save ``df`` as the table ``name`` in ``folder``, in place of an earlier table of that name."""
+    """Save ``df`` as the table ``name`` in ``folder``, in place of an earlier one."""
     path = child(folder, name)
     writer = df.write.options(**FORMAT_OPTIONS[file_format]).partitionBy(*partition_by)
     writer.save(path, file_format, mode="overwrite")
@@ -57,4 +57,6 @@ def write_table(
 
 
 def _is_parquet(spark: SparkSession, path: str) -> bool:
-    return str(path).endswith(".parquet") or SharedPath(spark, path).count_matching("*.parquet") > 0
+    if str(path).endswith(".parquet"):
+        return True
+    return (SharedPath(spark, path).first_data_file() or "").endswith(".parquet")
