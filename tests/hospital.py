@@ -16,7 +16,7 @@ DEPARTMENTS = ["Heart", "heart", "Heart ", 'Ear, "Nose"', "Rééducation", "😀
 PAYERS = ["Alder", "Birch, Elm & Co", "Ösk", "back\\slash", "two\nlines", None]
 CODES = ["0011", "11", "9K", "unlisted", None]
 STATUSES = ["Settled", "Open", "open", "In Appeal", "Waived", None]
-GENDERS = ["M", "F", " m\t", "f ", " F", "male", "Ｍ", " ", None]
+GENDERS = ["M", "F", " m\t", "f\u00a0", "\u2003F", "male", "Ｍ", " ", None]
 BAD_DAYS = ["2023-02-30", "2023-4-05", "2023-04-05 ", "2023-04-05\n", "05/04/2023", "2023", None]
 
 GOOD_LINE = "C9,P1,Heart,DX1,0011,2023-01-01,2023-01-03,2.0,Alder,100.50,-80,0,1.0,Heart"
@@ -57,7 +57,9 @@ def awkward_tables(seed: int = 7, n_claims: int = 900) -> dict[str, list[dict]]:
             {"line_id": 100 + at, "file_name": "clinic.csv", "line_no": at, "line_text": text}
             for at, text in enumerate(FEED_LINES, start=1)
         ],
-        "procedure_fees": [{"cpt_code": code, "fee": 101.35 * 2**at} for at, code in enumerate(CODES[:3])],
+        "procedure_fees": [
+            {"cpt_code": code, "fee": 101.35 * 2**at} for at, code in enumerate(CODES[:3])
+        ],
         "payer_rates": [{"payer_type": p, "rate": r} for p, r in zip(PAYERS, [0.35, 0.8, 0.87])],
     }
 
@@ -97,7 +99,8 @@ def _claims(draw: random.Random, count: int) -> list[dict]:
 
     claims = []
     for row_seq in draw.sample(range(10, 10 * count), count):
-        admitted = date(draw.choice([2021, 2023, 2023, 2024]), 1, 1) + timedelta(draw.randrange(250))
+        new_year = date(draw.choice([2021, 2023, 2023, 2024]), 1, 1)
+        admitted = new_year + timedelta(draw.randrange(250))
         discharged = admitted + timedelta(draw.choice([0, 1, 2, 3, 5, 9, 30, -2, 200]))
         charge = round(draw.uniform(50, 400) * draw.choice([1] * 60 + [5, 30, 900]), 2)
         claims.append(
@@ -113,7 +116,9 @@ def _claims(draw: random.Random, count: int) -> list[dict]:
                 "length_of_stay": draw.choice([1.0, 2.5, None]),
                 "payer_type": draw.choice(PAYERS),
                 "charge_amount": draw.choice([charge] * 12 + [100.0, 0.0, -25.5, None]),
-                "reimbursed_amt": draw.choice([round(charge * draw.random(), 2)] * 6 + [81.08, None]),
+                "reimbursed_amt": draw.choice(
+                    [round(charge * draw.random(), 2)] * 6 + [81.08, None]
+                ),
                 "claim_denied": draw.choice([0, 0, 0, 1, None]),
                 "readmit_30day": draw.choice([0, 0, 0, 1, None]),
                 "attending_dept": draw.choice(DEPARTMENTS),
@@ -128,13 +133,15 @@ def _claims(draw: random.Random, count: int) -> list[dict]:
 def _billing(draw: random.Random, claims: list[dict]) -> list[dict]:
     postings = []
     for claim in draw.choices([c for c in claims if c["claim_id"] != RESENT_CLAIM], k=len(claims)):
-        days = draw.choice([-15, -14, 0, 0, 30, 90, 91])
+        due = claim["received_at"] + timedelta(draw.choice([-15, -14, 0, 0, 30, 90, 91]))
         posting = {
-            "claim_id": _skewed(draw, MUCH_BILLED_CLAIM, draw.choice([claim["claim_id"]] * 9 + ["C0"])),
+            "claim_id": _skewed(
+                draw, MUCH_BILLED_CLAIM, draw.choice([claim["claim_id"]] * 9 + ["C0"])
+            ),
             "billing_status": draw.choice(STATUSES),
             "payment_delay_days": draw.choice([-3.0, 0.0, float(draw.randrange(90)), None]),
             "write_off_amount": draw.choice([0.0, 0.0, 12.35, -4.1, None]),
-            "posted_at": claim["received_at"] + timedelta(days, microseconds=draw.choice([0, 0, 1])),
+            "posted_at": due + timedelta(microseconds=draw.choice([0, 0, 1])),
         }
         postings += [posting] * draw.choice([1, 1, 1, 2])
     return postings

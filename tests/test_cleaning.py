@@ -26,12 +26,16 @@ def cleaning_of(spark, claims):
 
 
 def test_the_first_registration_survives_and_null_numbers_form_one_group(spark):
-    records = [{"row_seq": at, "mrn": mrn} for at, mrn in [(2, "A"), (1, "A"), (4, None), (3, None)]]
-    assert rows(PatientCleaning(raw_frame(spark, "patients", records)).clean, "row_seq") == [(1,), (3,)]
+    records = [
+        {"row_seq": at, "mrn": mrn} for at, mrn in [(2, "A"), (1, "A"), (4, None), (3, None)]
+    ]
+    kept = PatientCleaning(raw_frame(spark, "patients", records)).clean
+    assert rows(kept, "row_seq") == [(1,), (3,)]
 
 
 def test_bad_ages_get_the_truncated_median_of_the_good_ones(spark):
-    assert in_order(patients_with(spark, "age", [18, 95, 17, 96, None]), "age") == [18, 95, 56, 56, 56]
+    found = patients_with(spark, "age", [18, 95, 17, 96, None])
+    assert in_order(found, "age") == [18, 95, 56, 56, 56]
 
 
 def test_bmi_is_clipped_before_its_median_is_taken(spark):
@@ -40,7 +44,9 @@ def test_bmi_is_clipped_before_its_median_is_taken(spark):
 
 def test_without_any_valid_value_the_gap_stays(spark):
     found = patients_with(spark, "age", [5, None])
-    assert set(in_order(found, "age", "age_group", "bmi", "is_high_risk")) == {(None, None, None, 0)}
+    assert set(in_order(found, "age", "age_group", "bmi", "is_high_risk")) == {
+        (None, None, None, 0)
+    }
 
 
 def test_age_alone_makes_a_patient_high_risk(spark):
@@ -50,8 +56,14 @@ def test_age_alone_makes_a_patient_high_risk(spark):
 
 
 def test_stays_are_swapped_capped_and_left_null_when_a_date_is_bad(spark):
-    stays = [("2021-04-02", "2021-03-30"), ("2021-02-30", "2021-03-02"), ("2021-01-01", "2021-12-31")]
-    claims = raw_frame(spark, "claims", [{"admission_date": a, "discharge_date": d} for a, d in stays])
+    stays = [
+        ("2021-04-02", "2021-03-30"),
+        ("2021-02-30", "2021-03-02"),
+        ("2021-01-01", "2021-12-31"),
+    ]
+    claims = raw_frame(
+        spark, "claims", [{"admission_date": a, "discharge_date": d} for a, d in stays]
+    )
     columns = ("admission_date", "discharge_date", "length_of_stay", "admission_quarter")
     assert in_order(repair_stays(claims, CleaningRules()), *columns) == [
         (date(2021, 3, 30), date(2021, 4, 2), 3, "2021Q1"),
@@ -60,6 +72,13 @@ def test_stays_are_swapped_capped_and_left_null_when_a_date_is_bad(spark):
     ]
 
 
+def test_raw_dates_can_follow_another_pattern(spark):
+    rules = CleaningRules(date_pattern="MM/dd/yyyy")
+    days = ["04/02/2021", "02/30/2021", "2021-04-02"]
+    found = patients_with(spark, "registration_date", days, rules)
+    assert in_order(found, "registration_date") == [date(2021, 4, 2), None, None]
+
+
 def test_the_cap_applies_even_when_no_charge_is_an_outlier(spark):
     cleaning = cleaning_of(spark, [{"charge_amount": 100.0 * n} for n in range(1, 6)])
     assert in_order(cleaning.clean, "charge_amount") == [100, 200, 300, 400, 496]
@@ -95,14 +114,23 @@ def test_billing_rows_multiply_a_claim_unless_deduplicated(spark):
         spark,
         "billing",
         [
-            {"claim_id": c, "billing_status": s, "payment_delay_days": d, "posted_at": datetime(2023, m, 1)}
+            {
+                "claim_id": c,
+                "billing_status": s,
+                "payment_delay_days": d,
+                "posted_at": datetime(2023, m, 1),
+            }
             for c, s, d, m in postings
         ],
     )
     claims = cleaning_of(spark, [{}, {}]).enriched
     master = build_master(claims, billing)
     assert master.dtypes == [(f.name, f.dataType.simpleString()) for f in MASTER]
-    assert rows(master, "claim_id", "billing_status") == [("C0", "Open"), ("C0", "Settled"), ("C1", None)]
+    assert rows(master, "claim_id", "billing_status") == [
+        ("C0", "Open"),
+        ("C0", "Settled"),
+        ("C1", None),
+    ]
     once = build_master(claims, billing, dedupe_billing=True)
     assert rows(once, "claim_id", "billing_status") == [("C0", "Settled"), ("C1", None)]
     assert rows(clean_billing(billing, claims), "payment_delay_days") == [(0.0,), (None,)]

@@ -59,7 +59,11 @@ def test_frequent_ids_are_found_among_more_ids_than_the_sketch_holds(spark):
 def test_estimates_of_empty_tables(spark, tmp_path):
     empty = write_tables(tmp_path, {})
     assert rows(estimates.approx_unique_patients(spark, empty)) == [("all", None, None, 0, 0)]
-    for query in (estimates.frequent_patients, estimates.approx_charge_cap, screening.approx_roc_auc):
+    for query in (
+        estimates.frequent_patients,
+        estimates.approx_charge_cap,
+        screening.approx_roc_auc,
+    ):
         assert rows(query(spark, empty)) == []
 
 

@@ -63,7 +63,7 @@ def test_calendar_labels(spark):
 
 
 def test_categories_ignore_case_and_outer_white_space(spark):
-    values = [" m ", "\tf", "m ", "male", "Ｍ", "", None]
+    values = [" m ", "\tf", "m\u00a0", "male", "Ｍ", "", None]
     found = evaluate(spark, "string", values, text.normalize_category("x", "MF", "?"))
     assert found == ["M", "F", "M", "?", "?", "?", "?"]
 
@@ -80,7 +80,8 @@ def test_labels_round_the_exact_binary_value(spark):
 
 
 def test_labels_group_thousands_and_keep_nulls(spark):
-    assert evaluate(spark, "bigint", [18079, 0, None], text.count_label("x")) == ["18,079", "0", None]
+    counts = evaluate(spark, "bigint", [18079, 0, None], text.count_label("x"))
+    assert counts == ["18,079", "0", None]
     assert evaluate(spark, "double", [1947.64], text.dollars_label("x")) == ["$1,947.64"]
 
 

@@ -19,7 +19,8 @@ def test_components_of_long_chains_stars_and_cycles(spark):
     links += [(3000, 3001), (3001, 3002), (3002, 3000), (-1, -2), (-2, -1), (5000, 5000), (None, 7)]
 
     members = defaultdict(set)
-    for node, component in rows(connected_components(frame(spark, "x long, y long", links), "x", "y")):
+    found = connected_components(frame(spark, "x long, y long", links), "x", "y")
+    for node, component in rows(found):
         members[component].add(node)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, expected))
 

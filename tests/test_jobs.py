@@ -85,7 +85,9 @@ def test_a_restart_runs_only_the_unfinished_stages(refreshed, awkward_dir):
 
 
 def test_the_outputs_are_those_of_an_unbroken_run(spark, refreshed, awkward_dir):
-    tables, reports, charts = (str(refreshed[0] / name) for name in ("tables", "reports", "dashboard"))
+    tables, reports, charts = (
+        str(refreshed[0] / name) for name in ("tables", "reports", "dashboard")
+    )
     quality = QUALITY_REPORT.read(spark, tables)
     outputs = {
         "build_master": read_master(spark, f"{tables}/master"),
@@ -145,14 +147,20 @@ def test_a_rerun_replaces_the_earlier_outputs(spark, small_dir, awkward_dir, tmp
 
 
 def test_the_dashboard_needs_both_reports_and_plots_bad_values_as_zero(spark, refreshed, tmp_path):
-    master, reports, charts = str(refreshed[0] / "tables/master"), str(tmp_path), str(tmp_path / "charts")
+    master = str(refreshed[0] / "tables/master")
+    reports, charts = str(tmp_path), str(tmp_path / "charts")
     main(["revenue", master, reports])
     with pytest.raises(NotPublishedError, match="exploratory"):
         run_dashboard_feed(spark, reports, charts)
 
     main(["explore", master, reports])
     # A damaged month, made up for the test.
-    damaged = {"month": "1999-01", "charge_amount": "lost", "reimbursed_amt": 5.5, "rolling_avg_3m": "NaN"}
+    damaged = {
+        "month": "1999-01",
+        "charge_amount": "lost",
+        "reimbursed_amt": 5.5,
+        "rolling_avg_3m": "NaN",
+    }
     (tmp_path / "revenue/monthly_trend/part-damaged.json").write_text(json.dumps(damaged))
     main(["dashboard", reports, charts])
     points = read_charts(spark, charts).where("category = '1999-01'")
@@ -162,7 +170,9 @@ def test_the_dashboard_needs_both_reports_and_plots_bad_values_as_zero(spark, re
 def test_rejected_feed_lines_are_quarantined_with_their_text(spark, awkward, awkward_dir, tmp_path):
     main(["ingest-feed", awkward_dir, str(tmp_path)])
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
-    lines = {(line["file_name"], line["line_no"], line["line_text"]) for line in awkward["claim_feed"]}
+    lines = {
+        (line["file_name"], line["line_no"], line["line_text"]) for line in awkward["claim_feed"]
+    }
     assert set(rows(quarantine, "file_name", "line_no", "line_text")) < lines
     reasons = rows(quarantine.groupBy("reason").count())
     assert reasons == [("bad_flag", 4), ("bad_number", 9), ("bad_shape", 6)]

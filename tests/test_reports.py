@@ -25,7 +25,9 @@ def saved_master(spark, awkward_dir, tmp_path_factory):
 
 def test_an_empty_month_counts_as_zero(spark):
     paid = [(date(2023, 1, 31), 100.0), (date(2023, 3, 1), 50.0), (None, 7.0)]
-    trend = revenue.monthly_trend(master_of(spark, "admission_date date, reimbursed_amt double", paid))
+    trend = revenue.monthly_trend(
+        master_of(spark, "admission_date date, reimbursed_amt double", paid)
+    )
     assert rows(trend, "month", "reimbursed_amt", "rolling_avg_3m", "mom_growth_pct") == [
         ("2023-01", 100, 100, None),
         ("2023-02", 0, 50, -100),
@@ -36,7 +38,9 @@ def test_an_empty_month_counts_as_zero(spark):
 def test_rolling_mean_and_monthly_growth(spark):
     collected = [595054.57, 587246.59, 574383.81, 562965.81]
     paid = [(date(2021, month, 15), amount) for month, amount in enumerate(collected, start=1)]
-    trend = revenue.monthly_trend(master_of(spark, "admission_date date, reimbursed_amt double", paid))
+    trend = revenue.monthly_trend(
+        master_of(spark, "admission_date date, reimbursed_amt double", paid)
+    )
     assert [(row.rolling_avg_3m, row.mom_growth_pct) for row in trend.collect()] == [
         (595054.57, None),
         (591150.58, -1.31),
@@ -67,7 +71,10 @@ def test_ties_go_by_name_and_unknown_rates_come_last(spark):
 
     denials = revenue.denial_rates(master, "department")
     bars = charts.ranked_bars(revenue.payer_leakage(master), report, denials)["dept_readmit"]
-    assert rows(bars, "position", "category", "label")[::4] == [(1, "never", "0.0%"), (5, "no labels", "0.0%")]
+    assert rows(bars, "position", "category", "label")[::4] == [
+        (1, "never", "0.0%"),
+        (5, "no labels", "0.0%"),
+    ]
 
 
 def test_lift_against_an_absent_side_is_large_but_finite(spark):
@@ -77,7 +84,9 @@ def test_lift_against_an_absent_side_is_large_but_finite(spark):
     assert lift["has_diabetes"] == (0, 0, 0)
 
 
-@pytest.mark.parametrize("report", [revenue.payer_leakage, revenue.monthly_trend, revenue.revenue_kpis])
+@pytest.mark.parametrize(
+    "report", [revenue.payer_leakage, revenue.monthly_trend, revenue.revenue_kpis]
+)
 def test_reports_are_the_same_from_finer_totals(saved_master, report):
     totals = totals_by(saved_master.repartition(7), "payer_type", "department", "admission_date")
     assert_same_rows(report(totals), report(saved_master))

@@ -6,10 +6,12 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import by_key, frame, rows, run_sql, write_tables
-from wardledger.jobs.drill import IMPOSSIBLE_AGES
+from wardledger.cli import main
+from wardledger.jobs.faulty_copy import IMPOSSIBLE_AGES
 from wardledger.operators import sampling
 from wardledger.operators.reshape import number_copies
 from wardledger.queries import faults, readmission
@@ -28,8 +30,9 @@ RANDOM_QUERIES = [
 ]
 
 
-def labelled(spark, negatives, positives):
-    return frame(spark, "row_seq long, label int", enumerate([0] * negatives + [1] * positives))
+def dealt_out(spark, negatives, positives, *dealers):
+    table = frame(spark, "row_seq long, label int", enumerate([0] * negatives + [1] * positives))
+    return table.select("*", *[deal(table, "label") for deal in dealers])
 
 
 def raw_claims(data_dir):
@@ -46,7 +49,9 @@ def reordered_dir(spark, awkward_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("query", RANDOM_QUERIES, ids=lambda query: query.__name__)
-def test_results_ignore_row_order_and_partitioning(spark, awkward_dir, reordered_dir, query, request):
+def test_results_ignore_row_order_and_partitioning(
+    spark, awkward_dir, reordered_dir, query, request
+):
     expected = rows(query(spark, awkward_dir))
     request.getfixturevalue("as_if_large")
     assert rows(query(spark, reordered_dir)) == expected
@@ -54,26 +59,35 @@ def test_results_ignore_row_order_and_partitioning(spark, awkward_dir, reordered
 
 @pytest.mark.parametrize(
     ("negatives", "positives", "expected"),
-    [(16304, 1775, {0: 3261, 1: 355}), (7, 4, {0: 2, 1: 1}), (2, 1, {0: 1}), (0, 1, {1: 1}), (0, 0, {})],
+    [
+        (16304, 1775, {0: 3261, 1: 355}),
+        (7, 4, {0: 2, 1: 1}),
+        (2, 1, {0: 1}),
+        (0, 1, {1: 1}),
+        (0, 0, {}),
+    ],
 )
 def test_the_split_has_exact_class_shares(spark, negatives, positives, expected):
-    split = rows(sampling.stratified_split(labelled(spark, negatives, positives), "label"))
+    split = rows(dealt_out(spark, negatives, positives, sampling.stratified_split))
     assert Counter(label for _, label, side in split if side == "test") == expected
-    assert sum(side == "train" for *_, side in split) == negatives + positives - sum(expected.values())
+    n_train = negatives + positives - sum(expected.values())
+    assert sum(side == "train" for *_, side in split) == n_train
 
 
 @pytest.mark.parametrize(("negatives", "positives"), [(1003, 208), (3, 3), (4, 0)])
 def test_folds_are_even_within_each_class_and_overall(spark, negatives, positives):
-    dealt = rows(sampling.stratified_folds(labelled(spark, negatives, positives), "label"))
+    dealt = rows(dealt_out(spark, negatives, positives, sampling.stratified_folds))
     for classes in ({0}, {1}, {0, 1}):
-        sizes = [sum(label in classes and f == fold for _, label, f in dealt) for fold in range(1, 6)]
+        sizes = [
+            sum(label in classes and f == fold for _, label, f in dealt) for fold in range(1, 6)
+        ]
         assert max(sizes) - min(sizes) <= 1
     assert sum(sizes) == negatives + positives
 
 
 def test_the_split_and_folds_do_not_follow_row_order(spark):
-    table = sampling.stratified_split(labelled(spark, 10_000, 0), "label")
-    dealt = sampling.stratified_folds(table, "label").toPandas()
+    dealers = (sampling.stratified_split, sampling.stratified_folds)
+    dealt = dealt_out(spark, 10_000, 0, *dealers).toPandas()
     signals = [dealt["row_seq"], dealt["split"] == "test", dealt["fold"]]
     assert np.abs(np.corrcoef(signals) - np.eye(3)).max() < 0.05
 
@@ -81,13 +95,17 @@ def test_the_split_and_folds_do_not_follow_row_order(spark):
 def test_a_shuffle_is_a_permutation_unrelated_to_the_old_order(spark, medium_dir):
     shuffled = rows(faults.shuffle_rows(spark, medium_dir))
     positions = [position for *_, position in shuffled]
-    assert [row[:2] for row in shuffled] == rows(run_sql(medium_dir, "SELECT row_seq, claim_id FROM claims"))
+    assert [row[:2] for row in shuffled] == rows(
+        run_sql(medium_dir, "SELECT row_seq, claim_id FROM claims")
+    )
     assert sorted(positions) == list(range(1, len(positions) + 1))
     assert abs(np.corrcoef(positions, range(len(positions)))[0, 1]) < 5 / math.sqrt(len(positions))
 
 
 def test_draws_follow_the_weights_even_when_one_row_holds_a_third(spark, as_if_large):
-    weights = {"heavy": 125, **{f"light {n}": 1 for n in range(50)}, **{f"{n}": 4 for n in range(50)}}
+    weights = {
+        "heavy": 125, **{f"light {n}": 1 for n in range(50)}, **{f"{n}": 4 for n in range(50)}
+    }
     table = frame(spark, "key string, weight long", weights.items())
     sample = rows(sampling.weighted_sample(table, "key", "weight", 30_000))
     assert [draw for draw, _ in sample] == list(range(1, 30_001))
@@ -116,11 +134,17 @@ def test_equal_rows_are_numbered_however_many_they_are(spark, as_if_large):
 
 def test_values_are_blanked_independently_at_their_rates(spark, medium_dir):
     raw, blanked = raw_claims(medium_dir), by_key(faults.inject_nulls(spark, medium_dir), "row_seq")
-    for flags, rate in [(["icd_hit"], 0.03), (["stay_hit"], 0.04), (["icd_hit", "stay_hit"], 0.0012)]:
+    for flags, rate in [
+        (["icd_hit"], 0.03),
+        (["stay_hit"], 0.04),
+        (["icd_hit", "stay_hit"], 0.0012),
+    ]:
         hits = sum(all(row[flag] for flag in flags) for row in blanked.values())
         assert abs(hits - rate * len(raw)) < 5 * math.sqrt(rate * len(raw))
     for column, flag in [("icd10_primary", "icd_hit"), ("length_of_stay", "stay_hit")]:
-        assert all(blanked[at][column] == (None if blanked[at][flag] else raw[at][column]) for at in raw)
+        assert all(
+            blanked[at][column] == (None if blanked[at][flag] else raw[at][column]) for at in raw
+        )
 
 
 def test_exactly_eighty_rows_are_copied(spark, awkward, awkward_dir):
@@ -167,3 +191,16 @@ def test_the_audit_finds_exactly_the_planted_faults(spark, awkward_dir):
         ("duplicate_patient", 40, 40),
         ("inverted_dates", 15, 15),
     ]
+
+
+def test_a_faulty_copy_is_renumbered_and_never_replaces_a_table(
+    spark, awkward, awkward_dir, tmp_path
+):
+    main(["faulty-copy", awkward_dir, str(tmp_path)])
+    for table, key, copies in [("patients", "mrn", 40), ("claims", "claim_id", 80)]:
+        original = Counter(row[key] for row in awkward[table])
+        found = rows(read_raw(spark, str(tmp_path), table), "row_seq", key)
+        assert [row_seq for row_seq, _ in found] == list(range(1, original.total() + copies + 1))
+        assert original <= Counter(value for _, value in found)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        main(["faulty-copy", awkward_dir, str(tmp_path)])

@@ -6,6 +6,7 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 
 from tests.support import frame, rows, session_settings
+from wardledger.concurrency import map_concurrently
 from wardledger.functions.text import NULL_WORDS
 from wardledger.schemas import BIGINT, DATE, INT, TEXT, schema
 from wardledger.sources import scratch
@@ -15,14 +16,16 @@ from wardledger.sources.journal import Journal
 from wardledger.sources.tables import read_raw, write_table
 
 NUMBERED = schema(row_seq=BIGINT, code=TEXT, n=INT)
-TRICKY_TEXTS = ['a,"b"', '"', '""', "\\", '\\"', " x ", "\t", "a\nb", "a\r\nb", "\r", "#c", "007", "é" * 9000]
+TRICKY_TEXTS = ['a,"b"', '"', '""', "\\", '\\"', " x ", "\t", "a\nb", "a\r\nb", "\r", "#c", "007"]
 texts = st.text('ab,"\\\n\r\t #é😀', min_size=1).filter(lambda text: text not in NULL_WORDS)
 
 
 @given(st.lists(texts | st.none(), max_size=30))
-@example(TRICKY_TEXTS)
+@example([*TRICKY_TEXTS, "é" * 9000])
 def test_any_text_survives_csv(spark, tmp_path_factory, values):
-    original = frame(spark, "a string, at int, b string", [(v, at, v) for at, v in enumerate(values)])
+    original = frame(
+        spark, "a string, at int, b string", [(v, at, v) for at, v in enumerate(values)]
+    )
     path = write_table(original, str(tmp_path_factory.mktemp("csv")), "texts", "csv")
     assert rows(read_csv(spark, path, original.schema)) == rows(original)
     assert rows(read_raw_csv(spark, path, original.schema)) == rows(original)
@@ -30,7 +33,9 @@ def test_any_text_survives_csv(spark, tmp_path_factory, values):
 
 def test_raw_csv_knows_words_for_null_and_matches_columns_by_name(spark, tmp_path):
     path = tmp_path / "raw.csv"
-    path.write_bytes(b'n,extra,code,row_seq\r\n12.0,x,007,1\r\nNA,x,N/A,2\r\nnan,x,"",3\r\n,x,na,4\r\n')
+    path.write_bytes(
+        b'n,extra,code,row_seq\r\n12.0,x,007,1\r\nNA,x,N/A,2\r\nnan,x,"",3\r\n,x,na,4\r\n'
+    )
     found = rows(read_raw_csv(spark, str(path), NUMBERED))
     assert found == [(1, "007", 12), (2, None, None), (3, None, None), (4, "na", None)]
 
@@ -70,17 +75,22 @@ def test_a_missing_table_is_named(spark, tmp_path):
         read_raw(spark, str(tmp_path), "claims")
 
 
-def test_scratch_tables_go_to_the_configured_shared_folder(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "wardledger.test.folder")
-    spark.conf.set("wardledger.test.folder", tmp_path.as_uri())
-    (file,) = scratch.materialize(spark.range(3, numPartitions=1), "numbers").inputFiles()
-    assert str(tmp_path) in file
+def test_a_job_releases_only_the_scratch_tables_it_made(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: tmp_path.as_uri())
+    earlier = scratch.materialize(spark.range(3), "earlier")
+    with scratch.releasing_scratch():
+        map_concurrently(spark, lambda label: scratch.materialize(earlier, label), ["a", "b"])
+        assert len(list(tmp_path.iterdir())) == 3
+    assert len(list(tmp_path.iterdir())) == 1
+    assert earlier.count() == 3
 
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert scratch.shared_folder(named) == "hdfs:///shared"
 
 
 def test_a_journal_returns_its_latest_entry(spark, tmp_path):

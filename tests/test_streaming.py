@@ -23,7 +23,7 @@ from wardledger.streaming import billing, intake, monitors, monthly_revenue, sco
 
 @pytest.fixture
 def run_stream(spark, awkward, tmp_path, monkeypatch):
-    """Run a stream over three batches; the second is written, crashes unrecorded and is replayed."""
+    """Run a stream over three batches, with a crash between writing and recording the second."""
     inbox, out_dir, record = tmp_path / "inbox", str(tmp_path / "out"), Journal.append
 
     def deliver(part):
@@ -117,7 +117,9 @@ def test_each_claim_counts_in_four_denial_windows(spark, awkward, run_stream, as
                 monday = day - timedelta(days=day.weekday(), weeks=weeks)
                 windows[monday, claim["payer_type"]].append(claim["claim_denied"])
     found = monitors.read_denial_rates(spark, run_stream("denials"))
-    assert rows(found) == sorted((*key, len(d), sum(d), sum(d) / len(d)) for key, d in windows.items())
+    assert rows(found) == sorted(
+        (*key, len(d), sum(d), sum(d) / len(d)) for key, d in windows.items()
+    )
 
 
 def test_an_older_posting_never_replaces_a_newer_one(spark, awkward, run_stream):
@@ -125,11 +127,16 @@ def test_an_older_posting_never_replaces_a_newer_one(spark, awkward, run_stream)
         columns = ("posted_at", "billing_status", "payment_delay_days", "write_off_amount")
         return [(posting[name] is not None, posting[name]) for name in columns]
 
-    expected = {p["claim_id"]: p for p in sorted(awkward["billing"], key=precedence) if p["claim_id"]}
-    assert by_key(billing.read_current_postings(spark, run_stream("postings")), "claim_id") == expected
+    expected = {
+        p["claim_id"]: p for p in sorted(awkward["billing"], key=precedence) if p["claim_id"]
+    }
+    found = billing.read_current_postings(spark, run_stream("postings"))
+    assert by_key(found, "claim_id") == expected
 
 
-def test_claims_match_their_timely_postings_in_either_order(spark, awkward, run_stream, as_if_large):
+def test_claims_match_their_timely_postings_in_either_order(
+    spark, awkward, run_stream, as_if_large
+):
     expected = Counter()
     for claim in awkward["claims"]:
         timely = [
@@ -152,9 +159,13 @@ def test_streamed_scores_equal_batch_scores(spark, awkward_dir, run_stream, tmp_
     saved, cleaning = load_model(spark, model_dir), load_cleaning(spark, awkward_dir)
     assert saved.charge_cap == round(cleaning.charge_cap, 2)
     attributes = cleaning.patients.attributes
-    assert_same_rows(streamed, scoring.score_submissions(cleaning.raw, attributes, saved, CleaningRules()))
+    assert_same_rows(
+        streamed, scoring.score_submissions(cleaning.raw, attributes, saved, CleaningRules())
+    )
 
     master = by_hand.master_table(awkward_dir)
     firsts = streamed.join(cleaning.clean.select("row_seq"), "row_seq").toPandas()
     firsts = firsts.merge(master.drop_duplicates("claim_id"), on="claim_id")
-    np.testing.assert_allclose(firsts["probability"], by_hand.optimal_scores(master, firsts), atol=0.002)
+    np.testing.assert_allclose(
+        firsts["probability"], by_hand.optimal_scores(master, firsts), atol=0.002
+    )

@@ -11,6 +11,7 @@ from wardledger.jobs.cleaning import MASTER_TABLE, run_cleaning
 from wardledger.jobs.dashboard import run_dashboard_feed
 from wardledger.jobs.drill import run_fault_drill
 from wardledger.jobs.exploratory import run_exploratory_report
+from wardledger.jobs.faulty_copy import run_faulty_copy
 from wardledger.jobs.feed_ingest import run_feed_ingest
 from wardledger.jobs.incremental import MasterStore
 from wardledger.jobs.modelling import run_model_report
@@ -96,6 +97,11 @@ def drill(spark: SparkSession, args: Namespace) -> None:
     run_fault_drill(load_cleaning(spark, args.raw_dir), args.out_dir).show()
 
 
+def faulty_copy(spark: SparkSession, args: Namespace) -> None:
+    """Write a dirty, reordered copy of the raw tables into a new folder."""
+    run_faulty_copy(spark, args.raw_dir, args.out_dir)
+
+
 def load_patients(spark: SparkSession, args: Namespace) -> None:
     """Start an incrementally maintained master table from the raw patients."""
     MasterStore(spark, args.store_dir).load_patients(read_raw(spark, args.raw_dir, "patients"))
@@ -154,6 +160,7 @@ def build_parser() -> ArgumentParser:
     add(train, "master_dir", "model_dir")
     add(score, "master_dir", "model_dir", "out_dir")
     add(drill, "raw_dir", "out_dir")
+    add(faulty_copy, "raw_dir", "out_dir")
     add(load_patients, "raw_dir", "store_dir")
     add(deliver, "raw_dir", "store_dir", "delivery_id")
     add(export_master, "store_dir", "out_dir", formats=True)

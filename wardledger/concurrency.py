@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from threading import Event
 from typing import Any, TypeVar
 
@@ -21,13 +22,13 @@ def map_concurrently(
 
     After a failure no further item is started, and the error is raised once the running ones end.
     """
-    failed = Event()
+    failed, context = Event(), copy_context()
 
     def attempt(item: Item) -> Result | None:
         if failed.is_set():
             return None
         try:
-            return action(item)
+            return context.copy().run(action, item)
         except BaseException:
             failed.set()
             raise

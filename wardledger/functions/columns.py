@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 from typing import Any
 
 from pyspark.sql import Column
@@ -16,6 +18,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def all_known(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this filter reaches the scan."""
+    return reduce(and_, [F.isnotnull(name) for name in names])
+
+
 def first_match(cases: Iterable[tuple[Column, Any]], default: Any = None) -> Column:
     """The result of the first ``(condition, result)`` pair whose condition holds."""
     chain = None

@@ -2,44 +2,26 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger import schemas
 from wardledger.concurrency import run_concurrently
-from wardledger.functions.chance import DEFAULT_SEED, Dice
-from wardledger.functions.columns import one_row_each
+from wardledger.functions.columns import all_known, one_row_each
+from wardledger.jobs.faulty_copy import IMPOSSIBLE_AGES, STAY_DATES, FaultPlan, write_faulty
 from wardledger.operators.faults import inject_duplicates, inject_inverted_dates, inject_sentinels
 from wardledger.operators.reshape import conform, empty_table, side_by_side
 from wardledger.plans.audit import AUDITED_COLUMNS, quality_report
 from wardledger.plans.cleaning import ClaimCleaning, PatientCleaning
 from wardledger.sources.scratch import materialize
-from wardledger.sources.tables import read_raw, write_table
-
-# Ages that no patient can have.
-IMPOSSIBLE_AGES = (-1, 0, 150, 999)
+from wardledger.sources.tables import read_raw
 
 # Each fault, and the audit check that should find it.
 DETECTING_CHECKS = {"duplicate_patient": 1, "bad_age": 2, "duplicate_claim": 7, "inverted_dates": 9}
 
 
-@dataclass(frozen=True)
-class FaultPlan:
-    """How many rows, or what share of them, get each kind of fault."""
-
-    duplicate_patients: int = 40
-    bad_ages: int = 10
-    duplicate_claims: int = 80
-    inverted_dates: int = 15
-    inflated_charges: int = 30
-    inflation_factor: float = 8.0
-    blank_diagnosis_rate: float = 0.03
-    blank_stay_rate: float = 0.04
-    seed: int = DEFAULT_SEED
-
-
 def run_fault_drill(
     cleaning: ClaimCleaning, out_dir: str, plan: FaultPlan = FaultPlan()
 ) -> DataFrame:
@@ -51,7 +33,8 @@ def run_fault_drill(
         lambda: _write_faulty_claims(cleaning.enriched, out_dir, plan),
     )
 
-    suspects = PatientCleaning(read_raw(spark, out_dir, "patients"), cleaning.rules)
+    rules = replace(cleaning.rules, date_pattern=None)
+    suspects = PatientCleaning(read_raw(spark, out_dir, "patients"), rules)
     audited = ClaimCleaning(read_raw(spark, out_dir, "claims"), suspects, AUDITED_COLUMNS)
     found = quality_report(audited, billing=empty_table(spark, schemas.BILLING))
 
@@ -63,7 +46,7 @@ def run_fault_drill(
 
 
 def _write_faulty_patients(clean: DataFrame, out_dir: str, plan: FaultPlan) -> DataFrame:
-    dice = Dice(seed=plan.seed)
+    dice = plan.dice
     rows = materialize(conform(clean, schemas.PATIENTS), "clean-patients")
     rows = inject_sentinels(rows, "age", plan.bad_ages, IMPOSSIBLE_AGES, dice, "altered")
     rows = inject_duplicates(rows, plan.duplicate_patients, dice, "copied")
@@ -71,8 +54,8 @@ def _write_faulty_patients(clean: DataFrame, out_dir: str, plan: FaultPlan) -> D
 
 
 def _write_faulty_claims(clean: DataFrame, out_dir: str, plan: FaultPlan) -> DataFrame:
-    dice, dates = Dice(seed=plan.seed), ("admission_date", "discharge_date")
-    rows = conform(clean.dropna(subset=dates), schemas.CLAIMS)
+    dice, dates = plan.dice, STAY_DATES
+    rows = conform(clean.where(all_known(*dates)), schemas.CLAIMS)
     rows = inject_inverted_dates(rows, *dates, plan.inverted_dates, dice=dice, flag="altered")
     rows = inject_duplicates(rows, plan.duplicate_claims, dice, "copied")
     return _write_faulty(rows, out_dir, "claims").toDF("inverted_dates", "duplicate_claim")
@@ -83,6 +66,5 @@ def _write_faulty(rows: DataFrame, out_dir: str, table: str) -> DataFrame:
     first, last = rows.agg(F.min("row_seq"), F.max("row_seq")).first()
     copied = F.col("copied")
     shift = F.when(copied, 0 if first is None else last - first + 1).otherwise(0)
-    ordered = rows.withColumn("row_seq", F.col("row_seq") + shift)
-    write_table(conform(ordered, schemas.RAW_TABLES[table]), out_dir, table)
+    write_faulty(rows.withColumn("row_seq", F.col("row_seq") + shift), out_dir, table)
     return rows.agg(F.count_if(F.col("altered") & ~copied), F.count_if(copied))

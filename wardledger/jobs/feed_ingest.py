@@ -10,7 +10,7 @@ from wardledger.concurrency import map_concurrently
 from wardledger.plans.claim_feed import ACCEPTED, LINE_COLUMNS, validate_lines
 from wardledger.sources.folders import child
 from wardledger.sources.reports import publishing, require_published
-from wardledger.sources.scratch import materialize
+from wardledger.sources.scratch import materialize, releasing_scratch
 from wardledger.sources.tables import write_table
 
 _LINE = schemas.schema(line_id=schemas.BIGINT, file_name=schemas.TEXT, line_no=schemas.INT)
@@ -18,6 +18,7 @@ ACCEPTED_CLAIMS = schemas.schema(_LINE, schemas.CLAIM_FIELDS)
 QUARANTINE = schemas.schema(_LINE, line_text=schemas.TEXT, reason=schemas.TEXT)
 
 
+@releasing_scratch()
 def run_feed_ingest(feed: DataFrame, out_dir: str) -> None:
     """Write the Parquet tables ``accepted`` and ``quarantine``, replacing earlier ones."""
     spark = feed.sparkSession

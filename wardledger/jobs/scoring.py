@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.models.classifiers import Trainer, train_logistic
@@ -10,11 +10,13 @@ from wardledger.models.examples import prepare_examples
 from wardledger.models.features import CATEGORIES, NUMBERS, OUTCOME
 from wardledger.models.storage import SavedModel, load_model, save_model
 from wardledger.schemas import DOUBLE, INT, TEXT, schema
+from wardledger.sources.scratch import releasing_scratch
 from wardledger.sources.tables import read_table, write_table
 
 SCORES = schema(claim_id=TEXT, patient_id=TEXT, probability=DOUBLE, prediction=INT)
 
 
+@releasing_scratch()
 def train_and_save(master: DataFrame, model_dir: str, trainer: Trainer = train_logistic) -> None:
     """Fit on all labelled master rows and save the model for later scoring.
 
@@ -28,7 +30,7 @@ def train_and_save(master: DataFrame, model_dir: str, trainer: Trainer = train_l
 
 def score_unlabelled(master: DataFrame, model_dir: str, out_dir: str) -> DataFrame:
     """Write ``<out_dir>/scores``, one row per claim without an outcome, and return that table."""
-    spark: SparkSession = master.sparkSession
+    spark = master.sparkSession
     open_claims = master.where(F.isnull(OUTCOME))
     claims = open_claims.select("claim_id", "patient_id", *NUMBERS, *CATEGORIES).distinct()
     scores = load_model(spark, model_dir).model.score(claims).select(*SCORES.names)

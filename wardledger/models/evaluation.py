@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardledger.functions.columns import constant_array, named, one_row_each
+from wardledger.functions.columns import all_known, constant_array, named, one_row_each
 from wardledger.functions.numbers import round_half_even
 from wardledger.operators.joins import lookup_join
 from wardledger.operators.ordering import sorted_slices
@@ -27,7 +27,7 @@ def predicted_label(score: str) -> Column:
 
 def labelled_screenings(screenings: DataFrame, claims: DataFrame) -> DataFrame:
     """Each distinct screening with a tool and a risk, labelled by its claim's first submission."""
-    usable = F.isnotnull("claim_id") & F.isnotnull("tool") & F.isnotnull("risk")
+    usable = all_known("claim_id", "tool", "risk")
     outcomes = (
         claims.groupBy("claim_id")
         .agg(F.min_by("readmit_30day", "row_seq").alias("label"))

@@ -33,7 +33,7 @@ def shuffle_partitions(df: DataFrame) -> int:
 
 
 def hot_values(df: DataFrame, value: Column) -> list[Any]:
-    """The most frequent values with about ``HOT_KEY_ROWS`` rows or more; ``MAX_HOT_KEYS`` at most."""
+    """Up to ``MAX_HOT_KEYS`` values that have about ``HOT_KEY_ROWS`` rows or more."""
     if fits_in_broadcast(df):
         return []
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
@@ -88,7 +88,7 @@ def find_orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 
 
 def flag_matching(rows: DataFrame, lookup: DataFrame, key: str, flag: str) -> DataFrame:
-    """A left ``lookup_join`` that adds the boolean column ``flag``: whether the row found a match."""
+    """A left ``lookup_join`` that tells in the column ``flag`` whether a row found a match."""
     joined = lookup_join(rows, lookup.withColumn(flag, F.lit(True)), [key])
     return joined.withColumn(flag, F.isnotnull(flag))
 

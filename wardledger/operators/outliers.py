@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardledger.functions.columns import all_known
 from wardledger.functions.numbers import to_cents
 from wardledger.operators.joins import lookup_join
 from wardledger.operators.reshape import union_all
@@ -21,7 +22,7 @@ def peel_outliers(df: DataFrame, group: str, amount: str, threshold: float) -> D
     of amounts, so each screening scans the counts of distinct amounts and stores one row per
     unfinished group. The rows themselves are read twice in all.
     """
-    rows = df.dropna(subset=[group, amount]).withColumn("_cents", to_cents(amount))
+    rows = df.where(all_known(group, amount)).withColumn("_cents", to_cents(amount))
     counts = materialize(rows.groupBy(group, "_cents").agg(F.count("*").alias("_n")), "amounts")
     was_present = F.col("_cents").between(F.col("_low"), F.col("_high"))
     is_outlier = F.abs(_z_score("_cents")) > threshold

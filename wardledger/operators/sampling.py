@@ -34,11 +34,11 @@ def pick_rows(df: DataFrame, n: int, key: Column) -> Column:
 
 def stratified_split(
     df: DataFrame, label: str, dice: Dice = Dice(), test_share: float = 0.2
-) -> DataFrame:
-    """Add ``split``: ``test`` for exactly ``test_share`` of the rows, rounded up, else ``train``.
+) -> Column:
+    """A ``split`` column for ``df``: ``test`` for exactly ``test_share`` of its rows, rounded up.
 
-    Each class gets its proportional share of the test rows, rounded down, and leftover rows go to
-    the classes with the largest remainders. ``label`` has a few values and no nulls.
+    The others are ``train``. Each class gets its proportional share of the test rows, rounded down,
+    and leftover rows go to the largest remainders. ``label`` has a few values and no nulls.
     """
     sizes = _class_sizes(df, label)
     n_rows = sum(sizes.values())
@@ -51,11 +51,11 @@ def stratified_split(
     for cls, (whole, _) in shares.items():
         test_rows = whole + (cls in favoured)
         quotas[cls] = {"test": test_rows, "train": sizes[cls] - test_rows}
-    return df.withColumn("split", _fill_quotas(df, label, dice.key("split"), quotas).cast("string"))
+    return _fill_quotas(df, label, dice.key("split"), quotas).cast("string").alias("split")
 
 
-def stratified_folds(df: DataFrame, label: str, dice: Dice = Dice(), folds: int = 5) -> DataFrame:
-    """Add ``fold``, from 1. Fold sizes differ by at most one, within each class and overall."""
+def stratified_folds(df: DataFrame, label: str, dice: Dice = Dice(), folds: int = 5) -> Column:
+    """A ``fold`` column for ``df``, from 1. Sizes differ by at most one, per class and overall."""
     quotas, dealt = {}, 0
     for cls, size in _class_sizes(df, label).items():
         # A class starts handing out its odd rows at the fold where the previous class stopped.
@@ -64,7 +64,7 @@ def stratified_folds(df: DataFrame, label: str, dice: Dice = Dice(), folds: int
             for fold in range(folds)
         }
         dealt += size
-    return df.withColumn("fold", _fill_quotas(df, label, dice.key("folds"), quotas).cast("int"))
+    return _fill_quotas(df, label, dice.key("folds"), quotas).cast("int").alias("fold")
 
 
 def _class_sizes(df: DataFrame, label: str) -> dict[Hashable, int]:

@@ -21,7 +21,11 @@ FACTOR_NAMES = {
     "is_smoker": "Smoker",
     "is_high_risk": "High Risk",
 }
-TREND_SERIES = {"charge_amount": "Charged", "reimbursed_amt": "Collected", "rolling_avg_3m": "3M Avg"}
+TREND_SERIES = {
+    "charge_amount": "Charged",
+    "reimbursed_amt": "Collected",
+    "rolling_avg_3m": "3M Avg",
+}
 RISK_SERIES = {"rate_without": "Without", "rate_with": "With"}
 MODEL_SERIES = {"auc_roc": "AUC-ROC", "f1": "F1 Score"}
 

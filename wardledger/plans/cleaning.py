@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from wardledger import schemas
+from wardledger.functions.columns import all_known
 from wardledger.operators.joins import expand_join, fits_in_broadcast, flag_matching, lookup_join
 from wardledger.operators.moments import Spread, measure_spreads
 from wardledger.operators.quantiles import exact_medians, exact_quantile
@@ -55,7 +56,7 @@ class PatientCleaning:
 
         An id can be registered under several record numbers; its first registration counts.
         """
-        first = keep_first(self.clean.dropna(subset="patient_id"), ["patient_id"])
+        first = keep_first(self.clean.where(all_known("patient_id")), ["patient_id"])
         return first.select("patient_id", *schemas.PATIENT_ATTRIBUTES.names)
 
 

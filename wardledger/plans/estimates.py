@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.functions.columns import one_row_each
+from wardledger.functions.columns import all_known, one_row_each
 from wardledger.functions.numbers import clip, sum_or_zero
 from wardledger.operators.reshape import literal_rows, union_all
 
@@ -38,7 +38,7 @@ def approx_unique_patients(claims: DataFrame) -> DataFrame:
     """Distinct patients per department and payer, with subtotals made by merging their sketches."""
     patient = F.when(F.isnotnull("patient_id"), F.xxhash64("patient_id"))
     pairs = (
-        claims.where(F.isnotnull("department") & F.isnotnull("payer_type"))
+        claims.where(all_known("department", "payer_type"))
         .groupBy("department", "payer_type")
         .agg(F.count("*").alias("n"), F.hll_sketch_agg(patient, DISTINCT_SKETCH_BITS).alias("seen"))
     )

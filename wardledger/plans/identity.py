@@ -35,7 +35,10 @@ def identity_groups(patients: DataFrame) -> DataFrame:
     members = linked.select("row_seq", "component")
     grouped = lookup_join(members, materialize(groups, "groups"), ["component"]).drop("component")
     alone = rows.where(F.isnull("component")).select(
-        "row_seq", F.col("row_seq").alias("group_id"), F.lit(1).alias("n_rows"), *IDENTIFIERS.values()
+        "row_seq",
+        F.col("row_seq").alias("group_id"),
+        F.lit(1).alias("n_rows"),
+        *IDENTIFIERS.values(),
     )
     return grouped.unionByName(alone)
 
@@ -45,7 +48,8 @@ def _with_anchors(patients: DataFrame) -> DataFrame:
 
     def shared_values(identifier: str) -> DataFrame:
         values = patients.where(F.isnotnull(identifier)).groupBy(identifier)
-        counted = values.agg(F.min("row_seq").alias(f"{identifier}_anchor"), F.count("*").alias("n"))
+        anchor = F.min("row_seq").alias(f"{identifier}_anchor")
+        counted = values.agg(anchor, F.count("*").alias("n"))
         return materialize(counted.where(F.col("n") > 1).drop("n"), "shared-identifiers")
 
     rows = patients.select("row_seq", *IDENTIFIERS)
@@ -53,5 +57,5 @@ def _with_anchors(patients: DataFrame) -> DataFrame:
     for (identifier, count), shared in zip(IDENTIFIERS.items(), lookups, strict=True):
         is_first = F.coalesce(f"{identifier}_anchor", "row_seq") == F.col("row_seq")
         introduces = (F.isnotnull(identifier) & is_first).cast("long")
-        rows = lookup_join(rows, shared, [identifier]).withColumn(count, introduces).drop(identifier)
-    return materialize(rows, "anchors")
+        rows = lookup_join(rows, shared, [identifier]).withColumn(count, introduces)
+    return materialize(rows.drop(*IDENTIFIERS), "anchors")

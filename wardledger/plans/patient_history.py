@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardledger.functions.columns import one_row_each
+from wardledger.functions.columns import all_known, one_row_each
 from wardledger.functions.numbers import from_cents, sum_or_zero, to_cents
 from wardledger.operators.joins import lookup_join
 
@@ -87,7 +87,7 @@ def observed_readmissions(claims: DataFrame, days: int = RETURN_DAYS) -> DataFra
 def care_episodes(claims: DataFrame, days: int = RETURN_DAYS) -> DataFrame:
     """Stays chained into episodes; one ends when over ``days`` pass after all its discharges."""
     admissions = (
-        claims.dropna(subset=["admission_date", "discharge_date"])
+        claims.where(all_known("admission_date", "discharge_date"))
         .groupBy("patient_id", "admission_date")
         .agg(
             F.max("discharge_date").alias("discharge_date"),

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardledger.functions.columns import all_known
 from wardledger.functions.dates import month_label, month_number
 from wardledger.functions.numbers import band, from_cents, money_sum, sum_or_zero, to_cents
 from wardledger.operators.quantiles import cumulative_counts, quantile_of_counts
@@ -44,7 +45,7 @@ def top_denied_procedures(claims: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` procedures on which each payer denied the most money."""
     denied = F.col("claim_denied") == 1
     procedures = (
-        claims.dropna(subset=["payer_type", "cpt_code"])
+        claims.where(all_known("payer_type", "cpt_code"))
         .groupBy("payer_type", "cpt_code")
         .agg(
             F.count("claim_denied").alias("n_claims"),
@@ -68,7 +69,7 @@ def payer_payment_behaviour(master: DataFrame) -> DataFrame:
     """Each payer's mix of billing outcomes, with write-offs and median and slow payment delays."""
     outcome, delay = ["payer_type", "billing_status"], "payment_delay_days"
     delays = (
-        master.where(F.isnotnull("payer_type") & F.isnotnull("billing_status"))
+        master.where(all_known("payer_type", "billing_status"))
         .groupBy(*outcome, delay)
         .agg(F.count("*").alias("n"), sum_or_zero(to_cents("write_off_amount")).alias("cents"))
     )

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardledger.functions.columns import all_known
 from wardledger.functions.dates import month_label
 from wardledger.functions.numbers import percent, round_half_even
 from wardledger.operators.ranking import ranked
@@ -100,7 +101,7 @@ def denial_rates(master: DataFrame, key: str) -> DataFrame:
 
 def monthly_totals(master: DataFrame, segment: Sequence[str] = ()) -> DataFrame:
     """Amounts in cents per segment and admission ``month``, with empty months as 0."""
-    dated = master.dropna(subset=[*segment, "admission_date"])
+    dated = master.where(all_known(*segment, "admission_date"))
     months = totals_by(dated, *segment, F.trunc("admission_date", "month").alias("month"))
     filled = fill_months(months, "month", [units(amount) for amount in AMOUNTS], segment)
     return filled.withColumn("month", month_label("month"))

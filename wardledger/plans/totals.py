@@ -60,13 +60,13 @@ def aggregates(master: DataFrame) -> list[Column]:
     """The aggregate expressions that total master rows, or add up finer totals."""
     columns = master.columns
     if ROW_COUNT in columns:
-        partial = [name for name in columns if name == ROW_COUNT or name.endswith(("_sum", "_count"))]
-        return [sum_or_zero(name).alias(name) for name in partial]
+        partial = [name for name in columns if name.endswith(("_sum", "_count"))]
+        return [sum_or_zero(name).alias(name) for name in (ROW_COUNT, *partial)]
     result = [F.count("*").alias(ROW_COUNT), F.count("claim_id").alias("claim_id_count")]
     for name, places in MEASURES.items():
         if name in columns:
-            result.append(sum_or_zero(to_units(name, places) if places else name).alias(units(name)))
-            result.append(F.count(name).alias(f"{name}_count"))
+            summed = sum_or_zero(to_units(name, places) if places else name)
+            result += [summed.alias(units(name)), F.count(name).alias(f"{name}_count")]
     return result
 
 

@@ -1,14 +1,15 @@
 """Plain DuckDB SQL that states what the exact queries return, independently of the Spark code.
 
-Each file in ``sql`` is one SELECT over the raw tables. A first line of ``-- uses: a, b`` lets it
+Each file in ``sql`` is one SELECT over the raw tables. A line of ``-- uses: a, b`` lets it
 read the results of other files as tables of those names.
 """
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
 
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def sql_definition(name: str) -> str:
@@ -26,10 +27,9 @@ def standalone(select: str) -> str:
 
 
 def _used_by(select: str) -> dict[str, str]:
-    first_line = select.lstrip().partition("\n")[0]
     used = {}
-    if first_line.startswith(_USES):
-        for name in first_line.removeprefix(_USES).replace(",", " ").split():
+    for names in _USES.findall(select):
+        for name in names.split(", "):
             used |= _used_by(_text(name)) | {name: _text(name)}
     return used
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger import schemas
-from wardledger.jobs.drill import IMPOSSIBLE_AGES, FaultPlan, run_fault_drill
+from wardledger.jobs.drill import run_fault_drill
+from wardledger.jobs.faulty_copy import IMPOSSIBLE_AGES, STAY_DATES, FaultPlan, write_faulty
 from wardledger.jobs.resampling import draw_patients
 from wardledger.operators import faults, sampling
 from wardledger.queries.inputs import load_cleaning
@@ -22,9 +23,11 @@ _PLAN = FaultPlan()
 
 def inject_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims with a share of their diagnoses and stay lengths blanked."""
-    claims = read_raw(spark, data_dir, "claims")
-    claims = faults.inject_nulls(claims, "icd10_primary", _PLAN.blank_diagnosis_rate, flag="icd_hit")
-    claims = faults.inject_nulls(claims, "length_of_stay", _PLAN.blank_stay_rate, flag="stay_hit")
+    claims = (
+        read_raw(spark, data_dir, "claims")
+        .transform(faults.inject_nulls, "icd10_primary", _PLAN.blank_diagnosis_rate, flag="icd_hit")
+        .transform(faults.inject_nulls, "length_of_stay", _PLAN.blank_stay_rate, flag="stay_hit")
+    )
     _write_raw(claims, "claims")
     return claims.select(
         "row_seq", "claim_id", "icd10_primary", "length_of_stay", "icd_hit", "stay_hit"
@@ -40,7 +43,8 @@ def inject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inject_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims with a few charges multiplied."""
-    claims = read_raw(spark, data_dir, "claims").withColumn("original_charge", F.col("charge_amount"))
+    claims = read_raw(spark, data_dir, "claims")
+    claims = claims.withColumn("original_charge", F.col("charge_amount"))
     claims = faults.inject_outliers(
         claims, "charge_amount", _PLAN.inflated_charges, _PLAN.inflation_factor
     )
@@ -58,23 +62,22 @@ def inject_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inject_inverted_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims with a few discharges moved to before their admission."""
-    dates = ("admission_date", "discharge_date")
     claims = read_raw(spark, data_dir, "claims")
-    claims = faults.inject_inverted_dates(claims, *dates, _PLAN.inverted_dates)
+    claims = faults.inject_inverted_dates(claims, *STAY_DATES, _PLAN.inverted_dates)
     _write_raw(claims, "claims")
-    return claims.select("row_seq", *dates, "picked")
+    return claims.select("row_seq", *STAY_DATES, "picked")
 
 
 def shuffle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claims row's place in a repeatable random order."""
-    shuffled = materialize(sampling.shuffle_rows(read_raw(spark, data_dir, "claims")), "shuffled-claims")
-    return shuffled.select("row_seq", "claim_id", "position")
+    shuffled = sampling.shuffle_rows(read_raw(spark, data_dir, "claims"))
+    return materialize(shuffled, "shuffled-claims").select("row_seq", "claim_id", "position")
 
 
 def weighted_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each patient comes up in one weighted draw per claims row."""
-    n_draws = read_raw(spark, data_dir, "claims").count()
-    return draw_patients(read_raw(spark, data_dir, "patients"), n_draws, new_folder(spark, "sample"))
+    patients, claims = (read_raw(spark, data_dir, name) for name in ("patients", "claims"))
+    return draw_patients(patients, claims.count(), new_folder(spark, "sample"))
 
 
 def fault_detection_drill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,4 +87,6 @@ def fault_detection_drill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_raw(altered: DataFrame, table: str) -> DataFrame:
-    return materialize(altered.select(*schemas.RAW_TABLES[table].names), f"faulty-{table}")
+    out_dir = new_folder(altered.sparkSession, "faulty")
+    write_faulty(altered, out_dir, table)
+    return read_raw(altered.sparkSession, out_dir, table)

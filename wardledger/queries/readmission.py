@@ -25,12 +25,14 @@ def readmission_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled raw claims split 80/20, with exact class shares."""
-    return sampling.stratified_split(_labels(spark, data_dir), "label")
+    rows = _labels(spark, data_dir)
+    return rows.select("*", sampling.stratified_split(rows, "label"))
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled raw claims dealt into five folds, with even class shares."""
-    return sampling.stratified_folds(_labels(spark, data_dir), "label", folds=FOLDS)
+    rows = _labels(spark, data_dir)
+    return rows.select("*", sampling.stratified_folds(rows, "label", folds=FOLDS))
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:

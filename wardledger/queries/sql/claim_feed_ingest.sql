@@ -10,7 +10,8 @@ WITH split AS (
 ), judged AS (
     SELECT *,
         CASE WHEN NOT well_formed THEN 'bad_shape'
-             WHEN false IN [regexp_full_match(fields[i], '-?[0-9]+([.][0-9]+)?') FOR i IN [8, 10, 11]]
+             WHEN false IN [regexp_full_match(fields[i], '-?[0-9]+([.][0-9]+)?')
+                 FOR i IN [8, 10, 11]]
                  THEN 'bad_number'
              WHEN false IN [fields[i] IN ('0', '1', '0.0', '1.0') FOR i IN [12, 13]] THEN 'bad_flag'
              ELSE 'ok' END AS status,

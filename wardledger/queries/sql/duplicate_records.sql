@@ -11,7 +11,8 @@ SELECT 'patients' AS table_name, r.row_seq, r.mrn AS key_value, f.row_seq AS fir
         if(r.has_diabetes IS DISTINCT FROM f.has_diabetes, 'has_diabetes', NULL),
         if(r.has_hypertension IS DISTINCT FROM f.has_hypertension, 'has_hypertension', NULL),
         if(r.is_smoker IS DISTINCT FROM f.is_smoker, 'is_smoker', NULL),
-        if(r.registration_date IS DISTINCT FROM f.registration_date, 'registration_date', NULL)) AS changed_columns
+        if(r.registration_date IS DISTINCT FROM f.registration_date, 'registration_date', NULL))
+            AS changed_columns
 FROM (
     SELECT *, row_number() OVER same AS occurrence, min(row_seq) OVER same AS first_seq
     FROM patients WINDOW same AS (PARTITION BY mrn ORDER BY row_seq)
@@ -34,7 +35,8 @@ SELECT 'claims' AS table_name, r.row_seq, r.claim_id AS key_value, f.row_seq AS
         if(r.reimbursed_amt IS DISTINCT FROM f.reimbursed_amt, 'reimbursed_amt', NULL),
         if(r.claim_denied IS DISTINCT FROM f.claim_denied, 'claim_denied', NULL),
         if(r.readmit_30day IS DISTINCT FROM f.readmit_30day, 'readmit_30day', NULL),
-        if(r.attending_dept IS DISTINCT FROM f.attending_dept, 'attending_dept', NULL)) AS changed_columns
+        if(r.attending_dept IS DISTINCT FROM f.attending_dept, 'attending_dept', NULL))
+            AS changed_columns
 FROM (
     SELECT *, row_number() OVER same AS occurrence, min(row_seq) OVER same AS first_seq
     FROM claims WINDOW same AS (PARTITION BY claim_id ORDER BY row_seq)

@@ -1,4 +1,5 @@
--- uses: monthly_trend, revenue_by_dept, payer_leakage, denial_by_dept, denial_by_payer, quarterly_trend, revenue_by_cpt, revenue_kpis
+-- uses: monthly_trend, revenue_by_dept, payer_leakage, denial_by_dept, denial_by_payer
+-- uses: quarterly_trend, revenue_by_cpt, revenue_kpis
 SELECT 'monthly_trend' AS section, *
 FROM (SELECT month AS row_key, COLUMNS(* EXCLUDE (month))::DOUBLE FROM monthly_trend)
 UNPIVOT INCLUDE NULLS (value FOR field IN (COLUMNS(* EXCLUDE (row_key))))

@@ -1,7 +1,8 @@
 -- uses: build_master
 WITH calendar AS (
     SELECT payer_type, department, unnest(generate_series(
-        date_trunc('month', min(admission_date)), max(admission_date), INTERVAL 1 MONTH)) AS first_day
+        date_trunc('month', min(admission_date)), max(admission_date), INTERVAL 1 MONTH))
+            AS first_day
     FROM build_master
     WHERE payer_type IS NOT NULL AND department IS NOT NULL
     GROUP BY payer_type, department

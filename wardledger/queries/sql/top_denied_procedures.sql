@@ -9,7 +9,8 @@ WITH procedures AS (
 )
 SELECT payer_type,
     row_number() OVER (PARTITION BY payer_type ORDER BY denied DESC, cpt_code)::INTEGER AS position,
-    cpt_code, n_claims, n_denied, n_denied / n_claims AS denial_rate, denied::DOUBLE AS denied_charges
+    cpt_code, n_claims, n_denied, n_denied / n_claims AS denial_rate, denied::DOUBLE
+        AS denied_charges
 FROM procedures
 WHERE n_denied > 0
 QUALIFY position <= 5

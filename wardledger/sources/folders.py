@@ -57,14 +57,6 @@ class SharedPath:
         if self.exists() or not self._file_system.rename(draft._path, self._path):
             raise FileExistsError(f"{self.location} was created by another writer")
 
-    def new_temporary_folder(self, label: str) -> str:
-        """Make a uniquely named subfolder, which is removed when this application ends."""
-        folder = SharedPath(self.spark, child(self.location, f"{label}-{uuid.uuid4().hex}"))
-        file_system, path = folder._file_system, folder._path
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
-        return folder.location
-
     @property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(str(self.location))
@@ -72,3 +64,18 @@ class SharedPath:
     @property
     def _file_system(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class TemporaryFolder:
+    """A uniquely named folder that is made here, and removed at the latest when the JVM exits."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.location = child(parent, f"{label}-{uuid.uuid4().hex}")
+        made = SharedPath(spark, self.location)
+        self._file_system, self._path = made._file_system, made._path
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)

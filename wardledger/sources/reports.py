@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from wardledger.concurrency import map_concurrently
-from wardledger.operators.reshape import union_all
+from wardledger.operators.reshape import conform, union_all
 from wardledger.sources.folders import child
 from wardledger.sources.journal import Journal
 from wardledger.sources.tables import write_table
@@ -82,7 +82,7 @@ class Report:
         folder = child(report_dir, self.name)
 
         def write_section(name: str) -> None:
-            write_table(tables[name].select(self.sections[name].schema.names), folder, name, "json")
+            write_table(conform(tables[name], self.sections[name].schema), folder, name, "json")
             progress(f"{self.name}/{name}")
 
         with publishing(spark, folder):

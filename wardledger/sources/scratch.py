@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardledger.sources.folders import SharedPath, child
+from wardledger.sources.folders import TemporaryFolder, child
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -24,8 +29,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An empty folder inside the shared folder that lasts until this application ends."""
-    return SharedPath(spark, shared_folder(spark)).new_temporary_folder(label)
+    """A new, empty folder inside the shared folder.
+
+    It lasts until the enclosing ``releasing_scratch`` block ends, or else the application.
+    """
+    folder = TemporaryFolder(spark, shared_folder(spark), label)
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.location
+
+
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove the scratch folders made inside this block, or decorated function, when it ends.
+
+    A DataFrame that was built inside must not be used afterwards.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

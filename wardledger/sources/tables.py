@@ -48,11 +48,15 @@ def write_table(
     name: str,
     file_format: str = "parquet",
     partition_by: Sequence[str] = (),
+    replace: bool = True,
 ) -> str:
-    """Save ``df`` as the table ``name`` in ``folder``, in place of an earlier one."""
+    """Save ``df`` as the table ``name`` in ``folder``, and return its path.
+
+    An earlier table of that name is replaced, or with ``replace=False`` makes the write fail.
+    """
     path = child(folder, name)
     writer = df.write.options(**FORMAT_OPTIONS[file_format]).partitionBy(*partition_by)
-    writer.save(path, file_format, mode="overwrite")
+    writer.save(path, file_format, mode="overwrite" if replace else "error")
     return path
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardledger.functions.columns import named
+from wardledger.functions.columns import all_known, named
 from wardledger.functions.dates import parse_day
 from wardledger.operators.joins import flag_matching
 from wardledger.schemas import BIGINT, DATE, DOUBLE, TEXT, schema
@@ -29,7 +29,9 @@ DAILY_FAULTS = BatchTable(
 )
 DENIAL_RATES = BatchTable(
     "denial_rates",
-    schema(window_start=DATE, payer_type=TEXT, n_claims=BIGINT, n_denied=BIGINT, denial_rate=DOUBLE),
+    schema(
+        window_start=DATE, payer_type=TEXT, n_claims=BIGINT, n_denied=BIGINT, denial_rate=DOUBLE
+    ),
     newest_per(["window_start", "payer_type"]),
 )
 
@@ -79,7 +81,7 @@ def start_denial_monitor(
     """
     window = F.window("received_at", f"{7 * weeks} days", "7 days", _FIRST_MONDAY)
     rates = (
-        claims.where(F.isnotnull("payer_type") & F.isnotnull("claim_denied"))
+        claims.where(all_known("payer_type", "claim_denied"))
         .groupBy(window, "payer_type")
         .agg(F.count("*").alias("n_claims"), F.sum("claim_denied").alias("n_denied"))
         .withColumn("window_start", F.col("window.start").cast("date"))

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardledger.functions.columns import all_known
 from wardledger.functions.dates import month_label, parse_day
 from wardledger.functions.numbers import from_cents, sum_or_zero, to_cents
 from wardledger.operators.duplicates import first_row_changes
+from wardledger.operators.joins import keep_matching
 from wardledger.operators.ranking import keep_first
 from wardledger.schemas import BIGINT, TEXT, schema
 from wardledger.sources.batch_store import BatchTable, add_up
@@ -43,9 +45,10 @@ def start_monthly_revenue(
     def apply_batch(batch: DataFrame, number: int) -> None:
         arrivals = CONTRIBUTIONS.write(CONTRIBUTIONS.merged(batch), out_dir, number)
         stored = CONTRIBUTIONS.unmerged(batch.sparkSession, out_dir, number - 1)
+        rivals = keep_matching(stored, arrivals, "claim_id", null_safe=True)
         changes = (
-            first_row_changes(stored, arrivals, "claim_id")
-            .dropna(subset=_GROUP.names)
+            first_row_changes(rivals, arrivals, "claim_id")
+            .where(all_known(*_GROUP.names))
             .groupBy(*_GROUP.names)
             .agg(
                 F.sum("sign").alias("n_claims"),
