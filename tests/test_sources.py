@@ -96,12 +96,12 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_journal_returns_its_latest_entry(spark, tmp_path):
     journal = Journal(spark, str(tmp_path / "job"))
     assert (journal.count(), journal.latest()) == (0, {})
-    journal.append(step=1)
-    journal.append(step=2, note="é")
-    assert (journal.count(), journal.latest()) == (2, {"step": 2, "note": "é"})
+    for step in range(1, 10):
+        journal.append(step=step, note="é")
+        assert (journal.count(), journal.latest()) == (step, {"step": step, "note": "é"})
 
 
-def test_batches_are_merged_across_snapshots_and_rewrites(spark, tmp_path):
+def test_batches_are_merged_across_compactions_and_rewrites(spark, tmp_path):
     table = BatchTable("sums", schema(key=TEXT, n=BIGINT), add_up(["key"]), compact_every=2)
     folder = str(tmp_path)
     for batch in (0, 1, 2, 2, 3, 4):
@@ -110,16 +110,26 @@ def test_batches_are_merged_across_snapshots_and_rewrites(spark, tmp_path):
     assert rows(table.read(spark, folder, through=3)) == [("a", 4), (None, 6)]
     latest = table.read(spark, folder, through=4)
     assert rows(latest) == [("a", 5), (None, 10)]
-    assert all("snapshot-00000004" in file for file in latest.inputFiles())
+    folders = {file.split("/")[-2] for file in latest.inputFiles()}
+    assert folders == {"rows-00000000-00000003", "rows-00000004-00000004"}
 
 
-def test_retracted_rows_stay_gone_after_a_snapshot(spark, tmp_path):
+@pytest.mark.parametrize("batches", [0, 1, 15, 16, 17, 256, 4095, 500_000])
+def test_a_read_needs_few_folders_however_many_batches_there_are(batches):
+    spans = BatchTable("rows", NUMBERED).live_spans(batches - 1)
+    assert [batch for span in spans for batch in span] == list(range(batches))
+    assert len(spans) == sum(int(digit, 16) for digit in f"{batches:x}")
+
+
+def test_retracted_rows_stay_gone_after_compaction(spark, tmp_path):
     table = BatchTable("rows", schema(key=TEXT, n=INT), retract_by="key", compact_every=2)
     history = [
         ([], [("a", 0), ("a", 0), ("b", 0), (None, 0)], [("a", 0), ("a", 0), ("b", 0), (None, 0)]),
         (["a"], [("a", 1)], [("a", 1), ("b", 0), (None, 0)]),
         (["b"], [], [("a", 1), (None, 0)]),
         ([None], [("b", 3)], [("a", 1), ("b", 3)]),
+        (["a"], [("c", 4)], [("b", 3), ("c", 4)]),
+        (["c"], [("c", 5)], [("b", 3), ("c", 5)]),
     ]
     for batch, (retracted, added, expected) in enumerate(history):
         table.retract(frame(spark, "key string", zip(retracted)), str(tmp_path), batch)

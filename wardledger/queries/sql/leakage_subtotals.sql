@@ -11,3 +11,4 @@ SELECT
     total_gap / nullif(total_charged, 0) * 100 AS leakage_pct
 FROM build_master
 GROUP BY CUBE (payer_type, department, admission_year)
+HAVING count(*) > 0

@@ -1,9 +1,11 @@
 """Parquet tables that are kept current by numbered batches of changes.
 
-A batch writes only its own rows, to ``<table>/batch-<number>``, and a read combines the batches.
-Every so often a batch also writes a snapshot of the combined table, which bounds the work of a
-read. Readers see a batch once the folder's journal records it, so an interrupted batch is simply
-written again.
+A batch writes only its own rows, and a read combines the batches. Each run of 16 batches is also
+written as one folder, as is each run of 16 such runs, and so on. The folders a read needs, and the
+times a row is rewritten, therefore grow only with the logarithm of the number of batches.
+
+Readers see a batch once the folder's journal records it, so an interrupted batch is simply written
+again. Nothing is ever removed.
 """
 
 from __future__ import annotations
@@ -22,9 +24,11 @@ from wardledger.sources.folders import child
 from wardledger.sources.journal import Journal
 from wardledger.sources.tables import write_table
 
-# The column that tells a merge function which batch or snapshot a row was read from.
+# The column that tells a merge function the last batch of the folder a row was read from.
 BATCH = "_batch"
 
+_ROWS, _RETRACTED = "rows", "retracted"
+
 Merge = Callable[[DataFrame], DataFrame]
 
 
@@ -49,7 +53,8 @@ class BatchTable:
 
     With ``merge``, a read reduces the rows of all batches by that function, which must give the
     same result when applied to its own output and further rows. With ``retract_by``, every batch
-    also names the values of that column whose earlier rows no longer count.
+    also names the values of that column whose earlier rows no longer count. A ``compact_every`` of
+    1 rewrites the whole table with each batch, which suits small totals.
     """
 
     name: str
@@ -67,53 +72,72 @@ class BatchTable:
 
     def unmerged(self, spark: SparkSession, folder: str, through: int) -> DataFrame:
         """The stored rows before merging, so that a caller can first narrow them to some keys."""
-        return self._combine(spark, folder, self.oldest_needed(through), through)
+        return self._combine(spark, folder, self.live_spans(through))
 
     def merged(self, rows: DataFrame) -> DataFrame:
         return (self.merge(rows) if self.merge else rows).select(*self.schema.names)
 
     def retract(self, keys: DataFrame, folder: str, batch: int) -> DataFrame:
         """Store the keys that a batch retracts, before its ``write``; returns a scan of them."""
-        rows = keys.select(self.retract_by)
-        write_table(rows, child(folder, self.name), _part("retracted", batch))
-        return self._retracted(keys.sparkSession, folder, batch)
+        return self._save(keys, folder, _RETRACTED, range(batch, batch + 1))
 
     def write(self, changes: DataFrame, folder: str, batch: int) -> DataFrame:
         """Store the rows of a batch in place of any earlier attempt; returns a scan of them."""
-        spark, root = changes.sparkSession, child(folder, self.name)
-        rows = changes.select(*self.schema.names)
-        path = write_table(rows, root, _part("batch", batch), partition_by=self.partition_by)
-        if batch > 0 and batch == self.oldest_needed(batch):
-            whole = self.merged(self._combine(spark, folder, self.oldest_needed(batch - 1), batch))
-            write_table(whole, root, _part("snapshot", batch), partition_by=self.partition_by)
-        return spark.read.schema(self.schema).parquet(path)
-
-    def oldest_needed(self, through: int) -> int:
-        """A read through that batch needs no folder with a lower number; those may be archived."""
-        is_compacted = self.merge or self.retract_by
-        return max(0, through - through % self.compact_every) if is_compacted else 0
-
-    def _combine(self, spark: SparkSession, folder: str, first: int, last: int) -> DataFrame:
-        paths = {n: child(folder, self.name, _part("batch", n)) for n in range(first, last + 1)}
-        if not paths:
+        own = range(batch, batch + 1)
+        stored = self._save(changes, folder, _ROWS, own)
+        completed = self.live_spans(batch)[-1]
+        if completed != own:
+            parts = [span for span in self.live_spans(batch - 1) if span.start in completed]
+            self._compact(changes.sparkSession, folder, [*parts, own], completed)
+        return stored
+
+    def live_spans(self, through: int) -> list[range]:
+        """The runs of batches whose folders a read needs; all other folders may be archived."""
+        spans, start, end = [], 0, through + 1
+        while start < end:
+            length = end if self.compact_every == 1 else 1
+            while self.compact_every > 1 and start + length * self.compact_every <= end:
+                length *= self.compact_every
+            spans.append(range(start, start + length))
+            start += length
+        return spans
+
+    def _compact(self, spark: SparkSession, folder: str, parts: list[range], whole: range) -> None:
+        self._save(self.merged(self._combine(spark, folder, parts)), folder, _ROWS, whole)
+        if self.retract_by:
+            keys = self._stack(spark, folder, _RETRACTED, parts).drop(BATCH).distinct()
+            self._save(keys, folder, _RETRACTED, whole)
+
+    def _combine(self, spark: SparkSession, folder: str, spans: list[range]) -> DataFrame:
+        if not spans:
             return empty_table(spark, self.schema).withColumn(BATCH, F.lit(0))
-        if not (self.merge or self.retract_by):
-            return spark.read.schema(self.schema).parquet(*paths.values())
-        if first > 0:
-            paths[first] = child(folder, self.name, _part("snapshot", first))
-        rows = stacked({n: spark.read.schema(self.schema).parquet(paths[n]) for n in paths}, BATCH)
-        if not self.retract_by or first == last:
+        rows = self._stack(spark, folder, _ROWS, spans)
+        if not self.retract_by or len(spans) == 1:
             return rows
-
-        retracted = {n: self._retracted(spark, folder, n) for n in range(first + 1, last + 1)}
-        latest = stacked(retracted, BATCH).groupBy(self.retract_by).agg(F.max(BATCH).alias("_from"))
+        retracted = self._stack(spark, folder, _RETRACTED, spans[1:])
+        latest = retracted.groupBy(self.retract_by).agg(F.max(BATCH).alias("_valid_from"))
         marked = lookup_join(rows, latest, [self.retract_by], null_safe=True)
-        return marked.where(F.col(BATCH) >= F.zeroifnull("_from")).drop("_from")
+        return marked.where(F.col(BATCH) >= F.zeroifnull("_valid_from")).drop("_valid_from")
+
+    def _stack(self, spark: SparkSession, folder: str, kind: str, spans: list[range]) -> DataFrame:
+        return stacked({span[-1]: self._scan(spark, folder, kind, span) for span in spans}, BATCH)
+
+    def _scan(self, spark: SparkSession, folder: str, kind: str, span: range) -> DataFrame:
+        path = child(folder, self.name, _part_name(kind, span))
+        return spark.read.schema(self._schema_of(kind)).parquet(path)
+
+    def _save(self, rows: DataFrame, folder: str, kind: str, span: range) -> DataFrame:
+        write_table(
+            rows.select(*self._schema_of(kind).names),
+            child(folder, self.name),
+            _part_name(kind, span),
+            partition_by=self.partition_by if kind == _ROWS else (),
+        )
+        return self._scan(rows.sparkSession, folder, kind, span)
 
-    def _retracted(self, spark: SparkSession, folder: str, batch: int) -> DataFrame:
-        key = StructType([self.schema[self.retract_by]])
-        return spark.read.schema(key).parquet(child(folder, self.name, _part("retracted", batch)))
+    def _schema_of(self, kind: str) -> StructType:
+        return self.schema if kind == _ROWS else StructType([self.schema[self.retract_by]])
 
 
-def _part(kind: str, batch: int) -> str:
-    return f"{kind}-{batch:08d}"
+def _part_name(kind: str, span: range) -> str:
+    return f"{kind}-{span[0]:08d}-{span[-1]:08d}"

@@ -23,13 +23,6 @@ class SharedPath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
-    def count_matching(self, pattern: str) -> int:
-        """The number of entries in this folder whose name matches the glob ``pattern``."""
-        if not self.exists():
-            return 0
-        matching = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
-        return len(self._file_system.listStatus(self._path, matching))
-
     def first_data_file(self) -> str | None:
         """The name of this file, or of some file below this folder that Spark would read."""
         files = self._file_system.listFiles(self._path, True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from dataclasses import dataclass
 from typing import Any
 
@@ -19,7 +20,15 @@ class Journal:
     folder: str
 
     def count(self) -> int:
-        return SharedPath(self.spark, child(self.folder, "_journal")).count_matching("*.json")
+        """The number of entries, found by probing, because a stream's journal is long to list."""
+
+        def is_missing(number: int) -> bool:
+            return not self._entry(number).exists()
+
+        bound = 1
+        while not is_missing(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound - 1), True, lo=bound // 2, key=is_missing)
 
     def latest(self) -> dict[str, Any]:
         """The newest entry, or an empty one if nothing has been recorded."""

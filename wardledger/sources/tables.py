@@ -22,7 +22,7 @@ FORMAT_OPTIONS = {
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a Parquet or CSV file, or a folder of such files, with a declared schema."""
     if _is_parquet(spark, path):
-        return spark.read.schema(schema).parquet(path)
+        return _read_parquet(spark, path, schema)
     return read_csv(spark, path, schema)
 
 
@@ -37,7 +37,7 @@ def read_raw(spark: SparkSession, folder: str, name: str, multiline: bool = True
         if not SharedPath(spark, path).exists():
             continue
         if _is_parquet(spark, path):
-            return spark.read.schema(schema).parquet(path)
+            return _read_parquet(spark, path, schema)
         return read_raw_csv(spark, path, schema, multiline=multiline)
     raise FileNotFoundError(f"there is no {name} table in {folder}")
 
@@ -60,6 +60,11 @@ def write_table(
     return path
 
 
+def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    # Spark moves partition columns to the end.
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+
+
 def _is_parquet(spark: SparkSession, path: str) -> bool:
     if str(path).endswith(".parquet"):
         return True
