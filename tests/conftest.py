@@ -9,8 +9,7 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from tests import hospital
-from tests.support import session_settings, write_tables
-from wardledger.operators import joins, reshape
+from tests.support import large_table_routes, write_tables
 from wardledger.session import build_session
 
 settings.register_profile(
@@ -61,16 +60,12 @@ def awkward_dir(awkward, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch) -> Iterator[None]:
-    """Take the routes meant for large tables: shuffle joins, hot keys and many slices."""
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 25)
-    monkeypatch.setattr(reshape, "COPIES_PER_CHUNK", 7)
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "5",
-        "spark.sql.session.timeZone": "Pacific/Apia",
-    }
-    with session_settings(spark, large):
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with large_table_routes(spark):
         yield

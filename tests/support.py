@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardledger import schemas
+from wardledger.operators import joins, reshape
 
 
 def arrow_table(table: str, records: Iterable[dict]) -> pa.Table:
@@ -52,22 +54,22 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 def rows(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, optionally of some columns only."""
-    arrow = table.toArrow() if isinstance(table, DataFrame) else table
+    arrow = _as_arrow(table)
     values = [arrow[name].to_pylist() for name in columns or arrow.column_names]
     return sorted(zip(*values, strict=True), key=_sort_key)
 
 
 def by_key(table: DataFrame | pa.Table, key: str) -> dict:
-    arrow = table.toArrow() if isinstance(table, DataFrame) else table
+    arrow = _as_arrow(table)
     records = {record[key]: record for record in arrow.to_pylist()}
     assert len(records) == arrow.num_rows, f"{key} repeats"
     return records
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, and the same rows in any order; doubles may differ by rounding noise."""
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
-    assert actual.columns == expected.column_names
+    actual, expected = _as_arrow(actual), _as_arrow(expected)
+    assert actual.column_names == expected.column_names
     found, wanted = rows(actual), rows(expected)
     assert len(found) == len(wanted)
     for one, other in zip(found, wanted, strict=True):
@@ -90,6 +92,27 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+@contextmanager
+def large_table_routes(spark: SparkSession) -> Iterator[None]:
+    """Force shuffle joins, hot keys and many slices, in a time zone that once skipped a day."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "5",
+        "spark.sql.session.timeZone": "Pacific/Apia",
+    }
+    with (
+        session_settings(spark, settings),
+        patch.object(joins, "HOT_KEY_ROWS", 25),
+        patch.object(reshape, "COPIES_PER_CHUNK", 7),
+    ):
+        yield
+
+
+def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _sort_key(row: tuple) -> list:
     return [(v is None, round(v, 7) if isinstance(v, float) else v) for v in row]
 

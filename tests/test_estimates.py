@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows, run_sql, write_tables
+from tests.support import frame, rows, run_sql
 from wardledger.models.evaluation import Roc, approx_auc
 from wardledger.plans.estimates import frequent_patients
 from wardledger.queries import estimates, screening
@@ -56,15 +56,14 @@ def test_frequent_ids_are_found_among_more_ids_than_the_sketch_holds(spark):
     ]
 
 
-def test_estimates_of_empty_tables(spark, tmp_path):
-    empty = write_tables(tmp_path, {})
-    assert rows(estimates.approx_unique_patients(spark, empty)) == [("all", None, None, 0, 0)]
+def test_estimates_of_empty_tables(spark, empty_dir):
+    assert rows(estimates.approx_unique_patients(spark, empty_dir)) == [("all", None, None, 0, 0)]
     for query in (
         estimates.frequent_patients,
         estimates.approx_charge_cap,
         screening.approx_roc_auc,
     ):
-        assert rows(query(spark, empty)) == []
+        assert rows(query(spark, empty_dir)) == []
 
 
 def test_approximate_auc_of_the_screening_tools(spark, data_dir):
