@@ -6,7 +6,6 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import by_key, frame, rows, run_sql, write_tables
@@ -193,14 +192,10 @@ def test_the_audit_finds_exactly_the_planted_faults(spark, awkward_dir):
     ]
 
 
-def test_a_faulty_copy_is_renumbered_and_never_replaces_a_table(
-    spark, awkward, awkward_dir, tmp_path
-):
+def test_a_faulty_copy_keeps_every_row_and_is_renumbered(spark, awkward, awkward_dir, tmp_path):
     main(["faulty-copy", awkward_dir, str(tmp_path)])
     for table, key, copies in [("patients", "mrn", 40), ("claims", "claim_id", 80)]:
         original = Counter(row[key] for row in awkward[table])
         found = rows(read_raw(spark, str(tmp_path), table), "row_seq", key)
         assert [row_seq for row_seq, _ in found] == list(range(1, original.total() + copies + 1))
         assert original <= Counter(value for _, value in found)
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
-        main(["faulty-copy", awkward_dir, str(tmp_path)])

@@ -13,7 +13,7 @@ from wardledger.sources import scratch
 from wardledger.sources.batch_store import BatchTable, add_up
 from wardledger.sources.csv_files import read_csv, read_raw_csv
 from wardledger.sources.journal import Journal
-from wardledger.sources.tables import read_raw, write_table
+from wardledger.sources.tables import read_raw, read_table, write_table
 
 NUMBERED = schema(row_seq=BIGINT, code=TEXT, n=INT)
 TRICKY_TEXTS = ['a,"b"', '"', '""', "\\", '\\"', " x ", "\t", "a\nb", "a\r\nb", "\r", "#c", "007"]
@@ -75,6 +75,25 @@ def test_a_missing_table_is_named(spark, tmp_path):
         read_raw(spark, str(tmp_path), "claims")
 
 
+def test_parquet_is_read_in_declared_order_and_must_have_every_column(spark, tmp_path):
+    table = frame(spark, "row_seq long, code string, n int", [(1, "007", 2), (2, None, 3)])
+    path = write_table(table, str(tmp_path), "codes", partition_by=["code"])
+    assert rows(read_table(spark, path, NUMBERED)) == rows(table)
+    with pytest.raises(ValueError, match="lacks the columns day"):
+        read_table(spark, path, schema(NUMBERED, day=DATE))
+
+    write_table(table.limit(0), str(tmp_path), "codes", partition_by=["code"])
+    assert rows(read_table(spark, path, NUMBERED)) == []
+
+
+def test_a_folder_written_by_someone_else_is_not_replaced(spark, tmp_path):
+    (tmp_path / "master").mkdir()
+    (tmp_path / "master/theirs.csv").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), str(tmp_path), "master")
+    assert (tmp_path / "master/theirs.csv").read_text() == "keep"
+
+
 def test_a_job_releases_only_the_scratch_tables_it_made(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "shared_folder", lambda _: tmp_path.as_uri())
     earlier = scratch.materialize(spark.range(3), "earlier")

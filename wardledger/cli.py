@@ -98,7 +98,7 @@ def drill(spark: SparkSession, args: Namespace) -> None:
 
 
 def faulty_copy(spark: SparkSession, args: Namespace) -> None:
-    """Write a dirty, reordered copy of the raw tables into a new folder."""
+    """Write a dirty, reordered copy of the raw tables."""
     run_faulty_copy(spark, args.raw_dir, args.out_dir)
 
 

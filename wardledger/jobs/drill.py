@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger import schemas
@@ -63,8 +63,8 @@ def _write_faulty_claims(clean: DataFrame, out_dir: str, plan: FaultPlan) -> Dat
 
 def _write_faulty(rows: DataFrame, out_dir: str, table: str) -> DataFrame:
     """Write a raw table with its copies ordered last; returns the altered and copied row counts."""
-    first, last = rows.agg(F.min("row_seq"), F.max("row_seq")).first()
-    copied = F.col("copied")
-    shift = F.when(copied, 0 if first is None else last - first + 1).otherwise(0)
-    write_faulty(rows.withColumn("row_seq", F.col("row_seq") + shift), out_dir, table)
+    copied, last = F.col("copied"), rows.agg(F.max("row_seq")).first()[0]
+    after_last = F.row_number().over(Window.orderBy("row_seq")).cast("long") + (last or 0)
+    copies = rows.where(copied).withColumn("row_seq", after_last)
+    write_faulty(rows.where(~copied).unionByName(copies), out_dir, table)
     return rows.agg(F.count_if(F.col("altered") & ~copied), F.count_if(copied))

@@ -76,8 +76,8 @@ def run_faulty_copy(
 
 
 def write_faulty(rows: DataFrame, out_dir: str, table: str) -> None:
-    """Write a raw table. It is named like the real one, so an existing table is never replaced."""
-    write_table(rows.select(*schemas.RAW_TABLES[table].names), out_dir, table, replace=False)
+    """Write the rows in the raw table's schema, without the flags that give the faults away."""
+    write_table(rows.select(*schemas.RAW_TABLES[table].names), out_dir, table)
 
 
 def _copied_and_reordered(rows: DataFrame, copies: int, dice: Dice) -> DataFrame:

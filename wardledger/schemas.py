@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql.types import (
     BooleanType,
@@ -25,6 +25,10 @@ INT = IntegerType()
 TEXT = StringType()
 TIMESTAMP = TimestampNTZType()
 
+# Columns that say when and where a row arrived rather than what it holds. Plain exports lack them.
+ARRIVAL_TIMES = ("received_at", "posted_at")
+BOOKKEEPING = ("row_seq", *ARRIVAL_TIMES)
+
 
 def schema(*parts: Iterable[StructField], **columns: DataType) -> StructType:
     """The fields of ``parts`` followed by the named columns, all nullable."""
@@ -32,6 +36,12 @@ def schema(*parts: Iterable[StructField], **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
+def require_columns(needed: Iterable[str], present: Collection[str], source: str) -> None:
+    missing = [name for name in needed if name not in present]
+    if missing:
+        raise ValueError(f"{source} lacks the columns {', '.join(missing)}")
+
+
 ROW_ORDER = schema(row_seq=BIGINT)
 
 PATIENTS = schema(

@@ -21,9 +21,6 @@ from wardledger.sources.scratch import materialize
 
 ORDER_COLUMN = "row_seq"
 
-# Bookkeeping that plain exports do not have.
-OPTIONAL_COLUMNS = (ORDER_COLUMN, "received_at", "posted_at")
-
 # Spark's defaults escape with a backslash and trim values on writing; both alter text.
 DIALECT = {
     "header": True,
@@ -83,9 +80,7 @@ def read_raw_csv(
 def _scan(spark: SparkSession, path: str, types: dict[str, DataType], multiline: bool) -> DataFrame:
     options = {**DIALECT, "multiLine": multiline, "mode": "FAILFAST", "enforceSchema": False}
     header = spark.read.options(**options).csv(path).columns
-    missing = [name for name in types if name not in (*header, *OPTIONAL_COLUMNS)]
-    if missing:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    schemas.require_columns(types, [*header, *schemas.BOOKKEEPING], path)
     in_file_order = schemas.schema(**{name: types.get(name, schemas.TEXT) for name in header})
     return spark.read.options(**options).schema(in_file_order).csv(path)
 

@@ -23,15 +23,27 @@ class SharedPath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
-    def first_data_file(self) -> str | None:
-        """The name of this file, or of some file below this folder that Spark would read."""
-        files = self._file_system.listFiles(self._path, True)
+    def first_data_file(self) -> SharedPath | None:
+        """This file, or some file below this folder that Spark would read."""
+        files = self._file_system.listStatusIterator(self._path)
         while files.hasNext():
-            name = files.next().getPath().getName()
-            if not name.startswith(("_", ".")):
-                return name
+            status = files.next()
+            entry = SharedPath(self.spark, status.getPath().toString())
+            if entry.location.rpartition("/")[2].startswith(("_", ".")):
+                continue
+            found = entry if status.isFile() else entry.first_data_file()
+            if found:
+                return found
         return None
 
+    def parquet_columns(self) -> list[str]:
+        """The columns in this Parquet file's footer and partition folders; starts no Spark job."""
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        footer = reader.readFooter(self.spark._jsc.hadoopConfiguration(), self._path)
+        stored = footer.getFileMetaData().getSchema()
+        partitions = [part.partition("=")[0] for part in self.location.split("/") if "=" in part]
+        return [stored.getFieldName(at) for at in range(stored.getFieldCount())] + partitions
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardledger import schemas
+from wardledger.operators.reshape import empty_table
 from wardledger.sources.csv_files import WRITE_OPTIONS, read_csv, read_raw_csv
 from wardledger.sources.folders import SharedPath, child
 
@@ -18,12 +20,23 @@ FORMAT_OPTIONS = {
     "text": {},
 }
 
-
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet or CSV file, or a folder of such files, with a declared schema."""
-    if _is_parquet(spark, path):
-        return _read_parquet(spark, path, schema)
-    return read_csv(spark, path, schema)
+CsvReader = Callable[[SparkSession, str, StructType], DataFrame]
+
+
+def read_table(
+    spark: SparkSession, path: str, schema: StructType, csv_reader: CsvReader = read_csv
+) -> DataFrame:
+    """Read a Parquet or CSV file, or a folder of such files, that has the declared columns."""
+    sample = SharedPath(spark, path).first_data_file()
+    if sample is None:
+        if not SharedPath(spark, child(path, "_SUCCESS")).exists():
+            raise FileNotFoundError(f"there are no finished data files in {path}")
+        return empty_table(spark, schema)
+    if not (path.endswith(".parquet") or sample.location.endswith(".parquet")):
+        return csv_reader(spark, path, schema)
+    # Spark would read a missing column as nulls, and it moves partition columns to the end.
+    schemas.require_columns(schema.names, [*sample.parquet_columns(), *schemas.ARRIVAL_TIMES], path)
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
 def read_master(spark: SparkSession, path: str) -> DataFrame:
@@ -32,13 +45,10 @@ def read_master(spark: SparkSession, path: str) -> DataFrame:
 
 def read_raw(spark: SparkSession, folder: str, name: str, multiline: bool = True) -> DataFrame:
     """Read the raw table kept in ``folder`` as ``<name>.parquet``, ``<name>.csv`` or ``<name>``."""
-    schema = schemas.RAW_TABLES[name]
+    csv_reader = partial(read_raw_csv, multiline=multiline)
     for path in (child(folder, name + suffix) for suffix in (".parquet", ".csv", "")):
-        if not SharedPath(spark, path).exists():
-            continue
-        if _is_parquet(spark, path):
-            return _read_parquet(spark, path, schema)
-        return read_raw_csv(spark, path, schema, multiline=multiline)
+        if SharedPath(spark, path).exists():
+            return read_table(spark, path, schemas.RAW_TABLES[name], csv_reader)
     raise FileNotFoundError(f"there is no {name} table in {folder}")
 
 
@@ -48,24 +58,18 @@ def write_table(
     name: str,
     file_format: str = "parquet",
     partition_by: Sequence[str] = (),
-    replace: bool = True,
 ) -> str:
     """Save ``df`` as the table ``name`` in ``folder``, and return its path.
 
-    An earlier table of that name is replaced, or with ``replace=False`` makes the write fail.
+    This replaces an earlier table of that name only if this function wrote it, as noted in
+    ``<folder>/_written``. A mistyped folder therefore cannot destroy someone else's data.
     """
-    path = child(folder, name)
+    spark, path = df.sparkSession, child(folder, name)
+    note = SharedPath(spark, child(folder, "_written", name))
+    if not note.exists():
+        if SharedPath(spark, path).exists():
+            raise FileExistsError(f"{path} was not written by wardledger and is left as it is")
+        note.create_text("")
     writer = df.write.options(**FORMAT_OPTIONS[file_format]).partitionBy(*partition_by)
-    writer.save(path, file_format, mode="overwrite" if replace else "error")
+    writer.save(path, file_format, mode="overwrite")
     return path
-
-
-def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    # Spark moves partition columns to the end.
-    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
-
-
-def _is_parquet(spark: SparkSession, path: str) -> bool:
-    if str(path).endswith(".parquet"):
-        return True
-    return (SharedPath(spark, path).first_data_file() or "").endswith(".parquet")
