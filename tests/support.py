@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardledger import schemas
-from wardledger.operators import joins, reshape
+from wardledger.operators import joins, quantiles, reshape
 
 
 def arrow_table(table: str, records: Iterable[dict]) -> pa.Table:
@@ -104,6 +104,7 @@ def large_table_routes(spark: SparkSession) -> Iterator[None]:
     with (
         session_settings(spark, settings),
         patch.object(joins, "HOT_KEY_ROWS", 25),
+        patch.object(quantiles, "MAX_FETCHED_ROWS", 0),
         patch.object(reshape, "COPIES_PER_CHUNK", 7),
     ):
         yield

@@ -14,6 +14,11 @@ from wardledger.operators.ordering import sorted_slices
 finite = st.floats(min_value=-1e300, max_value=1e300)
 
 
+@pytest.fixture(params=[0, quantiles.MAX_FETCHED_ROWS], ids=["narrowed", "fetched"])
+def either_ending(request, monkeypatch):
+    monkeypatch.setattr(quantiles, "MAX_FETCHED_ROWS", request.param)
+
+
 def test_running_totals_and_neighbours_cross_slice_borders(spark, as_if_large):
     draw = random.Random(1)
     groups = ["large"] * 200 + [None] * 90 + [f"g{n % 20}" for n in range(50)] + ["single"]
@@ -38,20 +43,20 @@ def test_running_totals_and_neighbours_cross_slice_borders(spark, as_if_large):
 @example([1 + n * 2.0**-52 for n in range(40)] + [1.0001, 1 + 1e-8], 0.5)
 @example([-0.0, 0.0, 5e-324, 1e-323, -5e-324, -1e-300, 1e-300], 0.5)
 @example([None, None], 0.5)
-def test_exact_quantile_agrees_with_numpy(spark, values, q):
+def test_exact_quantile_agrees_with_numpy(spark, either_ending, values, q):
     known = [value for value in values if value is not None]
     found = quantiles.exact_quantile(frame(spark, "x double", zip(values)), "x", q)
     assert found == (pytest.approx(np.quantile(known, q), rel=1e-14, abs=0) if known else None)
 
 
-def test_ranked_values_tell_apart_integers_that_doubles_cannot(spark):
+def test_ranked_values_tell_apart_integers_that_doubles_cannot(spark, either_ending):
     values = [2**62 + n for n in range(50)] + [-(2**63), 2**63 - 1]
     table = frame(spark, "x bigint, series int", [(value, 0) for value in values])
     found = quantiles.values_at_ranks(table, "x", "series", {0: range(len(values))})
     assert [found[0, rank] for rank in range(len(values))] == sorted(values)
 
 
-def test_a_weight_counts_a_row_several_times(spark):
+def test_a_weight_counts_a_row_several_times(spark, either_ending):
     counts = [(1.0, 5), (1.0001, 1), (1.0002, 3), (9.0, 2)]
     found = quantiles.exact_quantile(frame(spark, "x double, n bigint", counts), "x", 0.55, "n")
     assert found == pytest.approx(np.quantile(np.repeat(*zip(*counts)), 0.55), rel=1e-14)

@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Hashable, Mapping, Sequence
+from functools import reduce
+from itertools import starmap
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +27,9 @@ from wardledger.operators.ordering import sorted_slices
 BUCKETS_PER_E_FOLD = 1024
 PARTS_PER_BUCKET = 65_536
 
+# Once the remaining ranges hold no more rows than this, they are fetched instead of cut again.
+MAX_FETCHED_ROWS = 1_000
+
 
 class _Search(NamedTuple):
     """How far the search for one rank has come: it is ``offset`` rows into a range of values."""
@@ -115,18 +121,37 @@ def _select(rows: DataFrame, ranks: Column) -> tuple[dict[tuple, float], dict[Ha
     magnitude = F.expr(f"floor(signum(value) * log1p(abs(double(value))) * {BUCKETS_PER_E_FOLD})")
     searches, sizes = _locate(rows, magnitude, ranks)
     while unfinished := {place: s for place, s in searches.items() if s.result is None}:
-        searches |= _narrow(rows, unfinished)
+        few = sum(search.size for search in unfinished.values()) <= MAX_FETCHED_ROWS
+        searches |= _fetch(rows, unfinished) if few else _narrow(rows, unfinished)
     return {place: search.result for place, search in searches.items()}, sizes
 
 
+def _within(series: Hashable, low: float, high: float) -> Column:
+    return (F.col("series") == series) & F.col("value").between(low, high)
+
+
+def _ranges(searches: dict[tuple, _Search]) -> list[tuple]:
+    return list(dict.fromkeys((series, s.low, s.high) for (series, _), s in searches.items()))
+
+
+def _fetch(rows: DataFrame, searches: dict[tuple, _Search]) -> dict[tuple, _Search]:
+    """Finish the searches by reading the few rows that are left in their ranges."""
+    fetched = rows.where(reduce(or_, starmap(_within, _ranges(searches)))).collect()
+    finished = {}
+    for (series, rank), search in searches.items():
+        own = [r for r in fetched if r.series == series and search.low <= r.value <= search.high]
+        value = sorted(row.value for row in own for _ in range(row.weight))[search.offset]
+        finished[series, rank] = search._replace(low=value, high=value)
+    return finished
+
+
 def _narrow(rows: DataFrame, searches: dict[tuple, _Search]) -> dict[tuple, _Search]:
     """Cut up the ranges of all searches in one scan, and move each to the part it lies in."""
-    ranges = list(dict.fromkeys((series, s.low, s.high) for (series, _), s in searches.items()))
-    value, cases = F.col("value"), []
+    ranges, cases = _ranges(searches), []
     for number, (series, low, high) in enumerate(ranges):
-        part = F.floor((value - low) / float(high - low) * PARTS_PER_BUCKET)
-        inside = (F.col("series") == series) & value.between(low, high)
-        cases.append((inside, F.struct(F.lit(number).alias("series"), part.alias("part"))))
+        part = F.floor((F.col("value") - low) / float(high - low) * PARTS_PER_BUCKET)
+        renumbered = F.struct(F.lit(number).alias("series"), part.alias("part"))
+        cases.append((_within(series, low, high), renumbered))
     cut = rows.withColumn("cut", first_match(cases)).where("cut IS NOT NULL")
 
     inner = {at: (ranges.index((at[0], s.low, s.high)), s.offset) for at, s in searches.items()}
