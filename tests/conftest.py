@@ -29,6 +29,7 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.stage.maxConsecutiveAttempts": "20",
     }
     session = build_session("wardledger-tests", "local[*]", local)
     session.sparkContext.setLogLevel("OFF")

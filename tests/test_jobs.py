@@ -59,7 +59,7 @@ def refreshed(spark, raw_dir, tmp_path_factory):
 
     with pytest.raises(Crash):
         Refresh(spark, raw_dir, str(out), trainers=SMALL_TRAINERS).run(progress=crash)
-    written = {path.name for path in (out / "reports/revenue").iterdir()} - {"_journal"}
+    written = {path.name for path in (out / "reports/revenue").glob("[a-z]*")}
     assert set() < written < set(REVENUE_REPORT.sections)
     with pytest.raises(NotPublishedError):
         REVENUE_REPORT.read(spark, str(out / "reports"))
@@ -177,3 +177,24 @@ def test_rejected_feed_lines_are_quarantined_with_their_text(spark, awkward, awk
     reasons = rows(quarantine.groupBy("reason").count())
     assert reasons == [("bad_flag", 4), ("bad_number", 9), ("bad_shape", 6)]
     assert spark.read.parquet(str(tmp_path / "accepted")).count() == 7
+
+
+def test_a_saved_model_scores_the_open_claims_of_a_saved_master(spark, refreshed, tmp_path):
+    master, model_dir = str(refreshed[0] / "tables/master"), str(tmp_path / "model")
+    with pytest.raises(FileNotFoundError, match="no saved model"):
+        main(["score", master, model_dir, str(tmp_path)])
+    main(["train", master, model_dir])
+    main(["score", master, model_dir, str(tmp_path)])
+    open_claims = read_master(spark, master).where("readmit_30day IS NULL").select("claim_id")
+    scores = spark.read.parquet(str(tmp_path / "scores"))
+    assert rows(scores, "claim_id") == rows(open_claims.distinct())
+
+
+def test_a_query_can_be_saved_from_the_command_line(spark, awkward_dir, tmp_path, capsys):
+    options = ["--out-dir", str(tmp_path), "--format", "parquet"]
+    main(["query", awkward_dir, "revenue.expected_payment", *options])
+    saved = spark.read.parquet(str(tmp_path / "expected_payment"))
+    assert_same_rows(saved, run_sql(awkward_dir, sql_definition("expected_payment")))
+    with pytest.raises(SystemExit):
+        main(["query", awkward_dir, "revenue.guesswork"])
+    assert "no query revenue.guesswork" in capsys.readouterr().err

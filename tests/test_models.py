@@ -126,6 +126,14 @@ def test_cross_validation_never_trains_on_the_fold_it_scores(examples, models):
     assert set(found["auc_std"]) == {aucs.std().round(4)}
 
 
+def test_the_forest_is_stable_across_folds(spark, medium_dir):
+    folds = readmission.cross_validate_auc(spark, medium_dir).toPandas()
+    labels = by_hand.master_table(medium_dir)[OUTCOME].dropna()
+    assert (folds["n_rows"].sum(), folds["n_positive"].sum()) == (len(labels), labels.sum())
+    assert np.ptp(folds["n_rows"]) <= 1 and np.ptp(folds["n_positive"]) <= 1
+    assert 0.64 < folds["auc_mean"][0] < 0.80 and folds["auc_std"][0] < 0.04
+
+
 def test_a_forest_is_the_same_however_its_input_is_stored(spark, awkward_dir):
     master = load_master(spark, awkward_dir, MODEL_COLUMNS)
 

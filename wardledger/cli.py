@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -120,6 +121,23 @@ def export_master(spark: SparkSession, args: Namespace) -> None:
     write_table(master, args.out_dir, MASTER_TABLE, args.format)
 
 
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on the raw tables; show its first rows, or save all of them."""
+    result = args.name(spark, args.raw_dir)
+    if args.out_dir:
+        write_table(result, args.out_dir, args.name.__name__, args.format)
+    else:
+        result.show(50, truncate=False)
+
+
+def ready_made_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.rpartition(".")
+    try:
+        return getattr(import_module(f"wardledger.queries.{module}"), function)
+    except (ImportError, AttributeError) as error:
+        raise ArgumentTypeError(f"there is no query {name} in wardledger.queries") from error
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     start, tables, further = STREAMS[args.stream]
     inputs: list[DataFrame | str] = [
@@ -164,6 +182,9 @@ def build_parser() -> ArgumentParser:
     add(load_patients, "raw_dir", "store_dir")
     add(deliver, "raw_dir", "store_dir", "delivery_id")
     add(export_master, "store_dir", "out_dir", formats=True)
+    querying = add(query, "raw_dir", formats=True)
+    querying.add_argument("name", type=ready_made_query, help="such as revenue.payer_leakage")
+    querying.add_argument("--out-dir")
 
     streaming = commands.add_parser("stream", help="Keep a table current as files arrive.")
     streams = streaming.add_subparsers(required=True, dest="stream", metavar="stream")

@@ -29,16 +29,23 @@ AMOUNT_COLUMNS = ("charge_amount", "reimbursed_amt", "revenue_gap", "collection_
 
 
 class PatientCleaning:
-    """The steps of cleaning the patients table. Each is worked out when it is first needed."""
+    """The steps of cleaning the patients table. Each is worked out when it is first needed.
 
-    def __init__(self, raw: DataFrame, rules: CleaningRules = CleaningRules()):
+    ``reused`` writes the deduplicated rows to scratch, which pays when many steps read them.
+    """
+
+    def __init__(
+        self, raw: DataFrame, rules: CleaningRules = CleaningRules(), reused: bool = False
+    ):
         self.raw = raw
         self.rules = rules
+        self._reused = reused
 
     @cached_property
     def kept(self) -> DataFrame:
         """The first registration of each medical record number, still unrepaired."""
-        return keep_first(self.raw, ["mrn"])
+        first = keep_first(self.raw, ["mrn"])
+        return materialize(first, "patients") if self._reused else first
 
     @cached_property
     def clean(self) -> DataFrame:
