@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import replace
 from pathlib import Path
+from types import ModuleType
 
 import pytest
 from hypothesis import HealthCheck, settings
@@ -11,6 +13,7 @@ from pyspark.sql import SparkSession
 from tests import hospital
 from tests.support import large_table_routes, write_tables
 from wardledger.session import build_session
+from wardledger.sources.batch_store import BatchTable
 
 settings.register_profile(
     "spark",
@@ -66,6 +69,19 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def compacting_early(monkeypatch) -> Callable[..., None]:
+    """Make the batch tables of some modules compact after two batches."""
+
+    def apply(*modules: ModuleType) -> None:
+        for module in modules:
+            for name, table in vars(module).items():
+                if isinstance(table, BatchTable) and table.compact_every > 2:
+                    monkeypatch.setattr(module, name, replace(table, compact_every=2))
+
+    return apply
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     with large_table_routes(spark):

@@ -21,7 +21,7 @@ def either_ending(request, monkeypatch):
 
 def test_running_totals_and_neighbours_cross_slice_borders(spark, as_if_large):
     draw = random.Random(1)
-    groups = ["large"] * 200 + [None] * 90 + [f"g{n % 20}" for n in range(50)] + ["single"]
+    groups = ["large"] * 900 + [None] * 90 + [f"g{n % 20}" for n in range(50)] + ["single"]
     data = [(at, group, draw.randrange(-5, 9)) for at, group in enumerate(groups)]
     sliced = sorted_slices(frame(spark, "id int, grp string, x int", data), ["grp"], [F.desc("id")])
     assert sliced.rows.where("grp = 'large'").select("_slice").distinct().count() > 2

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import by_hand
-from tests.support import arrow_table, assert_same_rows, by_key, rows, run_sql
+from tests.support import arrow_table, assert_same_rows, by_key, raw_frame, rows, run_sql
 from wardledger.cli import main
 from wardledger.jobs.scoring import train_and_save
 from wardledger.models.storage import load_model
@@ -19,11 +19,13 @@ from wardledger.queries.definitions import sql_definition
 from wardledger.queries.inputs import load_cleaning, load_master
 from wardledger.sources.journal import Journal
 from wardledger.streaming import billing, intake, monitors, monthly_revenue, scoring
+from wardledger.streaming.runner import read_inbox
 
 
 @pytest.fixture
-def run_stream(spark, awkward, tmp_path, monkeypatch):
+def run_stream(spark, awkward, tmp_path, monkeypatch, compacting_early):
     """Run a stream over three batches, with a crash between writing and recording the second."""
+    compacting_early(billing, intake, monitors, monthly_revenue, scoring)
     inbox, out_dir, record = tmp_path / "inbox", str(tmp_path / "out"), Journal.append
 
     def deliver(part):
@@ -134,6 +136,22 @@ def test_an_older_posting_never_replaces_a_newer_one(spark, awkward, run_stream)
     assert by_key(found, "claim_id") == expected
 
 
+def test_a_running_stream_publishes_each_file_as_it_arrives(spark, tmp_path):
+    (tmp_path / "billing").mkdir()
+    out_dir, inbox = str(tmp_path / "out"), read_inbox(spark, str(tmp_path), "billing")
+    query = billing.start_billing_upsert(inbox, out_dir, interval="100 milliseconds")
+    try:
+        for day, expected_day in [(2, 2), (1, 2), (3, 3)]:
+            posting = {"claim_id": "C", "posted_at": datetime(2023, 1, day)}
+            arrival = raw_frame(spark, "billing", [posting])
+            arrival.write.parquet(str(tmp_path / "billing"), mode="append")
+            query.processAllAvailable()
+            stored = billing.read_current_postings(spark, out_dir)
+            assert rows(stored, "posted_at") == [(datetime(2023, 1, expected_day),)]
+    finally:
+        query.stop()
+
+
 def test_claims_match_their_timely_postings_in_either_order(
     spark, awkward, run_stream, as_if_large
 ):

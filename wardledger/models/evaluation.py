@@ -14,6 +14,7 @@ from wardledger.functions.numbers import round_half_even
 from wardledger.operators.joins import lookup_join
 from wardledger.operators.ordering import sorted_slices
 from wardledger.operators.ranking import keep_first
+from wardledger.sources.scratch import materialize
 
 DECISION_THRESHOLD = 0.5
 
@@ -163,7 +164,8 @@ def approx_auc(scored: DataFrame, source: str, score: str, error: float = 0.002)
 
 def decile_gains(scored: DataFrame, source: str, score: str, row_id: str) -> DataFrame:
     """Calibration and captured readmissions per tenth of the rows, riskiest first."""
-    rows = scored.select(source, score, row_id, "label")
+    # A sort evaluates its input twice: once to sample it, once to shuffle it.
+    rows = materialize(scored.select(source, score, row_id, "label"), "scores")
     numbered = sorted_slices(rows, [source], [F.desc(score), row_id]).running_totals(rows=F.lit(1))
     decile = F.expr("10 * (rows_so_far - 1) div rows_total + 1").cast("int").alias("decile")
     deciles = numbered.groupBy(source, decile).agg(

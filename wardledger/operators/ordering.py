@@ -19,11 +19,11 @@ from wardledger.operators.joins import join_on, shuffle_partitions
 from wardledger.operators.ranking import keep_first
 from wardledger.sources.scratch import materialize
 
-SLICE = "_slice"
+SLICE, _PLACE = "_slice", "_stored_place"
 
 # Many more slices than tasks, so that hashing them to tasks comes out even.
-RANDOM_SLICES_PER_PARTITION = 16
-MIN_RANDOM_SLICES = 1_000
+SLICES_PER_PARTITION = 16
+MIN_SLICES = 256
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ class SlicedOrder:
             .where(F.col("_slices") > 1)
             .select(SLICE, *self.groups, *carried)
         )
-        return self._attach(crossing).withColumns(results).drop(SLICE, *carried)
+        return self._attach(crossing).withColumns(results).drop(SLICE, _PLACE, *carried)
 
     def with_neighbours(self, value: Column, following: str, is_first: str) -> SlicedOrder:
         """Add the non-null ``value`` of the group's next row, if any, and a first-row flag."""
@@ -89,15 +89,21 @@ class SlicedOrder:
 def sorted_slices(
     df: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName]
 ) -> SlicedOrder:
-    """Slice by a range shuffle; ``order`` should leave no ties within a group.
+    """Sort the rows and cut them evenly; ``order`` should leave no ties within a group.
 
-    Range boundaries come from a sample, so the slice numbers are written down before they are used.
+    The sort's partition borders come from a sample, so each row's place is written down before use.
     """
-    sliced = df.repartitionByRange(*groups, *order).withColumn(SLICE, F.spark_partition_id())
-    return SlicedOrder(materialize(sliced, "slices"), groups, order)
+    ordered = df.orderBy(*groups, *order).withColumn(_PLACE, F.monotonically_increasing_id())
+    placed = materialize(ordered, "sorted")
+    bits = (placed.count() // _slice_count(df)).bit_length()
+    return SlicedOrder(placed.withColumn(SLICE, F.shiftright(_PLACE, bits)), groups, [_PLACE])
 
 
 def random_slices(df: DataFrame, key: Column, ties: Sequence[str]) -> SlicedOrder:
     """Slice by the leading bits of a uniform 64-bit ``key``, which takes no extra pass."""
-    bits = max(MIN_RANDOM_SLICES, shuffle_partitions(df) * RANDOM_SLICES_PER_PARTITION).bit_length()
+    bits = _slice_count(df).bit_length()
     return SlicedOrder(df.withColumn(SLICE, F.shiftright(key, 64 - bits)), [], [key, *ties])
+
+
+def _slice_count(df: DataFrame) -> int:
+    return max(MIN_SLICES, shuffle_partitions(df) * SLICES_PER_PARTITION)
