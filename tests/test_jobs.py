@@ -100,6 +100,7 @@ def test_the_outputs_are_those_of_an_unbroken_run(spark, refreshed, awkward_dir)
     for name, output in outputs.items():
         assert_same_rows(output, run_sql(awkward_dir, sql_definition(name)))
     assert "Readmitted within 30 days: " in text_of(Path(reports, "exploratory/key_findings"))
+    assert len(text_of(Path(tables, "quality/check_lines")).splitlines()) == 13
 
 
 @pytest.mark.parametrize("table", ["patients", "claims", "billing"])

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 
-from tests.support import frame, rows, session_settings
+from tests.support import frame, rows, session_settings, write_tables
 from wardledger.concurrency import map_concurrently
 from wardledger.functions.text import NULL_WORDS
 from wardledger.schemas import BIGINT, DATE, INT, TEXT, schema
@@ -86,6 +86,12 @@ def test_parquet_is_read_in_declared_order_and_must_have_every_column(spark, tmp
     assert rows(read_table(spark, path, NUMBERED)) == []
 
 
+def test_nan_in_a_raw_table_reads_as_null(spark, tmp_path):
+    patients = [{"row_seq": 1, "bmi": float("nan")}, {"row_seq": 2, "bmi": 20.5}]
+    table = read_raw(spark, write_tables(tmp_path, {"patients": patients}), "patients")
+    assert rows(table, "row_seq", "bmi") == [(1, None), (2, 20.5)]
+
+
 def test_a_folder_written_by_someone_else_is_not_replaced(spark, tmp_path):
     (tmp_path / "master").mkdir()
     (tmp_path / "master/theirs.csv").write_text("keep")

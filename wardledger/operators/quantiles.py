@@ -98,7 +98,7 @@ def _as_series(
     df: DataFrame, value: ColumnOrName, series: str | None = None, weight: str | None = None
 ) -> DataFrame:
     rows = df.select(series or F.lit(0), weight or F.lit(1), as_column(value))
-    return rows.toDF("series", "weight", "value").where("value IS NOT NULL")
+    return rows.toDF("series", "weight", "value").where("value IS NOT NULL AND NOT isnan(value)")
 
 
 def _per_series(ranks: Mapping[Hashable, Sequence[int]]) -> Column:

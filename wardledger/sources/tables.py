@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardledger import schemas
@@ -32,7 +33,7 @@ def read_table(
         if not SharedPath(spark, child(path, "_SUCCESS")).exists():
             raise FileNotFoundError(f"there are no finished data files in {path}")
         return empty_table(spark, schema)
-    if not (path.endswith(".parquet") or sample.location.endswith(".parquet")):
+    if not (str(path).endswith(".parquet") or sample.location.endswith(".parquet")):
         return csv_reader(spark, path, schema)
     # Spark would read a missing column as nulls, and it moves partition columns to the end.
     schemas.require_columns(schema.names, [*sample.parquet_columns(), *schemas.ARRIVAL_TIMES], path)
@@ -48,7 +49,7 @@ def read_raw(spark: SparkSession, folder: str, name: str, multiline: bool = True
     csv_reader = partial(read_raw_csv, multiline=multiline)
     for path in (child(folder, name + suffix) for suffix in (".parquet", ".csv", "")):
         if SharedPath(spark, path).exists():
-            return read_table(spark, path, schemas.RAW_TABLES[name], csv_reader)
+            return _nan_as_null(read_table(spark, path, schemas.RAW_TABLES[name], csv_reader))
     raise FileNotFoundError(f"there is no {name} table in {folder}")
 
 
@@ -73,3 +74,9 @@ def write_table(
     writer = df.write.options(**FORMAT_OPTIONS[file_format]).partitionBy(*partition_by)
     writer.save(path, file_format, mode="overwrite")
     return path
+
+
+def _nan_as_null(df: DataFrame) -> DataFrame:
+    """Some tools store a missing number as NaN, which Spark would treat as the greatest value."""
+    doubles = [name for name, kind in df.dtypes if kind == "double"]
+    return df.withColumns({name: F.nanvl(name, F.lit(None)) for name in doubles})
