@@ -62,6 +62,16 @@ class SharedPath:
         if self.exists() or not self._file_system.rename(draft._path, self._path):
             raise FileExistsError(f"{self.location} was created by another writer")
 
+    def change_extensions(self, old: str, new: str) -> None:
+        """Rename the files in this folder, for a format that Spark's writers have no name for."""
+        for status in self._file_system.listStatus(self._path):
+            location = status.getPath().toString()
+            renamed = SharedPath(self.spark, location.removesuffix(old) + new)
+            if location.endswith(old) and not self._file_system.rename(
+                status.getPath(), renamed._path
+            ):
+                raise OSError(f"{location} could not be renamed")
+
     @property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(str(self.location))
