@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +25,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wardledger-"))
+    local = Path(tempfile.gettempdir()).as_uri()
+    context.setCheckpointDir(TemporaryFolder(spark, local, "wardledger").location)
     return context.getCheckpointDir()
 
 
@@ -62,6 +64,15 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(table)
 
 
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """``materialize`` what ``build`` returns, and remove the scratch tables that it needed."""
+    table = child(new_folder(spark, label), "rows")
+    with releasing_scratch():
+        result = build()
+        result.write.parquet(table)
+    return spark.read.schema(result.schema).parquet(table)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Reliably checkpoint ``df``. Unlike ``materialize``, this keeps its partitions as they are."""
     spark = df.sparkSession
