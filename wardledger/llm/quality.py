@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,20 +86,26 @@ def text_measures(docs: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> Da
     earlier line. ``n_repeat_words`` lie in a run of eight words that occurs twice or more.
     """
     text = F.coalesce("text", F.lit(""))
+    spellings = [*stop_words, *(word.capitalize() for word in stop_words)]
 
     def matching(items: Column, pattern: str) -> Column:
         return F.size(F.filter(items, lambda item: item.rlike(pattern)))
 
     def measures(words: Column, lines: Column) -> Column:
+        # Most words start with a small ASCII letter, and no pattern needs to look at those.
+        unusual = F.filter(words, lambda word: (word < "a") | (word >= "{"))
+        return let(unusual, lambda bound: count_all(words, lines, bound))
+
+    def count_all(words: Column, lines: Column, unusual: Column) -> Column:
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeat_words(words),
-            "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(*stop_words))),
-            "n_letter_words": matching(words, r"\p{L}"),
-            "n_capital_words": matching(words, r"^\P{L}*+\p{Lu}\P{Ll}++\z"),
+            "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
+            "n_letter_words": F.size(words) - F.size(unusual) + matching(unusual, r"\p{L}"),
+            "n_capital_words": matching(unusual, r"^\P{L}*+\p{Lu}\P{Ll}++\z"),
             "n_lines": F.size(lines),
             "n_bullet_lines": matching(lines, r"^\s*+[-*•]\s"),
             "n_ellipsis_lines": F.size(F.filter(lines, _trails_off)),
@@ -116,16 +123,26 @@ def _trails_off(line: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    windows = F.transform(
-        F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1)),
-        lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)),
-    )
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, _covered_by_repeats)).otherwise(0)
+    """Most texts repeat no window, which hashes prove. In the others the windows are compared."""
+    hashes, width = F.transform(words, lambda word: F.hash(word).cast("long")), 1
+    while width < REPEAT_WINDOW:
+        hashes, width = let(hashes, partial(_doubled, width=width)), 2 * width
+    may_repeat = F.size(F.array_distinct(hashes)) <= F.size(words) - REPEAT_WINDOW
+    is_long_enough = F.size(words) > REPEAT_WINDOW
+    return F.when(is_long_enough & may_repeat, _covered_by_repeats(words)).otherwise(0)
+
+
+def _doubled(hashes: Column, width: int) -> Column:
+    """Hashes of windows twice as wide. They grow by ten bits, so three doublings fit a bigint."""
+    fitting = F.slice(hashes, 1, F.size(hashes) - width)
+    factor = F.lit(1021 - 2 * width).cast("long")
+    return F.transform(fitting, lambda first, at: first * factor + F.get(hashes, at + width))
 
 
-def _covered_by_repeats(windows: Column) -> Column:
-    """Most texts repeat no window, which hashing shows. Only the others are sorted."""
-    placed = F.transform(windows, lambda window, at: F.struct(window.alias("text"), at.alias("at")))
+def _covered_by_repeats(words: Column) -> Column:
+    def window_at(at: Column) -> Column:
+        text = F.concat_ws(" ", *(F.get(words, at + step) for step in range(REPEAT_WINDOW)))
+        return F.struct(text.alias("text"), at.alias("at"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, place: Column) -> Column:
@@ -140,5 +157,5 @@ def _covered_by_repeats(windows: Column) -> Column:
 
         return total(F.transform(starts, newly_covered))
 
-    repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-    return F.when(repeats, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at)
+    return let(let(F.sort_array(windows), repeated_starts), covered)
