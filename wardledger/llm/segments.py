@@ -49,25 +49,29 @@ def maximal_segments(hits: Iterable[tuple[int, float]], background: float) -> li
 
 @dataclass(frozen=True)
 class ChanceLaw:
-    """By chance, ``rate * length * exp(-decay * x)`` segments score ``x`` or more.
+    """By chance, ``length * exp(log_rate - decay * x)`` segments score ``x`` or more.
 
     The best one then follows a Gumbel distribution (Karlin and Altschul, 1990).
     """
 
-    rate: float
+    log_rate: float
     decay: float
 
     @classmethod
-    def fit(cls, length: int, segments: int, total_score: float) -> ChanceLaw:
-        """By maximum likelihood, with one made-up segment that has the decay 1 of log-odds."""
-        return cls(rate=(segments + 1) / (length + 1), decay=(segments + 1) / (total_score + 1))
+    def fit(cls, floor: float, length: int, segments: int, excess: float) -> ChanceLaw:
+        """By maximum likelihood from the ``segments`` above ``floor`` and their summed ``excess``.
+
+        One made-up segment adds the decay of 1 that true log-odds would have.
+        """
+        decay = (segments + 1) / (excess + 1)
+        return cls(math.log((segments + 1) / (length + 1)) + decay * floor, decay)
 
     def surprise(self, score: float, length: int) -> float:
         """Minus the logarithm of the number of such segments that chance would give."""
-        return self.decay * score - math.log(self.rate * length)
+        return self.decay * score - self.log_rate - math.log(length)
 
     def p_value(self, score: float, length: int) -> float:
-        return -math.expm1(-math.exp(-self.surprise(score, length)))
+        return -math.expm1(-math.exp(min(-self.surprise(score, length), 10)))
 
     def evidence(self, scores: Iterable[float], length: int) -> float:
         """Minus the log p-value of the best few segments together (Karlin and Altschul, 1993)."""

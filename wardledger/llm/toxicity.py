@@ -67,13 +67,15 @@ class ToxicityModel:
     chance: ChanceLaw
     intercept: float
     slope: float
+    base_rate: float
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
-        return _sigmoid(self.intercept + self.slope * np.log1p(evidence))
+        """``base_rate`` is the share of toxic texts among those without any evidence."""
+        return np.maximum(_sigmoid(self.intercept + self.slope * np.log1p(evidence)), self.base_rate)
 
 
 UNTRAINED = ToxicityModel(
-    Lexicon(np.empty(0, np.int64), np.empty(0), -1.0), ChanceLaw(1.0, 1.0), -np.inf, 0.0
+    Lexicon(np.empty(0, np.int64), np.empty(0), -1.0), ChanceLaw(0.0, 1.0), -np.inf, 0.0, 0.0
 )
 
 
@@ -118,10 +120,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 200_000
         return UNTRAINED
     lexicon, out_of_fold = _weigh(examples, suspects)
     scans = materialize(_scan_out_of_fold(examples, out_of_fold), "scans")
+    excesses = F.expr(f"transform(filter(scores, s -> s >= {MIN_LOG_ODDS}), s -> s - {MIN_LOG_ODDS})")
     clean = scans.where(~F.col("toxic")).agg(
-        F.sum("length"), F.sum(F.size("scores")), F.sum(total(F.col("scores"), "double"))
+        F.sum("length"), F.sum(F.size(excesses)), F.sum(total(excesses, "double"))
     )
-    chance = ChanceLaw.fit(*(value or 0 for value in clean.first()))
+    chance = ChanceLaw.fit(MIN_LOG_ODDS, *(value or 0 for value in clean.first()))
     return ToxicityModel(lexicon, chance, *_fit_curve(scans, chance))
 
 
@@ -177,7 +180,7 @@ def _suspects(examples: DataFrame) -> Lexicon:
         np.maximum(clean, 1) / (expected * clean_words)
     )
     weights = _log_odds(toxic, clean, toxic_words, clean_words)
-    chosen = (weights >= MIN_LOG_ODDS) & (log_likelihood_ratio >= np.log(len(units) / 0.05))
+    chosen = (weights >= MIN_LOG_ODDS) & (log_likelihood_ratio >= np.log(len(units)))
     return Lexicon(units[chosen], weights[chosen], -1.0)
 
 
@@ -246,7 +249,7 @@ def _scan_out_of_fold(examples: DataFrame, lexicons: Sequence[Lexicon]) -> DataF
     return map_texts(examples, scan, "toxic boolean, length long, scores array<double>")
 
 
-def _fit_curve(scans: DataFrame, chance: ChanceLaw) -> tuple[float, float]:
+def _fit_curve(scans: DataFrame, chance: ChanceLaw) -> tuple[float, float, float]:
     """Platt's logistic fit of the label on log(1 + evidence), from a histogram of the latter."""
 
     def weigh(batch: pa.RecordBatch) -> dict:
@@ -255,6 +258,9 @@ def _fit_curve(scans: DataFrame, chance: ChanceLaw) -> tuple[float, float]:
 
     levels = map_batches(scans, weigh, "level double, toxic boolean")
     level, toxic, count = np.array(sorted(levels.groupBy("level", "toxic").count().collect())).T
+    unnoticed = count * toxic * (level == 0)
+    base_rate = unnoticed.sum() / (count @ (level == 0) + 1)
+    count -= unnoticed
     n_toxic, n_clean = count @ toxic, count @ (1 - toxic)
     target = np.where(toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (n_clean + 2))
     design, curve = np.column_stack([np.ones_like(level), level]), np.zeros(2)
@@ -262,7 +268,7 @@ def _fit_curve(scans: DataFrame, chance: ChanceLaw) -> tuple[float, float]:
         fitted = _sigmoid(design @ curve)
         curvature = design.T * (count * fitted * (1 - fitted)) @ design + np.eye(2) * 1e-3
         curve -= np.linalg.solve(curvature, design.T @ (count * (fitted - target)))
-    return float(curve[0]), float(curve[1])
+    return float(curve[0]), float(curve[1]), float(base_rate)
 
 
 def _units(words: Words) -> tuple[np.ndarray, np.ndarray]:
