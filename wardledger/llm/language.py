@@ -30,6 +30,7 @@ MIN_STEPS = 5_000
 LEARNING_RATE = 0.5
 PASSAGE = r"(?s)\S.{0,119}(?!\S)|\S{120}"
 CALIBRATE_EVERY = 5
+_NO_SUBWORD = 0
 
 
 @dataclass(frozen=True)
@@ -47,11 +48,12 @@ class LanguageModel:
         """The raw logits and the number of subwords of each whole text."""
         words = Words.alphanumeric(texts)
         buckets, bounds, spelling = _subwords(words)
-        lengths = np.maximum(sums(np.diff(bounds)[spelling], words.bounds), 1)
-        summed = [
-            sums(sums(row.take(buckets), bounds).astype(float)[spelling], words.bounds)
-            for row in self.embeddings
-        ]
+
+        def per_text(values: np.ndarray) -> np.ndarray:
+            return sums(sums(values.sum(axis=0), bounds).astype(float).take(spelling), words.bounds)
+
+        lengths = np.maximum(per_text(buckets != _NO_SUBWORD), 1)
+        summed = [per_text(row.take(buckets)) for row in self.embeddings]
         return (np.array(summed) / lengths).T @ self.weights, lengths
 
     def probabilities(self, logits: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -126,8 +128,9 @@ def _descend(passages: pa.Array, labels: list[str]) -> LanguageModel:
         words = Words.alphanumeric(passages[start : start + 1_000])
         buckets, bounds, spelling = _subwords(words)
         sizes = np.diff(bounds)[spelling]
-        in_order = buckets[ranges(bounds[spelling], sizes)].astype(np.int32)
-        examples += np.split(in_order, bounds_of(sizes)[words.bounds[1:-1]])
+        in_order = buckets.T[ranges(bounds[spelling], sizes)].astype(np.int32)
+        per_passage = np.split(in_order, bounds_of(sizes)[words.bounds[1:-1]])
+        examples += [found[found != _NO_SUBWORD] for found in per_passage]
 
     random = np.random.default_rng(0)
     embeddings = np.zeros((1 << BUCKET_BITS, DIMENSIONS), np.float32)
@@ -155,7 +158,8 @@ def _calibrate(model: LanguageModel, docs: DataFrame, precision: float) -> Langu
         bounds = np.arange(len(batch) + 1) * len(model.languages)
         return {"logits": lists(logits.ravel(), bounds), "length": lengths}
 
-    found = map_texts(docs, raw_logits, "lang string, logits array<double>, length long").toArrow()
+    schema = "lang string, logits array<double>, length double"
+    found = map_texts(docs, raw_logits, schema).toArrow()
     if not found.num_rows:
         return model
     logits, lengths = np.array(found["logits"].to_pylist()), found["length"].to_numpy()
@@ -179,7 +183,10 @@ def _calibrate(model: LanguageModel, docs: DataFrame, precision: float) -> Langu
 
 
 def _subwords(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The buckets of each spelling's byte n-grams, with bounds, and each word's spelling."""
+    """The buckets of the spellings' byte n-grams, their bounds, and each word's spelling.
+
+    There is a row for each length, and a column for each byte at which an n-gram may start.
+    """
     examples, spelling = words.distinct()
     sizes = words.sizes[examples] + 2
     marked = bounds_of(sizes)
@@ -187,11 +194,12 @@ def _subwords(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data[marked[:-1]], data[marked[1:] - 1] = ord("<"), ord(">")
     places = np.arange(len(data))
     ahead = Utf8(np.pad(data, (0, 8)), marked).load(places, 8)
-    fits = (np.repeat(marked[1:], sizes) - places)[:, None] >= SUBWORD_BYTES
-    masks = np.array([(1 << 8 * size) - 1 for size in SUBWORD_BYTES], np.uint64)
-    buckets = (ahead[:, None] & masks)[fits] * ODD >> np.uint64(64 - BUCKET_BITS)
-    counts = np.maximum(sizes[:, None] - SUBWORD_BYTES + 1, 0).sum(axis=1)
-    return buckets.view(np.int64), bounds_of(counts), spelling
+    room = np.repeat(marked[1:], sizes) - places
+    buckets = np.empty((len(SUBWORD_BYTES), len(data)), np.int64)
+    for row, size in zip(buckets, SUBWORD_BYTES, strict=True):
+        row[:] = (ahead & np.uint64((1 << 8 * size) - 1)) * ODD >> np.uint64(64 - BUCKET_BITS)
+        row[room < size] = _NO_SUBWORD
+    return buckets, marked, spelling
 
 
 def _has_letter() -> Column:
