@@ -8,7 +8,7 @@ can be saved as a table and edited by a later job. Neither step shuffles.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import pairwise
 
@@ -24,8 +24,10 @@ CHUNKS_PER_LEAF = 16
 # A border between leaves rests on its space and the character after it.
 BORDER_CONTEXT = 2
 INDEX = "doc_id long, text string, n_tokens long, char_sums array<int>, token_sums array<int>"
+EDITED_INDEX = f"{INDEX}, n_tokens_before long, n_edits long, encoded_chars long"
 
 Edit = tuple[int, int, str]
+Step = Callable[[pa.RecordBatch, ChunkEncoder], dict]
 
 
 def index_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -34,17 +36,7 @@ def index_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     Node 1 is the root, node ``i`` has the children ``2i`` and ``2i + 1``, and the second half are
     the leaves. A null or empty text has no tokens. Repeated rows and null ids are kept.
     """
-    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
-
-    def build(batch: pa.RecordBatch) -> dict:
-        chunks = encoder_for(tokenizer.value).encode(batch["text"])
-        n_leaves = -(-np.diff(chunks.bounds) // CHUNKS_PER_LEAF)
-        places = ranges(np.zeros_like(n_leaves), n_leaves)
-        firsts = chunks.bounds[owners(bounds_of(n_leaves))] + places * CHUNKS_PER_LEAF
-        leaves = np.diff(_totals_before(chunks, np.append(firsts, chunks.bounds[-1])))
-        return _tree_columns(*_build_trees(leaves, n_leaves))
-
-    return map_texts(docs.select("doc_id", "text"), build, INDEX)
+    return _encoding(docs.select("doc_id", "text"), _index, INDEX, tokenizer_path)
 
 
 def apply_edits(
@@ -57,11 +49,31 @@ def apply_edits(
     Positions are clamped to the text and to the end of the edit before. A null replacement deletes,
     an edit without a position is skipped, and a null text that is edited counts as empty.
     """
-    tokenizer = share_tokenizer(index.sparkSession, tokenizer_path)
-    edits = as_column(edits).cast("array<struct<start: long, end: long, replacement: string>>")
-    rows = index.select("doc_id", "text", "n_tokens", "char_sums", "token_sums", edits.alias("edits"))
-    schema = f"{INDEX}, n_tokens_before long, n_edits long, encoded_chars long"
-    return map_texts(rows, lambda batch: _edit(batch, encoder_for(tokenizer.value)), schema)
+    rows = index.select("doc_id", "text", "n_tokens", "char_sums", "token_sums", _typed(edits))
+    return _encoding(rows, _edit, EDITED_INDEX, tokenizer_path)
+
+
+def index_and_edit(
+    docs: DataFrame, edits: Column | str, tokenizer_path: str | None = None
+) -> DataFrame:
+    """``index_tokens`` and then ``apply_edits``, in one Python worker per task instead of two."""
+
+    def both(batch: pa.RecordBatch, encoder: ChunkEncoder) -> dict:
+        indexed = {"text": batch["text"], "edits": batch["edits"], **_index(batch, encoder)}
+        return _edit(pa.record_batch(indexed), encoder)
+
+    rows = docs.select("doc_id", "text", _typed(edits))
+    return _encoding(rows, both, EDITED_INDEX, tokenizer_path)
+
+
+def _encoding(rows: DataFrame, step: Step, schema: str, tokenizer_path: str | None) -> DataFrame:
+    tokenizer = share_tokenizer(rows.sparkSession, tokenizer_path)
+    return map_texts(rows, lambda batch: step(batch, encoder_for(tokenizer.value)), schema)
+
+
+def _typed(edits: Column | str) -> Column:
+    kind = "array<struct<start: long, end: long, replacement: string>>"
+    return as_column(edits).cast(kind).alias("edits")
 
 
 @dataclass
@@ -139,6 +151,15 @@ class _Tree:
                 tokens[node] = tokens[2 * node] + tokens[2 * node + 1]
 
 
+def _index(batch: pa.RecordBatch, encoder: ChunkEncoder) -> dict:
+    chunks = encoder.encode(batch["text"])
+    n_leaves = -(-np.diff(chunks.bounds) // CHUNKS_PER_LEAF)
+    places = ranges(np.zeros_like(n_leaves), n_leaves)
+    firsts = chunks.bounds[owners(bounds_of(n_leaves))] + places * CHUNKS_PER_LEAF
+    leaves = np.diff(_totals_before(chunks, np.append(firsts, chunks.bounds[-1])))
+    return _tree_columns(*_build_trees(leaves, n_leaves))
+
+
 def _edit(batch: pa.RecordBatch, encoder: ChunkEncoder) -> dict:
     sums = np.array([batch[name].flatten().to_numpy() for name in ("char_sums", "token_sums")])
     bounds = bounds_of(batch["char_sums"].value_lengths().to_numpy())
