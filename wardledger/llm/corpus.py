@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.operators.joins import join_on
 from wardledger.sources.folders import child
-from wardledger.sources.scratch import materialize
+from wardledger.sources.scratch import materialize_alone
 
 # A document is a doc_id with a text. Rows that repeat both are one document, and get one result.
 IDENTITY = ("doc_id", "text_hash")
@@ -44,7 +46,10 @@ def wrapped(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), "doc_id", text_hash())
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose identity is not in ``unwanted``, with all their columns."""
-    identities = broadcast_if_few(materialize(unwanted.select(*IDENTITY).distinct(), "unwanted"))
-    return join_on(wrapped(docs), identities, IDENTITY, "left_anti", null_safe=True).select("row.*")
+def without(docs: DataFrame, find_unwanted: Callable[[], DataFrame]) -> DataFrame:
+    """The rows of ``docs``, with all their columns, but for the identities that are found."""
+    unwanted = materialize_alone(
+        docs.sparkSession, lambda: find_unwanted().select(*IDENTITY).distinct(), "unwanted"
+    )
+    left = join_on(wrapped(docs), broadcast_if_few(unwanted), IDENTITY, "left_anti", null_safe=True)
+    return left.select("row.*")

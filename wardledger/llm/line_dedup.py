@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.columns import first_match, one_row_each
 from wardledger.llm.corpus import IDENTITY, broadcast_if_few, text_hash, wrapped
-from wardledger.llm.expressions import NOT_SPACE, let
+from wardledger.llm.expressions import NOT_SPACE, let, total
 from wardledger.llm.suffixes import rank_suffixes
 from wardledger.operators.joins import lookup_join
 from wardledger.operators.ordering import SlicedOrder
-from wardledger.sources.scratch import materialize
+from wardledger.sources.scratch import materialize, materialize_alone
 
 MIN_LINES = 3
 MIN_CHARS = 50
@@ -51,10 +51,10 @@ def dedup_lines(
     def newly_cut(cut: Column, at: Column) -> Column:
         return cut["end"] - F.greatest(cut["start"], F.get(cuts, at - 1)["end"])
 
-    removed = F.aggregate(F.transform(cuts, newly_cut), F.lit(0), lambda total, more: total + more)
+    removed = total(F.transform(cuts, newly_cut))
     rewritten = F.when(cuts.isNull(), text).otherwise(let(_lines(text), remaining))
     row = F.col("row").withField("text", rewritten)
-    row = row.withField("n_removed_lines", F.zeroifnull(removed).cast("long"))
+    row = row.withField("n_removed_lines", F.zeroifnull(removed))
     return joined.select(row.alias("row")).select("row.*")
 
 
@@ -66,6 +66,10 @@ def repeated_runs(
     A line is repeated if it lies in a run that counts and that also starts earlier, in the order of
     ``doc_id`` and then of position. Lines are compared exactly; blank ones are not numbered.
     """
+    return materialize_alone(docs.sparkSession, lambda: _runs(docs, min_lines, min_chars), "runs")
+
+
+def _runs(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     symbols = _repeated_lines(docs, min_lines, min_chars)
     ranked = rank_suffixes(symbols, [*IDENTITY, "stretch"], "start")
     place = F.struct(*IDENTITY, "start")
@@ -81,7 +85,7 @@ def repeated_runs(
     before = Window.partitionBy(*IDENTITY).orderBy("start", F.desc("end"))
     reached = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
     maximal = runs.withColumn("reached", F.zeroifnull(reached)).where("end > reached")
-    return materialize(maximal.drop("reached"), "runs")
+    return maximal.drop("reached")
 
 
 def _lines(text: Column) -> Column:

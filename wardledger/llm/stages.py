@@ -9,6 +9,7 @@ empty table gives an empty table.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,7 @@ from pyspark.sql import functions as F
 from wardledger.llm import decontamination, line_dedup, near_dedup, packing, toxicity
 from wardledger.llm.corpus import is_held_out, read_table, without
 from wardledger.llm.expressions import NOT_SPACE
-from wardledger.sources.folders import child
-from wardledger.sources.scratch import new_folder, releasing_scratch
+from wardledger.sources.scratch import materialize_alone
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 TOXIC_FROM = 0.5
@@ -29,11 +29,7 @@ def run_stages(
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
     docs = read_table(spark, data_dir, "documents")
     for name, stage in stages:
-        table = child(new_folder(spark, name), "rows")
-        with releasing_scratch():
-            result = stage(spark, docs, data_dir)
-            result.write.parquet(table)
-        docs = spark.read.schema(result.schema).parquet(table)
+        docs = materialize_alone(spark, partial(stage, spark, docs, data_dir), name)
     return docs
 
 
@@ -45,7 +41,8 @@ def toxicity_of(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out the documents that are at least as likely toxic as not."""
-    return without(docs, toxicity_of(spark, docs, data_dir).where(F.col("score") >= TOXIC_FROM))
+    is_toxic = F.col("score") >= TOXIC_FROM
+    return without(docs, lambda: toxicity_of(spark, docs, data_dir).where(is_toxic))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -61,13 +58,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    return without(docs, near_dedup.group_near_duplicates(docs).where(~F.col("kept")))
+    return without(docs, lambda: near_dedup.group_near_duplicates(docs).where(~F.col("kept")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out the documents that hold a passage of the benchmark."""
     benchmark = read_table(spark, data_dir, "benchmark")
-    return without(docs, decontamination.find_overlaps(docs, benchmark))
+    return without(docs, lambda: decontamination.find_overlaps(docs, benchmark))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
