@@ -69,7 +69,7 @@ def write_arc(captures: DataFrame, folder: str, version: int = 1) -> None:
 
     def render(row: dict) -> bytes:
         return record(
-            one_word(row["url"], "about:blank"),
+            re.sub("^filedesc:", "filedesc%3A", one_word(row["url"], "about:blank")),
             row["ip"] or "0.0.0.0",
             row["date"] or EPOCH,
             one_word(row["content_type"], "no-type"),

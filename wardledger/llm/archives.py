@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wardledger.llm.batches import BATCH_BYTES
+from wardledger.llm.batches import BATCH_BYTES, map_arrow
 from wardledger.sources.folders import SharedPath
 
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -69,7 +69,7 @@ def read_records(
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     files = spark.read.format("binaryFile").load(path)
-    return files.select("path", "content").mapInArrow(read, struct)
+    return map_arrow(files.select("path", "content"), read, struct)
 
 
 def write_records(
@@ -91,8 +91,8 @@ def write_records(
             packed = [_member(record) for record in [*records, *map(render, part)]]
             yield pa.record_batch({"value": pa.array(packed, pa.binary())})
 
-    values = rows.mapInArrow(members, "value binary").select(F.col("value").cast("string"))
-    values.write.text(folder, compression="none", lineSep="\0")
+    values = map_arrow(rows, members, StructType.fromDDL("value binary"))
+    values.select(F.col("value").cast("string")).write.text(folder, compression="none", lineSep="\0")
     SharedPath(rows.sparkSession, folder).change_extensions(".txt", f"{extension}.gz")
 
 
