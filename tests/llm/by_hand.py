@@ -56,7 +56,8 @@ def near_duplicate_groups(texts: dict[int, str | None]) -> list[tuple]:
             doc_id = parent[doc_id]
         return doc_id
 
-    for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
+    sharing = set(map(tuple, holders.values()))
+    for a, b in {pair for ids in sharing for pair in combinations(ids, 2)}:
         if root(a) != root(b):
             common = len(sets[a] & sets[b])
             if 100 * common >= 75 * (len(sets[a]) + len(sets[b]) - common):

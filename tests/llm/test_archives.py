@@ -31,8 +31,8 @@ VERSION_1 = b"".join(
 VERSION_2 = b"".join(
     [
         record("filedesc://b.arc 0.0.0.0 19960923142103 text/plain 200 - - 0 b.arc", b"2 0 Test\n"),
-        record("http://example.org/b 192.0.2.2 19971104142103 text/html 200 f0 - 9 b.arc", HTTP + TRICKY),
-        record("http://example.org/c 192.0.2.2 19971399000000 no-type 302 - /d 9 b.arc", HTTP + b"abc"),
+        record("http://example.org/b 192.0.2.2 19971104142103 a/b 200 f0 - 9 b.arc", HTTP + TRICKY),
+        record("http://example.org/c 192.0.2.2 19971399000000 a/b 302 - /d 9 b.arc", HTTP + b"abc"),
     ]
 )
 
@@ -42,7 +42,7 @@ def test_both_versions_are_converted_with_ids_dates_types_and_digests(spark, tmp
     (tmp_path / "in/a.arc").write_bytes(VERSION_1)
     (tmp_path / "in/b.arc.gz").write_bytes(gzip.compress(VERSION_2))
     (tmp_path / "in/empty.arc").write_bytes(b"")
-    warc.convert_arc_to_warc(spark, str(tmp_path / "in"), str(tmp_path / "out"), min_revisit_bytes=4)
+    warc.convert_arc_to_warc(spark, f"{tmp_path}/in", f"{tmp_path}/out", min_revisit_bytes=4)
 
     records = warc.read_warc(spark, str(tmp_path / "out")).collect()
     assert {row.record_type for row in records if row.place == 0} == {"warcinfo"}
@@ -51,7 +51,8 @@ def test_both_versions_are_converted_with_ids_dates_types_and_digests(spark, tmp
     assert (a.refers_to, a.refers_to_url, a.refers_to_date) == (b.record_id, b.url, b.date)
     assert (a.payload_digest, a.http_headers) == (b.payload_digest, HTTP)
     assert (b.record_type, b.date, b.payload) == ("response", "1997-11-04T14:21:03Z", TRICKY)
-    assert b.record_id == f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'file:{tmp_path}/in/b.arc.gz#0').urn}>"
+    name = f"file:{tmp_path}/in/b.arc.gz#0"
+    assert b.record_id == f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
     assert (c.record_type, c.date) == ("response", "1970-01-01T00:00:00Z")
     assert (dns.record_type, dns.date, dns.ip) == ("resource", "1996-11-04T14:21:00Z", None)
     assert dns.payload_digest == c.payload_digest == "sha1:VGMT4NSHA2AWVOR6EVYXQUGCNSONBWE5"
@@ -64,8 +65,8 @@ def test_both_versions_are_converted_with_ids_dates_types_and_digests(spark, tmp
 def test_concatenated_files_switch_versions():
     found = list(arc.parse_arc(io.BytesIO(VERSION_2 + VERSION_1)))
     assert [(one["version"], one.get("status"), one["content_type"]) for one in found] == [
-        (2, "200", "text/html"),
-        (2, "302", "no-type"),
+        (2, "200", "a/b"),
+        (2, "302", "a/b"),
         (1, None, "text/html; x=y"),
         (1, None, "text/dns"),
     ]

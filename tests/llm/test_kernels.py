@@ -18,7 +18,8 @@ from wardledger.llm.shingle_sets import ShingleSets, first_connected
 from wardledger.llm.words import Words
 
 PIECES = [*"ab A1'.\t\n\r\x0b\x1c\x00é😀  　\x85", " ", "'s", "x" * 31, "<|endoftext|>"]
-batches = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=40).map("".join), min_size=1)
+odd_texts = st.none() | st.lists(st.sampled_from(PIECES), max_size=40).map("".join)
+batches = st.lists(odd_texts, min_size=1)
 
 
 @settings(max_examples=200)
@@ -28,7 +29,8 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     expected = [by_hand.WORD.findall((text or "").encode().lower().decode()) for text in texts]
     assert words.counts.tolist() == list(map(len, expected))
     flat = [word for text in expected for word in text]
-    assert len(set(zip(flat, words.hashes, strict=True))) == len(set(flat)) == len(set(words.hashes))
+    pairs = set(zip(flat, words.hashes, strict=True))
+    assert len(pairs) == len(set(flat)) == len(set(words.hashes))
 
 
 def test_alphanumeric_words_ignore_case_and_punctuation_and_know_their_place():

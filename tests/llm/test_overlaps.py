@@ -25,7 +25,8 @@ from wardledger.llm import chosen_path, decontamination, line_dedup, near_dedup
 def test_near_duplicate_groups_equal_those_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "HOME_SETS", 5)
     monkeypatch.setattr(chosen_path, "LEAF_SETS", 12)
-    chance, base, template, chain = random.Random(0), prose(1, 120), prose(2, 40), prose(3, 400).split()
+    chance = random.Random(0)
+    base, template, chain = prose(1, 120), prose(2, 40), prose(3, 400).split()
     texts = [replaced(base, chance.sample(range(120), n % 9), f"w{n}") for n in range(90)]
     texts += [f"{template} {prose(100 + n // 2, 16)} {n}" for n in range(160)]
     texts += [" ".join(chain[at : at + 74]) for at in range(0, 320, 10)]
@@ -86,7 +87,8 @@ def test_overlaps_equal_those_of_every_alignment(spark, as_if_large):
         item = items[n % 20]
         size = len(item.split())
         leak = replaced(item, chance.sample(range(size), min(size, n // 20)))
-        texts.append(f"{prose(n + 100, n % 3)} {leak.replace(' ', ', ').title()} {prose(n + 400, n % 5)}")
+        restyled = leak.replace(" ", ", ").title()
+        texts.append(f"{prose(n + 100, n % 3)} {restyled} {prose(n + 400, n % 5)}")
     table = [*enumerate([*texts, f"{VERY_LONG} {items[19]}"]), *ODD_ROWS]
     docs = documents(spark, table)
     benchmark = frame(spark, "item_id long, text string", [*items.items(), (99, items[19])])
@@ -104,6 +106,8 @@ def test_overlaps_equal_those_of_every_alignment(spark, as_if_large):
 
 
 def test_nothing_overlaps_an_empty_table(spark):
-    docs, items = documents(spark, [REPEATED_ROW]), frame(spark, "item_id long, text string", [REPEATED_ROW])
-    assert rows(decontamination.flag_contamination(docs, items.limit(0))) == [(9007, False, 0, None)]
+    docs = documents(spark, [REPEATED_ROW])
+    items = frame(spark, "item_id long, text string", [REPEATED_ROW])
+    unflagged = decontamination.flag_contamination(docs, items.limit(0))
+    assert rows(unflagged) == [(9007, False, 0, None)]
     assert rows(decontamination.flag_contamination(docs.limit(0), items)) == []

@@ -108,7 +108,8 @@ def test_unknown_scripts_are_rejected_and_texts_without_letters_undetermined(spa
 
     ends_in_ss = prose(1, 5_000, "abcde") + " " + prose(2, 50_000, "stuvw")
     texts = ["Klom, nolk!", ends_in_ss, "Привет, как дела", "123 ?!", "", None]
-    found = language.identify_language(documents(spark, [*enumerate(texts), *ODD_ROWS]), model).collect()
+    docs = documents(spark, [*enumerate(texts), *ODD_ROWS])
+    found = language.identify_language(docs, model).collect()
     assert [row.lang_pred for row in found[:2] + found[3:6]] == ["kk", "ss", "und", "und", "und"]
     assert [row.rejected for row in found[:6]] == [False, False, True, True, True, True]
     assert len(found) == len(texts + ODD_ROWS) and all(0 <= row.score <= 1 for row in found)
@@ -122,7 +123,7 @@ def test_without_labelled_text_every_language_is_undetermined(spark):
 
 def test_patterns_find_exactly_their_spans(spark, tmp_path):
     # All credentials here are made up for the test.
-    parts = ["Token", "API_KEY", "apikey", "paſſword", "secret", " = ", ":", "'", '"', " ", "\n", "é😀"]
+    parts = ["Token", "API_KEY", "apikey", "paſſword", "secret", " = ", *":'\" \n", "é😀"]
     parts += ["AKIA", "ZZZZ0000ZZZZ0000", "abc", "0123456789ab", "0123456789ab" * 2, "x.y-z="]
     chance = random.Random(0)
     table = [*enumerate("".join(chance.choices(parts, k=60)) for _ in range(300)), *ODD_ROWS]
@@ -132,7 +133,8 @@ def test_patterns_find_exactly_their_spans(spark, tmp_path):
         base = [":".join(map(str, span)) for span in by_hand.pattern_spans(text)]
         assert [span for span in spans.split(",") if span and "format" not in span] == base
         assert digest == hashlib.sha256(",".join(base).encode()).hexdigest()
-        assert counts == [sum(kind in span for span in base) for kind in ("assign", "access", "hex")]
+        kinds = ("assign", "access", "hex")
+        assert counts == [sum(kind in span for span in base) for kind in kinds]
     assert all(any(row[kind] for row in found) for kind in (1, 2, 3))
 
 
@@ -140,7 +142,7 @@ def test_a_bare_key_is_found_once_its_format_was_seen_in_assignments(spark):
     # Keys made up for the test.
     chance, signs = random.Random(0), string.ascii_letters + string.digits
     keys = ["zq_" + "".join(chance.choices(signs, k=32)) for _ in range(130)]
-    harmless = "internationalisation 4785380592391139 some/long/path/to-a/file_name.txt " + "ba" * 20
+    harmless = f"internationalisation 4785380592391139 some/long/path/to-a/file.txt {'ba' * 20}"
     table = [(n, f"{prose(n, 50)} token: {key} {harmless}") for n, key in enumerate(keys[:100])]
     table += [(100 + n, f"é {harmless} use {key}.") for n, key in enumerate(keys[100:])]
     docs = documents(spark, table)

@@ -17,7 +17,8 @@ def test_the_suffix_array_and_its_common_prefixes_equal_sorting_the_suffixes(spa
         for at, symbol in enumerate(sequence)
     ]
     symbols = frame(spark, "number int, at int, symbol long, length int", table)
-    array = rank_suffixes(symbols, ["number"], "at").suffix_array(first=F.min(F.array("number", "at")))
+    ranked = rank_suffixes(symbols, ["number"], "at")
+    array = ranked.suffix_array(first=F.min(F.array("number", "at")))
     found = [
         (tuple(sequences[number][at:]), lcp)
         for _, (number, at), lcp in rows(array.rows, *array.order, "first", "lcp")

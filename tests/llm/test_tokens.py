@@ -100,6 +100,7 @@ def test_packing_is_nearly_as_tight_as_sequential_best_fit_with_a_hot_length(spa
 
 def test_packing_takes_no_rows_and_refuses_impossible_lengths(spark):
     assert rows(stages.pack(spark, documents(spark, []), "")) == []
-    pieces = frame(spark, "doc_id long, piece int, length long", [(1, 0, None), (2, 0, 9), (3, 0, 8)])
+    table = [(1, 0, None), (2, 0, 9), (3, 0, 8)]
+    pieces = frame(spark, "doc_id long, piece int, length long", table)
     with pytest.raises(ValueError, match="2 pieces"):
         packing.pack_pieces(pieces, capacity=8)

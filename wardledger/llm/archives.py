@@ -92,7 +92,8 @@ def write_records(
             yield pa.record_batch({"value": pa.array(packed, pa.binary())})
 
     values = map_arrow(rows, members, StructType.fromDDL("value binary"))
-    values.select(F.col("value").cast("string")).write.text(folder, compression="none", lineSep="\0")
+    raw_text = values.select(F.col("value").cast("string"))
+    raw_text.write.text(folder, compression="none", lineSep="\0")
     SharedPath(rows.sparkSession, folder).change_extensions(".txt", f"{extension}.gz")
 
 

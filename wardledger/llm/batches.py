@@ -26,7 +26,9 @@ BatchFunction = Callable[[pa.RecordBatch], Mapping]
 _shipping = Lock()
 
 
-def map_arrow(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType) -> DataFrame:
+def map_arrow(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType
+) -> DataFrame:
     """``mapInArrow``, after sending this package to executors that may not have it installed."""
     context, package = rows.sparkSession.sparkContext, Path(__file__).parents[1]
     archive = Path(context._temp_dir, f"{package.name}-modules.zip")

@@ -33,6 +33,7 @@ MAX_DEPTH = 4
 LEAF_SETS = 512
 SKETCH = tuple(f"sketch_{word}" for word in range(SKETCH_WORDS))
 _PROBED_BITS = 48
+_TILE_COLUMNS = ["tile", "set_id", "home", "label"]
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ class Forest:
 
     @cached_property
     def trees(self) -> int:
-        """From the chance that a pair's branching process dies out, by its share of equal tokens."""
+        """From the chance that a pair's branching dies out, for each share of equal tokens."""
         together = (np.arange(MINHASHES + 1) / MINHASHES) ** TOKENS_PER_BRANCH
         dies = np.zeros(MINHASHES + 1)
         for _ in range(MAX_DEPTH):
@@ -62,7 +63,7 @@ class Forest:
 
     @cached_property
     def max_distance(self) -> int:
-        """The sketch bits in which a pair may differ; this has a hundredth of the misses allowed."""
+        """The sketch bits in which a pair may differ; it gets a hundredth of the misses."""
         at_most = np.cumsum(_binomial((1 - self.threshold) / 2))
         return int(np.searchsorted(at_most, 1 - 0.01 * (1 - self.recall)))
 
@@ -86,7 +87,8 @@ class Forest:
             parents = lookup_join(crowded, splitting, ["node"], "left_semi")
             members = self._branch(parents.select("node", "set_id").join(tokens, "set_id"))
         tiles = _tiles(union_all(leaves))
-        return map_groups(tiles, "tile", self._compare_sketches, "set_id long, home long").distinct()
+        visits = map_groups(tiles, "tile", self._compare_sketches, "set_id long, home long")
+        return visits.distinct()
 
     def _branch(self, members: DataFrame) -> DataFrame:
         def child(branch: int) -> Column:
@@ -111,7 +113,7 @@ class Forest:
     def _compare_sketches(self, batch: pa.RecordBatch) -> dict:
         """Compare each leading row with the rows after it, in all tiles of the batch at once."""
         batch = batch.sort_by([("tile", "ascending"), ("leads", "descending")])
-        tile, set_id, home, label = (batch[n].to_numpy() for n in ("tile", "set_id", "home", "label"))
+        tile, set_id, home, label = map(np.asarray, batch.select(_TILE_COLUMNS).columns)
         sketches = [batch[name].to_numpy().view(np.uint64) for name in SKETCH]
         leads, inner = (batch[name].to_numpy(zero_copy_only=False) for name in ("leads", "inner"))
         bounds = group_bounds(tile)
@@ -175,7 +177,7 @@ def _tiles(leaves: DataFrame) -> DataFrame:
 
 
 def _binomial(chance: float) -> np.ndarray:
-    """The distribution of the number of hash functions at which something with this chance holds."""
+    """The distribution of the number of hash functions that have an event of this chance."""
     hits = range(MINHASHES + 1)
     return np.array(
         [math.comb(MINHASHES, k) * chance**k * (1 - chance) ** (MINHASHES - k) for k in hits]

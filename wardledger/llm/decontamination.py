@@ -47,7 +47,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     schema = "doc_id long, text_hash long, seed long, word long, context array<int>"
     texts = docs.select("doc_id", text_hash(), "text")
-    hits = materialize(map_texts(texts, lambda batch: _seeds(batch, 1, bloom.value), schema), "hits")
+    hits = map_texts(texts, lambda batch: _seeds(batch, filler=1, bloom=bloom.value), schema)
+    hits = materialize(hits, "hits")
 
     joined = salted_join(hits, tests, "seed", "doc_id", "item_id")
     verified = joined.withColumn("equal", _equal_words()).withColumn("matches", _best_window())

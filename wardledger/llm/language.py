@@ -166,11 +166,12 @@ def _calibrate(model: LanguageModel, docs: DataFrame, precision: float) -> Langu
     truth = found["lang"].to_numpy()[:, None] == np.array(model.languages, object)
     # Smoothed, so that a sample without any mistake does not call for certainty.
     target = (truth * len(truth) + 1 / truth.shape[1]) / (len(truth) + 1)
-    candidates = (
+    candidates = [
         replace(model, sharpness=sharpness, length_power=power)
         for sharpness, power in product(np.geomspace(0.1, 10, 21), (0, 0.25, 0.5))
-    )
-    model = min(candidates, key=lambda m: np.square(m.probabilities(logits, lengths) - target).sum())
+    ]
+    errors = [np.square(one.probabilities(logits, lengths) - target).sum() for one in candidates]
+    model = candidates[np.argmin(errors)]
 
     chances = model.probabilities(logits, lengths)
     confidence, right = chances.max(axis=1), truth[np.arange(len(truth)), chances.argmax(axis=1)]

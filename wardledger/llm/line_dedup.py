@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardledger.functions.columns import first_match, one_row_each
+from wardledger.functions.columns import first_match, named, one_row_each
 from wardledger.llm.corpus import IDENTITY, broadcast_if_few, text_hash, wrapped
 from wardledger.llm.expressions import NOT_SPACE, let, total
 from wardledger.llm.suffixes import rank_suffixes
@@ -148,7 +148,7 @@ def _later_in_intervals(array: SlicedOrder, min_lines: int) -> DataFrame:
     members = materialize(members.drop("needs", "lcp"), "intervals")
     intervals = (
         members.groupBy("depth", "interval")
-        .agg(F.min("first").alias("origin"), F.min("length").alias("length"), F.count("*").alias("n"))
+        .agg(*named({"origin": F.min("first"), "length": F.min("length"), "n": F.count("*")}))
         .where("n > 1")
     )
     later = lookup_join(members.drop("length"), intervals, ["depth", "interval"], "inner")

@@ -88,7 +88,8 @@ def _sign(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 def _equal_sets(signed: DataFrame) -> DataFrame:
     """Links from each set that equals an earlier one to that ``root``."""
-    groups = signed.groupBy("high", "low").agg(F.min("set_id").alias("root"), F.count("*").alias("n"))
+    first = F.min("set_id").alias("root")
+    groups = signed.groupBy("high", "low").agg(first, F.count("*").alias("n"))
     roots = materialize(groups.where("n > 1").drop("n"), "roots")
     linked = lookup_join(signed, roots, ["high", "low"], "inner").select("set_id", "root")
     return materialize(linked.where("set_id != root"), "copies")
@@ -123,7 +124,8 @@ def _texts_of(residents: DataFrame, docs: DataFrame) -> DataFrame:
 def _house_meetings(residents: DataFrame) -> DataFrame:
     """The residents of each home, and its anchor as a guest, which ties its homes together."""
     present = [(F.col("set_id"), True), (F.col("anchor"), False)]
-    rows = residents.select(F.col("home").alias("meeting"), one_row_each(["set_id", "hosts"], present))
+    meeting = F.col("home").alias("meeting")
+    rows = residents.select(meeting, one_row_each(["set_id", "hosts"], present))
     return rows.groupBy("meeting", "set_id").agg(F.max("hosts").alias("hosts"))
 
 
@@ -151,7 +153,7 @@ def _dealt(group: str, shares: str) -> Column:
 
 
 def _compare(meetings: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Compare the hosts of each meeting with everyone there; link each set to its first ``root``."""
+    """Compare each meeting's hosts with everyone there; link each set to its first ``root``."""
 
     def spanning_forest(batch: pa.RecordBatch) -> dict:
         batch = batch.sort_by([("meeting", "ascending"), ("set_id", "ascending")])

@@ -146,7 +146,7 @@ def _ordinary_tokens(docs: DataFrame, formats: dict[str, Format], count: int) ->
     """Up to ``count`` tokens from as many documents, but for those that may be credentials."""
     chosen = docs.select("doc_id").orderBy(draw("doc_id")).limit(count)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
-    tokens = texts.select(F.explode(F.regexp_extract_all("text", F.lit(ORDINARY), 0)).alias("token"))
+    tokens = texts.select(F.explode(F.regexp_extract_all("text", F.lit(ORDINARY), 0))).toDF("token")
     drawn = [row.token for row in tokens.distinct().orderBy(draw("token")).limit(count).collect()]
     unbiased = SecretModel(formats, infer_automaton([]))
     return [token for token in drawn if _is_plain(token) or not unbiased.best_format(token)]

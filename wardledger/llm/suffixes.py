@@ -82,7 +82,8 @@ def rank_suffixes(symbols: DataFrame, sequence: Sequence[str], position: str) ->
         finished.append(rows.where(F.col("whole") <= covered))
         rows = rows.where(F.col("whole") > covered).drop("rank")
         tuples = rows.select("parts").distinct().orderBy(F.col("parts")[0], "parts")
-        passes.append(materialize(tuples.withColumn("rank", F.monotonically_increasing_id()), "ranks"))
+        ranks = tuples.withColumn("rank", F.monotonically_increasing_id())
+        passes.append(materialize(ranks, "ranks"))
         longer_key = F.when(F.col("length") > covered, F.array_append("key", F.col("rank")))
         ranked = lookup_join(rows, passes[-1], ["parts"], "inner")
         covered *= PARTS

@@ -71,7 +71,8 @@ class ToxicityModel:
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
         """``base_rate`` is the share of toxic texts among those without any evidence."""
-        return np.maximum(_sigmoid(self.intercept + self.slope * np.log1p(evidence)), self.base_rate)
+        fitted = _sigmoid(self.intercept + self.slope * np.log1p(evidence))
+        return np.maximum(fitted, self.base_rate)
 
 
 UNTRAINED = ToxicityModel(
@@ -120,7 +121,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 200_000
         return UNTRAINED
     lexicon, out_of_fold = _weigh(examples, suspects)
     scans = materialize(_scan_out_of_fold(examples, out_of_fold), "scans")
-    excesses = F.expr(f"transform(filter(scores, s -> s >= {MIN_LOG_ODDS}), s -> s - {MIN_LOG_ODDS})")
+    high = F.filter("scores", lambda score: score >= MIN_LOG_ODDS)
+    excesses = F.transform(high, lambda score: score - MIN_LOG_ODDS)
     clean = scans.where(~F.col("toxic")).agg(
         F.sum("length"), F.sum(F.size(excesses)), F.sum(total(excesses, "double"))
     )

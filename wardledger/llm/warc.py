@@ -14,7 +14,7 @@ from typing import BinaryIO
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.functions.columns import named
+from wardledger.functions.columns import first_match, named
 from wardledger.llm import archives
 from wardledger.llm.arc import EPOCH, read_arc
 from wardledger.llm.archives import DamagedArchive, one_word
@@ -71,7 +71,7 @@ def convert_arc_to_warc(
     records = captures.where(F.isnull("error")).join(revisits, "record_id", "left")
     is_revisit, is_http = F.isnotnull("refers_to"), F.length("http_headers") > 0
     synthesised = {
-        "record_type": F.when(is_revisit, "revisit").when(is_http, "response").otherwise("resource"),
+        "record_type": first_match([(is_revisit, "revisit"), (is_http, "response")], "resource"),
         "date": _warc_date(),
         "ip": F.when(~F.col("ip").isin("-", "0.0.0.0"), F.col("ip")),
         "profile": F.when(is_revisit, SAME_PAYLOAD),
@@ -120,7 +120,7 @@ def parse_warc(stream: BinaryIO) -> Iterator[dict]:
                 headers[name] = value.strip(" \t")
         block = archives.read_block(stream, headers.get("content-length", ""))
         digest = headers.get("warc-block-digest", "")
-        if digest.startswith("sha1:") and len(digest) == 37 and digest != archives.sha1_label(block):
+        if re.fullmatch("sha1:[A-Z2-7]{32}", digest) and digest != archives.sha1_label(block):
             raise DamagedArchive(f"the block of {headers.get('warc-record-id')} fails its digest")
         is_http = headers.get("content-type", "").startswith("application/http")
         fields = {column: headers.get(field.lower()) for column, field in FIELDS.items()}
@@ -134,7 +134,8 @@ def _revisits(index: DataFrame, order: list) -> DataFrame:
         "refers_to_url": F.col("url"),
         "refers_to_date": _warc_date(),
     }
-    originals = keep_first(index, ["payload_digest"], order).select("payload_digest", *named(target))
+    originals = keep_first(index, ["payload_digest"], order)
+    originals = originals.select("payload_digest", *named(target))
     linked = lookup_join(index, originals, ["payload_digest"], "inner")
     revisits = linked.where("record_id != refers_to").select("record_id", *target)
     revisits = materialize(revisits, "revisits")
