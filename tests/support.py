@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -44,6 +45,18 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[dict]]) -> str:
     return str(folder)
 
 
+def write_plain_csv(folder: Path, tables: Mapping[str, Iterable[dict]], null: str = "") -> str:
+    """Write raw tables as plain exports have them: without ``row_seq`` and arrival times."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, records in tables.items():
+        columns = [c for c in schemas.RAW_TABLES[name].names if c not in schemas.BOOKKEEPING]
+        in_order = sorted(records, key=lambda record: record.get("row_seq", 0))
+        lines = [[null if r.get(c) is None else r[c] for c in columns] for r in in_order]
+        with open(folder / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
+            csv.writer(file).writerows([columns, *lines])
+    return str(folder)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of DuckDB SQL over the raw tables in ``data_dir``."""
     with duckdb.connect() as connection:
@@ -80,16 +93,51 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """After the block, the list holds the plan of every action in it, scratch writes included."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+    _await_listeners(spark)
+    before = store.executionsList()
+    last_id = -1 if before.isEmpty() else before.last().executionId()
+    yield plans
+    _await_listeners(spark)
+    executions = store.executionsList().reverseIterator()
+    while executions.hasNext() and (execution := executions.next()).executionId() > last_id:
+        plans.append(execution.physicalPlanDescription())
+
+
+@contextmanager
+def executed_stages(spark: SparkSession) -> Iterator[list]:
+    """After the block, the list holds Spark's record of every stage attempt in it."""
+    store, stages = spark.sparkContext._jsc.sc().statusStore(), []
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+
+    def newest_first():
+        _await_listeners(spark)
+        return store.stageList(None, False, False, no_quantiles, None).iterator()
+
+    before = newest_first()
+    last_id = before.next().stageId() if before.hasNext() else -1
+    yield stages
+    after = newest_first()
+    while after.hasNext() and (stage := after.next()).stageId() > last_id:
+        stages.append(stage)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager
@@ -104,12 +152,17 @@ def large_table_routes(spark: SparkSession) -> Iterator[None]:
     with (
         session_settings(spark, settings),
         patch.object(joins, "HOT_KEY_ROWS", 25),
+        patch.object(joins, "ROWS_PER_HAND", 25),
         patch.object(quantiles, "MAX_FETCHED_ROWS", 0),
         patch.object(reshape, "COPIES_PER_CHUNK", 7),
     ):
         yield
 
 
+def _await_listeners(spark: SparkSession) -> None:
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+
+
 def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
     return table.toArrow() if isinstance(table, DataFrame) else table
 

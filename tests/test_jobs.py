@@ -17,7 +17,7 @@ from wardledger.jobs.revenue import REVENUE_REPORT
 from wardledger.models import classifiers
 from wardledger.queries import cleaning
 from wardledger.queries.definitions import sql_definition
-from wardledger.sources.reports import NotPublishedError
+from wardledger.sources.journal import NotPublishedError
 from wardledger.sources.tables import read_master, read_raw, read_table, write_table
 
 # These tests are about stages and files; test_models fits the full-sized ensembles.

@@ -3,13 +3,16 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.linalg import SparseVector
+from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.support import assert_same_rows, frame, rows, run_sql
+from tests.support import assert_same_rows, frame, rows, run_sql, session_settings
 from wardledger.models import classifiers, selection
 from wardledger.models.evaluation import Roc, classification_metrics
 from wardledger.models.examples import prepare_examples
-from wardledger.models.features import MODEL_COLUMNS, NUMBERS, OUTCOME
+from wardledger.models.features import CATEGORIES, MODEL_COLUMNS, NUMBERS, OUTCOME
 from wardledger.models.storage import SavedModel, load_model, save_model
 from wardledger.queries import readmission
 from wardledger.queries.definitions import sql_definition
@@ -91,8 +94,8 @@ def test_the_weighted_forest_finds_readmissions_and_boosting_is_calibrated(examp
     assert boosted["probability"].mean() == pytest.approx(boosted["label"].mean(), abs=0.02)
 
 
-def test_the_leading_features_are_the_real_risk_factors(spark, models):
-    leading = selection.leading_features(spark, models).toPandas()
+def test_the_leading_features_are_the_real_risk_factors(models):
+    leading = selection.leading_features(models).toPandas()
     for name, features in leading.groupby("model"):
         assert list(features["position"]) == list(range(1, 16))
         assert features["importance"].is_monotonic_decreasing
@@ -144,6 +147,48 @@ def test_a_forest_is_the_same_however_its_input_is_stored(spark, awkward_dir):
     assert_same_rows(scores(master.repartition(7)), scores(master))
 
 
+def test_the_ensembles_have_their_stated_settings(models):
+    forest, boosted = (models[name].pipeline.stages[-1] for name in list(models)[1:])
+    assert (len(forest.treeWeights), forest.getMaxDepth()) == (100, 8)
+    assert (forest.getMinInstancesPerNode(), forest.getFeatureSubsetStrategy()) == (20, "sqrt")
+    assert (len(boosted.treeWeights), boosted.getMaxDepth()) == (100, 4)
+    assert (boosted.getStepSize(), boosted.getSubsamplingRate()) == (0.05, 0.8)
+    assert forest.getSeed() == boosted.getSeed() == 42
+
+
+def made_up_master(spark, n_rows, n_departments):
+    """Older patients are readmitted more often."""
+    columns = {name: F.pmod(F.hash("id", F.lit(name)), 100) for name in (*NUMBERS, "luck")}
+    columns |= {name: (F.col("id") % 3).cast("string") for name in CATEGORIES}
+    columns |= {"claim_id": F.hex("id"), "department": F.hex(F.col("id") % n_departments)}
+    return spark.range(n_rows).withColumns(columns).withColumn(OUTCOME, F.expr("int(age > luck)"))
+
+
+def test_tree_models_are_the_same_on_any_number_of_cores(spark, monkeypatch):
+    def scores(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        settings = ("spark.sql.shuffle.partitions", "spark.sql.leafNodeDefaultParallelism")
+        with session_settings(spark, dict.fromkeys(settings, str(cores))):
+            prepared = prepare_examples(made_up_master(spark, 40_000, 5))
+            trainers = (classifiers.train_random_forest, classifiers.train_gradient_boosting)
+            return [fit(prepared, trees=3).score(prepared.rows).toArrow() for fit in trainers]
+
+    for on_two, on_seven in zip(scores(2), scores(7), strict=True):
+        assert_same_rows(on_two, on_seven)
+
+
+def test_a_category_may_have_any_number_of_values(spark, tmp_path):
+    master = made_up_master(spark, 101_000, 101_000)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        prepared = prepare_examples(master)
+        model = classifiers.train_logistic(prepared, max_iterations=5)
+        save_model(spark, SavedModel(model, None), str(tmp_path))
+        scored = load_model(spark, str(tmp_path)).model.score(master)
+        assert scored.where(f"prediction = {OUTCOME}").count() > 100_000
+    vector = prepared.rows.first().features
+    assert isinstance(vector, SparseVector) and len(vector) == 13 + 4 * 2 + 100_999
+
+
 def test_roc_of_a_worked_example(spark):
     data = [("t", 0, 0.1), ("t", 0, 0.4), ("t", 1, 0.4), ("t", 1, 0.8), ("one class", 1, 0.3)]
     roc = Roc(frame(spark, "tool string, label int, risk double", data), "tool", "risk")

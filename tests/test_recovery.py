@@ -5,19 +5,24 @@ from threading import Event, Thread
 
 import pytest
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, executed_stages
 from wardledger.queries import cleaning, faults, screening
 
 
 @contextmanager
-def losing_shuffle_output(spark, every_seconds=0.4, times=10):
-    tracker, done = spark.sparkContext._jsc.sc().env().mapOutputTracker(), Event()
+def losing_shuffle_output(spark, every_seconds=0.05, failures=3):
+    """Drop all finished shuffle output again and again, until some stages have failed for it."""
+    context, done = spark.sparkContext._jsc.sc(), Event()
+
+    def failed_tasks():
+        return context.statusStore().executorSummary("driver").failedTasks()
 
     def lose_output():
-        for _ in range(times):
-            if done.wait(every_seconds):
-                return
-            tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+        for _ in range(failures):
+            before = failed_tasks()
+            while failed_tasks() == before and not done.wait(every_seconds):
+                context.env().mapOutputTracker().removeOutputsOnExecutor("driver")
+            done.wait(20 * every_seconds)
 
     thread = Thread(target=lose_output)
     thread.start()
@@ -35,5 +40,6 @@ def losing_shuffle_output(spark, every_seconds=0.4, times=10):
 )
 def test_recomputed_stages_give_the_same_rows(spark, awkward_dir, as_if_large, query):
     expected = query(spark, awkward_dir).toArrow()
-    with losing_shuffle_output(spark):
+    with executed_stages(spark) as stages, losing_shuffle_output(spark):
         assert_same_rows(query(spark, awkward_dir), expected)
+    assert any(stage.attemptId() > 0 for stage in stages)

@@ -11,7 +11,7 @@ from wardledger.functions.text import NULL_WORDS
 from wardledger.schemas import BIGINT, DATE, INT, TEXT, schema
 from wardledger.sources import scratch
 from wardledger.sources.batch_store import BatchTable, add_up
-from wardledger.sources.csv_files import read_csv, read_raw_csv
+from wardledger.sources.csv_files import CsvOptions, read_csv, read_raw_csv
 from wardledger.sources.journal import Journal
 from wardledger.sources.tables import read_raw, read_table, write_table
 
@@ -51,7 +51,7 @@ def test_files_without_row_seq_are_numbered_in_file_order(spark, tmp_path, multi
     for name, numbers in {"b.csv": range(300, 900), "a.csv": range(300)}.items():
         (tmp_path / name).write_text("code,n\n" + "".join(f"c,{n}\n" for n in numbers))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        found = rows(read_raw_csv(spark, str(tmp_path), NUMBERED, multiline=multiline))
+        found = rows(read_raw_csv(spark, str(tmp_path), NUMBERED, CsvOptions(multiline=multiline)))
     assert [n for _, _, n in found] == list(range(900))
     assert len({row_seq for row_seq, _, _ in found}) == 900
 

@@ -1,6 +1,7 @@
 """Each stream ends with the right table although rows arrive in random order and it crashes."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
@@ -8,9 +9,18 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.support import arrow_table, assert_same_rows, by_key, raw_frame, rows, run_sql
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    by_key,
+    physical_plan,
+    raw_frame,
+    rows,
+    run_sql,
+)
 from wardledger.cli import main
 from wardledger.jobs.scoring import train_and_save
 from wardledger.models.storage import load_model
@@ -18,18 +28,19 @@ from wardledger.plans.repairs import CleaningRules
 from wardledger.queries.definitions import sql_definition
 from wardledger.queries.inputs import load_cleaning, load_master
 from wardledger.sources.journal import Journal
-from wardledger.streaming import billing, intake, monitors, monthly_revenue, scoring
+from wardledger.sources.scratch import materialize
+from wardledger.streaming import billing, intake, monitors, monthly_revenue, registry, scoring
 from wardledger.streaming.runner import read_inbox
 
 
 @pytest.fixture
 def run_stream(spark, awkward, tmp_path, monkeypatch, compacting_early):
     """Run a stream over three batches, with a crash between writing and recording the second."""
-    compacting_early(billing, intake, monitors, monthly_revenue, scoring)
+    compacting_early(billing, intake, monitors, monthly_revenue, registry, scoring)
     inbox, out_dir, record = tmp_path / "inbox", str(tmp_path / "out"), Journal.append
 
     def deliver(part):
-        for table in ("claims", "billing"):
+        for table in ("patients", "claims", "billing"):
             shuffled = random.Random(11).sample(awkward[table], len(awkward[table]))
             (inbox / table).mkdir(parents=True, exist_ok=True)
             pq.write_table(arrow_table(table, shuffled[part::3]), inbox / table / f"{part}.parquet")
@@ -187,3 +198,50 @@ def test_streamed_scores_equal_batch_scores(spark, awkward_dir, run_stream, tmp_
     np.testing.assert_allclose(
         firsts["probability"], by_hand.optimal_scores(master, firsts), atol=0.002
     )
+
+
+def test_the_registry_releases_and_holds_claims(spark, awkward, awkward_dir, run_stream):
+    out_dir = run_stream("registry")
+    stored = registry.read_registry_with_claims(spark, out_dir).toArrow()
+    clean = run_sql(awkward_dir, sql_definition("clean_patients"))
+    assert_same_rows(stored.drop_columns(["n_registrations", "n_released"]), clean)
+
+    known = set(clean["patient_id"].to_pylist()) - {None}
+    firsts = {claim["row_seq"]: claim for claim in first_per(awkward["claims"], "claim_id")}
+    released = {at: claim for at, claim in firsts.items() if claim["patient_id"] in known}
+    held = {at: claim for at, claim in firsts.items() if at not in released}
+    assert by_key(registry.read_claims(spark, out_dir, registry.RELEASED), "row_seq") == released
+    assert by_key(registry.read_claims(spark, out_dir, registry.HELD), "row_seq") == held
+
+    n_claims = Counter(claim["patient_id"] for claim in released.values())
+    n_rows = Counter(patient["mrn"] for patient in awkward["patients"])
+    assert rows(stored, "row_seq", "n_registrations", "n_released") == [
+        (at, n_rows[mrn], n_claims.pop(patient_id, 0))
+        for at, mrn, patient_id in rows(clean, "row_seq", "mrn", "patient_id")
+    ]
+
+
+def test_one_claim_id_with_many_rows_on_both_sides_is_not_paired_in_one_task(spark):
+    def side(n, row_id, time, day):
+        moment = F.lit(day).cast("timestamp_ntz").alias(time)
+        numbered = spark.range(0, n, 1, 1).toDF(row_id)
+        return materialize(numbered.select("*", F.lit("C").alias("claim_id"), moment), "side")
+
+    def pairs(n, posted):
+        claims = side(n, "row_seq", "received_at", "2023-01-01")
+        return billing.timely_pairs(claims, side(n, "posting_no", "posted_at", posted))
+
+    # Testing all 4e10 pairs of these would take hours.
+    far_apart = pairs(200_000, "2024-01-01")
+    assert far_apart.count() == 0
+    assert not re.search("NestedLoop|Cartesian", physical_plan(far_apart))
+    per_task = rows(pairs(6_000, "2023-01-02").groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(n for (n,) in per_task) == 6_000**2 > 2 * max(per_task)[0]
+
+
+def test_a_stream_that_needs_arrival_times_refuses_files_without_them(spark, awkward, tmp_path):
+    (tmp_path / "billing").mkdir()
+    untimed = arrow_table("billing", awkward["billing"]).drop_columns("posted_at")
+    pq.write_table(untimed, tmp_path / "billing/0.parquet")
+    with pytest.raises(StreamingQueryException, match="lacks its posted_at"):
+        main(["stream", "postings", str(tmp_path), str(tmp_path / "out")])

@@ -8,22 +8,28 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardledger.functions.text import NULL_WORDS
+from wardledger.jobs.backtest import run_backtest
+from wardledger.jobs.calibration import run_calibration
 from wardledger.jobs.cleaning import MASTER_TABLE, run_cleaning
+from wardledger.jobs.closing import YearEndBooks
 from wardledger.jobs.dashboard import run_dashboard_feed
 from wardledger.jobs.drill import run_fault_drill
 from wardledger.jobs.exploratory import run_exploratory_report
 from wardledger.jobs.faulty_copy import run_faulty_copy
 from wardledger.jobs.feed_ingest import run_feed_ingest
-from wardledger.jobs.incremental import MasterStore
+from wardledger.jobs.incremental import MasterStore, open_master
 from wardledger.jobs.modelling import run_model_report
 from wardledger.jobs.refresh import Refresh
 from wardledger.jobs.revenue import run_revenue_report
 from wardledger.jobs.scoring import score_unlabelled, train_and_save
+from wardledger.models.classifiers import TRAINERS
 from wardledger.plans.repairs import CleaningRules
 from wardledger.queries.inputs import load_cleaning
 from wardledger.session import build_session
-from wardledger.sources.tables import read_master, read_raw, write_table
-from wardledger.streaming import billing, intake, monitors, monthly_revenue, scoring
+from wardledger.sources.csv_files import CsvOptions
+from wardledger.sources.tables import read_raw, write_table
+from wardledger.streaming import billing, intake, monitors, monthly_revenue, registry, scoring
 from wardledger.streaming.runner import read_inbox
 
 Handler = Callable[[SparkSession, Namespace], None]
@@ -36,21 +42,31 @@ STREAMS = {
     "denials": (monitors.start_denial_monitor, ["claims"], []),
     "postings": (billing.start_billing_upsert, ["billing"], []),
     "matches": (billing.start_billing_match, ["claims", "billing"], []),
+    "registry": (registry.start_patient_registry, ["patients", "claims"], []),
     "scores": (scoring.start_scoring, ["claims"], ["raw_dir", "model_dir"]),
 }
 
 
+def rules_of(args: Namespace) -> CleaningRules:
+    return CleaningRules(date_pattern=args.date_pattern)
+
+
+def csv_of(args: Namespace) -> CsvOptions:
+    return CsvOptions((*NULL_WORDS, *args.null_word), multiline=not args.single_line)
+
+
+def cleaning_options(args: Namespace) -> dict:
+    return {
+        "rules": rules_of(args),
+        "csv": csv_of(args),
+        "file_format": args.format,
+        "dedupe_billing": args.dedupe_billing,
+    }
+
+
 def clean(spark: SparkSession, args: Namespace) -> None:
     """Clean the raw tables; publish them with the master table and the quality report."""
-    run_cleaning(
-        spark,
-        args.raw_dir,
-        args.out_dir,
-        rules=CleaningRules(date_pattern=args.date_pattern),
-        file_format=args.format,
-        dedupe_billing=args.dedupe_billing,
-        multiline=not args.single_line,
-    )
+    run_cleaning(spark, args.raw_dir, args.out_dir, **cleaning_options(args))
 
 
 def explore(spark: SparkSession, args: Namespace) -> None:
@@ -75,7 +91,9 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Run all stages from cleaning to the dashboard, resuming an interrupted refresh."""
-    Refresh(spark, args.raw_dir, args.out_dir, args.format).run(resume=not args.from_start).show()
+    trainers = {} if args.without_models else TRAINERS
+    job = Refresh(spark, args.raw_dir, args.out_dir, trainers=trainers, **cleaning_options(args))
+    job.run(resume=not args.from_start).show()
 
 
 def ingest_feed(spark: SparkSession, args: Namespace) -> None:
@@ -85,12 +103,29 @@ def ingest_feed(spark: SparkSession, args: Namespace) -> None:
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Fit the logistic model on all known outcomes and save it."""
-    train_and_save(read_master(spark, args.master_dir), args.model_dir)
+    train_and_save(open_master(spark, args.master_dir), args.model_dir)
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score the claims whose outcome is unknown with a saved model."""
-    score_unlabelled(read_master(spark, args.master_dir), args.model_dir, args.out_dir)
+    score_unlabelled(open_master(spark, args.master_dir), args.model_dir, args.out_dir)
+
+
+def backtest(spark: SparkSession, args: Namespace) -> None:
+    """Replay yearly retraining of the logistic model, and score each coming year."""
+    run_backtest(load_cleaning(spark, args.raw_dir).enriched, args.out_dir)
+
+
+def calibrate(spark: SparkSession, args: Namespace) -> None:
+    """Learn the real chances behind each screening tool's scores, and apply them."""
+    tables = [read_raw(spark, args.raw_dir, name) for name in ("screenings", "claims")]
+    run_calibration(*tables, args.out_dir)
+
+
+def close(spark: SparkSession, args: Namespace) -> None:
+    """Freeze the master table at each year end that is still open, and log what changed."""
+    books = YearEndBooks(spark, args.out_dir, rules_of(args))
+    books.close_years(args.raw_dir, args.through, csv_of(args))
 
 
 def drill(spark: SparkSession, args: Namespace) -> None:
@@ -105,18 +140,19 @@ def faulty_copy(spark: SparkSession, args: Namespace) -> None:
 
 def load_patients(spark: SparkSession, args: Namespace) -> None:
     """Start an incrementally maintained master table from the raw patients."""
-    MasterStore(spark, args.store_dir).load_patients(read_raw(spark, args.raw_dir, "patients"))
+    patients = read_raw(spark, args.raw_dir, "patients", csv_of(args))
+    MasterStore(spark, args.store_dir, rules_of(args)).load_patients(patients)
 
 
 def deliver(spark: SparkSession, args: Namespace) -> None:
     """Merge a delivery of raw claims and billing into the stored master table."""
-    tables = [read_raw(spark, args.raw_dir, name) for name in ("claims", "billing")]
-    applied = MasterStore(spark, args.store_dir).apply(args.delivery_id, *tables)
+    store = MasterStore(spark, args.store_dir, rules_of(args))
+    applied = store.deliver(args.delivery_id, args.raw_dir, csv_of(args))
     print(f"{args.delivery_id}: {'applied' if applied else 'already applied'}")
 
 
 def export_master(spark: SparkSession, args: Namespace) -> None:
-    """Write the stored master table as a plain folder, which the report jobs can read."""
+    """Write the stored master table as a plain folder, for other tools to read."""
     master = MasterStore(spark, args.store_dir).master()
     write_table(master, args.out_dir, MASTER_TABLE, args.format)
 
@@ -141,10 +177,11 @@ def ready_made_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
 def stream(spark: SparkSession, args: Namespace) -> None:
     start, tables, further = STREAMS[args.stream]
     inputs: list[DataFrame | str] = [
-        read_inbox(spark, args.inbox_dir, table, args.files_per_batch) for table in tables
+        read_inbox(spark, args.inbox_dir, table, args.files_per_batch, args.date_pattern)
+        for table in tables
     ]
     if "raw_dir" in further:
-        inputs.append(read_raw(spark, args.raw_dir, "patients"))
+        inputs.append(read_raw(spark, args.raw_dir, "patients", csv_of(args)))
     if "model_dir" in further:
         inputs.append(args.model_dir)
     start(*inputs, args.out_dir, args.interval).awaitTermination()
@@ -166,21 +203,33 @@ def build_parser() -> ArgumentParser:
     def switch(command: ArgumentParser, name: str, meaning: str) -> None:
         command.add_argument(name, action="store_true", help=meaning)
 
+    def reads_raw(command: ArgumentParser) -> ArgumentParser:
+        command.add_argument("--date-pattern", help="how raw dates are written, such as MM/dd/yyyy")
+        more = "a further CSV value that means null; may be repeated"
+        command.add_argument("--null-word", action="append", default=[], help=more)
+        switch(command, "--single-line", "no CSV value holds a line break, so files can be split")
+        return command
+
     cleaning = add(clean, "raw_dir", "out_dir", formats=True)
-    cleaning.add_argument("--date-pattern", help="how raw dates are written, such as MM/dd/yyyy")
-    switch(cleaning, "--dedupe-billing", "join only each claim's current posting")
-    switch(cleaning, "--single-line", "no CSV value holds a line break, so files can be split")
+    refreshing = add(refresh, "raw_dir", "out_dir", formats=True)
+    for command in (cleaning, refreshing):
+        switch(reads_raw(command), "--dedupe-billing", "join only each claim's current posting")
+    switch(refreshing, "--from-start", "do not resume")
+    switch(refreshing, "--without-models", "leave out the model report and its chart")
     for report in (explore, revenue, model):
         add(report, "master_dir", "report_dir")
     switch(add(dashboard, "report_dir", "out_dir"), "--with-models", "add the model comparison")
-    switch(add(refresh, "raw_dir", "out_dir", formats=True), "--from-start", "do not resume")
     add(ingest_feed, "raw_dir", "out_dir")
     add(train, "master_dir", "model_dir")
     add(score, "master_dir", "model_dir", "out_dir")
+    add(backtest, "raw_dir", "out_dir")
+    add(calibrate, "raw_dir", "out_dir")
+    closing = reads_raw(add(close, "raw_dir", "out_dir"))
+    closing.add_argument("--through", type=int, help="the last year to close; by default all")
     add(drill, "raw_dir", "out_dir")
     add(faulty_copy, "raw_dir", "out_dir")
-    add(load_patients, "raw_dir", "store_dir")
-    add(deliver, "raw_dir", "store_dir", "delivery_id")
+    reads_raw(add(load_patients, "raw_dir", "store_dir"))
+    reads_raw(add(deliver, "raw_dir", "store_dir", "delivery_id"))
     add(export_master, "store_dir", "out_dir", formats=True)
     querying = add(query, "raw_dir", formats=True)
     querying.add_argument("name", type=ready_made_query, help="such as revenue.payer_leakage")
@@ -189,7 +238,7 @@ def build_parser() -> ArgumentParser:
     streaming = commands.add_parser("stream", help="Keep a table current as files arrive.")
     streams = streaming.add_subparsers(required=True, dest="stream", metavar="stream")
     for name, (start, _, further) in STREAMS.items():
-        command = streams.add_parser(name, help=start.__doc__.splitlines()[0])
+        command = reads_raw(streams.add_parser(name, help=start.__doc__.splitlines()[0]))
         command.set_defaults(handler=stream)
         for folder in ("inbox_dir", *further, "out_dir"):
             command.add_argument(folder)

@@ -26,15 +26,16 @@ def predicted_label(score: str) -> Column:
     return (F.col(score) > DECISION_THRESHOLD).cast("int")
 
 
+def claim_outcomes(claims: DataFrame) -> DataFrame:
+    """The ``label`` of each raw claim id whose first submission has one."""
+    first = claims.groupBy("claim_id").agg(F.min_by("readmit_30day", "row_seq").alias("label"))
+    return first.where(F.isnotnull("label"))
+
+
 def labelled_screenings(screenings: DataFrame, claims: DataFrame) -> DataFrame:
     """Each distinct screening with a tool and a risk, labelled by its claim's first submission."""
-    usable = all_known("claim_id", "tool", "risk")
-    outcomes = (
-        claims.groupBy("claim_id")
-        .agg(F.min_by("readmit_30day", "row_seq").alias("label"))
-        .where(F.isnotnull("label"))
-    )
-    return lookup_join(screenings.where(usable), outcomes, ["claim_id"], "inner").distinct()
+    usable = screenings.where(all_known("claim_id", "tool", "risk"))
+    return lookup_join(usable, claim_outcomes(claims), ["claim_id"], "inner").distinct()
 
 
 def classification_metrics(scored: DataFrame, source: str, score: str) -> DataFrame:

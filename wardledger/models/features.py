@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.concurrency import run_concurrently
-from wardledger.functions.columns import constant_array
+from wardledger.functions.columns import one_row_each
+from wardledger.operators.joins import broadcast_threshold, lookup_join
+from wardledger.operators.ordering import number_rows
 from wardledger.operators.quantiles import exact_medians
+from wardledger.operators.reshape import literal_rows
+from wardledger.schemas import INT, TEXT, schema
 from wardledger.sources.scratch import materialize
 
 OUTCOME = "readmit_30day"
@@ -34,8 +38,9 @@ NUMBERS = (
 CATEGORIES = ("gender", "payer_type", "department", "bmi_category", "age_group")
 MODEL_COLUMNS = (OUTCOME, *NUMBERS, *CATEGORIES)
 
-# More distinct values than this means that a category column holds free text.
-MAX_CATEGORY_VALUES = 100_000
+# Every category value that has an indicator, with its place among those of its category.
+INDICATORS = schema(category=TEXT, value=TEXT, place=INT)
+_BYTES_PER_ROW = 32
 
 
 def labelled_rows(master: DataFrame) -> DataFrame:
@@ -49,65 +54,88 @@ class FeatureSpec:
     """What encoding learns from training rows, so that later rows are encoded alike.
 
     A missing number becomes its column's median. Each category value but the first, in code point
-    order, has an indicator; the first value, a null and an unseen value set none.
+    order, has an indicator; the first value, a null and an unseen value set none. The values are in
+    the table ``indicators``, so there may be any number of them. ``widths`` counts them by
+    category, and ``value_bytes`` measures them.
     """
 
     medians: dict[str, float]
-    indicator_values: dict[str, list[str]]
+    indicators: DataFrame = field(compare=False)
+    widths: dict[str, int]
+    value_bytes: dict[str, int]
 
     @classmethod
     def fit(cls, rows: DataFrame) -> FeatureSpec:
-        medians, categories = run_concurrently(
+        medians, indicators = run_concurrently(
             rows.sparkSession,
             lambda: exact_medians(rows, {name: name for name in NUMBERS}),
-            lambda: _category_values(rows),
-        )
-        return cls(
-            medians={name: median or 0.0 for name, median in medians.items()},
-            indicator_values={name: values[1:] for name, values in categories.items()},
+            lambda: _indicators(rows),
         )
+        return cls({name: median or 0.0 for name, median in medians.items()}, *indicators)
 
     @property
-    def names(self) -> list[str]:
-        indicators = [f"{name}_{v}" for name in CATEGORIES for v in self.indicator_values[name]]
-        return [*NUMBERS, *indicators]
-
-    def numbers(self) -> list[Column]:
-        return [F.coalesce(name, F.lit(self.medians[name])).alias(name) for name in NUMBERS]
-
-    def digits(self) -> Column:
-        """The indicators as a string of 0 and 1."""
-        parts = []
-        for name in CATEGORIES:
-            start, width = self._window(name)
-            parts.append(F.substring(F.lit("0" * width + "1" + "0" * width), start, width))
-        return F.concat(*parts)
-
-    def vector(self) -> Column:
-        """The numbers followed by the indicators, as an MLlib vector."""
-        parts = [F.array(*self.numbers())]
-        for name in CATEGORIES:
-            start, width = self._window(name)
-            zeros = F.array_repeat(F.lit(0.0), width)
-            parts.append(F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), start, width))
-        return array_to_vector(F.concat(*parts))
-
-    def _window(self, category: str) -> tuple[Column, int]:
-        """Where to cut a category's indicators out of a constant run of zeros, a one and zeros.
-
-        Cutting keeps the plan the same size however many values the category has.
-        """
-        values = self.indicator_values[category]
-        listed = constant_array(values, "string")
-        place = F.coalesce(F.array_position(listed, F.col(category)), F.lit(0)).cast("int")
-        return len(values) + 2 - place, len(values)
+    def size(self) -> int:
+        return len(NUMBERS) + sum(self.widths.values())
+
+    def names(self) -> DataFrame:
+        """The ``index`` in the vector of each ``feature``."""
+        names = literal_rows(self.indicators.sparkSession, ["index", "feature"], enumerate(NUMBERS))
+        start = len(NUMBERS)
+        for category, width in self.widths.items():
+            name = F.concat_ws("_", "category", "value")
+            names = names.union(self._values_of(category).select(F.col("place") + start, name))
+            start += width
+        return names
+
+    def with_digits(self, rows: DataFrame) -> DataFrame:
+        """Fill the numbers, and add ``indicators`` as a string of 0 and 1."""
+        digits = []
+        for category, width in self.widths.items():
+            up_to_the_one = F.concat(F.repeat(F.lit("0"), F.col(_place(category))), F.lit("1"))
+            digits.append(F.rpad(up_to_the_one, width, "0"))
+        filled = self._placed(rows).withColumns({name: self._filled(name) for name in NUMBERS})
+        return filled.select(*rows.columns, F.concat(F.lit(""), *digits).alias("indicators"))
+
+    def with_vector(self, rows: DataFrame) -> DataFrame:
+        """Add ``features``: the filled numbers and then the indicators, as a sparse vector."""
+        numbers = {f"_{name}_filled": self._filled(name) for name in NUMBERS}
+        encoded = self._placed(rows).withColumns(numbers)
+        one_hot = [f"_{category}_one_hot" for category in self.widths]
+        if one_hot:
+            encoder = OneHotEncoder(inputCols=list(map(_place, self.widths)), outputCols=one_hot)
+            encoded = encoder.fit(encoded).transform(encoded)
+        assembler = VectorAssembler(inputCols=[*numbers, *one_hot], outputCol="features")
+        # The size alone spares the learners a scan; a name per feature would weigh on every plan.
+        sized = {"ml_attr": {"num_attrs": self.size}}
+        features = F.col("features").alias("features", metadata=sized)
+        return assembler.transform(encoded).select(*rows.columns, features)
+
+    def _filled(self, number: str) -> Column:
+        return F.coalesce(number, F.lit(self.medians[number]))
+
+    def _values_of(self, category: str) -> DataFrame:
+        return self.indicators.where(F.col("category") == category)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Add the place of each category's indicator; one beyond the last if none is set."""
+        places = {}
+        for category, width in self.widths.items():
+            place = _place(category)
+            values = self._values_of(category).select("value", "place").toDF(category, place)
+            if self.value_bytes[category] <= broadcast_threshold(rows):
+                rows = rows.join(F.broadcast(values), category, "left")
+            else:
+                rows = materialize(lookup_join(rows, values, [category]), "placed")
+            levels = {"ml_attr": {"type": "nominal", "num_vals": width + 1}}
+            places[place] = F.coalesce(place, F.lit(width)).alias(place, metadata=levels)
+        return rows.select(*(places.get(name, name) for name in rows.columns))
 
 
 def feature_table(master: DataFrame) -> DataFrame:
     """The labelled master rows encoded for reading: filled numbers, and indicators as digits."""
     rows = materialize(labelled_rows(master), "labelled-rows")
-    spec = FeatureSpec.fit(rows)
-    return rows.select("claim_id", "label", *spec.numbers(), spec.digits().alias("indicators"))
+    encoded = FeatureSpec.fit(rows).with_digits(rows)
+    return encoded.select("claim_id", "label", *NUMBERS, "indicators")
 
 
 def class_weights(rows: DataFrame, label: str = "label") -> DataFrame:
@@ -120,13 +148,17 @@ def class_weights(rows: DataFrame, label: str = "label") -> DataFrame:
     )
 
 
-def _category_values(rows: DataFrame) -> dict[str, list[str]]:
-    stacked = rows.select(F.posexplode(F.array(*CATEGORIES)).alias("number", "value"))
-    distinct = stacked.dropna().distinct().orderBy("number", "value")
-    found = distinct.limit(MAX_CATEGORY_VALUES + 1).collect()
-    if len(found) > MAX_CATEGORY_VALUES:
-        raise ValueError(f"the category columns hold over {MAX_CATEGORY_VALUES} distinct values")
-    return {
-        name: [row.value for row in found if row.number == number]
-        for number, name in enumerate(CATEGORIES)
-    }
+def _indicators(rows: DataFrame) -> tuple[DataFrame, dict[str, int], dict[str, int]]:
+    """The ``INDICATORS``, and their number and bytes in each category that has any."""
+    stacked = rows.select(one_row_each(["category", "value"], [(c, F.col(c)) for c in CATEGORIES]))
+    numbered = number_rows(stacked.dropna().distinct(), ["category"], ["value"], "place")
+    indicators = numbered.where("place > 1").withColumn("place", F.col("place") - 2)
+    indicators = materialize(indicators, "indicators")
+    size = F.sum(F.octet_length("value") + _BYTES_PER_ROW)
+    measured = indicators.groupBy("category").agg(F.count("*"), size).collect()
+    measured.sort(key=lambda row: CATEGORIES.index(row.category))
+    return indicators, {c: width for c, width, _ in measured}, {c: n for c, _, n in measured}
+
+
+def _place(category: str) -> str:
+    return f"_{category}_place"

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from wardledger.models.classifiers import ReadmissionModel
-from wardledger.models.features import FeatureSpec
+from wardledger.models.features import INDICATORS, FeatureSpec
 from wardledger.sources.folders import child
 from wardledger.sources.journal import Journal
 
@@ -24,11 +24,12 @@ class SavedModel:
 
 def save_model(spark: SparkSession, saved: SavedModel, model_dir: str) -> None:
     """Add a new version to ``model_dir``. Readers switch to it only once it is complete."""
-    version = f"pipeline-{uuid.uuid4().hex}"
+    version, spec = f"pipeline-{uuid.uuid4().hex}", saved.model.spec
     saved.model.pipeline.save(child(model_dir, version))
+    spec.indicators.write.parquet(child(model_dir, version, "indicators"))
     Journal(spark, model_dir).append(
         pipeline=version,
-        features=asdict(saved.model.spec),
+        features={"medians": spec.medians, "widths": spec.widths, "value_bytes": spec.value_bytes},
         importances=saved.model.importances,
         charge_cap=saved.charge_cap,
     )
@@ -39,6 +40,8 @@ def load_model(spark: SparkSession, model_dir: str) -> SavedModel:
     entry = Journal(spark, model_dir).latest()
     if not entry:
         raise FileNotFoundError(f"there is no saved model in {model_dir}")
-    pipeline = PipelineModel.load(child(model_dir, entry["pipeline"]))
-    model = ReadmissionModel(FeatureSpec(**entry["features"]), pipeline, entry["importances"])
+    version = child(model_dir, entry["pipeline"])
+    indicators = spark.read.schema(INDICATORS).parquet(child(version, "indicators"))
+    spec = FeatureSpec(indicators=indicators, **entry["features"])
+    model = ReadmissionModel(spec, PipelineModel.load(version), entry["importances"])
     return SavedModel(model, entry["charge_cap"])

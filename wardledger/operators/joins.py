@@ -9,23 +9,32 @@ The sample that finds hot keys only chooses the route; every row is joined exact
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardledger.functions.columns import all_known, constant_array
+from wardledger.operators.ranking import keep_first
+
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1_000
 SAMPLED_ROWS_PER_HOT_KEY = 50
+# In a many-to-many join, a task pairs about this many rows of a key with as many of the other side.
+ROWS_PER_HAND = 2_000
+
+
+def broadcast_threshold(df: DataFrame) -> int:
+    return df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def fits_in_broadcast(df: DataFrame) -> bool:
     """Whether the planner's size estimate is within the session's broadcast threshold."""
-    threshold = df.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= broadcast_threshold(df)
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -34,12 +43,14 @@ def shuffle_partitions(df: DataFrame) -> int:
 
 def hot_values(df: DataFrame, value: Column) -> list[Any]:
     """Up to ``MAX_HOT_KEYS`` values that have about ``HOT_KEY_ROWS`` rows or more."""
-    if fits_in_broadcast(df):
-        return []
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
+    return [] if fits_in_broadcast(df) else list(_estimated_counts(df, value, HOT_KEY_ROWS))
+
+
+def _estimated_counts(df: DataFrame, value: Column, least: int) -> dict[Any, float]:
+    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / least)
     counts = df.select(value.alias("value")).sample(fraction, seed=0).groupBy("value").count()
-    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * fraction)
-    return [row.value for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+    hot = counts.where(F.col("count") >= least * fraction).orderBy(F.desc("count"))
+    return {value: count / fraction for value, count in hot.limit(MAX_HOT_KEYS).collect()}
 
 
 def join_on(
@@ -109,31 +120,72 @@ def expand_join(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     return shuffled.unionByName(in_place)
 
 
+def expand_join_with_leads(
+    parents: DataFrame, children: DataFrame, key: str, order: Sequence[Column | str]
+) -> DataFrame:
+    """Two tables in one, from a single join on the partitioning that ``parents`` already have.
+
+    The rows with ``is_pair`` are those of ``expand_join``. The rows with ``is_lead`` hold each
+    parent once, with its first child in ``order`` if it has any. A lead row is a pair too, unless
+    its key is hot. ``has_child`` tells whether a row holds a child.
+    """
+    children = children.where(F.isnotnull(key)).withColumn("has_child", F.lit(True))
+    hot = hot_values(children, F.col(key))
+    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
+    is_lead = F.row_number().over(Window.partitionBy(key).orderBy(*order)) == 1
+
+    def marked(rows: DataFrame, lead: Column | bool, pair: bool) -> DataFrame:
+        flags = {"is_lead": lead, "is_pair": pair, "has_child": F.isnotnull("has_child")}
+        return rows.withColumns({name: F.lit(flag) for name, flag in flags.items()})
+
+    shuffled = parents.where(F.isnull(key) | ~is_hot).join(children.where(~is_hot), key, "left")
+    joined = marked(shuffled, is_lead, pair=True)
+    if not hot:
+        return joined
+    hot_parents, hot_children = F.broadcast(parents.where(is_hot)), children.where(is_hot)
+    leads = marked(keep_first(hot_children, [key], order).join(hot_parents, key), True, pair=False)
+    pairs = marked(hot_children.join(hot_parents, key), False, pair=True)
+    return joined.unionByName(leads).unionByName(pairs)
+
+
 def salted_join(
-    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str
+    left: DataFrame, right: DataFrame, keys: str | Sequence[str], left_id: str, right_id: str
 ) -> DataFrame:
-    """Many-to-many inner join in which a key may be hot on either side.
+    """Many-to-many inner join in which a key may have many rows on either side or on both.
 
-    The rows of a hot key are dealt over all shuffle partitions by their id column, and their
-    partners on the other side are copied to each of those partitions.
+    The work on a key is the product of its two counts. Its rows are therefore dealt into hands by
+    their id column, and every hand of one side meets every hand of the other in a task of its own.
+    That holds for small tables too, whose product can still be large.
     """
-    left, right = left.where(F.isnotnull(key)), right.where(F.isnotnull(key))
-    hot_left, hot_right = hot_values(left, F.col(key)), hot_values(right, F.col(key))
-    salts = []
-    if hot_left:
-        salts.append("_left_salt")
-        left, right = _deal(left, right, F.col(key).isin(hot_left), left_id, salts[-1])
-    if hot_right:
-        salts.append("_right_salt")
-        right, left = _deal(right, left, F.col(key).isin(hot_right), right_id, salts[-1])
-    return left.join(right, [key, *salts]).drop(*salts)
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    left, right = left.where(all_known(*keys)), right.where(all_known(*keys))
+    left_hands, right_hands = _hands(left, keys), _hands(right, keys)
+    if left_hands is None and right_hands is None:
+        return left.join(right, keys)
+    left, right = _deal(left, right, left_hands, left_id, "_left_hand")
+    right, left = _deal(right, left, right_hands, right_id, "_right_hand")
+    cell, tasks = [*keys, "_left_hand", "_right_hand"], shuffle_partitions(left)
+    joined = left.repartition(tasks, *cell).join(right.repartition(tasks, *cell), cell)
+    return joined.drop("_left_hand", "_right_hand")
+
+
+def _hands(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """The number of hands for each key's rows; None if every key fits in one."""
+    fingerprint = F.xxhash64(*keys)
+    counts = _estimated_counts(rows, fingerprint, ROWS_PER_HAND)
+    if not counts:
+        return None
+    most = 4 * shuffle_partitions(rows)
+    hands = [min(most, math.ceil(count / ROWS_PER_HAND)) for count in counts.values()]
+    by_key = F.map_from_arrays(constant_array(list(counts), "long"), constant_array(hands, "int"))
+    return F.when(fingerprint.isin(*counts), by_key[fingerprint]).otherwise(1)
 
 
 def _deal(
-    rows: DataFrame, partners: DataFrame, is_hot: Column, row_id: str, salt: str
+    rows: DataFrame, partners: DataFrame, hands: Column | None, row_id: str, hand: str
 ) -> tuple[DataFrame, DataFrame]:
-    hands = F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
+    hands = F.lit(1) if hands is None else hands
     return (
-        rows.withColumn(salt, F.pmod(F.hash(row_id), hands)),
-        partners.withColumn(salt, F.explode(F.sequence(F.lit(0), hands - 1))),
+        rows.withColumn(hand, F.pmod(F.hash(row_id), hands)),
+        partners.withColumn(hand, F.explode(F.sequence(F.lit(0), hands - 1))),
     )

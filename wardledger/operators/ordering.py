@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.functions.columns import ColumnOrName, named
-from wardledger.operators.joins import join_on, shuffle_partitions
+from wardledger.operators.joins import fits_in_broadcast, join_on, shuffle_partitions
 from wardledger.operators.ranking import keep_first
 from wardledger.sources.scratch import materialize
 
@@ -99,6 +99,25 @@ def sorted_slices(
     return SlicedOrder(placed.withColumn(SLICE, F.shiftright(_PLACE, bits)), groups, [_PLACE])
 
 
+def number_rows(
+    df: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], name: str
+) -> DataFrame:
+    """Number the rows of each group from 1, in one window only if they are measured to be few."""
+    if not fits_in_broadcast(df):
+        df = materialize(df, "unnumbered")
+    if fits_in_broadcast(df):
+        return df.withColumn(name, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+    numbered = sorted_slices(df, groups, order).running_totals(_rows=F.lit(1))
+    numbered = numbered.withColumn(name, F.col("_rows_so_far").cast("int"))
+    return numbered.drop("_rows_so_far", "_rows_total")
+
+
+def ranked(totals: DataFrame, metric: ColumnOrName, key: str, descending: bool = True) -> DataFrame:
+    """Sort a report by ``metric`` and add its ``position``; nulls come last, ties go by ``key``."""
+    first = F.desc_nulls_last(metric) if descending else F.asc_nulls_last(metric)
+    return number_rows(totals, [], [first, key], "position").orderBy("position")
+
+
 def random_slices(df: DataFrame, key: Column, ties: Sequence[str]) -> SlicedOrder:
     """Slice by the leading bits of a uniform 64-bit ``key``, which takes no extra pass."""
     bits = _slice_count(df).bit_length()

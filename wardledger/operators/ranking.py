@@ -1,4 +1,4 @@
-"""Leading rows per group, and positions in report tables."""
+"""Leading rows per group."""
 
 from __future__ import annotations
 
@@ -31,14 +31,3 @@ def keep_first(
 ) -> DataFrame:
     """One row per key: the first in ``order``. ``dropDuplicates`` would keep an arbitrary one."""
     return top_k(df, keys, order, 1, position="_place").drop("_place")
-
-
-def ranked(totals: DataFrame, metric: ColumnOrName, key: str, descending: bool = True) -> DataFrame:
-    """Sort a report by ``metric`` and add its ``position``; nulls come last and ties go by ``key``.
-
-    This is for tables already reduced to one row per code, such as payers or departments.
-    ``ordering.sorted_slices`` numbers tables that grow with the data.
-    """
-    first = F.desc_nulls_last(metric) if descending else F.asc_nulls_last(metric)
-    position = F.row_number().over(Window.orderBy(first, key))
-    return totals.withColumn("position", position).orderBy("position")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.columns import one_row_each
 from wardledger.functions.numbers import coerce_numeric, finite_number
 from wardledger.functions.text import count_label, millions_label, number_label, percent_label
-from wardledger.operators.ranking import ranked
+from wardledger.operators.ordering import ranked
 from wardledger.operators.reshape import stacked
 from wardledger.plans import exploratory, revenue
 

@@ -9,11 +9,17 @@ from pyspark.sql import DataFrame
 
 from wardledger import schemas
 from wardledger.functions.columns import all_known
-from wardledger.operators.joins import expand_join, fits_in_broadcast, flag_matching, lookup_join
+from wardledger.operators.joins import (
+    expand_join,
+    expand_join_with_leads,
+    fits_in_broadcast,
+    flag_matching,
+    lookup_join,
+)
 from wardledger.operators.moments import Spread, measure_spreads
 from wardledger.operators.quantiles import exact_medians, exact_quantile
 from wardledger.operators.ranking import keep_first
-from wardledger.plans.postings import current_postings
+from wardledger.plans.postings import current_postings, latest_first
 from wardledger.plans.repairs import (
     CleaningRules,
     plausible_measurements,
@@ -66,6 +72,11 @@ class PatientCleaning:
         first = keep_first(self.clean.where(all_known("patient_id")), ["patient_id"])
         return first.select("patient_id", *schemas.PATIENT_ATTRIBUTES.names)
 
+    def settled(self) -> PatientCleaning:
+        """Write the ``attributes`` to scratch now, for a job that joins them many times."""
+        self.attributes = materialize(self.attributes, "patient-attributes")
+        return self
+
 
 def prepare_submissions(claims: DataFrame, patients: DataFrame, rules: CleaningRules) -> DataFrame:
     """Repair each raw claim's stay and add the columns of ``patients``, which has one row per id.
@@ -105,10 +116,7 @@ class ClaimCleaning:
     @cached_property
     def first_submissions(self) -> DataFrame:
         """The first row of each claim id, orphans included, with raw amounts."""
-        with_attributes = any(map(self._is_carried, schemas.PATIENT_ATTRIBUTES.names))
-        patients = self.patients.attributes if with_attributes else self.patients.ids
-        first = first_submissions(self.raw, patients, self.rules)
-        return materialize(first.select(*filter(self._is_carried, first.columns)), "claims")
+        return materialize(self._deduplicated(), "claims")
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -135,6 +143,12 @@ class ClaimCleaning:
     def clean(self) -> DataFrame:
         return _select_present(self.enriched, ["row_seq", *schemas.CLEAN_CLAIM_FIELDS.names])
 
+    def _deduplicated(self) -> DataFrame:
+        with_attributes = any(map(self._is_carried, schemas.PATIENT_ATTRIBUTES.names))
+        patients = self.patients.attributes if with_attributes else self.patients.ids
+        first = first_submissions(self.raw, patients, self.rules)
+        return first.select(*filter(self._is_carried, first.columns))
+
     def _is_carried(self, column: str) -> bool:
         if self._columns is None or column in ("claim_id", "has_patient"):
             return True
@@ -142,6 +156,52 @@ class ClaimCleaning:
         return any(name in self._columns for name in related)
 
 
+class MasterCleaning(ClaimCleaning):
+    """Claim cleaning that joins billing while deduplication has the claims partitioned by id.
+
+    Claims and billing are then shuffled by claim id once each, and the clean claims, the clean
+    billing and the master table are all filters of one scratch table. ``columns`` also names the
+    billing columns to carry. ``dedupe_billing`` is as in ``build_master``.
+    """
+
+    def __init__(
+        self,
+        raw: DataFrame,
+        patients: PatientCleaning,
+        raw_billing: DataFrame,
+        columns: Collection[str] | None = None,
+        dedupe_billing: bool = False,
+    ):
+        super().__init__(raw, patients, columns)
+        self.raw_billing = raw_billing
+        self._dedupe_billing = dedupe_billing
+
+    @cached_property
+    def first_submissions(self) -> DataFrame:
+        return self._billed.where("is_lead")
+
+    @cached_property
+    def billing(self) -> DataFrame:
+        """The repaired billing rows of the clean claims."""
+        rows = self._billed.where("has_patient AND is_pair AND has_child")
+        return _select_present(rows, schemas.BILLING.names)
+
+    @cached_property
+    def master(self) -> DataFrame:
+        rows = self.kept if self._dedupe_billing else self._billed.where("has_patient AND is_pair")
+        if self._is_carried("charge_amount"):
+            rows = repair_amounts(rows, self.charge_cap)
+        return _select_present(rows, schemas.MASTER.names)
+
+    @cached_property
+    def _billed(self) -> DataFrame:
+        postings = repair_billing(self.raw_billing)
+        order = latest_first(postings) if self._dedupe_billing else ["claim_id"]
+        joined = expand_join_with_leads(self._deduplicated(), postings, "claim_id", order)
+        unwanted = [name for name in postings.columns if not self._is_carried(name)]
+        return materialize(joined.drop(*unwanted), "billed-claims")
+
+
 def clean_billing(billing: DataFrame, claims: DataFrame) -> DataFrame:
     """The repaired billing rows of ``claims``, which has one row per claim id. Repeats stay."""
     matching = lookup_join(billing, claims.select("claim_id"), ["claim_id"], "left_semi")
@@ -160,7 +220,7 @@ def build_master(claims: DataFrame, billing: DataFrame, dedupe_billing: bool = F
     A claim comes once per billing row, so reports count a claim with several postings that many
     times. ``dedupe_billing`` joins only each claim's current posting instead.
     """
-    postings = current_postings(billing) if dedupe_billing else billing
+    postings = current_postings(repair_billing(billing)) if dedupe_billing else billing
     return _select_present(join_billing(claims, postings), schemas.MASTER.names)
 
 

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.operators.ranking import keep_first
+from wardledger.schemas import require_columns
 
 # The latest posting wins; the other columns settle ties, so that row order never matters.
 PRECEDENCE = ("posted_at", "billing_status", "payment_delay_days", "write_off_amount")
 
 
+def latest_first(billing: DataFrame) -> list[Column]:
+    """The order by ``PRECEDENCE``, with null lowest."""
+    require_columns(["posted_at"], billing.columns, "billing")
+    return [F.desc_nulls_last(name) for name in PRECEDENCE if name in billing.columns]
+
+
 def current_postings(billing: DataFrame) -> DataFrame:
-    """One row per non-null claim id: the greatest by ``PRECEDENCE``, with null lowest."""
-    order = [F.desc_nulls_last(name) for name in PRECEDENCE if name in billing.columns]
-    return keep_first(billing.where(F.isnotnull("claim_id")), ["claim_id"], order)
+    """One row per non-null claim id: the first by ``latest_first``."""
+    return keep_first(billing.where(F.isnotnull("claim_id")), ["claim_id"], latest_first(billing))

@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.columns import all_known
 from wardledger.functions.dates import month_label
-from wardledger.functions.numbers import percent, round_half_even
-from wardledger.operators.ranking import ranked
-from wardledger.operators.timeseries import fill_months, growth_pct, rolling_mean
+from wardledger.functions.numbers import from_cents, percent, round_half_even, sum_or_zero
+from wardledger.operators.ordering import ranked
+from wardledger.operators.timeseries import (
+    fill_months,
+    growth_pct,
+    rolling_mean,
+    with_previous_year,
+)
 from wardledger.plans.totals import (
     ROW_COUNT,
     aggregates,
@@ -189,3 +194,30 @@ def leakage_subtotals(
         )
         .withColumn("leakage_pct", F.try_divide("total_gap", "total_charged") * 100)
     )
+
+
+def growth_drivers(master: DataFrame) -> DataFrame:
+    """Each payer's yearly change in collections, as the effects of volume, price and mix.
+
+    Volume is the change in rows at last year's mean payment. Price is the change in each
+    procedure's mean payment at this year's volume. Mix is the rest, so the three add up.
+    """
+    keys = ("payer_type", "cpt_code", "admission_year")
+    procedures = totals_by(master.where(all_known(*keys, "reimbursed_amt")), *keys)
+    measures = {"n": F.col(ROW_COUNT), "cents": F.col(units("reimbursed_amt"))}
+    both_years = with_previous_year(procedures, keys[:2], "admission_year", **measures)
+    price = F.col("cents") - F.col("n") * F.try_divide("cents_previous", "n_previous")
+    payers = both_years.groupBy("payer_type", "admission_year").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum("n_previous").alias("n_previous"),
+        from_cents(F.sum("cents")).alias("collected"),
+        from_cents(F.sum("cents_previous")).alias("collected_previous"),
+        from_cents(sum_or_zero(price)).alias("price_effect"),
+    )
+    volume = F.expr("(n_rows - n_previous) * collected_previous / n_previous")
+    return payers.where("n_rows > 0 AND n_previous > 0").select(
+        *payers.columns[:-1],
+        volume.alias("volume_effect"),
+        "price_effect",
+        (F.expr("collected - collected_previous - price_effect") - volume).alias("mix_effect"),
+    )

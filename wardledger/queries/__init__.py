@@ -3,4 +3,7 @@
 A query does all its own work from the raw tables, carrying only the columns it needs. To run many
 reports on the same data, publish the master table once with ``jobs.cleaning`` and pass it to the
 functions in ``plans``.
+
+A query's scratch tables stay until the application ends. In a long session, call the query and use
+its result inside ``with wardledger.sources.scratch.releasing_scratch():``.
 """

@@ -45,6 +45,6 @@ def report_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _totals_per(spark: SparkSession, data_dir: str, *keys: str) -> list[DataFrame]:
-    measures = ["readmit_30day", "claim_denied", "length_of_stay"]
+    measures = ["readmit_30day", "claim_denied", "length_of_stay", "payment_delay_days"]
     master = load_revenue(spark, data_dir, [*keys, *measures])
     return totals_by_each(master, *[[key] for key in keys])

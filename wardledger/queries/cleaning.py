@@ -8,7 +8,7 @@ from wardledger import schemas
 from wardledger.operators.outliers import peel_outliers
 from wardledger.plans import audit, cleaning, identity, profiling, reconciliation
 from wardledger.plans.repairs import CleaningRules
-from wardledger.queries.inputs import load_cleaning, load_master
+from wardledger.queries.inputs import load_cleaning, load_master, load_master_cleaning
 from wardledger.sources.tables import read_raw
 
 
@@ -35,8 +35,7 @@ def build_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_level_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master table with one row per claim, which carries the claim's current posting."""
-    claims = load_cleaning(spark, data_dir, schemas.MASTER.names).enriched
-    return cleaning.build_master(claims, read_raw(spark, data_dir, "billing"), dedupe_billing=True)
+    return load_master_cleaning(spark, data_dir, schemas.MASTER.names, dedupe_billing=True).master
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +47,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closing statistics of a cleaning run."""
     columns = ["admission_date", "readmit_30day", "claim_denied", *cleaning.AMOUNT_COLUMNS]
-    claims = load_cleaning(spark, data_dir, columns)
-    master = cleaning.build_master(claims.enriched, read_raw(spark, data_dir, "billing"))
-    return audit.cleaning_stats(claims, master)
+    claims = load_master_cleaning(spark, data_dir, columns)
+    return audit.cleaning_stats(claims, claims.master)
 
 
 def unlisted_repairs(spark: SparkSession, data_dir: str) -> DataFrame:

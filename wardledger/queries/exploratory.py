@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardledger.plans import exploratory, patient_history
+from wardledger.plans import exploratory, patient_history, stays
 from wardledger.queries.inputs import load_claims, load_cleaning, load_master, load_revenue
 
 _STAY = ("patient_id", "admission_date", "discharge_date")
@@ -66,3 +66,19 @@ def observed_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's stays and 30-day returns, chained into episodes."""
     return patient_history.care_episodes(load_claims(spark, data_dir, _STAY))
+
+
+def daily_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's admissions, discharges and overnight patients for every day."""
+    return stays.daily_census(load_cleaning(spark, data_dir, ["department", *_STAY]).kept)
+
+
+def overlapping_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claims that share a patient, a procedure and a day with another claim."""
+    return stays.overlapping_claims(load_claims(spark, data_dir, ["row_seq", "cpt_code", *_STAY]))
+
+
+def prior_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each admission with the patient's past year of hospital use, as it was known that day."""
+    columns = ["row_seq", "department", "length_of_stay", "received_at", *_STAY]
+    return stays.prior_utilisation(load_claims(spark, data_dir, columns))

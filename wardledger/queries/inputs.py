@@ -6,7 +6,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardledger.plans.cleaning import AMOUNT_COLUMNS, ClaimCleaning, PatientCleaning, build_master
+from wardledger.plans.cleaning import AMOUNT_COLUMNS, ClaimCleaning, MasterCleaning, PatientCleaning
 from wardledger.sources.tables import read_raw
 
 
@@ -14,8 +14,19 @@ def load_cleaning(
     spark: SparkSession, data_dir: str, columns: Collection[str] | None = None
 ) -> ClaimCleaning:
     """Claim cleaning that carries the claim id and ``columns``; by default all columns."""
-    patients = PatientCleaning(read_raw(spark, data_dir, "patients"))
-    return ClaimCleaning(read_raw(spark, data_dir, "claims"), patients, columns)
+    return ClaimCleaning(*_claims_and_patients(spark, data_dir, columns), columns)
+
+
+def load_master_cleaning(
+    spark: SparkSession,
+    data_dir: str,
+    columns: Collection[str] | None = None,
+    dedupe_billing: bool = False,
+) -> MasterCleaning:
+    """The same with billing joined."""
+    claims, patients = _claims_and_patients(spark, data_dir, columns)
+    billing = read_raw(spark, data_dir, "billing")
+    return MasterCleaning(claims, patients, billing, columns, dedupe_billing)
 
 
 def load_claims(spark: SparkSession, data_dir: str, columns: Collection[str]) -> DataFrame:
@@ -26,11 +37,17 @@ def load_claims(spark: SparkSession, data_dir: str, columns: Collection[str]) ->
 def load_master(
     spark: SparkSession, data_dir: str, columns: Collection[str] | None = None
 ) -> DataFrame:
-    """The master table with the claim id, billing and ``columns``; by default all columns."""
-    claims = load_cleaning(spark, data_dir, columns).enriched
-    return build_master(claims, read_raw(spark, data_dir, "billing"))
+    """The master table with the claim id and ``columns``; by default all columns."""
+    return load_master_cleaning(spark, data_dir, columns).master
 
 
 def load_revenue(spark: SparkSession, data_dir: str, columns: Collection[str]) -> DataFrame:
-    """The master table with the claim id, billing, the capped amounts and ``columns``."""
+    """The master table with the claim id, the capped amounts and ``columns``."""
     return load_master(spark, data_dir, [*AMOUNT_COLUMNS, *columns])
+
+
+def _claims_and_patients(
+    spark: SparkSession, data_dir: str, columns: Collection[str] | None
+) -> tuple[DataFrame, PatientCleaning]:
+    claims = read_raw(spark, data_dir, "claims", needs=columns or ())
+    return claims, PatientCleaning(read_raw(spark, data_dir, "patients"))

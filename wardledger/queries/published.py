@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardledger.concurrency import map_concurrently
 from wardledger.jobs import dashboard
 from wardledger.jobs.cleaning import MASTER_TABLE
+from wardledger.jobs.closing import YearEndBooks
 from wardledger.jobs.exploratory import EXPLORATORY_REPORT, run_exploratory_report
 from wardledger.jobs.feed_ingest import read_ingested_lines, run_feed_ingest
 from wardledger.jobs.modelling import MODEL_REPORT, run_model_report
@@ -60,6 +61,13 @@ def claim_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_ingested_lines(spark, out_dir)
 
 
+def year_end_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every claim that a year-end close added, removed or restated."""
+    books = YearEndBooks(spark, new_folder(spark, "closes"))
+    books.close_years(data_dir)
+    return books.changes()
+
+
 def _saved_master(spark: SparkSession, data_dir: str) -> str:
     return write_table(build_master(spark, data_dir), new_folder(spark, "tables"), MASTER_TABLE)
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardledger.jobs.backtest import run_backtest
 from wardledger.jobs.scoring import score_unlabelled, train_and_save
-from wardledger.models import classifiers, features, selection
+from wardledger.models import classifiers, drift, features, selection
 from wardledger.models.examples import FOLDS, prepare_examples
 from wardledger.models.features import MODEL_COLUMNS, OUTCOME
 from wardledger.operators import moments, sampling
@@ -71,7 +72,7 @@ def cross_validate_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 features that each of the three models relies on most."""
     examples = prepare_examples(load_master(spark, data_dir, MODEL_COLUMNS), split=True)
-    return selection.leading_features(spark, selection.fit_all(examples.train))
+    return selection.leading_features(selection.fit_all(examples.train))
 
 
 def score_unlabelled_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +83,17 @@ def score_unlabelled_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_unlabelled(master, model_dir, new_folder(spark, "scores"))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each input of the models shifts from one year to the next."""
+    return drift.feature_drift(load_master(spark, data_dir, ["admission_year", *MODEL_COLUMNS]))
+
+
+def readmission_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's admissions, scored by a model fitted on what was known when the year began."""
+    columns = ["row_seq", "admission_year", "discharge_date", *MODEL_COLUMNS]
+    return run_backtest(load_claims(spark, data_dir, columns), new_folder(spark, "backtest"))
+
+
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     claims = read_raw(spark, data_dir, "claims").where(F.isnotnull(OUTCOME))
     return claims.select("row_seq", F.col(OUTCOME).alias("label"))

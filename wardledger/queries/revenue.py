@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.plans import pricing, receivables, revenue
 from wardledger.queries.inputs import load_claims, load_master, load_revenue
+from wardledger.schemas import BILLING_FIELDS
 from wardledger.sources.tables import read_raw
 
 
 def payer_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payers ranked by the revenue they leave unpaid."""
-    return revenue.payer_leakage(load_revenue(spark, data_dir, ["payer_type", "claim_denied"]))
+    master = load_revenue(spark, data_dir, ["payer_type", "claim_denied", "payment_delay_days"])
+    return revenue.payer_leakage(master)
 
 
 def revenue_by_dept(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +57,8 @@ def quarterly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline revenue figures."""
-    return revenue.revenue_kpis(load_revenue(spark, data_dir, ["claim_denied"]))
+    columns = ["claim_denied", "payment_delay_days", "write_off_amount"]
+    return revenue.revenue_kpis(load_revenue(spark, data_dir, columns))
 
 
 def leakage_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +67,12 @@ def leakage_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.leakage_subtotals(load_revenue(spark, data_dir, columns))
 
 
+def revenue_growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payer's yearly change in collections, split into volume, price and procedure mix."""
+    master = load_revenue(spark, data_dir, ["payer_type", "cpt_code", "admission_year"])
+    return revenue.growth_drivers(master)
+
+
 def expected_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw claim's contract price against what was paid."""
     return pricing.expected_payment(read_raw(spark, data_dir, "claims"), *_prices(spark, data_dir))
@@ -89,13 +98,15 @@ def top_denied_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payer_payment_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payer's billing outcomes, write-offs and payment delays."""
-    return receivables.payer_payment_behaviour(load_master(spark, data_dir, ["payer_type"]))
+    master = load_master(spark, data_dir, ["payer_type", *BILLING_FIELDS.names])
+    return receivables.payer_payment_behaviour(master)
 
 
 def receivables_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims that are still unbilled, open or in appeal, by payer and age."""
     claims = load_claims(spark, data_dir, ["payer_type", "admission_date", "discharge_date"])
-    return receivables.receivables_ageing(claims, read_raw(spark, data_dir, "billing"))
+    billing = read_raw(spark, data_dir, "billing", needs=["posted_at"])
+    return receivables.receivables_ageing(claims, billing)
 
 
 def late_claim_development(spark: SparkSession, data_dir: str) -> DataFrame:

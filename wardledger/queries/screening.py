@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardledger.jobs.calibration import run_calibration
 from wardledger.models import evaluation
+from wardledger.sources.scratch import new_folder
 from wardledger.sources.tables import read_raw
 
 
@@ -43,6 +45,12 @@ def risk_decile_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.decile_gains(_scored(spark, data_dir), "tool", "risk", "screening_id")
 
 
+def score_calibration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every screening with the real chance of readmission that its tool's score stands for."""
+    screenings, claims = (read_raw(spark, data_dir, name) for name in ("screenings", "claims"))
+    return run_calibration(screenings, claims, new_folder(spark, "calibration"))
+
+
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     screenings, claims = (read_raw(spark, data_dir, name) for name in ("screenings", "claims"))
     return evaluation.labelled_screenings(screenings, claims)

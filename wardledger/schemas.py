@@ -28,6 +28,7 @@ TIMESTAMP = TimestampNTZType()
 # Columns that say when and where a row arrived rather than what it holds. Plain exports lack them.
 ARRIVAL_TIMES = ("received_at", "posted_at")
 BOOKKEEPING = ("row_seq", *ARRIVAL_TIMES)
+DATES_AS_TEXT = ("registration_date", "admission_date", "discharge_date")
 
 
 def schema(*parts: Iterable[StructField], **columns: DataType) -> StructType:
@@ -42,6 +43,11 @@ def require_columns(needed: Iterable[str], present: Collection[str], source: str
         raise ValueError(f"{source} lacks the columns {', '.join(missing)}")
 
 
+def without_absent_times(declared: StructType, present: Collection[str]) -> StructType:
+    """An arrival time that a table lacks must not read as null, which would mean "never"."""
+    return StructType([f for f in declared if f.name in present or f.name not in ARRIVAL_TIMES])
+
+
 ROW_ORDER = schema(row_seq=BIGINT)
 
 PATIENTS = schema(

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,10 @@ BATCH = "_batch"
 
 _ROWS, _RETRACTED = "rows", "retracted"
 
+# Parquet skips whole pages, and a predicate should stay small enough to plan.
+ROWS_PER_PAGE = 2_000
+MAX_LISTED_KEYS = 500
+
 Merge = Callable[[DataFrame], DataFrame]
 
 
@@ -47,6 +51,33 @@ def newest_per(keys: Sequence[str]) -> Merge:
     return lambda rows: keep_first(rows, keys, [F.desc(BATCH)])
 
 
+def first_and_count(key: str, count: str) -> Merge:
+    """Merge by keeping each key's row with the lowest ``row_seq``, and summing ``count``."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        own = [name for name in rows.columns if name not in (key, count)]
+        firsts = [F.min_by(name, "row_seq").alias(name) for name in own]
+        return rows.groupBy(key).agg(*firsts, F.sum(count).alias(count))
+
+    return merge
+
+
+def near_keys(keys: DataFrame, column: str) -> Column:
+    """A filter that passes at least the rows with these keys, and that Parquet can skip pages by.
+
+    A few keys are listed one by one. Of more, it is the span from the least to the greatest.
+    """
+    key, values = F.col(column), keys.select(column).where(F.isnotnull(column))
+    listed = values.distinct().limit(MAX_LISTED_KEYS + 1).collect()
+    if len(listed) > MAX_LISTED_KEYS:
+        return key.isNull() | key.between(*values.agg(F.min(key), F.max(key)).first())
+    # Parquet skips pages for each equality, but treats an IN list as one span.
+    tests = [key.isNull(), *(key == value for (value,) in listed)]
+    while len(tests) > 1:
+        tests = [*tests[2:], tests[0] | tests[1]]
+    return tests[0]
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """A table in a journalled folder. By default its batches are only appended.
@@ -54,7 +85,8 @@ class BatchTable:
     With ``merge``, a read reduces the rows of all batches by that function, which must give the
     same result when applied to its own output and further rows. With ``retract_by``, every batch
     also names the values of that column whose earlier rows no longer count. A ``compact_every`` of
-    1 rewrites the whole table with each batch, which suits small totals.
+    1 rewrites the whole table with each batch, which suits small totals. ``sort_by`` stores rows
+    in the order of a key, so that ``near_keys`` reads only the pages that hold the wanted ones.
     """
 
     name: str
@@ -63,6 +95,7 @@ class BatchTable:
     retract_by: str | None = None
     compact_every: int = 16
     partition_by: tuple[str, ...] = ()
+    sort_by: str | None = None
 
     def read(self, spark: SparkSession, folder: str, through: int | None = None) -> DataFrame:
         """The table as it stood after batch ``through``; by default the last recorded one."""
@@ -127,12 +160,14 @@ class BatchTable:
         return spark.read.schema(self._schema_of(kind)).parquet(path)
 
     def _save(self, rows: DataFrame, folder: str, kind: str, span: range) -> DataFrame:
-        write_table(
-            rows.select(*self._schema_of(kind).names),
-            child(folder, self.name),
-            _part_name(kind, span),
-            partition_by=self.partition_by if kind == _ROWS else (),
-        )
+        rows = rows.select(*self._schema_of(kind).names)
+        partition_by, options = self.partition_by if kind == _ROWS else (), {}
+        if self.sort_by and kind == _ROWS:
+            # The hash spreads the rows of a hot key over several tasks.
+            rows = rows.orderBy(*partition_by, self.sort_by, F.xxhash64(*rows.columns))
+            options = {"parquet.page.row.count.limit": ROWS_PER_PAGE}
+        name = _part_name(kind, span)
+        write_table(rows, child(folder, self.name), name, "parquet", partition_by, options)
         return self._scan(rows.sparkSession, folder, kind, span)
 
     def _schema_of(self, kind: str) -> StructType:

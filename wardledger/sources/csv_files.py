@@ -7,6 +7,7 @@ declared type, fails the read rather than turning into null.
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,6 +39,20 @@ WRITE_OPTIONS = {
 ROWS_PER_SPLIT = 2**33
 
 
+@dataclass(frozen=True)
+class CsvOptions:
+    """How to read raw files.
+
+    Large files are first searched for line breaks inside values, and split between tasks if there
+    are none. Switching ``multiline`` off promises that, and saves the search. ``first_row_seq`` is
+    where the numbering of files without ``row_seq`` starts.
+    """
+
+    null_words: tuple[str, ...] = NULL_WORDS
+    multiline: bool = True
+    first_row_seq: int = 1
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a clean file or folder, in which only an empty field is null."""
     # Whole numbers are often exported as 12.0, which only a double parses.
@@ -46,21 +61,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_raw_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    null_words: Collection[str] = NULL_WORDS,
-    multiline: bool = True,
+    spark: SparkSession, path: str, schema: StructType, options: CsvOptions = CsvOptions()
 ) -> DataFrame:
     """Parse a raw file or folder once, into a scratch table that later passes can read cheaply.
 
     If the schema has ``row_seq`` and the files do not, it follows the order of the file names and
-    of the lines in each file.
-
-    A file whose values may hold line breaks cannot be split between tasks. Pass ``multiline=False``
-    for very large files that are known to have none.
+    of the lines in each file. Arrival times that the files lack are left out.
     """
-    text = _scan(spark, path, dict.fromkeys(schema.names, schemas.TEXT), multiline)
+    text = _scan(spark, path, dict.fromkeys(schema.names, schemas.TEXT), options.multiline)
+    schema, null_words = schemas.without_absent_times(schema, text.columns), options.null_words
     if ORDER_COLUMN in text.columns or ORDER_COLUMN not in schema.names:
         return materialize(conform(_parsed(text, schema, null_words), schema), "parsed-csv")
 
@@ -73,11 +82,12 @@ def read_raw_csv(
     split_number = F.row_number().over(Window.orderBy("_file", "_block")).cast("long") - 1
     splits = rows.select("_file", "_block").distinct().withColumn("_split", split_number)
     placed = lookup_join(rows, materialize(splits, "csv-splits"), ["_file", "_block"])
-    order = F.col("_split") * ROWS_PER_SPLIT + F.col("_place") + 1
+    order = F.col("_split") * ROWS_PER_SPLIT + F.col("_place") + options.first_row_seq
     return conform(placed.withColumn(ORDER_COLUMN, order), schema)
 
 
 def _scan(spark: SparkSession, path: str, types: dict[str, DataType], multiline: bool) -> DataFrame:
+    multiline = multiline and not _worth_splitting(spark, path)
     options = {**DIALECT, "multiLine": multiline, "mode": "FAILFAST", "enforceSchema": False}
     header = spark.read.options(**options).csv(path).columns
     schemas.require_columns(types, [*header, *schemas.BOOKKEEPING], path)
@@ -85,6 +95,18 @@ def _scan(spark: SparkSession, path: str, types: dict[str, DataType], multiline:
     return spark.read.options(**options).schema(in_file_order).csv(path)
 
 
+def _worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether splitting the files would give more tasks, and cut through no value.
+
+    A value with a line break leaves a line with an odd number of quotes.
+    """
+    lines = spark.read.text(path)
+    if lines.rdd.getNumPartitions() <= len(lines.inputFiles()):
+        return False
+    quoted = lines.where(F.col("value").contains('"'))
+    return quoted.where(F.regexp_count("value", F.lit('"')) % 2 == 1).count() == 0
+
+
 def _parsed(text: DataFrame, schema: StructType, null_words: Collection[str]) -> DataFrame:
     """Convert the text columns, all those of one type in one array.
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -40,3 +42,22 @@ class Journal:
 
     def _entry(self, number: int) -> SharedPath:
         return SharedPath(self.spark, child(self.folder, "_journal", f"{number:08d}.json"))
+
+
+class NotPublishedError(FileNotFoundError):
+    """An output was never written, or its writer did not finish."""
+
+
+@contextmanager
+def publishing(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Mark ``folder`` as incomplete while its tables are replaced, and as complete afterwards."""
+    journal = Journal(spark, folder)
+    journal.append(complete=False)
+    yield
+    journal.append(complete=True)
+
+
+def require_published(spark: SparkSession, folder: str, if_journalled: bool = False) -> None:
+    """Fail unless ``publishing`` finished in ``folder``; or, ``if_journalled``, never began."""
+    if not Journal(spark, folder).latest().get("complete", if_journalled):
+        raise NotPublishedError(f"{folder} is missing or only partly written")

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +12,7 @@ from pyspark.sql.types import NumericType, StructType
 from wardledger.concurrency import map_concurrently
 from wardledger.operators.reshape import conform, union_all
 from wardledger.sources.folders import child
-from wardledger.sources.journal import Journal
+from wardledger.sources.journal import publishing, require_published
 from wardledger.sources.tables import write_table
 
 Tables = Mapping[str, DataFrame]
@@ -24,24 +23,6 @@ def ignore_progress(output: str) -> None:
     """The default ``Progress`` listener; a listener is told the name of each finished output."""
 
 
-class NotPublishedError(FileNotFoundError):
-    """An output was never written, or its writer did not finish."""
-
-
-@contextmanager
-def publishing(spark: SparkSession, folder: str) -> Iterator[None]:
-    """Mark ``folder`` as incomplete while its tables are replaced, and as complete afterwards."""
-    journal = Journal(spark, folder)
-    journal.append(complete=False)
-    yield
-    journal.append(complete=True)
-
-
-def require_published(spark: SparkSession, folder: str) -> None:
-    if not Journal(spark, folder).latest().get("complete"):
-        raise NotPublishedError(f"{folder} is missing or only partly written")
-
-
 def captioned_lines(figures: Mapping[str, Column]) -> Column:
     """One text with a ``caption: label`` line per figure."""
     width = max(map(len, figures)) + 2

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 
 from wardledger import schemas
 from wardledger.operators.reshape import empty_table
-from wardledger.sources.csv_files import WRITE_OPTIONS, read_csv, read_raw_csv
+from wardledger.sources.csv_files import WRITE_OPTIONS, CsvOptions, read_csv, read_raw_csv
 from wardledger.sources.folders import SharedPath, child
+from wardledger.sources.journal import NotPublishedError, require_published
 
 FORMAT_OPTIONS = {
     "parquet": {"partitionOverwriteMode": "static"},
@@ -27,29 +28,48 @@ CsvReader = Callable[[SparkSession, str, StructType], DataFrame]
 def read_table(
     spark: SparkSession, path: str, schema: StructType, csv_reader: CsvReader = read_csv
 ) -> DataFrame:
-    """Read a Parquet or CSV file, or a folder of such files, that has the declared columns."""
+    """Read a Parquet or CSV file, or a folder of such files, that has the declared columns.
+
+    A table that ``write_table`` began and did not finish is refused.
+    """
     sample = SharedPath(spark, path).first_data_file()
+    if not SharedPath(spark, child(path, "_SUCCESS")).exists():
+        if sample is None or _written_note(spark, *_folder_and_name(path)).exists():
+            raise NotPublishedError(f"there is no finished table in {path}")
     if sample is None:
-        if not SharedPath(spark, child(path, "_SUCCESS")).exists():
-            raise FileNotFoundError(f"there are no finished data files in {path}")
         return empty_table(spark, schema)
     if not (str(path).endswith(".parquet") or sample.location.endswith(".parquet")):
         return csv_reader(spark, path, schema)
     # Spark would read a missing column as nulls, and it moves partition columns to the end.
-    schemas.require_columns(schema.names, [*sample.parquet_columns(), *schemas.ARRIVAL_TIMES], path)
+    stored = sample.parquet_columns()
+    schema = schemas.without_absent_times(schema, stored)
+    schemas.require_columns(schema.names, stored, path)
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
 def read_master(spark: SparkSession, path: str) -> DataFrame:
+    """A saved master table; not while, or after, the job that publishes it fails to finish."""
+    require_published(spark, _folder_and_name(path)[0], if_journalled=True)
     return read_table(spark, path, schemas.MASTER)
 
 
-def read_raw(spark: SparkSession, folder: str, name: str, multiline: bool = True) -> DataFrame:
-    """Read the raw table kept in ``folder`` as ``<name>.parquet``, ``<name>.csv`` or ``<name>``."""
-    csv_reader = partial(read_raw_csv, multiline=multiline)
+def read_raw(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    csv: CsvOptions = CsvOptions(),
+    needs: Collection[str] = (),
+) -> DataFrame:
+    """Read the raw table kept in ``folder`` as ``<name>.parquet``, ``<name>.csv`` or ``<name>``.
+
+    It may lack its arrival time, unless that is among the columns that the caller ``needs``.
+    """
+    declared = schemas.RAW_TABLES[name]
     for path in (child(folder, name + suffix) for suffix in (".parquet", ".csv", "")):
         if SharedPath(spark, path).exists():
-            return _nan_as_null(read_table(spark, path, schemas.RAW_TABLES[name], csv_reader))
+            table = read_table(spark, path, declared, partial(read_raw_csv, options=csv))
+            schemas.require_columns([n for n in declared.names if n in needs], table.columns, path)
+            return _nan_as_null(table)
     raise FileNotFoundError(f"there is no {name} table in {folder}")
 
 
@@ -59,6 +79,7 @@ def write_table(
     name: str,
     file_format: str = "parquet",
     partition_by: Sequence[str] = (),
+    options: Mapping[str, object] | None = None,
 ) -> str:
     """Save ``df`` as the table ``name`` in ``folder``, and return its path.
 
@@ -66,16 +87,25 @@ def write_table(
     ``<folder>/_written``. A mistyped folder therefore cannot destroy someone else's data.
     """
     spark, path = df.sparkSession, child(folder, name)
-    note = SharedPath(spark, child(folder, "_written", name))
+    note = _written_note(spark, folder, name)
     if not note.exists():
         if SharedPath(spark, path).exists():
             raise FileExistsError(f"{path} was not written by wardledger and is left as it is")
         note.create_text("")
-    writer = df.write.options(**FORMAT_OPTIONS[file_format]).partitionBy(*partition_by)
-    writer.save(path, file_format, mode="overwrite")
+    writer = df.write.options(**FORMAT_OPTIONS[file_format], **(options or {}))
+    writer.partitionBy(*partition_by).save(path, file_format, mode="overwrite")
     return path
 
 
+def _written_note(spark: SparkSession, folder: str, name: str) -> SharedPath:
+    return SharedPath(spark, child(folder, "_written", name))
+
+
+def _folder_and_name(path: str) -> tuple[str, str]:
+    folder, slash, name = str(path).rstrip("/").rpartition("/")
+    return folder if slash else ".", name
+
+
 def _nan_as_null(df: DataFrame) -> DataFrame:
     """Some tools store a missing number as NaN, which Spark would treat as the greatest value."""
     doubles = [name for name, kind in df.dtypes if kind == "double"]

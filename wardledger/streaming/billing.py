@@ -13,7 +13,7 @@ from wardledger.plans.postings import current_postings
 from wardledger.schemas import BIGINT, BOOLEAN, TEXT, TIMESTAMP, schema
 from wardledger.sources.batch_store import BatchTable
 from wardledger.sources.journal import Journal
-from wardledger.streaming.runner import start_stream
+from wardledger.streaming.runner import start_stream, timed
 
 # A posting is timely from this many days before its claim arrived to this many days after.
 DAYS_BEFORE, DAYS_AFTER = 14, 90
@@ -36,7 +36,7 @@ def start_billing_upsert(
     def apply_batch(batch: DataFrame, number: int) -> None:
         CURRENT_POSTINGS.write(current_postings(batch), out_dir, number)
 
-    return start_stream(billing, out_dir, apply_batch, interval)
+    return start_stream(timed(billing), out_dir, apply_batch, interval)
 
 
 def read_current_postings(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -51,6 +51,7 @@ def start_billing_match(
     A watermarked outer join would drop late rows and hold back the newest unmatched claims. Here
     each batch is joined with the stored rows of the other side that lie near it in time.
     """
+    claims, billing = timed(claims), timed(billing)
     sides = {
         "claim": claims.select(*_CLAIM.names),
         "posting": billing.where(F.isnotnull("claim_id")).select("claim_id", *_POSTING.names),
@@ -71,7 +72,10 @@ def start_billing_match(
         stored_claims = SEEN_CLAIMS.read(spark, out_dir, number - 1).where(
             F.col("received_at").between(_shift(first, -DAYS_AFTER), _shift(last, DAYS_BEFORE))
         )
-        pairs = {False: _pairs(new_claims, postings), True: _pairs(stored_claims, new_postings)}
+        pairs = {
+            False: timely_pairs(new_claims, postings),
+            True: timely_pairs(stored_claims, new_postings),
+        }
         matched = MATCHED.write(stacked(pairs, "claim_was_stored"), out_dir, number)
         UNMATCHED.write(find_orphans(new_claims, matched, "row_seq"), out_dir, number)
 
@@ -87,10 +91,21 @@ def read_billing_matches(spark: SparkSession, out_dir: str) -> DataFrame:
     return matched.drop("claim_was_stored").unionByName(unbilled, allowMissingColumns=True)
 
 
-def _pairs(claims: DataFrame, postings: DataFrame) -> DataFrame:
-    arrival = F.col("received_at")
-    timely = F.col("posted_at").between(_shift(arrival, -DAYS_BEFORE), _shift(arrival, DAYS_AFTER))
-    return salted_join(claims, postings, "claim_id", "row_seq", "posting_no").where(timely)
+def timely_pairs(claims: DataFrame, postings: DataFrame) -> DataFrame:
+    """Join on the claim id and a period of time, so that rows far apart are never compared.
+
+    A period is as long as a claim's window, which therefore touches at most two.
+    """
+
+    def period(moment: Column) -> Column:
+        return F.floor(F.unix_date(moment.cast("date")) / (DAYS_BEFORE + DAYS_AFTER))
+
+    arrival, posted = F.col("received_at"), F.col("posted_at")
+    opens, closes = _shift(arrival, -DAYS_BEFORE), _shift(arrival, DAYS_AFTER)
+    probes = claims.withColumn("period", F.explode(F.sequence(period(opens), period(closes))))
+    postings = postings.withColumn("period", period(posted))
+    pairs = salted_join(probes, postings, ["claim_id", "period"], "row_seq", "posting_no")
+    return pairs.where(posted.between(opens, closes)).drop("period")
 
 
 def _shift(moment: Column, days: int) -> Column:

@@ -9,25 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from wardledger import schemas
 from wardledger.operators.joins import flag_matching
 from wardledger.plans.cleaning import PatientCleaning
-from wardledger.sources.batch_store import BatchTable
+from wardledger.sources.batch_store import BatchTable, first_and_count
 from wardledger.sources.scratch import materialize
 from wardledger.streaming.runner import start_stream
 
 ACCEPTED, ORPHAN = "accepted", "orphan"
 
-
-def _first_submissions(rows: DataFrame) -> DataFrame:
-    own = [name for name in rows.columns if name not in ("claim_id", "n_submissions")]
-    return rows.groupBy("claim_id").agg(
-        *[F.min_by(name, "row_seq").alias(name) for name in own],
-        F.sum("n_submissions").alias("n_submissions"),
-    )
-
-
 SUBMISSIONS = BatchTable(
     "first_submissions",
     schemas.schema(schemas.CLAIMS, status=schemas.TEXT, n_submissions=schemas.BIGINT),
-    _first_submissions,
+    first_and_count("claim_id", "n_submissions"),
     partition_by=("status",),
 )
 

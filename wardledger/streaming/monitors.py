@@ -12,7 +12,7 @@ from wardledger.operators.joins import flag_matching
 from wardledger.schemas import BIGINT, DATE, DOUBLE, TEXT, schema
 from wardledger.sources.batch_store import BatchTable, add_up, newest_per
 from wardledger.sources.scratch import materialize
-from wardledger.streaming.runner import start_stream
+from wardledger.streaming.runner import start_stream, timed
 
 DAILY_FAULTS = BatchTable(
     "daily_faults",
@@ -45,7 +45,7 @@ def start_quality_monitor(
     """Count each day's incoming rows and their faults; a row can have several."""
     registered = materialize(patients.select("patient_id").distinct(), "patient-ids")
     stay = F.datediff(parse_day("discharge_date"), parse_day("admission_date"))
-    checked = claims.select(
+    checked = timed(claims).select(
         F.col("received_at").cast("date").alias("received_day"),
         "patient_id",
         stay.alias("stay"),
@@ -81,7 +81,8 @@ def start_denial_monitor(
     """
     window = F.window("received_at", f"{7 * weeks} days", "7 days", _FIRST_MONDAY)
     rates = (
-        claims.where(all_known("payer_type", "claim_denied"))
+        timed(claims)
+        .where(all_known("payer_type", "claim_denied"))
         .groupBy(window, "payer_type")
         .agg(F.count("*").alias("n_claims"), F.sum("claim_denied").alias("n_denied"))
         .withColumn("window_start", F.col("window.start").cast("date"))

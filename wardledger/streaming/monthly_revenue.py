@@ -13,7 +13,7 @@ from wardledger.operators.duplicates import first_row_changes
 from wardledger.operators.joins import keep_matching
 from wardledger.operators.ranking import keep_first
 from wardledger.schemas import BIGINT, TEXT, schema
-from wardledger.sources.batch_store import BatchTable, add_up
+from wardledger.sources.batch_store import BatchTable, add_up, near_keys
 from wardledger.streaming.runner import start_stream
 
 _GROUP = schema(month=TEXT, payer_type=TEXT)
@@ -23,6 +23,7 @@ CONTRIBUTIONS = BatchTable(
     "contributions",
     schema(_GROUP, _CENTS, claim_id=TEXT, row_seq=BIGINT),
     lambda rows: keep_first(rows, ["claim_id"]),
+    sort_by="claim_id",
 )
 TOTALS = BatchTable(
     "monthly_totals", schema(_GROUP, _CENTS, n_claims=BIGINT), add_up(_GROUP.names), compact_every=1
@@ -45,7 +46,8 @@ def start_monthly_revenue(
     def apply_batch(batch: DataFrame, number: int) -> None:
         arrivals = CONTRIBUTIONS.write(CONTRIBUTIONS.merged(batch), out_dir, number)
         stored = CONTRIBUTIONS.unmerged(batch.sparkSession, out_dir, number - 1)
-        rivals = keep_matching(stored, arrivals, "claim_id", null_safe=True)
+        nearby = stored.where(near_keys(arrivals, "claim_id"))
+        rivals = keep_matching(nearby, arrivals, "claim_id", null_safe=True)
         changes = (
             first_row_changes(rivals, arrivals, "claim_id")
             .where(all_known(*_GROUP.names))

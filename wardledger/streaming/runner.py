@@ -9,24 +9,44 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardledger import schemas
+from wardledger.functions.dates import parse_day
 from wardledger.sources.folders import child
 from wardledger.sources.journal import Journal
+from wardledger.sources.scratch import releasing_scratch
 
 # Spark would otherwise pass over a file that is a week older than the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
 
 
 def read_inbox(
-    spark: SparkSession, inbox_dir: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    inbox_dir: str,
+    table: str,
+    files_per_batch: int | None = None,
+    date_pattern: str | None = None,
 ) -> DataFrame:
-    """The Parquet files that arrive in ``<inbox_dir>/<table>``, in that raw table's schema."""
+    """The Parquet files that arrive in ``<inbox_dir>/<table>``, in that raw table's schema.
+
+    Dates in a ``date_pattern`` are rewritten as ``yyyy-MM-dd``, or as null if they do not fit it.
+    """
     reader = spark.readStream.schema(schemas.RAW_TABLES[table]).option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(child(inbox_dir, table))
+    rows = reader.parquet(child(inbox_dir, table))
+    dates = [name for name in schemas.DATES_AS_TEXT if date_pattern and name in rows.columns]
+    return rows.withColumns({name: parse_day(name, date_pattern).cast("string") for name in dates})
+
+
+def timed(rows: DataFrame) -> DataFrame:
+    """Fail on a row without its arrival time, which is how a file that lacks the column reads."""
+    times = [name for name in schemas.ARRIVAL_TIMES if name in rows.columns]
+    return rows.withColumns(
+        {name: F.coalesce(name, F.raise_error(f"a row lacks its {name}")) for name in times}
+    )
 
 
 def start_stream(
@@ -46,7 +66,8 @@ def start_stream(
         journal = Journal(batch.sparkSession, out_dir)
         recorded = journal.count()
         if number == recorded:
-            apply_batch(batch, number)
+            with releasing_scratch():
+                apply_batch(batch, number)
             journal.append(batch=number)
         elif number == recorded - 1:
             # A stateful query has to evaluate even a replayed batch, to rebuild its state.
