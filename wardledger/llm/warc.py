@@ -7,6 +7,7 @@ payloads go straight from file to file unless the revisits are too many to broad
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from typing import BinaryIO
