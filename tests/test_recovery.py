@@ -13,15 +13,16 @@ from wardledger.queries import cleaning, faults, screening
 def losing_shuffle_output(spark, every_seconds=0.05, failures=3):
     """Drop all finished shuffle output again and again, until some stages have failed for it."""
     context, done = spark.sparkContext._jsc.sc(), Event()
+    executor = spark.conf.get("spark.executor.id")
 
     def failed_tasks():
-        return context.statusStore().executorSummary("driver").failedTasks()
+        return context.statusStore().executorSummary(executor).failedTasks()
 
     def lose_output():
         for _ in range(failures):
             before = failed_tasks()
             while failed_tasks() == before and not done.wait(every_seconds):
-                context.env().mapOutputTracker().removeOutputsOnExecutor("driver")
+                context.env().mapOutputTracker().removeOutputsOnExecutor(executor)
             done.wait(20 * every_seconds)
 
     thread = Thread(target=lose_output)
