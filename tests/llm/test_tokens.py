@@ -16,7 +16,7 @@ from wardledger.sources.scratch import materialize
 EDITS = "doc_id long, edits array<struct<start: int, end: int, replacement: string>>"
 
 
-def test_counts_stay_exact_through_rounds_of_random_edits(spark):
+def test_counts_stay_exact_through_several_batches_of_random_edits(spark):
     chance = random.Random(0)
     signs = ["a", "the", " ", " ", "  ", "\n", "'s", "'", "1", "é", "😀", ".", " "]
     texts = {n: "".join(chance.choices(signs, k=3 * n)) for n in range(300)}
