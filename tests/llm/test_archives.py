@@ -97,6 +97,13 @@ def test_damage_stops_a_conversion_unless_it_is_accepted(spark, tmp_path):
     assert rows(warc.read_warc(spark, str(target)), "record_type") == [("response",), ("warcinfo",)]
 
 
+def test_broken_gzip_is_damage_too(spark, tmp_path):
+    (tmp_path / "cut.arc.gz").write_bytes(gzip.compress(VERSION_1)[:-4])
+    (tmp_path / "garbled.arc.gz").write_bytes(gzip.compress(VERSION_1) + b"not gzip")
+    found = arc.read_arc(spark, str(tmp_path)).selectExpr("place", "error IS NOT NULL AS damaged")
+    assert rows(found) == sorted([(0, False), (1, False), (2, True)] * 2)
+
+
 @pytest.mark.parametrize(
     "payloads", [[None, b"", TRICKY, TRICKY, TRICKY, b"x" * (17 << 20)], []], ids=["odd", "empty"]
 )
