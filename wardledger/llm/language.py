@@ -31,6 +31,7 @@ LEARNING_RATE = 0.5
 PASSAGE = r"(?s)\S.{0,119}(?!\S)|\S{120}"
 CALIBRATE_EVERY = 5
 _NO_SUBWORD = 0
+_PARTS = 50
 
 
 @dataclass(frozen=True)
@@ -105,7 +106,10 @@ def fit_language_model(
     """
     usable = F.isnotnull("doc_id") & F.isnotnull("lang")
     labelled = docs.select("doc_id", "lang", "text").where(usable)
-    chosen = top_k(labelled.drop("text").distinct(), ["lang"], [draw("doc_id")], per_language)
+    # Each language is drawn from in several parts, so that a dominant one does not fill one task.
+    parts = labelled.drop("text").distinct().withColumn("part", F.pmod(F.hash("doc_id"), _PARTS))
+    drawn = top_k(parts, ["lang", "part"], [draw("doc_id")], -(-per_language // _PARTS))
+    chosen = top_k(drawn.select("doc_id", "lang"), ["lang"], [draw("doc_id")], per_language)
     chosen = chosen.orderBy("position", "lang").limit(max_documents)
     sample = labelled.join(F.broadcast(chosen), ["doc_id", "lang"]).where(_has_letter())
     sample = materialize(keep_first(sample, ["doc_id", "lang"], ["text"]), "examples")
