@@ -65,7 +65,7 @@ def map_batches(
 
 def map_texts(rows: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
     """``map_batches`` over about ``BATCH_BYTES`` of ``text`` at a time; no text is ever cut."""
-    return map_batches(rows, function, schema, _small_batches)
+    return map_batches(rows, function, schema, small_batches)
 
 
 def map_groups(rows: DataFrame, key: str, function: BatchFunction, schema: str) -> DataFrame:
@@ -76,7 +76,7 @@ def map_groups(rows: DataFrame, key: str, function: BatchFunction, schema: str)
 
     def whole_groups(batches: Batches) -> Iterator[pa.RecordBatch]:
         unfinished = []
-        for batch in _small_batches(batches):
+        for batch in small_batches(batches):
             last_start = group_bounds(batch[key].to_numpy())[-2]
             goes_on = unfinished and unfinished[0][key][0] == batch[key][last_start]
             if not goes_on and (unfinished or last_start):
@@ -90,7 +90,8 @@ def map_groups(rows: DataFrame, key: str, function: BatchFunction, schema: str)
     return map_batches(grouped, function, schema, whole_groups)
 
 
-def _small_batches(batches: Batches) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``BATCH_BYTES`` of ``text``, none of them empty."""
     for batch in batches:
         sizes = np.zeros(batch.num_rows, np.int64)
         if "text" in batch.schema.names:

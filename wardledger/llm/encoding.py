@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
@@ -18,10 +19,10 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import Broadcast
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from wardledger.llm.batches import bounds_of, ranges
+from wardledger.llm.batches import Batches, bounds_of, map_batches, ranges, small_batches
 from wardledger.llm.words import ODD, Utf8
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -71,11 +72,11 @@ class ChunkEncoder:
         )
         self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         self._token_bytes[list(ranks.values())] = list(map(len, ranks))
-        self._forget()
+        self.forget()
 
     def encode(self, texts: pa.Array) -> Chunks:
         if len(self._pool) > CACHED_IDS:
-            self._forget()
+            self.forget()
         text = Utf8.of(texts)
         byte_bounds = _cuts(text)
         starts, sizes = byte_bounds[:-1], np.diff(byte_bounds)
@@ -96,7 +97,8 @@ class ChunkEncoder:
         self._cache[slots[new]] = np.column_stack([*keys[:, new], places])
         return Chunks(text, bounds, byte_bounds, bounds_of(n_ids), self._pool, pool_starts)
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Empty the cache, and give back its memory."""
         self._cache = np.zeros((1 << CACHE_BITS, 4), np.uint64)
         self._pool = np.empty(0, ID_TYPE)
 
@@ -120,6 +122,28 @@ class ChunkEncoder:
         return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
 
 
+Step = Callable[[pa.RecordBatch, ChunkEncoder], Mapping]
+
+
+def map_with_encoder(
+    rows: DataFrame, step: Step, schema: str, tokenizer_path: str | None = None
+) -> DataFrame:
+    """``map_texts`` for a ``step`` that also takes an encoder.
+
+    Its cache lasts for one task. Spark reuses the worker for other jobs, which need that memory.
+    """
+    tokenizer = share_tokenizer(rows.sparkSession, tokenizer_path)
+
+    def one_task(batches: Batches) -> Iterator[pa.RecordBatch]:
+        yield from small_batches(batches)
+        encoder_for(tokenizer.value).forget()
+
+    def apply(batch: pa.RecordBatch) -> Mapping:
+        return step(batch, encoder_for(tokenizer.value))
+
+    return map_batches(rows, apply, schema, one_task)
+
+
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a ``tokenizers`` JSON file to the executors, by default one in ``TOKENIZER_DIR``."""
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
@@ -131,7 +155,7 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> ChunkEncoder:
-    """One encoder per worker, so that its cache outlives a task."""
+    """One encoder per worker, so that the vocabulary is loaded once."""
     return ChunkEncoder(definition)
 
 

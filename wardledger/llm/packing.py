@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardledger.llm.batches import binaries, bounds_of, map_texts, owners, ranges
+from wardledger.llm.batches import binaries, bounds_of, owners, ranges
 from wardledger.llm.corpus import draw
-from wardledger.llm.encoding import encoder_for, share_tokenizer
+from wardledger.llm.encoding import ChunkEncoder, map_with_encoder
 from wardledger.operators.ordering import sorted_slices
 from wardledger.operators.reshape import union_all
 from wardledger.sources.scratch import materialize
@@ -41,10 +41,9 @@ def cut_pieces(
     that exceeds ``capacity`` is cut, and only its first piece may be shorter. Repeated rows and
     rows without an id are cut like all others.
     """
-    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 
-    def cut(batch: pa.RecordBatch) -> dict:
-        ids, bounds = encoder_for(tokenizer.value).encode(batch["text"]).ids()
+    def cut(batch: pa.RecordBatch, encoder: ChunkEncoder) -> dict:
+        ids, bounds = encoder.encode(batch["text"]).ids()
         totals = np.diff(bounds) + 1
         n_pieces = -(-totals // capacity)
         row, piece = owners(bounds_of(n_pieces)), ranges(np.zeros_like(n_pieces), n_pieces)
@@ -59,7 +58,7 @@ def cut_pieces(
         }
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_texts(docs.select("doc_id", "text"), cut, schema)
+    return map_with_encoder(docs.select("doc_id", "text"), cut, schema, tokenizer_path)
 
 
 def pack_pieces(

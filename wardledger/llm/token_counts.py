@@ -8,7 +8,7 @@ can be saved as a table and edited by a later job. Neither step shuffles.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import pairwise
 
@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from wardledger.functions.columns import as_column
-from wardledger.llm.batches import bounds_of, lists, map_texts, owners, ranges
-from wardledger.llm.encoding import ChunkEncoder, Chunks, encoder_for, share_tokenizer
+from wardledger.llm.batches import bounds_of, lists, owners, ranges
+from wardledger.llm.encoding import ChunkEncoder, Chunks, map_with_encoder
 
 CHUNKS_PER_LEAF = 16
 # A border between leaves rests on its space and the character after it.
@@ -27,7 +27,6 @@ INDEX = "doc_id long, text string, n_tokens long, char_sums array<int>, token_su
 EDITED_INDEX = f"{INDEX}, n_tokens_before long, n_edits long, encoded_chars long"
 
 Edit = tuple[int, int, str]
-Step = Callable[[pa.RecordBatch, ChunkEncoder], dict]
 
 
 def index_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -36,7 +35,7 @@ def index_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     Node 1 is the root, node ``i`` has the children ``2i`` and ``2i + 1``, and the second half are
     the leaves. A null or empty text has no tokens. Repeated rows and null ids are kept.
     """
-    return _encoding(docs.select("doc_id", "text"), _index, INDEX, tokenizer_path)
+    return map_with_encoder(docs.select("doc_id", "text"), _index, INDEX, tokenizer_path)
 
 
 def apply_edits(
@@ -50,7 +49,7 @@ def apply_edits(
     an edit without a position is skipped, and a null text that is edited counts as empty.
     """
     rows = index.select("doc_id", "text", "n_tokens", "char_sums", "token_sums", _typed(edits))
-    return _encoding(rows, _edit, EDITED_INDEX, tokenizer_path)
+    return map_with_encoder(rows, _edit, EDITED_INDEX, tokenizer_path)
 
 
 def index_and_edit(
@@ -63,12 +62,7 @@ def index_and_edit(
         return _edit(pa.record_batch(indexed), encoder)
 
     rows = docs.select("doc_id", "text", _typed(edits))
-    return _encoding(rows, both, EDITED_INDEX, tokenizer_path)
-
-
-def _encoding(rows: DataFrame, step: Step, schema: str, tokenizer_path: str | None) -> DataFrame:
-    tokenizer = share_tokenizer(rows.sparkSession, tokenizer_path)
-    return map_texts(rows, lambda batch: step(batch, encoder_for(tokenizer.value)), schema)
+    return map_with_encoder(rows, both, EDITED_INDEX, tokenizer_path)
 
 
 def _typed(edits: Column | str) -> Column:
