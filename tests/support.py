@@ -7,6 +7,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Event, Thread
 from unittest.mock import patch
 
 import duckdb
@@ -125,6 +126,33 @@ def executed_stages(spark: SparkSession) -> Iterator[list]:
         stages.append(stage)
 
 
+@contextmanager
+def losing_shuffle_output(
+    spark: SparkSession, every_seconds: float = 0.05, failures: int = 3
+) -> Iterator[None]:
+    """Drop all finished shuffle output again and again, until some stages have failed for it."""
+    context, done = spark.sparkContext._jsc.sc(), Event()
+    executor = spark.conf.get("spark.executor.id")
+
+    def failed_tasks():
+        return context.statusStore().executorSummary(executor).failedTasks()
+
+    def lose_output():
+        for _ in range(failures):
+            before = failed_tasks()
+            while failed_tasks() == before and not done.wait(every_seconds):
+                context.env().mapOutputTracker().removeOutputsOnExecutor(executor)
+            done.wait(20 * every_seconds)
+
+    thread = Thread(target=lose_output)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}

@@ -1,39 +1,11 @@
 """Results stay the same when finished shuffle output is lost, as it is with a lost executor."""
 
-from contextlib import contextmanager
-from threading import Event, Thread
-
 import pytest
 
-from tests.support import assert_same_rows, executed_stages
+from tests.support import assert_same_rows, executed_stages, losing_shuffle_output
 from wardledger.queries import cleaning, faults, screening
 
 
-@contextmanager
-def losing_shuffle_output(spark, every_seconds=0.05, failures=3):
-    """Drop all finished shuffle output again and again, until some stages have failed for it."""
-    context, done = spark.sparkContext._jsc.sc(), Event()
-    executor = spark.conf.get("spark.executor.id")
-
-    def failed_tasks():
-        return context.statusStore().executorSummary(executor).failedTasks()
-
-    def lose_output():
-        for _ in range(failures):
-            before = failed_tasks()
-            while failed_tasks() == before and not done.wait(every_seconds):
-                context.env().mapOutputTracker().removeOutputsOnExecutor(executor)
-            done.wait(20 * every_seconds)
-
-    thread = Thread(target=lose_output)
-    thread.start()
-    try:
-        yield
-    finally:
-        done.set()
-        thread.join()
-
-
 @pytest.mark.parametrize(
     "query",
     [cleaning.build_master, screening.roc_curve, faults.weighted_sample],
