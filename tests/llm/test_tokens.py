@@ -10,7 +10,7 @@ import pytest
 from tests.llm import by_hand
 from tests.llm.texts import ODD_ROWS, documents, prose
 from tests.support import frame, rows
-from wardledger.llm import packing, stages, token_counts
+from wardledger.llm import encoding, packing, stages, token_counts
 from wardledger.sources.scratch import materialize
 
 EDITS = "doc_id long, edits array<struct<start: int, end: int, replacement: string>>"
@@ -60,6 +60,18 @@ def test_odd_rows_are_counted(spark, table):
     assert found == [(doc_id, len(by_hand.token_ids(text))) for doc_id, text in table]
 
 
+def test_a_reused_worker_holds_no_cached_ids_of_earlier_tasks(spark):
+    def cached_ids(batch, encoder):
+        before = len(encoder._pool)
+        encoder.encode(batch["text"])
+        return {"before": [before], "after": [len(encoder._pool)]}
+
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    texts = spark.range(tasks, numPartitions=tasks).selectExpr("'one two three' AS text")
+    found = encoding.map_with_encoder(texts, cached_ids, "before long, after long")
+    assert rows(found) == [(0, 3)] * tasks
+
+
 def count_sequences(packed, capacity):
     """Also checks that each sequence is filled from 0 without gaps, and not beyond its end."""
     placed = rows(packed, "sequence_id", "offset", "length")
