@@ -66,10 +66,12 @@ class Report:
             write_table(conform(tables[name], self.sections[name].schema), folder, name, "json")
             progress(f"{self.name}/{name}")
 
+        def write_summary(name: str) -> None:
+            write_table(self.summaries[name](self._scan(spark, folder)), folder, name, "text")
+
         with publishing(spark, folder):
             map_concurrently(spark, write_section, self.sections)
-            for name, summarize in self.summaries.items():
-                write_table(summarize(self._scan(spark, folder)), folder, name, "text")
+            map_concurrently(spark, write_summary, self.summaries)
 
     def read(self, spark: SparkSession, report_dir: str) -> Tables:
         """The saved sections. A field that does not fit its type reads as null."""
