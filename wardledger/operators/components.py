@@ -7,7 +7,7 @@ in the size of a component and all steps together cost a small multiple of the f
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.columns import one_row_each
@@ -24,8 +24,10 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     steps = []
     while not edges.isEmpty():
         merges = materialize(_choose_merges(edges, step=len(steps)), "merges")
-        steps.append(merges)
-        edges = _distinct_edges(relabel(relabel(edges, "a", merges), "b", merges))
+        steps.append(merges.drop("degree"))
+        for end in ("a", "b"):
+            edges = relabel(edges, end, merges, counted="degree")
+        edges = _distinct_edges(edges)
     if not steps:
         return edges.toDF("node", "component")
 
@@ -35,10 +37,17 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     return components
 
 
-def relabel(df: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    """Replace each node in ``column`` by its component; a node that has none stands for itself."""
-    lookup = components.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    labelled = lookup_join(df, lookup, [column])
+def relabel(
+    df: DataFrame, column: str, components: DataFrame, counted: str | None = None
+) -> DataFrame:
+    """Replace each node in ``column`` by its component; a node that has none stands for itself.
+
+    ``counted`` is as in ``lookup_join``.
+    """
+    lookup = components.select(
+        F.col("node").alias(column), F.col("component").alias("_label"), *filter(None, [counted])
+    )
+    labelled = lookup_join(df, lookup, [column], counted=counted)
     return labelled.withColumn(column, F.coalesce("_label", column)).select(*df.columns)
 
 
@@ -52,9 +61,10 @@ def _choose_merges(edges: DataFrame, step: int) -> DataFrame:
     a, b = F.col("a"), F.col("b")
     reach = edges.select(one_row_each(["node", "near"], [(a, a), (a, b), (b, a), (b, b)]))
 
-    def lowest(pairs: DataFrame, candidate: str) -> DataFrame:
-        priority = F.xxhash64(F.lit(step), candidate)
-        return pairs.groupBy("node").agg(F.min_by(candidate, priority).alias("component"))
+    def lowest(candidate: str) -> Column:
+        return F.min_by(candidate, F.xxhash64(F.lit(step), candidate)).alias("component")
 
-    within_one_link = lowest(reach, "near").withColumnRenamed("node", "near")
-    return lowest(lookup_join(reach, within_one_link, ["near"], "inner"), "component")
+    within_one_link = reach.groupBy("node").agg(lowest("near")).withColumnRenamed("node", "near")
+    pairs = lookup_join(reach, within_one_link, ["near"], "inner")
+    degree = F.count_if(F.col("node") != F.col("near")).alias("degree")
+    return pairs.groupBy("node").agg(lowest("component"), degree)

@@ -53,6 +53,11 @@ def _estimated_counts(df: DataFrame, value: Column, least: int) -> dict[Any, flo
     return {value: count / fraction for value, count in hot.limit(MAX_HOT_KEYS).collect()}
 
 
+def _hottest(summary: DataFrame, value: Column, counted: str) -> list[Any]:
+    hot = summary.where(F.col(counted) >= HOT_KEY_ROWS).select(value, counted)
+    return [row[0] for row in hot.orderBy(F.desc(counted)).limit(MAX_HOT_KEYS).collect()]
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False
 ) -> DataFrame:
@@ -70,14 +75,20 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "left",
     null_safe: bool = False,
+    counted: str | None = None,
 ) -> DataFrame:
     """Many-to-one join: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
     ``lookup`` must have at most one row per key, with keys of the same types as in ``rows``. Its
     rows for the hot keys are therefore no more than ``MAX_HOT_KEYS``, and are broadcast.
+
+    If ``lookup`` is a stored summary of ``rows``, name its count of rows per key as ``counted``.
+    The hot keys are then read from that column, which is dropped, and ``rows`` are not sampled.
     """
-    fingerprint = F.xxhash64(*keys)
-    hot = [] if fits_in_broadcast(lookup) else hot_values(rows, fingerprint)
+    fingerprint, summary, hot = F.xxhash64(*keys), lookup, []
+    lookup = summary.drop(counted) if counted else summary
+    if not fits_in_broadcast(lookup):
+        hot = _hottest(summary, fingerprint, counted) if counted else hot_values(rows, fingerprint)
     if not hot:
         return join_on(rows, lookup, keys, how, null_safe)
     is_hot = fingerprint.isin(hot)
