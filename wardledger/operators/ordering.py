@@ -33,6 +33,7 @@ class SlicedOrder:
     rows: DataFrame
     groups: Sequence[str]
     order: Sequence[ColumnOrName]
+    stored_in_order: bool = False
 
     def running_totals(self, **measures: Column) -> DataFrame:
         """Add ``<name>_so_far`` (up to and including the row) and ``<name>_total`` per group.
@@ -56,6 +57,7 @@ class SlicedOrder:
         crossing = (
             self.rows.groupBy(SLICE, *self.groups)
             .agg(*named(sums))
+            .transform(self._gathered)
             .withColumns({**carried, "_slices": F.count("*").over(whole_group)})
             .where(F.col("_slices") > 1)
             .select(SLICE, *self.groups, *carried)
@@ -68,6 +70,7 @@ class SlicedOrder:
         carried = {following: F.lead(value).over(slices), "_previous": F.lag(SLICE).over(slices)}
         crossing = (
             keep_first(self.rows, [SLICE, *self.groups], self.order)
+            .transform(self._gathered)
             .select(SLICE, *self.groups, *named(carried))
             .dropna(how="all", subset=list(carried))
         )
@@ -75,12 +78,20 @@ class SlicedOrder:
             following: F.coalesce(F.lead(value).over(self._within_slice), following),
             is_first: (F.row_number().over(self._within_slice) == 1) & F.isnull("_previous"),
         }
-        return replace(self, rows=self._attach(crossing).withColumns(added).drop("_previous"))
+        extended = self._attach(crossing).withColumns(added).drop("_previous")
+        return replace(self, rows=extended, stored_in_order=False)
 
     @property
     def _within_slice(self):
         return Window.partitionBy(SLICE, *self.groups).orderBy(*self.order)
 
+    def _gathered(self, per_slice: DataFrame) -> DataFrame:
+        """Merge the slices of a single group in the task that orders them, which saves a shuffle.
+
+        Rows that are stored in order send that task one row per slice and one per file split.
+        """
+        return per_slice.coalesce(1) if self.stored_in_order and not self.groups else per_slice
+
     def _attach(self, crossing: DataFrame) -> DataFrame:
         keys = [SLICE, *self.groups]
         return join_on(self.rows, F.broadcast(crossing), keys, "left", null_safe=bool(self.groups))
@@ -96,7 +107,8 @@ def sorted_slices(
     ordered = df.orderBy(*groups, *order).withColumn(_PLACE, F.monotonically_increasing_id())
     placed = materialize(ordered, "sorted")
     bits = (placed.count() // _slice_count(df)).bit_length()
-    return SlicedOrder(placed.withColumn(SLICE, F.shiftright(_PLACE, bits)), groups, [_PLACE])
+    sliced = placed.withColumn(SLICE, F.shiftright(_PLACE, bits))
+    return SlicedOrder(sliced, groups, [_PLACE], stored_in_order=True)
 
 
 def number_rows(
