@@ -1,10 +1,10 @@
 """Packing documents into training sequences by bulk-synchronous best fit.
 
-In each superstep the waiting pieces and the open gaps are range-sorted together, largest first.
-Read as brackets, with a gap opening and a piece closing, that order pairs every piece with its
-successor: the smallest gap that holds it and that no piece of higher rank has taken. A running
-total gives each bracket's depth, and partners are neighbours at one depth, so the sweep needs no
-task that sees more than a slice. The gaps then shrink, and the pieces left over go on waiting.
+The pieces are range-sorted by size once, and the gaps anew in each superstep. Read as brackets, with
+a gap opening and a piece closing, their joint order from large to small pairs every piece with its
+successor: the smallest gap that holds it and that no piece of higher rank has taken. A bracket's
+depth follows from its place in the sort, and partners are neighbours at one depth, so the sweep is
+spread over tasks by depth. The gaps then shrink, and the pieces left over go on waiting.
 
 Sequences are opened only when a lower bound proves them necessary.
 """
@@ -15,13 +15,14 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardledger.functions.columns import constant_array
 from wardledger.llm.batches import binaries, bounds_of, owners, ranges
 from wardledger.llm.corpus import draw
 from wardledger.llm.encoding import ChunkEncoder, map_with_encoder
-from wardledger.operators.ordering import sorted_slices
+from wardledger.llm.expressions import total
 from wardledger.operators.reshape import union_all
 from wardledger.sources.scratch import materialize
 
@@ -69,24 +70,26 @@ def pack_pieces(
     Each ``length`` must lie between 1 and ``capacity``, or this raises ``ValueError``. Pieces of
     equal length rank by a hash of ``ties``. Offsets leave no gaps; sequence ids do.
     """
+    length = F.col("length").cast("long")
     numbered = pieces.select(
         F.struct(*(f"`{n}`" for n in pieces.drop("sequence_id", "offset").columns)).alias("row"),
         F.monotonically_increasing_id().alias("item"),
-        F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("size"),
+        F.when(length.between(1, capacity), length).otherwise(0).alias("size"),
         draw(*ties).alias("rank"),
     )
     numbered = materialize(numbered, "pieces")
     partial = numbered.where(F.col("size") != capacity)
-    placements, n_sequences = _place(partial.drop("row"), capacity)
+    sequences, n_sequences = _fill(partial.drop("row"), capacity)
 
-    earlier = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank", "item")
-    shared = partial.join(placements, "item").select(
-        "row.*", "sequence_id", (F.sum("size").over(earlier) - F.col("size")).alias("offset")
-    )
+    def with_offset(piece: Column, at: Column) -> Column:
+        return F.struct(piece["item"], total(F.slice("contents.size", 1, at)).alias("offset"))
+
+    placed = F.inline(F.transform("contents", with_offset)).alias("item", "offset")
+    shared = partial.join(sequences.select("sequence_id", placed), "item")
     alone = numbered.where(F.col("size") == capacity).select(
         "row.*", (F.col("item") + n_sequences).alias("sequence_id"), F.lit(0).alias("offset")
     )
-    return shared.unionByName(alone)
+    return shared.select("row.*", "sequence_id", "offset").unionByName(alone)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -99,40 +102,70 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _place(waiting: DataFrame, capacity: int) -> tuple[DataFrame, int]:
-    """``item`` and ``sequence_id`` of all waiting pieces, and the number of sequences opened."""
-    spark = waiting.sparkSession
-    gaps = spark.range(0).select(F.col("id").alias("sequence_id"), F.col("id").alias("gap"))
-    placements, opened = [gaps.select(F.col("gap").alias("item"), "sequence_id")], 0
-    while True:
-        pieces_by_size, gaps_by_size = _count_sizes(waiting, gaps, capacity)
-        if not pieces_by_size.any():
-            return union_all(placements), opened
-        smallest, largest = np.flatnonzero(pieces_by_size)[[0, -1]].tolist()
-        needed = _sequences_needed(pieces_by_size, gaps_by_size, largest)
-        fresh = spark.range(opened, opened + needed).toDF("sequence_id")
-        opened += needed
-        gaps = gaps.unionByName(fresh.withColumn("gap", F.lit(capacity)))
-        slots = _slots(gaps.where(F.col("gap") >= smallest), largest)
-
-        swept = materialize(_sweep(waiting, slots), "sweep")
-        in_sequence = swept.where(F.isnotnull("sequence_id"))
-        placements.append(in_sequence.where(F.isnotnull("item")).select("item", "sequence_id"))
-        waiting = swept.where(F.isnull("sequence_id")).select("item", "size", "rank")
-        room = F.sum(F.coalesce("gap", -F.col("size")))
-        gaps = in_sequence.groupBy("sequence_id").agg(room.alias("gap"))
-
-
-def _count_sizes(waiting: DataFrame, gaps: DataFrame, capacity: int) -> np.ndarray:
-    """How many pieces, and how many gaps, have each size from 0 to ``capacity``."""
-    size = F.when(F.col("size").between(1, capacity), F.col("size")).otherwise(0)
-    both = waiting.select(F.lit(0), size).union(gaps.select(F.lit(1), "gap")).toDF("kind", "size")
-    counts = np.zeros((2, capacity + 1), np.int64)
-    for kind, size, count in both.groupBy("kind", "size").count().collect():
-        counts[kind, size] = count
-    if counts[0, 0]:
-        raise ValueError(f"{counts[0, 0]} pieces have no length between 1 and {capacity}")
-    return counts
+def _fill(pieces: DataFrame, capacity: int) -> tuple[DataFrame, int]:
+    """Each ``sequence_id`` with its ``contents``, and the number of sequences opened.
+
+    The ``size`` of a sequence is that of its gap. ``waiting`` and ``gaps`` count rows by size.
+    """
+    spark, size, ordinal = pieces.sparkSession, F.col("size"), F.col("ordinal")
+    pieces, totals = _range_sort(pieces, ["rank", "item"], capacity)
+    if totals[0]:
+        raise ValueError(f"{totals[0]} pieces have no length between 1 and {capacity}")
+
+    sequences, closed, opened = _open(spark, range(0), capacity, 0), [], 0
+    waiting, gaps = totals, np.zeros_like(totals)
+    while waiting.any():
+        smallest, largest = np.flatnonzero(waiting)[[0, -1]].tolist()
+        if opened:
+            sequences, gaps = _range_sort(sequences, ["sequence_id"], capacity)
+            closed.append(sequences.where(size < smallest))
+            sequences, gaps[:smallest] = sequences.where(size >= smallest), 0
+        new = range(opened, opened + _sequences_needed(waiting, gaps, largest))
+        sequences = sequences.unionByName(_open(spark, new, capacity, int(gaps[capacity])))
+        opened, gaps[capacity] = new.stop, gaps[capacity] + len(new)
+
+        slots, offered = _slots(sequences, gaps, largest)
+        depths, left_over = _nesting(offered, waiting)
+        queued = pieces.withColumn("ordinal", ordinal - _at(totals - waiting, size))
+        served = queued.where(size.between(smallest, largest) & (ordinal >= 0))
+        served = served.where(ordinal < _at(waiting - left_over, size))
+        sequences, waiting = _sweep(served.drop("rank"), slots, depths), left_over
+    parts = [part.select("sequence_id", "contents") for part in (*closed, sequences)]
+    return union_all(parts), opened
+
+
+def _range_sort(
+    rows: DataFrame, ties: Sequence[str], capacity: int
+) -> tuple[DataFrame, np.ndarray]:
+    """The rows with their ``ordinal`` from 0 among those of their size, and the count by size.
+
+    Sorted rows form at most one stretch per range and one per size, which bounds what is collected.
+    """
+    places = {"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    placed = materialize(rows.orderBy("size", *ties).withColumns(places), "sorted")
+    stretches = placed.groupBy("range", "size").agg(F.min("place"), F.count("*"))
+    stretches = sorted(stretches.coalesce(1).collect())
+    part, size, first, count = np.array(stretches, np.int64).reshape(-1, 4).T
+
+    counts, shifts = np.zeros(capacity + 1, np.int64), np.zeros(part.max(initial=0) + 1, np.int64)
+    np.add.at(counts, size, count)
+    shifts[part] = bounds_of(count)[:-1] - first
+    position = F.col("place") + _at(shifts, F.col("range"))
+    ordinal = position - _at(bounds_of(counts), F.col("size"))
+    return placed.withColumn("ordinal", ordinal).drop(*places), counts
+
+
+def _at(values: np.ndarray, index: Column) -> Column:
+    return F.get(constant_array(values.tolist(), "long"), index.cast("int"))
+
+
+def _open(spark: SparkSession, ids: range, capacity: int, first_ordinal: int) -> DataFrame:
+    return spark.range(ids.start, ids.stop).select(
+        F.col("id").alias("sequence_id"),
+        F.lit(capacity).cast("long").alias("size"),
+        F.array().cast("array<struct<size: long, item: long>>").alias("contents"),
+        (F.col("id") - ids.start + first_ordinal).alias("ordinal"),
+    )
 
 
 def _sequences_needed(pieces: np.ndarray, gaps: np.ndarray, largest: int) -> int:
@@ -145,26 +178,54 @@ def _sequences_needed(pieces: np.ndarray, gaps: np.ndarray, largest: int) -> int
     return int(needed)
 
 
-def _slots(gaps: DataFrame, largest: int) -> DataFrame:
-    """Offer a gap that holds several of the largest pieces as that many slots."""
-    gap, is_first = F.col("gap"), F.col("slot") == 0
-    extra = F.greatest(F.floor(gap / largest) - 1, F.lit(0))
-    return gaps.withColumn("slot", F.explode(F.sequence(F.lit(0), extra))).select(
-        F.when(is_first, gap - extra * largest).otherwise(largest).alias("size"),
-        F.col("sequence_id").alias("rank"),
+def _slots(sequences: DataFrame, gaps: np.ndarray, largest: int) -> tuple[DataFrame, np.ndarray]:
+    """Offer a gap that holds several of the largest pieces as that many slots, and count them.
+
+    A gap's first slot has its odd room and carries its sequence. Among the slots of a size, those
+    of smaller gaps come first.
+    """
+    sizes = np.arange(len(gaps))
+    extra = np.maximum(sizes // largest - 1, 0)
+    first_size = sizes - extra * largest
+    offered, first_from, extra_from = np.zeros((3, len(gaps)), np.int64)
+    for gap in np.flatnonzero(gaps):
+        first_from[gap] = offered[first_size[gap]]
+        offered[first_size[gap]] += gaps[gap]
+        extra_from[gap] = offered[largest]
+        offered[largest] += gaps[gap] * extra[gap]
+
+    size, ordinal, slot = F.col("size"), F.col("ordinal"), F.col("slot")
+    n_extra, is_first = _at(extra, size), slot == 0
+    extra_ordinal = _at(extra_from, size) + ordinal * n_extra + slot - 1
+    slots = sequences.withColumn("slot", F.explode(F.sequence(F.lit(0), n_extra))).select(
         "sequence_id",
-        F.when(is_first, gap).otherwise(0).alias("gap"),
+        F.when(is_first, size - n_extra * largest).otherwise(largest).alias("size"),
+        F.when(is_first, _at(first_from, size) + ordinal).otherwise(extra_ordinal).alias("ordinal"),
+        F.when(is_first, size).alias("gap"),
+        F.when(is_first, F.col("contents")).alias("contents"),
     )
+    return slots, offered
 
 
-def _sweep(waiting: DataFrame, slots: DataFrame) -> DataFrame:
-    """The slots as they are, and the pieces with the ``sequence_id`` that they won, if any."""
-    is_piece = F.isnotnull("item")
-    order = [F.desc("size"), is_piece, "rank", "item"]
-    nested = sorted_slices(union_all([waiting, slots]), [], order).running_totals(
-        open=F.when(is_piece, -1).otherwise(1)
-    )
+def _nesting(slots: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By size: the depth once its slots have opened, and the last-ranked pieces that find none."""
+    after_pieces = np.cumsum((slots - pieces)[::-1])
+    unmatched = -np.diff(np.minimum.accumulate(np.append(0, after_pieces)))
+    return after_pieces[::-1] + pieces, unmatched[::-1]
+
+
+def _sweep(pieces: DataFrame, slots: DataFrame, depths: np.ndarray) -> DataFrame:
+    """The sequences of the slots, after each piece has moved into its successor."""
+    size, is_piece = F.col("size"), F.isnotnull("item")
     # A depth is passed at most twice per size, which bounds these windows.
-    at_depth = Window.partitionBy(F.col("open_so_far") + is_piece.cast("int")).orderBy(*order)
-    partner = F.coalesce("sequence_id", F.lag("sequence_id").over(at_depth))
-    return nested.select("item", "size", "rank", "gap", partner.alias("sequence_id"))
+    at_depth = Window.partitionBy("depth").orderBy(size.desc(), is_piece)
+    matched = (
+        union_all([pieces, slots])
+        .withColumn("depth", _at(depths, size) - F.col("ordinal"))
+        .withColumn("sequence_id", F.coalesce("sequence_id", F.lag("sequence_id").over(at_depth)))
+    )
+    brought = F.when(is_piece, F.array(F.struct("size", "item"))).otherwise(F.col("contents"))
+    return matched.groupBy("sequence_id").agg(
+        F.sum(F.when(is_piece, -size).otherwise(F.col("gap"))).alias("size"),
+        F.sort_array(F.flatten(F.collect_list(brought)), asc=False).alias("contents"),
+    )
