@@ -34,12 +34,10 @@ def dedup_lines(
     before them. A text that loses all lines becomes empty. Null texts and rows without an id stay
     as they are, and repeated rows get the same result.
     """
-    runs = repeated_runs(docs, min_lines, min_chars)
-    cuts = runs.groupBy(*IDENTITY).agg(
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts")
-    )
-    joined = wrapped(docs).join(broadcast_if_few(cuts, runs.count()), list(IDENTITY), "left")
-    cuts, text = F.col("cuts"), F.col("row.text")
+    found = repeated_runs(docs, min_lines, min_chars)
+    n_runs = found.agg(F.sum(F.size("runs"))).first()[0] or 0
+    joined = wrapped(docs).join(broadcast_if_few(found, n_runs), list(IDENTITY), "left")
+    cuts, text = F.col("runs"), F.col("row.text")
 
     def remaining(lines: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
@@ -61,10 +59,11 @@ def dedup_lines(
 def repeated_runs(
     docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
 ) -> DataFrame:
-    """The identity, ``start`` and exclusive ``end`` of runs that cover all repeated lines.
+    """The identity of each document with repeated lines, and the ``runs`` that cover them.
 
     A line is repeated if it lies in a run that counts and that also starts earlier, in the order of
-    ``doc_id`` and then of position. Lines are compared exactly; blank ones are not numbered.
+    ``doc_id`` and then of position. Lines are compared exactly. A run has a ``start`` and an
+    exclusive ``end``; blank lines are not numbered.
     """
     return materialize_alone(docs.sparkSession, lambda: _runs(docs, min_lines, min_chars), "runs")
 
@@ -73,11 +72,12 @@ def _runs(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     symbols = _repeated_lines(docs, min_lines, min_chars)
     ranked = rank_suffixes(symbols, [*IDENTITY, "stretch"], "start")
     place = F.struct(*IDENTITY, "start")
-    array = ranked.suffix_array(first=F.min(place), needs=F.min("needs"))
+    array = ranked.suffix_array(first=F.min(place), needs=F.min("needs"), n=F.count("*"))
 
     # The array has a row per distinct suffix. Every further occurrence of one is a copy as a whole.
     counting = ranked.rows.where(F.col("length") >= F.col("needs"))
-    equal_suffixes = lookup_join(counting, array.rows.select("key", "first"), ["key"], "inner")
+    recurring = array.rows.where("n > 1").select("key", "first", "n")
+    equal_suffixes = lookup_join(counting, recurring, ["key"], "inner", counted="n")
     copies = equal_suffixes.where(place != F.col("first")).select(*IDENTITY, "start", "length")
     copies = copies.unionByName(_later_in_intervals(array, min_lines))
 
@@ -85,7 +85,8 @@ def _runs(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     before = Window.partitionBy(*IDENTITY).orderBy("start", F.desc("end"))
     reached = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
     maximal = runs.withColumn("reached", F.zeroifnull(reached)).where("end > reached")
-    return maximal.drop("reached")
+    in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
+    return maximal.groupBy(*IDENTITY).agg(in_order.alias("runs"))
 
 
 def _lines(text: Column) -> Column:
@@ -111,9 +112,12 @@ def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFram
         )
     )
     hashed = materialize(hashed, "lines")
-    repeated = hashed.groupBy("high", "low").count().where("count > 1").drop("count")
+    repeated = hashed.groupBy("high", "low").count().where("count > 1")
     ids = materialize(repeated.withColumn("symbol", F.monotonically_increasing_id()), "line-ids")
-    lines = lookup_join(hashed, ids, ["high", "low"], "inner").drop("high", "low").distinct()
+    lines = lookup_join(hashed, ids, ["high", "low"], "inner", counted="count")
+    # Repeated rows collapse in the one shuffle by document that the windows need anyway.
+    once = F.collect_set(F.struct("start", "chars", "symbol")).alias("lines")
+    lines = lines.groupBy(*IDENTITY).agg(once).select(*IDENTITY, F.inline("lines"))
 
     in_document = Window.partitionBy(*IDENTITY).orderBy("start")
     lines = lines.withColumn("stretch", F.col("start") - F.row_number().over(in_document))

@@ -81,11 +81,11 @@ def rank_suffixes(symbols: DataFrame, sequence: Sequence[str], position: str) ->
     while covered < longest:
         finished.append(rows.where(F.col("whole") <= covered))
         rows = rows.where(F.col("whole") > covered).drop("rank")
-        tuples = rows.select("parts").distinct().orderBy(F.col("parts")[0], "parts")
+        tuples = rows.groupBy("parts").count().orderBy(F.col("parts")[0], "parts")
         ranks = tuples.withColumn("rank", F.monotonically_increasing_id())
         passes.append(materialize(ranks, "ranks"))
         longer_key = F.when(F.col("length") > covered, F.array_append("key", F.col("rank")))
-        ranked = lookup_join(rows, passes[-1], ["parts"], "inner")
+        ranked = lookup_join(rows, passes[-1], ["parts"], "inner", counted="count")
         covered *= PARTS
         rows = with_parts(ranked.withColumn("key", longer_key.otherwise(F.col("key"))), covered)
     return RankedSuffixes(union_all([*finished, rows]).drop("rank", "parts", "whole"), passes)
