@@ -74,19 +74,21 @@ class Forest:
 
     def visits(self, members: DataFrame, sets: DataFrame, tokens: DataFrame) -> DataFrame:
         """Distinct ``set_id`` and ``home``, where that home may hold a new link of the set."""
-        leaves = []
+        leaves, is_crowded = [], F.col("outsiders") > LEAF_SETS
         for depth in range(1, MAX_DEPTH + 1):
             members = materialize(members.join(sets, "set_id"), "members")
-            members = lookup_join(members, _open_nodes(members), ["node"], "inner")
-            crowded = members.where(F.col("outsiders") > LEAF_SETS)
+            nodes = _open_nodes(members)
+            members = lookup_join(members, nodes, ["node"], "inner", counted="sets")
+            if depth == MAX_DEPTH or nodes.where(is_crowded).isEmpty():
+                break
+            crowded = members.where(is_crowded)
             splitting = materialize(self._worth_branching(crowded), "splitting")
-            if depth == MAX_DEPTH or splitting.isEmpty():
-                leaves.append(members)
+            if splitting.isEmpty():
                 break
             leaves.append(lookup_join(members, splitting, ["node"], "left_anti"))
             parents = lookup_join(crowded, splitting, ["node"], "left_semi")
             members = self._branch(parents.select("node", "set_id").join(tokens, "set_id"))
-        tiles = _tiles(union_all(leaves))
+        tiles = _tiles(union_all([*leaves, members]))
         visits = map_groups(tiles, "tile", self._compare_sketches, "set_id long, home long")
         return visits.distinct()
 
@@ -145,6 +147,7 @@ def _open_nodes(members: DataFrame) -> DataFrame:
     )
     nodes = labels.groupBy("node").agg(
         F.max_by("label", "n").alias("majority"),
+        F.sum("n").alias("sets"),
         F.max("n").alias("insiders"),
         (F.sum("n") - F.max("n")).alias("outsiders"),
         (F.min("low") < F.max("high")).alias("spread"),

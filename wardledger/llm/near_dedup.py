@@ -52,12 +52,13 @@ def group_near_duplicates(
     forest = Forest(percent / 100, recall)
     members = _in_company(materialize(forest.plant(sets), "nodes"))
     residents = _move_in(members, signed)
-    texts = _texts_of(residents, docs)
+    n_residents = residents.count()
+    texts = _texts_of(broadcast_if_few(residents.select(*IDENTITY, "set_id"), n_residents), docs)
 
     def compare(meetings: DataFrame) -> DataFrame:
         return _compare(meetings.join(texts, "set_id"), shingle_words, percent)
 
-    at_home = compare(_house_meetings(residents))
+    at_home = compare(broadcast_if_few(_house_meetings(residents), 2 * n_residents))
     labels = at_home.groupBy("set_id").agg(F.min("root").alias("label"))
     labelled = residents.join(labels, "set_id", "left").select(
         "set_id", "home", F.coalesce("label", "set_id").alias("label"), *SKETCH
@@ -90,16 +91,16 @@ def _equal_sets(signed: DataFrame) -> DataFrame:
     """Links from each set that equals an earlier one to that ``root``."""
     first = F.min("set_id").alias("root")
     groups = signed.groupBy("high", "low").agg(first, F.count("*").alias("n"))
-    roots = materialize(groups.where("n > 1").drop("n"), "roots")
-    linked = lookup_join(signed, roots, ["high", "low"], "inner").select("set_id", "root")
-    return materialize(linked.where("set_id != root"), "copies")
+    roots = materialize(groups.where("n > 1"), "roots")
+    linked = lookup_join(signed, roots, ["high", "low"], "inner", counted="n")
+    return materialize(linked.select("set_id", "root").where("set_id != root"), "copies")
 
 
 def _in_company(members: DataFrame) -> DataFrame:
     """The members of nodes with several sets, each with the node's first set as ``anchor``."""
     nodes = members.groupBy("node").agg(F.min("set_id").alias("anchor"), F.count("*").alias("n"))
-    shared = materialize(nodes.where("n > 1").drop("n"), "nodes")
-    return materialize(lookup_join(members, shared, ["node"], "inner"), "members")
+    shared = materialize(nodes.where("n > 1"), "nodes")
+    return materialize(lookup_join(members, shared, ["node"], "inner", counted="n"), "members")
 
 
 def _move_in(members: DataFrame, signed: DataFrame) -> DataFrame:
@@ -115,8 +116,7 @@ def _move_in(members: DataFrame, signed: DataFrame) -> DataFrame:
     return materialize(residents.withColumn("home", _dealt("anchor", "homes")), "residents")
 
 
-def _texts_of(residents: DataFrame, docs: DataFrame) -> DataFrame:
-    wanted = broadcast_if_few(residents.select(*IDENTITY, "set_id"))
+def _texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", text_hash(), "text").join(wanted, list(IDENTITY))
     return materialize(texts.select("set_id", "text").distinct(), "texts")
 
