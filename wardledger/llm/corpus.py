@@ -49,7 +49,7 @@ def wrapped(docs: DataFrame) -> DataFrame:
 def without(docs: DataFrame, find_unwanted: Callable[[], DataFrame]) -> DataFrame:
     """The rows of ``docs``, with all their columns, but for the identities that are found."""
     unwanted = materialize_alone(
-        docs.sparkSession, lambda: find_unwanted().select(*IDENTITY).distinct(), "unwanted"
+        docs.sparkSession, lambda: find_unwanted().select(*IDENTITY), "unwanted"
     )
     left = join_on(wrapped(docs), broadcast_if_few(unwanted), IDENTITY, "left_anti", null_safe=True)
     return left.select("row.*")
