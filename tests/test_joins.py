@@ -37,6 +37,14 @@ def test_lookup_join_equals_a_plain_join(facts, lookup, as_if_large, how):
     assert busiest_task(joined) < 200
 
 
+def test_stored_counts_route_hot_keys_without_a_sample(facts, as_if_large, monkeypatch):
+    monkeypatch.delattr(joins, "hot_values")
+    summary = facts.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    joined = joins.lookup_join(facts, summary, ["key"], counted="n")
+    assert_same_rows(joined, facts.join(summary.drop("n"), "key", "left"))
+    assert busiest_task(joined) < 200
+
+
 def test_lookup_join_can_match_nulls(facts, lookup, as_if_large):
     joined = joins.lookup_join(facts, lookup, ["key"], "inner", null_safe=True)
     assert joined.where("key IS NULL AND value = 1").count() == 100
