@@ -110,6 +110,14 @@ def test_packing_is_nearly_as_tight_as_sequential_best_fit_with_a_hot_length(spa
     assert all(row.ids == b"".join(table[n][3] for n in row.doc_ids) for row in sequences)
 
 
+def test_a_corpus_in_many_ranges_packs_as_tightly_as_in_sequence(spark, medium_dir, as_if_large):
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    packed = stages.pack(spark, docs, medium_dir).toArrow()
+    lengths = packed["length"].to_pylist()
+    assert sum(lengths) == sum(len(by_hand.token_ids(text)) + 1 for (text,) in rows(docs, "text"))
+    assert count_sequences(packed, 1024) <= by_hand.best_fit_decreasing(lengths, 1024)
+
+
 def test_packing_takes_no_rows_and_refuses_impossible_lengths(spark):
     assert rows(stages.pack(spark, documents(spark, []), "")) == []
     table = [(1, 0, None), (2, 0, 9), (3, 0, 8)]

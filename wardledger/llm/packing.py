@@ -1,10 +1,10 @@
 """Packing documents into training sequences by bulk-synchronous best fit.
 
-The pieces are range-sorted by size once, and the gaps anew in each superstep. Read as brackets, with
-a gap opening and a piece closing, their joint order from large to small pairs every piece with its
-successor: the smallest gap that holds it and that no piece of higher rank has taken. A bracket's
-depth follows from its place in the sort, and partners are neighbours at one depth, so the sweep is
-spread over tasks by depth. The gaps then shrink, and the pieces left over go on waiting.
+The pieces are range-sorted by size once, and the gaps anew in each superstep. Read as brackets,
+with a gap opening and a piece closing, their joint order from large to small pairs every piece with
+its successor: the smallest gap that holds it and that no piece of higher rank has taken. A
+bracket's depth follows from its place in the sort, and partners are neighbours at one depth, so the
+sweep is spread over tasks by depth. The gaps then shrink, and the pieces left over go on waiting.
 
 Sequences are opened only when a lower bound proves them necessary.
 """
