@@ -96,7 +96,7 @@ def best_overlap(text: str | None, item: str | None) -> int | None:
     return best if len(wanted) >= 6 and best >= min(len(wanted), 10) else None
 
 
-def dedup_lines(texts: dict[int, str | None], min_lines: int = 3, min_chars: int = 50) -> list:
+def dedup_lines(texts: dict[int, str | None], min_lines: int = 1, min_chars: int = 50) -> list:
     """``doc_id``, the text left, and the lines removed; by looking up every run of lines."""
     seen, result = {}, []
     for doc_id, text in sorted(texts.items()):

@@ -19,7 +19,7 @@ from tests.llm.texts import (
     replaced,
 )
 from tests.support import executed_plans, frame, rows
-from wardledger.llm import chosen_path, decontamination, line_dedup, near_dedup
+from wardledger.llm import chosen_path, decontamination, line_dedup, near_dedup, queries, stages
 
 
 def test_near_duplicate_groups_equal_those_of_all_pairs(spark, monkeypatch):
@@ -48,7 +48,8 @@ def test_higher_recall_takes_more_trees_and_a_wider_sketch_margin():
     assert modest.trees < high.trees and modest.max_distance < high.max_distance
 
 
-def test_line_dedup_equals_looking_up_every_run(spark):
+@pytest.mark.parametrize("min_lines", [1, 3])
+def test_line_dedup_equals_looking_up_every_run(spark, min_lines):
     chance = random.Random(0)
     lines = ["a", "b", "}", "", "  ", "x" * 24, "y" * 25, "é" * 26, "z" * 49, "w" * 50]
     texts = ["\n".join(chance.choices(lines, k=n % 30)) for n in range(120)]
@@ -59,14 +60,29 @@ def test_line_dedup_equals_looking_up_every_run(spark):
 
     with executed_plans(spark) as plans:
         docs = documents(spark, [*table, REPEATED_ROW, (None, texts[-1])])
-        found = line_dedup.dedup_lines(docs).toArrow()
-    expected = by_hand.dedup_lines(dict(table))
+        found = line_dedup.dedup_lines(docs, min_lines).toArrow()
+    expected = by_hand.dedup_lines(dict(table), min_lines)
     expected += [expected[-1], (None, texts[-1], 0)]
     assert rows(found, "doc_id", "text", "n_removed_lines") == expected
     assert set(rows(found, *CLASHING)) == {("clash",) * len(CLASHING)}
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", "".join(plans))
 
 
+def test_a_short_line_stays_only_where_it_first_occurs(spark, tmp_path):
+    footer, folder = "All rights reserved.", str(tmp_path)
+    table = [(n, f"{prose(n, 9)}\n{footer}") for n in range(12)]
+    table += [(12, "Home\nHelp\nfirst\nok"), (13, "ok\nsecond\nHome\nHelp"), (14, footer)]
+    docs = documents(spark, table)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+
+    left = [(*table[0], 0), *((n, prose(n, 9), 1) for n in range(1, 12))]
+    left += [(*table[12], 0), (13, "second", 3)]
+    found = queries.deduplicated_lines(spark, folder)
+    assert rows(found, "doc_id", "text", "n_removed_lines") == [*left, (14, "", 1)]
+    staged = stages.drop_repeated_lines(spark, docs, folder)
+    assert rows(staged, "doc_id", "text") == [row[:2] for row in left]
+
+
 @pytest.mark.parametrize("operator", [near_dedup.group_near_duplicates, line_dedup.dedup_lines])
 def test_an_empty_table_has_no_duplicates(spark, operator):
     assert rows(operator(documents(spark, []))) == []

@@ -3,6 +3,8 @@
 import random
 from contextlib import contextmanager
 
+import pytest
+
 from tests.llm import by_hand
 from tests.llm.texts import documents, prose, replaced
 from tests.support import executed_stages, frame, losing_shuffle_output, rows
@@ -24,13 +26,14 @@ def test_near_duplicate_groups_survive(spark):
     assert found == by_hand.near_duplicate_groups(texts)
 
 
-def test_the_same_lines_are_deleted(spark):
+@pytest.mark.parametrize("min_lines", [1, 3])
+def test_the_same_lines_are_deleted(spark, min_lines):
     chance = random.Random(0)
     texts = {n: "\n".join(chance.choices("abcde", k=n % 8)) for n in range(80)}
     with recomputing_stages(spark):
-        rewritten = line_dedup.dedup_lines(documents(spark, texts.items()))
+        rewritten = line_dedup.dedup_lines(documents(spark, texts.items()), min_lines)
         found = rows(rewritten, "doc_id", "text", "n_removed_lines")
-    assert found == by_hand.dedup_lines(texts)
+    assert found == by_hand.dedup_lines(texts, min_lines)
 
 
 def test_every_piece_gets_the_same_place(spark):

@@ -2,8 +2,8 @@
 
 A line that occurs once can be in no repeat, so the sequences are the stretches of repeated lines.
 In their suffix array, the occurrences of a run form an interval with that common prefix; all but
-its first occurrence are copies. A run counts from ``min_lines`` lines or ``min_chars`` characters
-on, so a short line such as a closing brace goes only as part of something longer.
+its first occurrence are copies. By default every run counts, down to a single short line. A caller
+who raises ``min_lines`` spares the runs of fewer lines, unless they have ``min_chars`` characters.
 
 Everything is built-in Spark expressions. Lines travel as 128-bit hashes, never as text.
 """
@@ -21,7 +21,7 @@ from wardledger.operators.joins import lookup_join
 from wardledger.operators.ordering import SlicedOrder
 from wardledger.sources.scratch import materialize, materialize_alone
 
-MIN_LINES = 3
+MIN_LINES = 1
 MIN_CHARS = 50
 
 
