@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm import by_hand
 from wardledger.llm import encoding
-from wardledger.llm.automata import infer_automaton
+from wardledger.llm.automata import infer_automaton, infer_from_counts, prefix_counts
 from wardledger.llm.segments import ChanceLaw, maximal_segments
 from wardledger.llm.shingle_sets import ShingleSets, first_connected
 from wardledger.llm.words import Words
@@ -107,6 +107,12 @@ def test_an_automaton_learns_a_prefix_and_an_alphabet():
         assert automaton.log_likelihood(unseen) > automaton.log_likelihood(other) + 10
 
 
+def test_the_prefix_counts_of_parts_give_the_automaton_of_the_whole():
+    examples = [f"{stem}-{n}" for stem in ("page", "ITEM", "a/b") for n in range(300)]
+    counts = [count for part in range(7) for count in prefix_counts(examples[part::7])]
+    assert infer_from_counts(sorted(counts)) == infer_automaton(examples)
+
+
 @settings(max_examples=100)
 @given(st.lists(st.lists(st.sampled_from("ab"), min_size=1, max_size=14).map(" ".join), min_size=1))
 def test_exact_comparison_finds_the_connected_sets(texts):

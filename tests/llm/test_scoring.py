@@ -13,6 +13,7 @@ from tests.llm import by_hand
 from tests.llm.texts import ODD_ROWS, VERY_LONG, documents, prose
 from tests.support import by_key, frame, physical_plan, rows
 from wardledger.llm import language, quality, queries, secrets, toxicity
+from wardledger.llm.automata import infer_automaton
 
 
 def test_a_toxic_passage_is_found_and_placed_in_a_very_long_text(spark):
@@ -157,6 +158,18 @@ def test_a_bare_key_is_found_once_its_format_was_seen_in_assignments(spark):
     assert inferred == keys[100:]
 
 
+def test_ordinary_tokens_are_learned_from_every_document(spark):
+    # Keys made up for the test.
+    chance, signs = random.Random(0), string.ascii_letters + string.digits
+    keys = ["zq_" + "".join(chance.choices(signs, k=32)) for _ in range(100)]
+    words = ["".join(chance.choices(string.ascii_lowercase, k=12)) for _ in range(6_000)]
+    common, rare = "internationalisation", "some/long/path/to-a/file.txt"
+    texts = [f"{word} {common}" for word in words] + [f"token: {key}" for key in keys]
+    docs = documents(spark, [*enumerate(texts), (None, rare)])
+    model = secrets.fit_secret_model(secrets.matched_credentials(docs), docs)
+    assert model.ordinary == infer_automaton([*words, common, rare])
+
+
 def test_an_empty_corpus_has_no_secrets(spark):
     docs = documents(spark, [])
     model = secrets.fit_secret_model(secrets.matched_credentials(docs), docs)

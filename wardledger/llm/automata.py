@@ -8,9 +8,12 @@ from __future__ import annotations
 
 import math
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from functools import cache
+from hashlib import blake2b
+from itertools import accumulate
 
 CLASSES = (
     string.digits,
@@ -22,8 +25,12 @@ CLASSES = (
 )
 ALPHABET = "".join(CLASSES)
 END = ""
+SIGNIFICANCE = 0.001
 _CLASS_OF = {char: members for members in CLASSES for char in members}
 _UNSEEN_CLASS = 0.05
+_ROOT = b""
+
+PrefixCount = tuple[bytes, str, int]
 
 
 @dataclass(frozen=True)
@@ -50,13 +57,33 @@ class _State:
     children: dict[str, _State] = field(default_factory=dict)
 
 
-def infer_automaton(examples: Iterable[str], significance: float = 0.001) -> Automaton:
-    """Merge the states of the examples' prefix tree that a Hoeffding test cannot tell apart.
+def infer_automaton(examples: Iterable[str], significance: float = SIGNIFICANCE) -> Automaton:
+    """``infer_from_counts`` for examples that one process can go through."""
+    return infer_from_counts(prefix_counts(examples), significance)
+
+
+def prefix_counts(examples: Iterable[str]) -> list[PrefixCount]:
+    """How often each character or ``END`` follows each prefix of classes.
+
+    The counts of parts of the examples add up to those of all. A prefix is named by a 128-bit
+    hash, so that a long example costs its length and not the square of it.
+    """
+    counts, extended = Counter(), cache(_extended)
+    for example in examples:
+        prefixes = accumulate(map(_CLASS_OF.__getitem__, example), extended, initial=_ROOT)
+        counts.update(zip(prefixes, [*example, END], strict=True))
+    return [(prefix, char, n) for (prefix, char), n in counts.items()]
+
+
+def infer_from_counts(
+    counts: Iterable[PrefixCount], significance: float = SIGNIFICANCE
+) -> Automaton:
+    """Merge the states of the counts' prefix tree that a Hoeffding test cannot tell apart.
 
     The busiest unsettled state goes first. It joins the compatible settled state that predicts it
     best, or is settled itself.
     """
-    settled = [_prefix_tree(examples)]
+    settled = dict.fromkeys([_prefix_tree(counts)])
     while fringe := [
         (parent, symbol, child)
         for parent in settled
@@ -69,23 +96,24 @@ def infer_automaton(examples: Iterable[str], significance: float = 0.001) -> Aut
             parent.children[symbol] = max(alike, key=lambda other: _fit(other, state))
             _fold(state, into=parent.children[symbol])
         else:
-            settled.append(state)
-    return _compile(settled)
+            settled[state] = None
+    return _compile(list(settled))
 
 
-def _prefix_tree(examples: Iterable[str]) -> _State:
-    root = _State()
-    for example in examples:
-        state = root
-        for char in example:
-            symbol = _CLASS_OF[char]
-            state.classes[symbol] += 1
-            state.chars[char] += 1
+def _extended(prefix: bytes, symbol: str) -> bytes:
+    return blake2b(prefix + symbol.encode(), digest_size=16).digest()
+
+
+def _prefix_tree(counts: Iterable[PrefixCount]) -> _State:
+    states = defaultdict(_State)
+    for prefix, char, n in counts:
+        state, symbol = states[prefix], _CLASS_OF.get(char, END)
+        state.classes[symbol] += n
+        if symbol != END:
+            state.chars[char] += n
             if symbol not in state.children:
-                state.children[symbol] = _State()
-            state = state.children[symbol]
-        state.classes[END] += 1
-    return root
+                state.children[symbol] = states[_extended(prefix, symbol)]
+    return states[_ROOT]
 
 
 def _compatible(settled: _State, subtree: _State, significance: float) -> bool:

@@ -18,7 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.llm.automata import Automaton, infer_automaton
+from wardledger.llm.automata import (
+    Automaton,
+    PrefixCount,
+    infer_automaton,
+    infer_from_counts,
+    prefix_counts,
+)
 from wardledger.llm.batches import map_texts
 from wardledger.llm.corpus import draw
 from wardledger.operators.ranking import top_k
@@ -125,12 +131,13 @@ def matched_credentials(docs: DataFrame) -> DataFrame:
 def fit_secret_model(
     credentials: DataFrame, docs: DataFrame, per_kind: int = 500, max_examples: int = 5_000
 ) -> SecretModel:
-    """Infer a format per ``kind`` of credential, and ordinary tokens from ``docs``.
+    """Infer a format per ``kind`` of credential, and ordinary tokens from all of ``docs``.
 
-    It learns from at most ``per_kind`` distinct values of a kind and ``max_examples`` in all, and
-    from as many ordinary tokens. Nulls are left out, and so are values that do not look generated:
-    those of under 16 or over 256 characters, of letters only, or with other characters than
-    ``VALUE``. Without credentials the model adds nothing to the patterns.
+    Formats learn from at most ``per_kind`` distinct values of a kind and ``max_examples`` in all.
+    Nulls are left out, and so are values that do not look generated: those of under 16 or over 256
+    characters, of letters only, or with other characters than ``VALUE``. Without credentials the
+    model adds nothing to the patterns. Each distinct ordinary token counts once, also in rows
+    without an id.
     """
     generated = rf"^(?=.*[^A-Za-z]){VALUE}{{{MIN_CANDIDATE},{MAX_EXAMPLE}}}\z"
     usable = credentials.where(F.isnotnull("kind") & F.col("value").rlike(generated))
@@ -139,17 +146,28 @@ def fit_secret_model(
     for kind, value, _ in sample.orderBy("position", "kind").limit(max_examples).collect():
         examples.setdefault(kind, []).append(value)
     formats = {kind: Format.infer(values) for kind, values in examples.items()}
-    return SecretModel(formats, infer_automaton(_ordinary_tokens(docs, formats, max_examples)))
+    return SecretModel(formats, infer_from_counts(_ordinary_counts(docs, formats)))
 
 
-def _ordinary_tokens(docs: DataFrame, formats: dict[str, Format], count: int) -> list[str]:
-    """Up to ``count`` tokens from as many documents, but for those that may be credentials."""
-    chosen = docs.select("doc_id").orderBy(draw("doc_id")).limit(count)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
-    tokens = texts.select(F.explode(F.regexp_extract_all("text", F.lit(ORDINARY), 0))).toDF("token")
-    drawn = [row.token for row in tokens.distinct().orderBy(draw("token")).limit(count).collect()]
-    unbiased = SecretModel(formats, infer_automaton([]))
-    return [token for token in drawn if _is_plain(token) or not unbiased.best_format(token)]
+def _ordinary_counts(docs: DataFrame, formats: dict[str, Format]) -> Iterator[PrefixCount]:
+    """The ``prefix_counts`` of all distinct tokens, but for those that may be credentials.
+
+    They are sorted, so that the automaton does not depend on partitioning.
+    """
+    unbiased = docs.sparkSession.sparkContext.broadcast(SecretModel(formats, infer_automaton([])))
+    names = ("prefix", "char", "n")
+
+    def count(batch: pa.RecordBatch) -> dict:
+        tokens, format_of = batch["text"].to_pylist(), unbiased.value.best_format
+        found = prefix_counts(token for token in tokens if _is_plain(token) or not format_of(token))
+        return {name: [row[at] for row in found] for at, name in enumerate(names)}
+
+    tokens = docs.select(F.explode(F.regexp_extract_all("text", F.lit(ORDINARY), 0))).toDF("text")
+    parts = map_texts(tokens.distinct(), count, "prefix binary, char string, n long")
+    totals = parts.groupBy("prefix", "char").agg(F.sum("n").alias("n")).toArrow()
+    totals = totals.sort_by([("prefix", "ascending"), ("char", "ascending")])
+    for batch in totals.to_batches(max_chunksize=10_000):
+        yield from zip(*(batch[name].to_pylist() for name in names), strict=True)
 
 
 def _is_plain(token: str) -> bool:
