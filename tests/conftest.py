@@ -11,7 +11,9 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from tests import hospital
+from tests.blocked import made_up_master, prepare_in_blocks
 from tests.support import large_table_routes, write_tables
+from wardledger.models.examples import Examples
 from wardledger.session import build_session
 from wardledger.sources.batch_store import BatchTable
 
@@ -69,6 +71,11 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def blocked(spark: SparkSession) -> Examples:
+    return prepare_in_blocks(made_up_master(spark))
+
+
 @pytest.fixture
 def compacting_early(monkeypatch) -> Callable[..., None]:
     """Make the batch tables of some modules compact after two batches."""

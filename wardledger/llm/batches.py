@@ -5,11 +5,8 @@ A ragged array is a flat array with ``bounds``: item ``i`` owns ``flat[bounds[i]
 
 from __future__ import annotations
 
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
-from pathlib import Path
-from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -18,26 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wardledger.shipping import ship_package
+
 BATCH_BYTES = 2 << 20
 
 Batches = Iterable[pa.RecordBatch]
 BatchFunction = Callable[[pa.RecordBatch], Mapping]
 
-_shipping = Lock()
-
 
 def map_arrow(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType
 ) -> DataFrame:
     """``mapInArrow``, after sending this package to executors that may not have it installed."""
-    context, package = rows.sparkSession.sparkContext, Path(__file__).parents[1]
-    archive = Path(context._temp_dir, f"{package.name}-modules.zip")
-    with _shipping:
-        if package.is_dir() and not archive.exists():
-            with zipfile.ZipFile(archive, "w") as modules:
-                for file in package.rglob("*.py"):
-                    modules.write(file, file.relative_to(package.parent))
-            context.addPyFile(str(archive))
+    ship_package(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
