@@ -5,6 +5,8 @@ A ragged array is a flat array with ``bounds``: item ``i`` owns ``flat[bounds[i]
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 
@@ -27,8 +29,20 @@ def map_arrow(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType
 ) -> DataFrame:
     """``mapInArrow``, after sending this package to executors that may not have it installed."""
+
+    def one_task(batches: Batches) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(one_task, schema)
+
+
+def release_memory() -> None:
+    """Give freed memory back. A reused worker would otherwise stay as large as it has ever been."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def map_batches(
@@ -80,13 +94,13 @@ def map_groups(rows: DataFrame, key: str, function: BatchFunction, schema: str)
     return map_batches(grouped, function, schema, whole_groups)
 
 
-def small_batches(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``BATCH_BYTES`` of ``text``, none of them empty."""
+def small_batches(batches: Batches, n_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``n_bytes`` of ``text``, none of them empty."""
     for batch in batches:
         sizes = np.zeros(batch.num_rows, np.int64)
         if "text" in batch.schema.names:
             sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        for start, end in pairwise(group_bounds(bounds_of(sizes)[:-1] // BATCH_BYTES)):
+        for start, end in pairwise(group_bounds(bounds_of(sizes)[:-1] // n_bytes)):
             yield batch[start:end]
 
 

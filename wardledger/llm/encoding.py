@@ -11,7 +11,7 @@ import json
 import os
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -22,15 +22,24 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from wardledger.llm.batches import Batches, bounds_of, map_batches, ranges, small_batches
+from wardledger.llm.batches import (
+    Batches,
+    bounds_of,
+    map_batches,
+    ranges,
+    release_memory,
+    small_batches,
+)
 from wardledger.llm.words import ODD, Utf8
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # How a byte-level pre-tokenizer splits text.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 ID_TYPE = np.dtype("<u4")
-CACHE_BITS, CACHED_IDS, KEY_BYTES = 21, 1 << 23, 23
+CACHE_BITS, CACHED_IDS, KEY_BYTES = 19, 1 << 21, 23
 LONG_CHUNK_BYTES = 256
+# Encoding needs some 30 bytes of working memory for each byte of text.
+ENCODED_BYTES = 1 << 18
 
 _MAY_START_WHITE_SPACE = np.zeros(256, bool)
 _MAY_START_WHITE_SPACE[[*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = True
@@ -62,11 +71,8 @@ class ChunkEncoder:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        ranks = _ranks(self._tokenizer.get_vocab(with_added_tokens=False))
+        self._definition = definition
+        ranks = _ranks(json.loads(definition)["model"]["vocab"])
         self._merger = tiktoken.Encoding(
             "chunks", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={}
         )
@@ -102,6 +108,16 @@ class ChunkEncoder:
         self._cache = np.zeros((1 << CACHE_BITS, 4), np.uint64)
         self._pool = np.empty(0, ID_TYPE)
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        """A second copy of the vocabulary, which is loaded only once a long chunk is met."""
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        release_memory()
+        return tokenizer
+
     def _encode_new(
         self, text: Utf8, starts: np.ndarray, sizes: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -135,7 +151,7 @@ def map_with_encoder(
     tokenizer = share_tokenizer(rows.sparkSession, tokenizer_path)
 
     def one_task(batches: Batches) -> Iterator[pa.RecordBatch]:
-        yield from small_batches(batches)
+        yield from small_batches(batches, ENCODED_BYTES)
         encoder_for(tokenizer.value).forget()
 
     def apply(batch: pa.RecordBatch) -> Mapping:
