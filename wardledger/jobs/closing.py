@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.functions.numbers import from_cents, to_cents
 from wardledger.operators.reshape import empty_table, union_all
-from wardledger.plans.cleaning import MasterCleaning, PatientCleaning
+from wardledger.plans.cleaning import PatientCleaning
 from wardledger.plans.repairs import CleaningRules
+from wardledger.plans.versions import ClaimVersions
 from wardledger.schemas import ARRIVAL_TIMES, DOUBLE, INT, MASTER, TEXT, schema
 from wardledger.sources.csv_files import CsvOptions
 from wardledger.sources.folders import child
@@ -60,20 +62,32 @@ class YearEndBooks:
             read_raw(self.spark, raw_dir, name, csv, needs=ARRIVAL_TIMES)
             for name in ("patients", "claims", "billing")
         )
-        patients = PatientCleaning(raw_patients, self.rules).settled()
         received, posted = map(F.year, ARRIVAL_TIMES)
         years = claims.select(received).union(billing.select(posted)).distinct()
-        for (year,) in sorted(years.collect()):
-            closed = self.closed_years()
-            if all(year > other for other in closed) and (through is None or year <= through):
-                known = claims.where(received <= year), patients, billing.where(posted <= year)
-                self._close(year, MasterCleaning(*known, MASTER.names, dedupe_billing=True), closed)
-
-    @releasing_scratch()
-    def _close(self, year: int, known: MasterCleaning, closed: list[int]) -> None:
-        write_table(known.master, child(self.folder, "snapshots"), str(year))
-        before = self.snapshot(closed[-1]) if closed else empty_table(self.spark, MASTER)
-        log = compare_snapshots(before, self.snapshot(year))
+        closed = self.closed_years()
+        due = [
+            year
+            for (year,) in sorted(years.collect())
+            if all(year > other for other in closed) and (through is None or year <= through)
+        ]
+        if not due:
+            return
+        patients = PatientCleaning(raw_patients, self.rules).settled()
+        known = claims.where(received <= due[-1]), patients, billing.where(posted <= due[-1])
+        versions = ClaimVersions(*known)
+        for earlier, year in pairwise([None, *due]):
+            self._close(year, earlier, versions)
+
+    def _close(self, year: int, earlier: int | None, versions: ClaimVersions) -> None:
+        """``earlier`` is the close before, if that was made from the same ``versions``."""
+        closed, nothing = self.closed_years(), empty_table(self.spark, MASTER)
+        write_table(versions.snapshot(year), child(self.folder, "snapshots"), str(year))
+        if earlier is None:
+            before = self.snapshot(closed[-1]) if closed else nothing
+            log = compare_snapshots(before, self.snapshot(year))
+        else:
+            added = compare_snapshots(nothing, versions.newcomers(earlier, year))
+            log = added.union(compare_snapshots(*versions.revisions(earlier, year)))
         log = log.select(F.lit(year).alias("close_year"), "*")
         write_table(log, child(self.folder, "changes"), str(year))
         Journal(self.spark, self.folder).append(closed=[*closed, year])

@@ -46,6 +46,18 @@ def hot_values(df: DataFrame, value: Column) -> list[Any]:
     return [] if fits_in_broadcast(df) else list(_estimated_counts(df, value, HOT_KEY_ROWS))
 
 
+def thin_hot_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str] = ("row_seq",)
+) -> DataFrame:
+    """Apply ``keep_first`` only where the first of ``keys`` is hot, so a shuffle by it is even."""
+    fingerprint = F.xxhash64(keys[0])
+    hot = hot_values(rows, fingerprint)
+    if not hot:
+        return rows
+    is_hot = fingerprint.isin(hot)
+    return rows.where(~is_hot).unionByName(keep_first(rows.where(is_hot), keys, order))
+
+
 def _estimated_counts(df: DataFrame, value: Column, least: int) -> dict[Any, float]:
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / least)
     counts = df.select(value.alias("value")).sample(fraction, seed=0).groupBy("value").count()
