@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardledger import schemas
-from wardledger.operators.joins import flag_matching, keep_matching
-from wardledger.operators.ranking import keep_first
+from wardledger.operators.joins import flag_matching, keep_matching, thin_hot_keys
 from wardledger.operators.reshape import empty_table, stacked, union_all
+from wardledger.operators.sieve import keep_few_matching
 from wardledger.plans.cleaning import PatientCleaning
 from wardledger.schemas import BIGINT, DATE, INT, TEXT, schema
-from wardledger.sources.batch_store import BatchTable, first_and_count, near_keys
+from wardledger.sources.batch_store import BatchTable, first_and_count, first_in_ranges, near_keys
 from wardledger.sources.folders import child
 from wardledger.sources.journal import Journal
 from wardledger.sources.scratch import materialize
@@ -99,11 +99,13 @@ def _sort_claims(arrivals: DataFrame, out_dir: str, number: int) -> None:
     changed = before.union(now).groupBy("patient_id").count().where("count = 1")
     stored = CLAIMS.read(spark, out_dir, number - 1).drop("status")
     nearby = stored.where(near_keys(arrivals, "claim_id"))
-    rivals = keep_matching(nearby, arrivals, "claim_id", null_safe=True)
+    rivals = keep_few_matching(nearby, arrivals, "claim_id", null_safe=True)
     moved = keep_matching(stored, changed, "patient_id")
     revised = materialize(rivals.unionByName(moved), "revised")
     CLAIMS.retract(revised.select("claim_id").distinct(), out_dir, number)
 
-    checked = flag_matching(arrivals.unionByName(revised), now, "patient_id", "has_patient")
+    undecided = thin_hot_keys(arrivals, ["claim_id"]).unionByName(revised)
+    checked = flag_matching(undecided, now, "patient_id", "has_patient")
     status = F.when(F.col("has_patient"), RELEASED).otherwise(HELD)
-    CLAIMS.write(keep_first(checked, ["claim_id"]).withColumn("status", status), out_dir, number)
+    decided = first_in_ranges(checked, "claim_id").withColumn("status", status)
+    CLAIMS.write(decided, out_dir, number, in_ranges=True)
