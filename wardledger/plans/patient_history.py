@@ -6,32 +6,49 @@ to one row per patient and day, so the calendar bounds what one task sees of a p
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.functions.columns import all_known, one_row_each
 from wardledger.functions.numbers import from_cents, sum_or_zero, to_cents
-from wardledger.operators.joins import lookup_join
+from wardledger.operators.joins import hot_values, lookup_join
+from wardledger.sources.scratch import materialize
 
 RETURN_DAYS = 30
+SUMMED_ROWS_PER_TASK = 300_000
 
 
 def patient_summary(patients: DataFrame, claims: DataFrame) -> DataFrame:
-    """Admissions, days in hospital, revenue and readmissions for every row of ``patients``."""
-    by_department = claims.groupBy("patient_id", "department").agg(
-        F.count("*").alias("claims"),
-        F.sum("readmit_30day").alias("readmits"),
-        F.sum("length_of_stay").alias("days"),
-        F.sum(to_cents("charge_amount")).alias("charged"),
-        F.sum(to_cents("revenue_gap")).alias("gap"),
-        F.min("admission_date").alias("first_admission"),
-        F.max("admission_date").alias("last_admission"),
+    """Admissions, days in hospital, revenue and readmissions for every row of ``patients``.
+
+    Nearly every claim is a group of its own, so rows are dealt by patient to tasks of a bounded
+    size before they are grouped. Only the claims of hot patients are summed where they are read.
+    """
+    patients = materialize(patients.select("patient_id", "is_high_risk"), "risk-flags")
+    stays = claims.select(
+        "patient_id",
+        "department",
+        F.lit(None).cast("int").alias("is_high_risk"),
+        F.lit(1).alias("claims"),
+        F.col("readmit_30day").alias("readmits"),
+        F.col("length_of_stay").alias("days"),
+        to_cents("charge_amount").alias("charged"),
+        to_cents("revenue_gap").alias("gap"),
+        F.col("admission_date").alias("first_admission"),
+        F.col("admission_date").alias("last_admission"),
     )
+    fingerprint = F.xxhash64("patient_id")
+    if hot := hot_values(stays, fingerprint):
+        is_hot = fingerprint.isin(hot)
+        stays = stays.where(~is_hot).unionByName(_by_department(stays.where(is_hot)))
     # Appending the patients and grouping once does the work of a second grouping and an outer join.
-    everyone = by_department.unionByName(
-        patients.select("patient_id", "is_high_risk"), allowMissingColumns=True
-    )
-    return everyone.groupBy("patient_id").agg(
+    everyone = stays.unionByName(patients, allowMissingColumns=True)
+    tasks = math.ceil(everyone.count() / SUMMED_ROWS_PER_TASK)
+    cores = claims.sparkSession.sparkContext.defaultParallelism
+    by_department = _by_department(everyone.repartition(max(tasks, cores), "patient_id"))
+    return by_department.groupBy("patient_id").agg(
         F.max("is_high_risk").alias("is_high_risk"),
         sum_or_zero("claims").alias("n_claims"),
         sum_or_zero("readmits").alias("n_readmits"),
@@ -44,6 +61,14 @@ def patient_summary(patients: DataFrame, claims: DataFrame) -> DataFrame:
     )
 
 
+def _by_department(stays: DataFrame) -> DataFrame:
+    return stays.groupBy("patient_id", "department").agg(
+        *[F.sum(name).alias(name) for name in ("claims", "readmits", "days", "charged", "gap")],
+        *[F.max(name).alias(name) for name in ("is_high_risk", "last_admission")],
+        F.min("first_admission").alias("first_admission"),
+    )
+
+
 def observed_readmissions(claims: DataFrame, days: int = RETURN_DAYS) -> DataFrame:
     """Each discharge with the patient's next admission, and whether the supplied label agrees.
 
