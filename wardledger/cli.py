@@ -191,13 +191,14 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="wardledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(handler: Handler, *folders: str, formats: bool = False) -> ArgumentParser:
+    def add(handler: Handler, *folders: str, file_format: str = "") -> ArgumentParser:
         command = commands.add_parser(handler.__name__.replace("_", "-"), help=handler.__doc__)
         command.set_defaults(handler=handler)
         for folder in folders:
             command.add_argument(folder)
-        if formats:
-            command.add_argument("--format", choices=["csv", "parquet"], default="csv")
+        if file_format:
+            formats = ["csv", "csv.gz", "parquet"]
+            command.add_argument("--format", choices=formats, default=file_format)
         return command
 
     def switch(command: ArgumentParser, name: str, meaning: str) -> None:
@@ -210,8 +211,8 @@ def build_parser() -> ArgumentParser:
         switch(command, "--single-line", "no CSV value holds a line break, so files can be split")
         return command
 
-    cleaning = add(clean, "raw_dir", "out_dir", formats=True)
-    refreshing = add(refresh, "raw_dir", "out_dir", formats=True)
+    cleaning = add(clean, "raw_dir", "out_dir", file_format="csv.gz")
+    refreshing = add(refresh, "raw_dir", "out_dir", file_format="csv.gz")
     for command in (cleaning, refreshing):
         switch(reads_raw(command), "--dedupe-billing", "join only each claim's current posting")
     switch(refreshing, "--from-start", "do not resume")
@@ -230,8 +231,8 @@ def build_parser() -> ArgumentParser:
     add(faulty_copy, "raw_dir", "out_dir")
     reads_raw(add(load_patients, "raw_dir", "store_dir"))
     reads_raw(add(deliver, "raw_dir", "store_dir", "delivery_id"))
-    add(export_master, "store_dir", "out_dir", formats=True)
-    querying = add(query, "raw_dir", formats=True)
+    add(export_master, "store_dir", "out_dir", file_format="csv")
+    querying = add(query, "raw_dir", file_format="csv")
     querying.add_argument("name", type=ready_made_query, help="such as revenue.payer_leakage")
     querying.add_argument("--out-dir")
 
